@@ -18,7 +18,7 @@ from halfstar.defaults import PENALTY
 from halfstar.functions.times import calendar_columns
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel, small_frame
-from halfstar.sources.storage import exists, materialize, materialize_with, read_table, write_tables
+from halfstar.sources.storage import materialize, materialize_with, read_table, write_tables
 
 # The calendar terms, and the number of slots in each counting one for unknown times.
 TIME_TERMS = {"hour": 25, "weekday": 8}
@@ -110,32 +110,27 @@ class BiasModel:
         return pairs.agg(F.avg("resid").alias("value"))
 
     def save(self, folder: str) -> None:
-        """Write the model as Parquet tables."""
+        """Write the Parquet tables ``mean``, ``users``, ``items`` and the optional ones."""
+        optional = {"genres": self.genres, "slots": self.slots}
+        fitted = {name: table for name, table in optional.items() if table is not None}
         mean = small_frame(
             self.users.frame.sparkSession,
-            [(self.mu, self.lam, self.n_rows)],
-            "mu DOUBLE, lam DOUBLE, n_rows BIGINT",
+            [(self.mu, self.lam, self.n_rows, list(fitted))],
+            "mu DOUBLE, lam DOUBLE, n_rows BIGINT, optional_tables ARRAY<STRING>",
         )
-        optional = {"genres": self.genres, "slots": self.slots}
-        fitted = {name: table for name, table in optional.items() if table is not None}
         write_tables(folder, mean=mean, users=self.users.frame, items=self.items.frame, **fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BiasModel:
         """Read a model written by :meth:`save`."""
-
-        def optional(name: str) -> DataFrame | None:
-            return read_table(spark, folder, name) if exists(spark, f"{folder}/{name}") else None
-
-        mean, *tables = in_parallel(
+        mean, users, items = in_parallel(
             spark,
             lambda: read_table(spark, folder, "mean").first(),
             lambda: Lookup.measure(read_table(spark, folder, "users"), "user_id"),
             lambda: Lookup.measure(read_table(spark, folder, "items"), "item_id"),
-            lambda: optional("genres"),
-            lambda: optional("slots"),
         )
-        return cls(*mean, *tables)
+        optional = {name: read_table(spark, folder, name) for name in mean["optional_tables"]}
+        return cls(mean["mu"], mean["lam"], mean["n_rows"], users, items, **optional)
 
 
 def as_double(value: float | None) -> Column:

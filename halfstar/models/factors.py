@@ -26,13 +26,13 @@ from halfstar.session import in_parallel, small_frame
 from halfstar.sources.storage import read_table, write_table
 
 MAX_SLOTS = 2**31 - 1
-MIN_ROWS_PER_SLOT = 10_000
 
 # ALS works in blocks of ratings: one per core, within these bounds on their size.
 _MIN_BLOCK_ROWS = 20_000
 _MAX_BLOCK_ROWS = 20_000_000
-# One slot may fill at most this share of a block.
+# A slot fills at most this share of a block, but is not cut smaller than a vector needs.
 _SLOT_SHARE = 1 / 8
+_MIN_SLOT_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -122,11 +122,11 @@ def add_factors(
     ratings: DataFrame,
     settings: FactorSettings = FactorSettings(),
     row_key: str = "row_id",
-    min_rows_per_slot: int = MIN_ROWS_PER_SLOT,
+    rows_per_slot: int | None = None,
 ) -> FactorModel:
     """Learn a vector for every user and item of a bias model fitted on ``ratings``."""
     biases = replace(biases, slots=None)
-    residuals = slot_residuals(biases, ratings, row_key, min_rows_per_slot)
+    residuals = slot_residuals(biases, ratings, row_key, rows_per_slot)
     spark = ratings.sparkSession
     if residuals.n_rows > 0:
         solved = solve(residuals.rows, settings, block_count(spark, residuals.n_rows))
@@ -150,12 +150,12 @@ def slot_residuals(
     biases: BiasModel,
     ratings: DataFrame,
     row_key: str = "row_id",
-    min_rows_per_slot: int = MIN_ROWS_PER_SLOT,
+    rows_per_slot: int | None = None,
 ) -> SlottedResiduals:
     """Number the slots of both sides in id order, and deal each key's ratings among its slots."""
     spark = ratings.sparkSession
     block_rows = biases.n_rows / block_count(spark, biases.n_rows)
-    capacity = max(min_rows_per_slot, block_rows * _SLOT_SHARE)
+    capacity = rows_per_slot or max(_MIN_SLOT_ROWS, block_rows * _SLOT_SHARE)
 
     def number(side: str, table: Lookup) -> tuple[DataFrame, int]:
         shares = table.frame.withColumn("n_shares", F.ceil(F.col(f"{side}_n") / capacity))

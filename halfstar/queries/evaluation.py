@@ -70,9 +70,9 @@ WITH {GENRE_MODEL}, {_TEST_CURVE},
 errors AS (
     SELECT unnest(range(6)) AS depth, rating - unnest([mu, mu + item_effect,
         mu + item_effect + user_effect, pred, pred + hour_effect, pred + weekday_effect]) AS miss,
-        row_id
+        rating
     FROM tested {JOIN_TIME_EFFECTS})
-SELECT model, CAST(0 AS DOUBLE) AS lam, count(row_id) AS n_test, count(miss) AS n_scored,
+SELECT model, CAST(0 AS DOUBLE) AS lam, count(rating) AS n_test, count(miss) AS n_scored,
     sqrt(avg(miss ^ 2)) AS rmse
 FROM (
     SELECT unnest(range(6)) AS depth, unnest(['Naive-Avg', 'Movie Effect Model',

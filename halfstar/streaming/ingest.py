@@ -42,7 +42,7 @@ def merge_latest_ratings(log: DataFrame, feed: DataFrame, folder: str) -> Stream
 
     The greatest ``ts`` wins; on a tie the feed beats the log, and then the higher id wins. As that
     order doesn't depend on arrival, late and redelivered events need no state. Events that lack
-    an id or a finite rating go to ``quarantine``.
+    an id or a finite rating go to ``quarantine``, once each.
     """
     spark = feed.sparkSession
     latest = UpsertTable(
@@ -58,10 +58,12 @@ def merge_latest_ratings(log: DataFrame, feed: DataFrame, folder: str) -> Stream
         return usable(rows).withColumns({"source": F.lit(source), "source_id": F.col(key)})
 
     def store(events: DataFrame, batch: int) -> None:
+        unusable = events.where(~is_usable()).distinct()
+        unreported = unusable.join(quarantine.read(before=batch), "event_id", "left_anti")
         in_parallel(
             spark,
             lambda: latest.upsert(versions(events, "feed", "event_id"), batch),
-            lambda: quarantine.append(events.where(~is_usable()), batch),
+            lambda: quarantine.append(unreported, batch),
         )
 
     latest.start_from(lambda: versions(log, "log", "row_id"))
