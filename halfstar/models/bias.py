@@ -152,44 +152,53 @@ def fit_totals(ratings: DataFrame, side: Side) -> Totals:
     return Totals(side, overall["mu"], overall["n_rows"] or 0, table)
 
 
+def group_effects(residuals: DataFrame, *keys: str | Column, lam: float = 0.0) -> DataFrame:
+    """``(*keys, n, effect)``: each group's sum of ``resid``, divided by its count plus ``lam``."""
+    n = F.count("*")
+    return residuals.groupBy(*keys).agg(n.alias("n"), (F.sum("resid") / (n + lam)).alias("effect"))
+
+
 def fit_biases(ratings: DataFrame, first: Side = "item", lam: float = 0.0) -> BiasModel:
     """Fit the mean, the ``first`` side's effects and then the other side's."""
     second = {"item": "user", "user": "item"}[first]
     totals = fit_totals(ratings, first)
     effects = {first: totals.effects(lam)}
-    left_over = totals.centered - F.col(f"{first}_effect")
-    effects[second] = Lookup.materialize(
-        attach(ratings, effects[first], how="inner")
-        .groupBy(f"{second}_id")
-        .agg(
-            F.count("*").alias(f"{second}_n"),
-            (F.sum(left_over) / (F.count("*") + lam)).alias(f"{second}_effect"),
-        ),
-        f"{second}_id",
+    residuals = attach(ratings, effects[first], how="inner").withColumn(
+        "resid", totals.centered - F.col(f"{first}_effect")
     )
+    fitted = Lookup.materialize(group_effects(residuals, f"{second}_id", lam=lam), f"{second}_id")
+    effects[second] = fitted.renamed(n=f"{second}_n", effect=f"{second}_effect")
     return BiasModel(totals.mu, float(lam), totals.n_rows, effects["user"], effects["item"])
 
 
-def add_genre_effects(model: BiasModel, ratings: DataFrame, movies: DataFrame) -> BiasModel:
-    """Extend a user and item model, fitted on ``ratings``, by an effect per genre string.
+def fit_regularized(ratings: DataFrame, lam: float = PENALTY) -> BiasModel:
+    """The regularized model: penalized user effects, then penalized item effects."""
+    return fit_biases(ratings, "user", lam)
+
+
+def fit_genre_model(ratings: DataFrame, movies: DataFrame, lam: float = 0.0) -> BiasModel:
+    """Fit item effects, user effects and then one effect per genre string.
 
     Movies that are unlisted or have no genres form one group. Residuals are summed per item
     first, so the catalogue is joined to the items and not to the ratings.
     """
-    net_of_users = (
+    model = fit_biases(ratings, "item", lam)
+    # Deriving the item effect again in this aggregation is cheaper than joining it.
+    item_n, centered = F.count("*"), F.col("rating") - as_double(model.mu)
+    item_effect = F.sum(centered) / (item_n + lam)
+    items = materialize(
         attach(ratings, model.users, how="inner")
         .groupBy("item_id")
-        .agg(F.sum(F.col("rating") - model.prediction(["user"])).alias("net"))
-    )
-    items = materialize(
-        model.items.frame.join(net_of_users, "item_id").join(
-            movies.select("item_id", "genres"), "item_id", "left"
+        .agg(
+            item_n.alias("item_n"),
+            item_effect.alias("item_effect"),
+            (F.sum(centered - F.col("user_effect")) - item_n * item_effect).alias("left_over"),
         )
+        .join(movies.select("item_id", "genres"), "item_id", "left")
     )
-    left_over = F.sum(F.col("net") - F.col("item_n") * F.col("item_effect"))
     n = F.sum("item_n")
     genres = Lookup.materialize(
-        items.groupBy("genres").agg(n.alias("n"), (left_over / (n + model.lam)).alias("effect")),
+        items.groupBy("genres").agg(n.alias("n"), (F.sum("left_over") / (n + lam)).alias("effect")),
         "genres",
     )
     per_item = attach(items, genres.renamed(effect="genres_effect"), null_safe=True)
@@ -210,13 +219,3 @@ def add_time_effects(model: BiasModel, ratings: DataFrame) -> BiasModel:
         .agg(n.alias("n"), (F.sum("left_over") / (n + model.lam)).alias("effect"))
     )
     return replace(model, slots=materialize(slots))
-
-
-def fit_genre_model(ratings: DataFrame, movies: DataFrame) -> BiasModel:
-    """The unpenalized item, user and genre model, on which the factor model builds."""
-    return add_genre_effects(fit_biases(ratings), ratings, movies)
-
-
-def fit_regularized(ratings: DataFrame, lam: float = PENALTY) -> BiasModel:
-    """The regularized model: penalized user effects, then penalized item effects."""
-    return fit_biases(ratings, "user", lam)

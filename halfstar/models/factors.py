@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED, TRAINING_ITERATIONS
+from halfstar.functions.chance import seeded_hash
 from halfstar.functions.vectors import dot, elementwise
 from halfstar.models.bias import BiasModel, Unfitted, fit_genre_model
 from halfstar.operators.entities import SIDES
@@ -100,8 +101,8 @@ class FactorModel:
 class SlottedResiduals:
     """A bias model's residuals in the form that ALS takes.
 
-    ``rows`` has ``(user_slot, item_slot, resid, ticket)``, the ticket being a hash of the row's
-    key. ``slots`` holds, per side, the model's table with one row per slot.
+    ``rows`` has ``user_slot``, ``item_slot``, ``resid`` and the row's key. ``slots`` holds, per
+    side, the model's table with one row per slot.
     """
 
     rows: DataFrame
@@ -176,13 +177,13 @@ def slot_residuals(
         for side, table in tables.items()
     ]
     dealt = {
-        side: F.col(f"{side}_slot") + F.pmod(F.xxhash64(F.lit(side), row_key), f"{side}_shares")
+        side: F.col(f"{side}_slot") + F.pmod(seeded_hash(row_key, side, SEED), f"{side}_shares")
         for side in SIDES
     }
     rows = attach(ratings, *first_slots, how="inner").select(
         *(slot.cast("int").alias(f"{side}_slot") for side, slot in dealt.items()),
         (F.col("rating") - biases.prediction()).alias("resid"),
-        F.xxhash64(row_key).alias("ticket"),
+        row_key,
     )
     return SlottedResiduals(rows, slots, biases.n_rows, n_slots)
 

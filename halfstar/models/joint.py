@@ -50,7 +50,7 @@ def fit_jointly(
     def user_effects(items: Lookup, value: Column) -> Lookup:
         effect = (F.sum(value) / (F.count("*") + lam)).alias("user_effect")
         per_user = attach(ratings, items, how="inner").groupBy("user_id")
-        return Lookup.materialize(per_user.agg(F.count("*").alias("user_n"), effect), "user_id")
+        return totals.table.with_frame(per_user.agg(F.count("*").alias("user_n"), effect))
 
     def progress(items: Lookup) -> tuple[float, float]:
         # The system is diagonally dominant by `margin`, so gap / margin bounds the error.
@@ -92,5 +92,6 @@ def fit_jointly(
 
     items = items.select("item_n", "item_effect")
     users = user_effects(items, totals.centered - F.col("item_effect"))
+    users = Lookup.materialize(users.frame, "user_id")
     model = BiasModel(totals.mu, float(lam), totals.n_rows, users, items)
     return JointFit(model, iterations, max_error, max_error <= tolerance)

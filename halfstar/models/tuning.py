@@ -17,6 +17,7 @@ from halfstar.defaults import (
     TRAINING_ITERATIONS,
     TUNING_ITERATIONS,
 )
+from halfstar.functions.chance import seeded_hash
 from halfstar.functions.ratings import root_mean_square
 from halfstar.functions.vectors import constant_array
 from halfstar.models.bias import BiasModel
@@ -65,9 +66,9 @@ def tune_factors(
     """
     spark = ratings.sparkSession
     residuals = slot_residuals(biases, ratings, row_key)
-    own_fold = F.pmod(F.xxhash64(F.lit(f"folds:{seed}"), "ticket"), F.lit(folds)).cast("int")
+    own_fold = F.pmod(seeded_hash(row_key, "folds", seed), F.lit(folds)).cast("int")
     rows, overall = materialize_with(
-        residuals.rows.withColumn("own_fold", own_fold).drop("ticket"),
+        residuals.rows.withColumn("own_fold", own_fold).drop(row_key),
         rmse_zero=root_mean_square(F.col("resid")),
     )
     residuals = replace(residuals, rows=rows)

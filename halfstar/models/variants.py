@@ -109,9 +109,9 @@ def compare_single_genre_models(
     genres = Lookup.materialize(tastes.frame.groupBy("genre").agg(overall), "genre")
     tastes = tastes.select((F.col("left_over") / (F.col("n") + lam)).alias("taste"))
 
-    per_genre = attach(test, model.users, items, how="inner").select(
-        row_key, "user_id", resid, F.explode_outer("genre_list").alias("genre")
-    )
+    tested = attach(test, model.users, items, how="inner")
+    tested = materialize(tested.select(row_key, "user_id", resid, "genre_list"))
+    per_genre = tested.withColumn("genre", F.explode_outer("genre_list"))
     per_row = (
         attach(per_genre, genres, tastes)
         .fillna(0.0, ["overall", "taste"])

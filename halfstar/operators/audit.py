@@ -25,7 +25,7 @@ _CONTENT = (*_PAIR, "rating", "ts")
 
 
 def offending_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ratings that break a rule, with the names of those rules in ``rules``.
+    """The ratings that break a rule, with one true or false column per rule.
 
     Of equal rows, and of several ratings of one pair, the one with the lowest ``row_id`` is
     taken to be the original.
@@ -50,15 +50,15 @@ def offending_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     broken["repeated_row"] = F.col("row_id") > F.col("first_copy")
     broken["repeated_pair"] = has_both_ids() & (F.col("row_id") > F.col("first_of_pair"))
-    rules = F.array_compact(F.array(*(F.when(broken[rule], rule) for rule in RULES)))
-    return compared.select(*ratings.columns, rules.alias("rules")).where(F.size("rules") > 0)
+    flags = [F.coalesce(broken[rule], F.lit(False)).alias(rule) for rule in RULES]
+    return compared.select(*ratings.columns, *flags).where(" OR ".join(RULES))
 
 
 def summarize_offences(offenders: DataFrame) -> DataFrame:
     """One row per rule, also the unbroken ones: how many rows break it, and the first of them."""
     per_rule = []
     for rule in RULES:
-        row_id = F.when(F.array_contains("rules", rule), F.col("row_id"))
+        row_id = F.when(F.col(rule), F.col("row_id"))
         per_rule.append({"rule": rule, "n_rows": F.count(row_id), "first_row_id": F.min(row_id)})
     return offenders.agg(as_rows(per_rule))
 

@@ -83,20 +83,25 @@ class Lookup:
 
 
 def attach(
-    facts: DataFrame, *lookups: Lookup, how: str = "left", null_safe: bool = False
+    facts: DataFrame,
+    *lookups: Lookup,
+    how: str = "left",
+    null_safe: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join each lookup to ``facts`` on the lookup's keys. No fact row is ever multiplied.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
     match each other. For a lookup too large to broadcast, the key columns of ``facts`` are read
-    one extra time to find the frequent keys, so ``facts`` should be cheap to scan.
+    one extra time to find the frequent keys. Where that would repeat a join, ``skewed_like`` names
+    a cheaper frame with the same frequent keys.
     """
-    joined = facts
+    joined, sampled = facts, facts if skewed_like is None else skewed_like
     for lookup in lookups:
         if lookup.fits_broadcast:
             joined = _join(joined, F.broadcast(lookup.frame), lookup.keys, how, null_safe)
         else:
-            joined = _salted_join(joined, lookup, _frequent_keys(facts, lookup), how, null_safe)
+            joined = _salted_join(joined, lookup, _frequent_keys(sampled, lookup), how, null_safe)
     return joined
 
 

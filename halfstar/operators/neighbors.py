@@ -25,6 +25,7 @@ from halfstar.sources.storage import materialize, materialize_with
 SEGMENT_SIZE = 4_096
 PRODUCTS_PER_GROUP = 8_000_000
 
+_TASKS_PER_CORE = 4
 # Similarities are ranked at this precision, so that the order of summation decides no tie.
 _DECIMALS = 9
 _SUMS = "item_id BIGINT, neighbor_id BIGINT, n_shared BIGINT, similarity DOUBLE"
@@ -65,7 +66,7 @@ def cosine_neighbors(
         _deal_work(entries, n_groups, products_per_group)
         .join(segments, ["user_id", "segment"])
         .select("group", "askers", "entries")
-        .repartition(min(n_groups, 8 * cores), "group")
+        .repartitionById(min(n_groups, _TASKS_PER_CORE * cores), "group")
         .groupBy("group")
         .applyInArrow(multiply, _SUMS)
         .groupBy("item_id", "neighbor_id")
@@ -99,7 +100,7 @@ def _deal_work(entries: DataFrame, n_groups: int, products_per_group: int) -> Da
     return (
         attach(entries, Lookup.materialize(shares, "item_id"))
         .withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1)))
-        .withColumn("group", F.pmod(F.xxhash64("item_id", share), F.lit(n_groups)))
+        .withColumn("group", F.pmod(F.xxhash64("item_id", share), F.lit(n_groups)).cast("int"))
         .groupBy("group", "user_id", "segment")
         .agg(F.collect_list(asker).alias("askers"))
     )

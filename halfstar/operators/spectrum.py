@@ -34,7 +34,8 @@ def singular_values(
     ``cells`` has one ``(user_id, item_id, value)`` row per pair. The iteration stops once the
     residuals show every value to be within the relative ``tolerance`` of a true one.
     """
-    cells = materialize(cells)
+    # Ranges keep an ordinary user's cells in one task, and still split a very active user's.
+    cells = materialize(cells.repartitionByRange("user_id", "item_id"))
     width = count + _SPARE_DIRECTIONS
     # Per item: its entries of the basis so far, of that basis times A'A, and of the next directions.
     state = _random_start(cells, width, seed)

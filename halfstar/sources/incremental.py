@@ -5,7 +5,7 @@ stops halfway can therefore run the batch again, and writing costs as much as th
 not the table. Batch numbers must rise, and a table must have a single writer.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.operators.ordering import top_k
-from halfstar.sources.storage import complete_subfolders, materialize, write_table
+from halfstar.session import small_frame
+from halfstar.sources.storage import complete_subfolders, folder_bytes, materialize, write_table
 
 _START = -1
+# The snapshot is rewritten when the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -28,14 +31,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless that batch is already stored."""
-        if batch not in _batches(self.spark, self.path, "batch"):
+        if batch not in _batches(self.spark, self.path):
             write_table(_conform(rows, self.schema), self.path, f"batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows, optionally only those of earlier batches."""
-        batches = _batches(self.spark, self.path, "batch", before)
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = _batches(self.spark, self.path, before).values()
+        return _read(self.spark, self.path, folders, self.schema)
 
 
 @dataclass(frozen=True)
@@ -48,19 +50,18 @@ class SnapshotTable:
 
     def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
         """Fill a new table. For one that exists, ``first_rows`` is not even called."""
-        if not _batches(self.spark, self.path, "snapshot"):
+        if not _batches(self.spark, self.path):
             self.replace(first_rows(), _START)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make the rows current, unless that batch is already stored."""
-        if batch not in _batches(self.spark, self.path, "snapshot"):
+        if batch not in _batches(self.spark, self.path):
             write_table(_conform(rows, self.schema), self.path, f"snapshot={batch}")
 
     def read(self) -> DataFrame:
         """The rows of the last batch."""
-        last = _batches(self.spark, self.path, "snapshot")[-1:]
-        folders = [f"{self.path}/snapshot={batch}" for batch in last]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = list(_batches(self.spark, self.path).values())
+        return _read(self.spark, self.path, folders[-1:], self.schema)
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,9 @@ class UpsertTable:
     """A table with one row per non-null key, stored as a snapshot and the changes since.
 
     Of a key's versions, the greatest in the ``precedence`` columns wins, and then the latest.
-    Every ``snapshot_interval`` batches a new snapshot is written, after which older folders are
-    no longer read and may be expired.
+    Once a read would take ``max_folders`` folders, the changes are merged: into one digest while
+    they are small beside the snapshot, and otherwise into a new snapshot. Folders that have been
+    merged are no longer read and may be expired.
     """
 
     spark: SparkSession
@@ -77,12 +79,12 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    snapshot_interval: int = 20
+    max_folders: int = 20
 
     def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
         """Fill a new table. For one that exists, ``first_rows`` is not even called."""
         if not self._folders():
-            self._write(self._winners(self._stamp(first_rows(), _START)), f"snapshot={_START}")
+            self._write(self._stamp(first_rows(), _START), f"snapshot={_START}")
 
     def holds(self, batch: int) -> bool:
         """Whether the batch has been applied."""
@@ -96,11 +98,13 @@ class UpsertTable:
         """Apply a batch's rows, unless that batch has been applied."""
         if self.holds(batch):
             return
-        changes = self._stamp(rows, batch)
-        if len(self._folders()) < self.snapshot_interval:
-            self._write(self._winners(changes), f"changes={batch}")
-        else:
-            self._write(self._winners(self._versions().unionByName(changes)), f"snapshot={batch}")
+        folders = list(self._folders().values())
+        kind, merged = "changes", []
+        if len(folders) >= self.max_folders:
+            oldest, *later = (folder_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+            keep_snapshot = folders[0].startswith("snapshot") and sum(later) < _REWRITE_SHARE * oldest
+            kind, merged = ("digest", folders[1:]) if keep_snapshot else ("snapshot", folders)
+        self._write(self._stamp(rows, batch).unionByName(self._versions(merged)), f"{kind}={batch}")
 
     def add(
         self, increments: DataFrame, batch: int, derived: Mapping[str, Column] | None = None
@@ -114,25 +118,26 @@ class UpsertTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally as they were before a batch or only for some keys."""
-        versions = self._versions(before)
+        folders = self._folders(before)
+        versions = self._versions(folders.values())
         if matching is not None:
             versions = versions.join(matching, list(self.keys), "left_semi")
-        if len(self._folders(before)) > 1:
-            versions = self._winners(versions)
-        return _conform(versions, self.schema)
+        return _conform(self._winners(versions) if len(folders) > 1 else versions, self.schema)
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The last snapshot and the changes after it, by batch."""
-        snapshots = _batches(self.spark, self.path, "snapshot", before)[-1:]
-        folders = {batch: f"{self.path}/snapshot={batch}" for batch in snapshots}
-        for batch in _batches(self.spark, self.path, "changes", before):
-            if batch > max(snapshots, default=_START):
-                folders[batch] = f"{self.path}/changes={batch}"
-        return folders
-
-    def _versions(self, before: int | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
-        return reader.option("recursiveFileLookup", True).parquet(*self._folders(before).values())
+        """By batch: the last snapshot, the last digest after it, and the changes after those."""
+        snapshot, later = {}, {}
+        for batch, name in _batches(self.spark, self.path, before).items():
+            if name.startswith("snapshot"):
+                snapshot, later = {batch: name}, {}
+            elif name.startswith("digest"):
+                later = {batch: name}
+            else:
+                later[batch] = name
+        return snapshot | later
+
+    def _versions(self, folders: Iterable[str]) -> DataFrame:
+        return _read(self.spark, self.path, folders, f"{self.schema}, batch BIGINT")
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         order = [F.expr(rule).desc_nulls_last() for rule in (*self.precedence, "batch")]
@@ -141,16 +146,21 @@ class UpsertTable:
     def _stamp(self, rows: DataFrame, batch: int) -> DataFrame:
         return _conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("bigint"))
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        write_table(rows, self.path, name)
+    def _write(self, versions: DataFrame, name: str) -> None:
+        write_table(self._winners(versions), self.path, name)
 
 
-def _batches(spark: SparkSession, path: str, kind: str, before: int | None = None) -> list[int]:
-    names = (name.partition("=") for name in complete_subfolders(spark, path))
-    numbers = sorted(int(number) for prefix, _, number in names if prefix == kind)
-    return [number for number in numbers if before is None or number < before]
+def _batches(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """The names, ``KIND=BATCH``, of a table's complete folders, in the order of their batches."""
+    names = {int(name.partition("=")[2]): name for name in complete_subfolders(spark, path)}
+    return {batch: names[batch] for batch in sorted(names) if before is None or batch < before}
+
+
+def _read(spark: SparkSession, path: str, folders: Iterable[str], schema: str) -> DataFrame:
+    paths = [f"{path}/{name}" for name in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    return rows.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()})" for one in fields))

@@ -100,6 +100,12 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern)]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in the folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,9 +65,15 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each event once, however late its copies arrive.
 
     There is deliberately no watermark: it would drop late events, which these jobs must count.
-    The state holds one id per event.
+    The state holds one id per event. Copies that are read together are dropped before the shuffle,
+    so a storm of retries doesn't pile up in one task.
     """
-    return stream.dropDuplicates([key])
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
 
 @contextmanager

@@ -17,7 +17,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
+            files = path / "**" / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 

@@ -168,7 +168,8 @@ class TestStudy:
         assert_rows(scores.where(F.col("model") == FACTOR_MODEL), expected)
 
     def test_the_bias_scores_follow_from_the_stored_sets(self, output, scores, tmp_path):
-        folder = self.as_tables(tmp_path, output, ratings="sets/train", probe_ratings="sets/test")
+        train, test = (f"sets/development/subset={name}" for name in ("train", "test"))
+        folder = self.as_tables(tmp_path, output, ratings=train, probe_ratings=test)
         found = scores.where(F.col("model") != FACTOR_MODEL).select("model", "n_scored", "rmse")
         sql = f"SELECT model, n_scored, rmse FROM ({BIAS_MODEL_COMPARISON_SQL})"
         assert_matches_sql(found, sql, folder)

@@ -96,7 +96,7 @@ def test_a_snapshot_table_shows_its_last_batch(spark, tmp_path):
 
 
 def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], snapshot_interval=2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], max_folders=2)
     table.start_from(lambda: small_frame(spark, [(1, 5, "start"), (1, 4, "older")], SCHEMA))
     batches = [[(1, 3, "late"), (2, None, "new")], [(2, 0, "newer")], [(1, 5, "tie")]]
     for batch, rows in enumerate(batches):
@@ -110,6 +110,19 @@ def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_p
     assert folders_read == {"snapshot=1", "changes=2"}
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], max_folders=3)
+    table.start_from(lambda: spark.range(5000).selectExpr("id", "0 version", "md5(string(id)) value"))
+    for batch in range(6):
+        table.upsert(small_frame(spark, [(batch % 5, batch + 1, "changed")], SCHEMA), batch)
+
+    assert table.read().count() == 5000
+    changed = table.read().where("value = 'changed'").drop("value")
+    assert_rows(changed, [(0, 6), (1, 2), (2, 3), (3, 4), (4, 5)])
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"snapshot=-1", "digest=4", "changes=5"}
+
+
 def test_adding_a_batch_twice_counts_it_once(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id BIGINT, n BIGINT, twice BIGINT", ["id"])
     for batch in (0, 1, 1):
