@@ -39,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named.items():
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
     elif options.command == "study":
-        run_study(build_session(), options.source, options.output, options.seed).show(truncate=False)
+        scores = run_study(build_session(), options.source, options.output, options.seed)
+        scores.orderBy("stage", scores["rmse"].desc()).show(truncate=False)
     elif options.output:
         named[options.name](build_session(), options.tables).write.parquet(options.output)
     else:

@@ -90,7 +90,7 @@ def _training_windows(item_years: DataFrame) -> Lookup:
 
 
 def _user_histories(rows: DataFrame) -> Lookup:
-    """Per user: running ``counts`` and ``totals`` for each period from their first to their last."""
+    """Per user: running ``counts`` and ``totals`` in every period from their first to last."""
     in_order = Window.partitionBy("user_id").orderBy("period")
     lasts = F.coalesce(F.lead("period").over(in_order) - F.col("period"), F.lit(1))
     stretches = _totals(rows, "user_id", "period").select(

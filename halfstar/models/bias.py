@@ -29,7 +29,7 @@ Unfitted = Literal["null", "zero", "drop"]
 
 @dataclass(frozen=True)
 class Totals:
-    """The mean rating and, per key of one side, ``SIDE_n`` ratings that exceed it by ``SIDE_sum``."""
+    """The mean and, per key of one side, ``SIDE_n`` ratings that exceed it by ``SIDE_sum``."""
 
     side: Side
     mu: float | None

@@ -1,19 +1,22 @@
 """Judging fitted models: overall error, where it arises, and how sure it is."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import RATING_STEP, SEED, TOP_K
 from halfstar.functions.ratings import clip_to_scale, rmse
 from halfstar.functions.reshape import as_rows
-from halfstar.functions.times import calendar_columns
-from halfstar.models.bias import BiasModel
+from halfstar.functions.text import release_year
+from halfstar.functions.times import calendar_columns, utc_year
+from halfstar.models.bias import TIME_TERMS, BiasModel, group_effects
 from halfstar.operators.bootstrap import resampled_sums
 from halfstar.operators.entities import SIDES
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top_k
-from halfstar.sources.storage import materialize_with
+from halfstar.sources.storage import materialize, materialize_with
 
 # The nested predictors within one fitted model: each is named after the last effect it adds.
 NESTED_TERMS = {
@@ -46,17 +49,19 @@ def score_terms(
     unscored by the predictors that use it.
     """
     scores = [
-        {
-            "model": name,
-            "n_test": F.count("*"),
-            "n_scored": F.count(model.prediction(terms)),
-            "rmse": rmse(model.prediction(terms)),
-        }
-        for name, terms in predictors.items()
+        {"model": name, "n_test": F.count("*"), "n_scored": F.count(pred), "rmse": rmse(pred)}
+        for name, pred in zip(predictors, map(model.prediction, predictors.values()), strict=True)
     ]
     return model.with_effects(test, "inner").agg(as_rows(scores))
 
 
+def score_all_term_choices(model: BiasModel, test: DataFrame) -> DataFrame:
+    """:func:`score_terms` for every subset of the fitted effects, to show what each is worth."""
+    terms = (*model.terms, *(() if model.slots is None else TIME_TERMS))
+    choices = [chosen for size in range(len(terms) + 1) for chosen in combinations(terms, size)]
+    return score_terms(model, test, {"+".join(("mean", *chosen)): chosen for chosen in choices})
+
+
 def error_by_segment(model: BiasModel, test: DataFrame) -> DataFrame:
     """Bias and error by how much the model knew about the user and the item.
 
@@ -107,6 +112,16 @@ def explain_years(model: BiasModel, ratings: DataFrame) -> DataFrame:
     )
 
 
+def age_effects(model: BiasModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(age, n, effect)``: the mean residual by years between a movie's release and the rating.
+
+    The age is null where the title names no year or the rating has no valid time.
+    """
+    released = Lookup.measure(movies.select("item_id", release_year().alias("released")), "item_id")
+    residuals = attach(model.residuals(ratings), released, skewed_like=ratings)
+    return group_effects(residuals, (utc_year() - F.col("released")).alias("age"))
+
+
 def rmse_interval(
     scored: DataFrame, confidence: float = 0.95, n_resamples: int = 1_000, seed: int = SEED
 ) -> DataFrame:
@@ -121,12 +136,51 @@ def rmse_interval(
         per_user, n=F.sum("n"), rmse=F.sqrt(F.sum("squares") / F.sum("n"))
     )
     resamples = resampled_sums(per_user, "user_id", ["n", "squares"], n_resamples, seed)
-    error, tail = F.sqrt(F.col("squares") / F.col("n")), (1 - confidence) / 2
     return resamples.agg(
         F.lit(overall["n"] or 0).cast("bigint").alias("n_scored"),
         F.lit(overall["rmse"]).cast("double").alias("rmse"),
-        F.percentile(error, tail).alias("low"),
-        F.percentile(error, 1 - tail).alias("high"),
+        *_interval(F.sqrt(F.col("squares") / F.col("n")), confidence),
+    )
+
+
+def gain_intervals(
+    model: BiasModel,
+    test: DataFrame,
+    confidence: float = 0.95,
+    n_resamples: int = 1_000,
+    seed: int = SEED,
+) -> DataFrame:
+    """``(term, gain, low, high)``: how much each effect lowers the error of the terms before it.
+
+    Both predictors are scored on the same resamples of users, so the interval of their difference
+    is far narrower than that of either error. If it contains 0, the gain may be chance. An
+    unfitted hour or weekday counts as 0.
+    """
+    rows = model.with_effects(test, "inner").fillna(0.0, [f"{unit}_effect" for unit in TIME_TERMS])
+    squares = [
+        F.sum((model.prediction(terms) - F.col("rating")) ** 2).alias(name)
+        for name, terms in NESTED_TERMS.items()
+    ]
+    name_of = {terms: name for name, terms in NESTED_TERMS.items()}
+    gains = {
+        name: F.expr(f"sqrt(`{name_of[terms[:-1]]}` / n) - sqrt(`{name}` / n)")
+        for name, terms in NESTED_TERMS.items()
+        if terms
+    }
+    measures = ["n", *NESTED_TERMS]
+    per_user = materialize(rows.groupBy("user_id").agg(F.count("*").alias("n"), *squares))
+    observed = per_user.agg(*(F.sum(name).alias(name) for name in measures))
+    resamples = resampled_sums(per_user, "user_id", measures, n_resamples, seed)
+
+    is_resample, gain = F.col("resample").isNotNull(), F.col("gain")
+    return (
+        resamples.unionByName(observed, allowMissingColumns=True)
+        .select("resample", as_rows({"term": name, "gain": value} for name, value in gains.items()))
+        .groupBy("term")
+        .agg(
+            F.max(F.when(~is_resample, gain)).alias("gain"),
+            *_interval(F.when(is_resample, gain), confidence),
+        )
     )
 
 
@@ -163,3 +217,8 @@ def ranking_quality(scored: DataFrame, k: int = TOP_K, row_key: str = "row_id")
             for index, name in enumerate(rankers)
         ),
     )
+
+
+def _interval(value: Column, confidence: float) -> list[Column]:
+    tail = (1 - confidence) / 2
+    return [F.percentile(value, tail).alias("low"), F.percentile(value, 1 - tail).alias("high")]

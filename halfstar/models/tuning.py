@@ -81,11 +81,13 @@ def tune_factors(
         spark, *(partial(_cross_validate, residuals, settings, folds) for settings in candidates)
     )
     best = candidates[errors.index(min(errors))] if residuals.n_rows > 0 else candidates[0]
+    baseline = (biases.n_rows, overall["rmse_zero"])
     scores = [
-        (one.rank, f"penalty={one.penalty}", biases.n_rows, overall["rmse_zero"], error, one is best)
-        for one, error in zip(candidates, errors, strict=True)
+        (settings.rank, f"penalty={settings.penalty}", *baseline, error, settings is best)
+        for settings, error in zip(candidates, errors, strict=True)
     ]
-    return Tuning(small_frame(spark, scores, _SCORES), replace(best, iterations=TRAINING_ITERATIONS))
+    for_training = replace(best, iterations=TRAINING_ITERATIONS)
+    return Tuning(small_frame(spark, scores, _SCORES), for_training)
 
 
 def _cross_validate(

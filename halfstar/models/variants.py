@@ -13,6 +13,7 @@ from halfstar.models.bias import fit_regularized, fit_totals
 from halfstar.operators.genres import genre_lists
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel
+from halfstar.sources.storage import materialize
 
 
 def compare_fit_orders(
@@ -118,10 +119,10 @@ def compare_single_genre_models(
         .groupBy(row_key, "resid")
         .agg(F.avg("overall").alias("overall"), F.avg("taste").alias("taste"))
     )
-    additions = {"base": F.lit(0.0), "genre": F.col("overall"), "user_genre": F.col("taste")}
+    errors = {"base": "resid", "genre": "resid - overall", "user_genre": "resid - taste"}
     return per_row.agg(
         as_rows(
-            {"model": name, "n_scored": F.count("*"), "rmse": root_mean_square(F.col("resid") - term)}
-            for name, term in additions.items()
+            {"model": name, "n_scored": F.count("*"), "rmse": root_mean_square(F.expr(error))}
+            for name, error in errors.items()
         )
     )

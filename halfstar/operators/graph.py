@@ -104,7 +104,8 @@ def _label_components(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, Da
     anchors = Lookup.materialize(users, "user_id")
     links = attach(pairs, anchors.select("anchor"), how="inner")
     labels = _connect(links.select(F.col("anchor").alias("a"), F.col("item_id").alias("b")))
-    return attach(anchors.frame, labels.renamed(node="anchor")), labels.renamed(node="item_id").frame
+    items = labels.renamed(node="item_id").frame
+    return attach(anchors.frame, labels.renamed(node="anchor")), items
 
 
 def _connect(links: DataFrame) -> Lookup:

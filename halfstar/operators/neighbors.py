@@ -49,23 +49,27 @@ def cosine_neighbors(
         attach(entries, Lookup.materialize(degrees, "user_id")).withColumn(
             "n_segments", F.ceil(F.col("degree") / segment_size)
         ),
+        entries=F.count("*"),
         products=F.sum("degree"),
     )
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_groups = max(math.ceil((work["products"] or 0) / products_per_group), cores)
+    # A group receives one entry per product at most, and never more than there are entries.
+    n_groups = cores = cells.sparkSession.sparkContext.defaultParallelism
+    if work["entries"] > products_per_group:
+        n_groups = max(math.ceil(work["products"] / products_per_group), cores)
 
     segment = F.pmod(F.hash("item_id"), "n_segments").alias("segment")
+    packed = F.collect_list(F.struct("item_id", "weight"))
     segments = entries.groupBy("user_id", segment).agg(
-        F.collect_list(F.struct("item_id", "weight")).alias("entries")
+        packed["item_id"].alias("item_ids"), packed["weight"].alias("weights")
     )
 
     def multiply(group: pa.Table) -> pa.Table:
-        return _multiply(group["askers"].combine_chunks(), group["entries"].combine_chunks(), k)
+        return _multiply(group, k)
 
     sums = (
         _deal_work(entries, n_groups, products_per_group)
         .join(segments, ["user_id", "segment"])
-        .select("group", "askers", "entries")
+        .select("group", "askers", "item_ids", "weights")
         .repartitionById(min(n_groups, _TASKS_PER_CORE * cores), "group")
         .groupBy("group")
         .applyInArrow(multiply, _SUMS)
@@ -106,12 +110,14 @@ def _deal_work(entries: DataFrame, n_groups: int, products_per_group: int) -> Da
     )
 
 
-def _multiply(askers: pa.ListArray, entries: pa.ListArray, k: int) -> pa.Table:
+def _multiply(group: pa.Table, k: int) -> pa.Table:
     """The dot products of each asking item with the items in the segments it asked for."""
-    lengths = entries.value_lengths().to_numpy()
+    askers, item_ids, weights = (
+        group[name].combine_chunks() for name in ("askers", "item_ids", "weights")
+    )
+    lengths = item_ids.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
-    flat = entries.flatten()
-    other_ids, other_weights = flat.field("item_id").to_numpy(), flat.field("weight").to_numpy()
+    other_ids, other_weights = item_ids.flatten().to_numpy(), weights.flatten().to_numpy()
     requests = pa.Table.from_struct_array(askers.flatten()).to_pandas()
     requests["segment"] = np.repeat(np.arange(len(askers)), askers.value_lengths())
 

@@ -30,30 +30,20 @@ def distinct_by_year(ratings: DataFrame, precision: int = 15) -> DataFrame:
             *(F.hll_sketch_agg(value, precision).alias(name) for name, value in counted.items()),
         )
     )
-    # There are at most 9,999 years. The last one's running totals are the overall figures.
-    by_year = Window.orderBy("year")
-    so_far = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    estimates = yearly.select(
-        "year",
+    # There are at most 9,999 years, which bounds this window.
+    users_to_date = F.hll_union_agg("users").over(Window.orderBy("year"))
+    per_year = yearly.select(
+        F.col("year").cast("string").alias("period"),
         "n",
-        F.sum("n").over(so_far).alias("n_to_date"),
-        F.lead("year").over(by_year).isNull().alias("is_last"),
         *(F.hll_sketch_estimate(name).alias(f"n_{name}") for name in counted),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"n_{name}_to_date")
-            for name in counted
-        ),
+        F.hll_sketch_estimate(users_to_date).alias("n_users_to_date"),
     )
-    figures = ["n", *(f"n_{name}" for name in counted)]
-    per_year = estimates.select(
-        F.col("year").cast("string").alias("period"), *figures, "n_users_to_date"
-    )
-    overall = estimates.where("is_last").select(
+    overall = yearly.agg(
         F.lit("all").alias("period"),
-        *(F.col(f"{name}_to_date").alias(name) for name in figures),
-        "n_users_to_date",
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"n_{name}") for name in counted),
     )
-    return per_year.unionByName(overall)
+    return per_year.unionByName(overall.withColumn("n_users_to_date", F.col("n_users")))
 
 
 def activity_quantiles(

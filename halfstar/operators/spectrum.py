@@ -37,7 +37,7 @@ def singular_values(
     # Ranges keep an ordinary user's cells in one task, and still split a very active user's.
     cells = materialize(cells.repartitionByRange("user_id", "item_id"))
     width = count + _SPARE_DIRECTIONS
-    # Per item: its entries of the basis so far, of that basis times A'A, and of the next directions.
+    # Per item: its entries of the basis, of the basis's image under A'A and of the next directions.
     state = _random_start(cells, width, seed)
     if state.n_rows == 0:
         return []

@@ -10,7 +10,7 @@ from halfstar.models.factors import FactorModel
 from halfstar.models.updates import fold_in_users
 from halfstar.operators.entities import usable
 from halfstar.sources.incremental import AppendTable, UpsertTable
-from halfstar.sources.storage import materialize, materialize_with, write_table
+from halfstar.sources.storage import current_version, materialize, materialize_with, write_table
 
 
 def store_predictions(model: BiasModel, requests: DataFrame, output: str) -> DataFrame:
@@ -26,7 +26,8 @@ def admit_new_users(model_folder: str, events: DataFrame) -> DataFrame:
     """
     model = FactorModel.load(events.sparkSession, model_folder)
     newcomers = materialize(fold_in_users(model, _distinct_ratings(events)))
-    newcomers.select(*model.users.frame.columns).write.parquet(f"{model_folder}/users", "append")
+    saved_users = current_version(events.sparkSession, model_folder, "users")
+    newcomers.select(*model.users.frame.columns).write.parquet(saved_users, mode="append")
     return newcomers
 
 
@@ -56,7 +57,7 @@ class RunningItemEffects:
 
     def absorb(self, events: DataFrame, batch: int) -> None:
         """Take in a numbered batch, leaving out the events that an earlier batch brought."""
-        if self._totals.holds(batch):
+        if batch < self._totals.next_batch():
             return
         seen = AppendTable(self.spark, f"{self.folder}/seen_events", "event_id BIGINT")
         fresh = _distinct_ratings(events).join(seen.read(before=batch), "event_id", "left_anti")

@@ -11,7 +11,7 @@ from halfstar.models.bias import (
     fit_regularized,
     fit_totals,
 )
-from halfstar.models.evaluation import nested_predictions
+from halfstar.models.evaluation import age_effects, nested_predictions
 from halfstar.models.joint import fit_jointly
 from halfstar.operators.entities import stack_sides, usable
 from halfstar.plans.maintenance import RunningItemEffects, arrival_batches, store_predictions
@@ -21,6 +21,7 @@ from halfstar.queries.shared_sql import (
     JOIN_TIME_EFFECTS,
     REGULARIZED_MODEL,
     USABLE,
+    YEAR,
 )
 from halfstar.sources.archive import RATING_FIELDS
 from halfstar.sources.storage import new_run_folder
@@ -72,6 +73,20 @@ SELECT 'hour' AS unit, hour_key AS slot, hour_n AS n, hour_effect AS effect FROM
 UNION ALL SELECT 'weekday', * FROM by_weekday"""
 
 
+def movie_age_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit a bias per age of the movie when it was rated, on what the genre model leaves over."""
+    tables = Tables(spark, sf_dir)
+    ratings = usable(tables.ratings)
+    return age_effects(fit_genre_model(ratings, tables.movies), ratings, tables.movies)
+
+
+MOVIE_AGE_EFFECTS_SQL = f"""
+WITH {GENRE_MODEL}
+SELECT {YEAR} - TRY_CAST(regexp_extract(title, '[(]([0-9]{{4}})[)] *$', 1) AS INT) AS age,
+    count(*) AS n, avg(rating - pred) AS effect
+FROM fitted GROUP BY ALL"""
+
+
 def shrunken_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit regularized user and then movie biases, so that thinly rated keys shrink towards zero."""
     model = fit_regularized(usable(Tables(spark, sf_dir).ratings))

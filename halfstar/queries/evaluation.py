@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import backtest
-from halfstar.models.bias import fit_genre_model, fit_regularized
-from halfstar.models.evaluation import calibration, error_by_segment, rmse_interval
+from halfstar.models.bias import add_time_effects, fit_genre_model, fit_regularized
+from halfstar.models.evaluation import (
+    calibration,
+    error_by_segment,
+    gain_intervals,
+    rmse_interval,
+    score_all_term_choices,
+)
 from halfstar.models.penalties import cross_validate_penalties, fit_penalty_path
 from halfstar.models.variants import compare_fit_orders, compare_single_genre_models
 from halfstar.operators.entities import usable
@@ -82,6 +88,39 @@ LEFT JOIN errors USING (depth) GROUP BY model
 UNION ALL SELECT 'Regularization Model', lam, n_scored, n_scored, rmse FROM curve WHERE is_best"""
 
 
+def effect_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all 32 subsets of the five fitted effects, to show what leaving any out would cost."""
+    tables = Tables(spark, sf_dir)
+    train, test = _train_and_test(tables)
+    model = add_time_effects(fit_genre_model(train, tables.movies), train)
+    return score_all_term_choices(model, test)
+
+
+EFFECT_ABLATION_SQL = f"""
+WITH {GENRE_MODEL},
+choices AS (
+    SELECT choice, [choice & bit > 0 FOR bit IN [1, 2, 4, 8, 16]] AS uses
+    FROM (SELECT unnest(range(32)) AS choice)),
+terms AS (
+    SELECT unnest(range(32)) AS choice, rating - mu AS centered,
+        [item_effect, user_effect, genres_effect, hour_effect, weekday_effect] AS effects
+    FROM tested {JOIN_TIME_EFFECTS})
+SELECT array_to_string(
+        ['mean'] || list_where(['item', 'user', 'genres', 'hour', 'weekday'], uses), '+') AS model,
+    count(centered) AS n_test, count(miss) AS n_scored, sqrt(avg(miss ^ 2)) AS rmse
+FROM (
+    SELECT *, list_reduce([centered] || list_where(effects, uses), lambda a, b: a - b) AS miss
+    FROM choices LEFT JOIN terms USING (choice))
+GROUP BY ALL"""
+
+
+def effect_gain_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell whether each effect's gain in test error is real, by a paired bootstrap over users."""
+    tables = Tables(spark, sf_dir)
+    train, test = _train_and_test(tables)
+    return gain_intervals(add_time_effects(fit_genre_model(train, tables.movies), train), test)
+
+
 def lambda_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace the regularized model's test error over 25 penalties and mark the best."""
     train, test = _train_and_test(Tables(spark, sf_dir))
@@ -161,7 +200,7 @@ FROM variants LEFT JOIN after_genres USING (sides, lam) GROUP BY sides, lam"""
 
 
 def single_genre_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Test whether single genres, overall or as each user's taste, improve the regularized model."""
+    """Test whether single genres, overall or as personal taste, improve the regularized model."""
     tables = Tables(spark, sf_dir)
     return compare_single_genre_models(*_train_and_test(tables), tables.movies)
 

@@ -6,8 +6,16 @@ from halfstar.models.bias import fit_genre_model
 from halfstar.models.evaluation import explain_years
 from halfstar.operators.entities import usable
 from halfstar.operators.tallies import rating_by, slot_tallies
-from halfstar.operators.trends import calendar_trends, item_trends
-from halfstar.queries.shared_sql import GENRE_MODEL, HOUR, TALLY, VALID_TIME, WEEKDAY, YEAR
+from halfstar.operators.trends import calendar_trends, genre_trends, item_trends
+from halfstar.queries.shared_sql import (
+    GENRE_MODEL,
+    HOUR,
+    SINGLE_GENRES,
+    TALLY,
+    VALID_TIME,
+    WEEKDAY,
+    YEAR,
+)
 from halfstar.sources.tables import Tables
 
 # Local quadratic regression of `points (series, x, y)`, solved by Cramer's rule.
@@ -61,7 +69,7 @@ RATING_BY_WEEKDAY_SQL = f"SELECT {WEEKDAY} AS weekday, {TALLY} FROM ratings GROU
 
 def smoothed_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smooth the mean rating by year, hour and weekday, and the volume by hour and weekday."""
-    return calendar_trends(slot_tallies(Tables(spark, sf_dir).ratings))
+    return smoothed_trend_errors(spark, sf_dir).drop("std_error")
 
 
 SMOOTHED_TREND_SQL = f"""
@@ -77,9 +85,14 @@ points AS (
 SELECT * FROM smoothed_points"""
 
 
+def smoothed_trend_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the smoothed trends standard errors, from which a confidence ribbon can be drawn."""
+    return calendar_trends(slot_tallies(Tables(spark, sf_dir).ratings))
+
+
 def smoothed_item_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Smooth the yearly mean rating of every movie, to show how its reception changed."""
-    return item_trends(Tables(spark, sf_dir).ratings)
+    return item_trends(Tables(spark, sf_dir).ratings).drop("std_error")
 
 
 SMOOTHED_ITEM_TRENDS_SQL = f"""
@@ -91,6 +104,23 @@ SELECT series AS item_id, x AS year, n, points.y AS avg_rating, smoothed
 FROM points JOIN smoothed_points USING (series, x)"""
 
 
+def smoothed_genre_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Smooth the yearly mean rating of every single genre, to show which gain or lose favour."""
+    tables = Tables(spark, sf_dir)
+    return genre_trends(tables.ratings, tables.movies).drop("std_error")
+
+
+SMOOTHED_GENRE_TRENDS_SQL = f"""
+WITH {SINGLE_GENRES},
+points AS (
+    SELECT genre AS series, {YEAR} AS x, avg(rating) AS y, count(*) AS n
+    FROM ratings JOIN single_genres USING (item_id)
+    WHERE isfinite(rating) AND {VALID_TIME} GROUP BY ALL),
+{_SMOOTHED}
+SELECT series AS genre, x AS year, n, points.y AS avg_rating, smoothed
+FROM points JOIN smoothed_points USING (series, x)"""
+
+
 def year_trend_decomposition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split each year's mean rating into movie mix, user mix, genre mix and a remainder."""
     tables = Tables(spark, sf_dir)

@@ -1,6 +1,6 @@
 """Creating a Spark session, and running independent jobs in it side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -12,15 +12,21 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+# Every job also works without these.
+RECOMMENDED_SETTINGS = {
+    # Let Spark drop checkpoints that are no longer referred to, which matters for long streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits run the same plans many times; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "halfstar") -> SparkSession:
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("halfstar").config(map=chosen).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

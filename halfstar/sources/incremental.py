@@ -5,8 +5,9 @@ stops halfway can therefore run the batch again, and writing costs as much as th
 not the table. Batch numbers must rise, and a table must have a single writer.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,19 @@ from pyspark.sql.types import StructType
 
 from halfstar.operators.ordering import top_k
 from halfstar.session import small_frame
-from halfstar.sources.storage import complete_subfolders, folder_bytes, materialize, write_table
+from halfstar.sources.storage import current_versions, folder_bytes, materialize, write_table
 
 _START = -1
 # The snapshot is rewritten when the changes have grown to this share of its size.
 _REWRITE_SHARE = 0.2
 
 
+class _Part(NamedTuple):
+    batch: int
+    kind: str
+    path: str
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table to which rows are only ever added."""
@@ -31,37 +38,12 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless that batch is already stored."""
-        if batch not in _batches(self.spark, self.path):
+        if all(part.batch != batch for part in _parts(self.spark, self.path)):
             write_table(_conform(rows, self.schema), self.path, f"batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows, optionally only those of earlier batches."""
-        folders = _batches(self.spark, self.path, before).values()
-        return _read(self.spark, self.path, folders, self.schema)
-
-
-@dataclass(frozen=True)
-class SnapshotTable:
-    """A table that each batch replaces as a whole, without disturbing its readers."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Fill a new table. For one that exists, ``first_rows`` is not even called."""
-        if not _batches(self.spark, self.path):
-            self.replace(first_rows(), _START)
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make the rows current, unless that batch is already stored."""
-        if batch not in _batches(self.spark, self.path):
-            write_table(_conform(rows, self.schema), self.path, f"snapshot={batch}")
-
-    def read(self) -> DataFrame:
-        """The rows of the last batch."""
-        folders = list(_batches(self.spark, self.path).values())
-        return _read(self.spark, self.path, folders[-1:], self.schema)
+        return _read(self.spark, _parts(self.spark, self.path, before), self.schema)
 
 
 @dataclass(frozen=True)
@@ -69,7 +51,7 @@ class UpsertTable:
     """A table with one row per non-null key, stored as a snapshot and the changes since.
 
     Of a key's versions, the greatest in the ``precedence`` columns wins, and then the latest.
-    Once a read would take ``max_folders`` folders, the changes are merged: into one digest while
+    Once a read would take ``max_parts`` folders, the changes are merged: into one digest while
     they are small beside the snapshot, and otherwise into a new snapshot. Folders that have been
     merged are no longer read and may be expired.
     """
@@ -79,32 +61,28 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    max_folders: int = 20
+    max_parts: int = 20
 
     def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
         """Fill a new table. For one that exists, ``first_rows`` is not even called."""
-        if not self._folders():
-            self._write(self._stamp(first_rows(), _START), f"snapshot={_START}")
-
-    def holds(self, batch: int) -> bool:
-        """Whether the batch has been applied."""
-        return batch < self.next_batch()
+        if not self._live_parts():
+            self._write(self._stamp(first_rows(), _START), "snapshot", _START)
 
     def next_batch(self) -> int:
         """The number after that of the last batch applied."""
-        return max(self._folders(), default=_START) + 1
+        return max((part.batch for part in self._live_parts()), default=_START) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch's rows, unless that batch has been applied."""
-        if self.holds(batch):
+        parts = self._live_parts()
+        if any(part.batch >= batch for part in parts):
             return
-        folders = list(self._folders().values())
         kind, merged = "changes", []
-        if len(folders) >= self.max_folders:
-            oldest, *later = (folder_bytes(self.spark, f"{self.path}/{name}") for name in folders)
-            keep_snapshot = folders[0].startswith("snapshot") and sum(later) < _REWRITE_SHARE * oldest
-            kind, merged = ("digest", folders[1:]) if keep_snapshot else ("snapshot", folders)
-        self._write(self._stamp(rows, batch).unionByName(self._versions(merged)), f"{kind}={batch}")
+        if len(parts) >= self.max_parts:
+            oldest, *later = (folder_bytes(self.spark, part.path) for part in parts)
+            keep_snapshot = parts[0].kind == "snapshot" and sum(later) < _REWRITE_SHARE * oldest
+            kind, merged = ("digest", parts[1:]) if keep_snapshot else ("snapshot", parts)
+        self._write(self._stamp(rows, batch).unionByName(self._versions(merged)), kind, batch)
 
     def add(
         self, increments: DataFrame, batch: int, derived: Mapping[str, Column] | None = None
@@ -118,26 +96,26 @@ class UpsertTable:
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally as they were before a batch or only for some keys."""
-        folders = self._folders(before)
-        versions = self._versions(folders.values())
+        parts = self._live_parts(before)
+        versions = self._versions(parts)
         if matching is not None:
             versions = versions.join(matching, list(self.keys), "left_semi")
-        return _conform(self._winners(versions) if len(folders) > 1 else versions, self.schema)
-
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """By batch: the last snapshot, the last digest after it, and the changes after those."""
-        snapshot, later = {}, {}
-        for batch, name in _batches(self.spark, self.path, before).items():
-            if name.startswith("snapshot"):
-                snapshot, later = {batch: name}, {}
-            elif name.startswith("digest"):
-                later = {batch: name}
+        return _conform(self._winners(versions) if len(parts) > 1 else versions, self.schema)
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The last snapshot, the last digest after it, and the changes after those."""
+        snapshot, later = [], []
+        for part in _parts(self.spark, self.path, before):
+            if part.kind == "snapshot":
+                snapshot, later = [part], []
+            elif part.kind == "digest":
+                later = [part]
             else:
-                later[batch] = name
-        return snapshot | later
+                later.append(part)
+        return snapshot + later
 
-    def _versions(self, folders: Iterable[str]) -> DataFrame:
-        return _read(self.spark, self.path, folders, f"{self.schema}, batch BIGINT")
+    def _versions(self, parts: Sequence[_Part]) -> DataFrame:
+        return _read(self.spark, parts, f"{self.schema}, batch BIGINT")
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         order = [F.expr(rule).desc_nulls_last() for rule in (*self.precedence, "batch")]
@@ -146,21 +124,28 @@ class UpsertTable:
     def _stamp(self, rows: DataFrame, batch: int) -> DataFrame:
         return _conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("bigint"))
 
-    def _write(self, versions: DataFrame, name: str) -> None:
-        write_table(self._winners(versions), self.path, name)
+    def _write(self, versions: DataFrame, kind: str, batch: int) -> None:
+        write_table(self._winners(versions), self.path, f"{kind}={batch}")
 
 
-def _batches(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
-    """The names, ``KIND=BATCH``, of a table's complete folders, in the order of their batches."""
-    names = {int(name.partition("=")[2]): name for name in complete_subfolders(spark, path)}
-    return {batch: names[batch] for batch in sorted(names) if before is None or batch < before}
+def _parts(spark: SparkSession, path: str, before: int | None = None) -> list[_Part]:
+    """A table's complete folders, which are named ``KIND=BATCH``, in the order of their batches."""
+    parts = []
+    for name, location in current_versions(spark, path).items():
+        kind, batch = name.split("=")
+        if before is None or int(batch) < before:
+            parts.append(_Part(int(batch), kind, location))
+    return sorted(parts)
 
 
-def _read(spark: SparkSession, path: str, folders: Iterable[str], schema: str) -> DataFrame:
-    paths = [f"{path}/{name}" for name in folders]
-    return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+def _read(spark: SparkSession, parts: Sequence[_Part], schema: str) -> DataFrame:
+    if not parts:
+        return small_frame(spark, [], schema)
+    # The option keeps Spark from taking the folder names for partition columns.
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*(part.path for part in parts))
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
-    return rows.selectExpr(*(f"CAST({one.name} AS {one.dataType.simpleString()})" for one in fields))
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

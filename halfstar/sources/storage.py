@@ -2,11 +2,16 @@
 
 Everything goes through the Hadoop file system that the path names, so the same code runs on a
 laptop, on HDFS and on an object store, and survives the loss of executors.
+
+An output table is a folder of numbered versions, ``NAME/v1``, ``NAME/v2`` and so on, each plain
+Parquet. Readers take the last complete one. A rerun therefore replaces a table all at once, a
+failed write leaves the old rows in force, and nothing is ever deleted.
 """
 
+import logging
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
@@ -14,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from halfstar.session import in_parallel
 
+_LOG = logging.getLogger(__name__)
 _COMPLETE = "_SUCCESS"
+_VERSION = re.compile(rf"/(?P<table>[^/]+)/v(?P<number>[0-9]+)(/{_COMPLETE})?$")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +42,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """An unused path in the shared folder, for the outputs of one run of a job."""
-    return f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    _LOG.info("tables of this run go to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -51,18 +60,13 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return materialize(observed), observation.get
 
 
-def write_table(
-    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Store the frame as the Parquet table ``name`` in ``folder`` and return the stored rows.
-
-    A table of that name from an earlier run is replaced. The rest of the folder is left alone.
-    """
-    path = f"{folder}/{name}"
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store the frame as the new version of the table ``name``, and return the stored rows."""
+    spark = frame.sparkSession
+    number = max(_last_versions(spark, f"{folder}/{name}/v*").values(), default=0) + 1
+    path = f"{folder}/{name}/v{number}"
+    frame.write.parquet(path, mode="errorifexists")
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
@@ -73,8 +77,23 @@ def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored by :func:`write_table`."""
-    return spark.read.parquet(f"{folder}/{name}")
+    """The current version of a table stored by :func:`write_table`."""
+    path = current_version(spark, folder, name)
+    if path is None:
+        raise FileNotFoundError(f"{folder} has no complete table {name}")
+    return spark.read.parquet(path)
+
+
+def current_version(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The Parquet folder of a table's last complete version, if it has one."""
+    numbers = _last_versions(spark, f"{folder}/{name}/v*/{_COMPLETE}").values()
+    return f"{folder}/{name}/v{max(numbers)}" if numbers else None
+
+
+def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """:func:`current_version` of every complete table in the folder, by name."""
+    numbers = _last_versions(spark, f"{folder}/*/v*/{_COMPLETE}")
+    return {name: f"{folder}/{name}/v{number}" for name, number in numbers.items()}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -94,18 +113,20 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(location)
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's completely written subfolders."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/{_COMPLETE}")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern)]
-
-
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files in the folder."""
     file_system, location = _resolve(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
+def _last_versions(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Each table's highest version number among the paths that match the pattern."""
+    file_system, location = _resolve(spark, pattern)
+    paths = (found.getPath().toString() for found in file_system.globStatus(location))
+    versions = filter(None, map(_VERSION.search, paths))
+    return dict(sorted((version["table"], int(version["number"])) for version in versions))
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

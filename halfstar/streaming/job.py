@@ -78,7 +78,7 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a query that copies them at its start."""
+    """Apply the settings that the session leaves open, while a starting query copies them."""
     applied = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in applied:
         spark.conf.set(name, defaults[name])

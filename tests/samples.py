@@ -128,7 +128,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     log = [rating(1_300_000_000, 400_000_000) for _ in range(900)]
     log += [(2, 4, 4.0, 1_500_000_000)] * 101 + [(3, 5, 2.0, 86_400)] * 120 + log[:20]
-    log += [(user, item, 1.0 + user % 5 % (1 + item), 9) for user in range(200, 320) for item in (1, 2)]
+    log += [(user, item, 1.0 + user % (2 + item), 9) for user in range(200, 320) for item in (1, 2)]
     probes = [rating(1_300_000_000, 400_000_000, (500, 501)) for _ in range(300)]
 
     events = [rating(NEW_YEAR, 4 * DAY, (500, 501, 77)) for _ in range(250)] + log[:30]

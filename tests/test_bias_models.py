@@ -11,9 +11,11 @@ from halfstar.models.joint import fit_jointly
 from halfstar.models.penalties import fit_penalty_path
 from halfstar.models.recommend import recommend_by_bias
 from halfstar.operators.entities import usable
-from halfstar.queries.effects import converged_effects
+from halfstar.queries.effects import BIAS_MODEL_PREDICTIONS_SQL, converged_effects
+from halfstar.queries.evaluation import effect_gain_intervals
 from halfstar.session import small_frame
-from tests.comparison import assert_rows, rows_of
+from halfstar.sources.storage import read_table
+from tests.comparison import assert_rows, rows_of, run_sql
 from tests.samples import movies_frame, ratings_frame
 
 # Few enough rows to work the effects out by hand.
@@ -111,11 +113,12 @@ def test_the_smallest_penalty_wins_a_tie(spark):
 def joint_minimum(rows, lam):
     """``(side, id, n, mu + effect)`` from a dense ridge regression."""
     keys = sorted({("user", user) for user, _, _ in rows} | {("item", item) for _, item, _ in rows})
-    design = np.array([[key in (("user", u), ("item", i)) for key in keys] for u, i, _ in rows], float)
+    marks = [[key in (("user", user), ("item", item)) for key in keys] for user, item, _ in rows]
+    design = np.array(marks, dtype=int)
     stars = np.array([rating for _, _, rating in rows])
     gram = design.T @ design + lam * np.eye(len(keys))
     adjusted = stars.mean() + np.linalg.solve(gram, design.T @ (stars - stars.mean()))
-    return [(*key, int(n), value) for key, n, value in zip(keys, design.sum(0), adjusted, strict=True)]
+    return [(*key, int(design[:, at].sum()), adjusted[at]) for at, key in enumerate(keys)]
 
 
 def test_the_joint_fit_reaches_the_minimum(spark, awkward):
@@ -134,7 +137,7 @@ def test_the_joint_fit_converges_on_weakly_linked_dense_groups(spark):
 
 def test_the_joint_fit_reports_when_it_stops_short(spark, train, tmp_path):
     fit_jointly(train, lam=0.1, max_iterations=1).save_report(str(tmp_path))
-    report = spark.read.parquet(str(tmp_path / "convergence"))
+    report = read_table(spark, str(tmp_path), "convergence")
     assert_rows(report.select("iterations", "converged"), [(1, False)])
 
 
@@ -190,3 +193,27 @@ def test_the_bootstrap_interval_agrees_with_the_normal_approximation(spark):
     n_scored, found, low, high = evaluation.rmse_interval(scored).first()
     assert (n_scored, found) == (len(rows), pytest.approx(error))
     assert [error - low, high - error] == pytest.approx([half_width] * 2, rel=0.2)
+
+
+def test_gain_intervals_agree_with_a_plain_paired_bootstrap(spark, small):
+    joined = f"""
+        SELECT * FROM probe_ratings JOIN ({BIAS_MODEL_PREDICTIONS_SQL}) USING (row_id)
+        WHERE isfinite(rating) AND pred_genres IS NOT NULL"""
+    rows = run_sql(joined, small.folder).to_pandas()
+    _, user = np.unique(rows["user_id"], return_inverse=True)
+    n_users = user.max() + 1
+    draws = np.random.default_rng(0).multinomial(n_users, [1 / n_users] * n_users, 4000)
+    weights = np.vstack([np.ones(n_users), draws])[:, user]
+
+    def errors(name):
+        misses = rows[f"pred_{name}"].fillna(rows["pred_genres"]) - rows["rating"]
+        return np.sqrt(weights @ misses.to_numpy() ** 2 / weights.sum(axis=1))
+
+    before = dict(item="mean", user="item", genres="user", hour="genres", weekday="genres")
+    found = {row[0]: row[1:] for row in rows_of(effect_gain_intervals(spark, small.folder))}
+    assert found.keys() == before.keys()
+    for term, (gain, *interval) in found.items():
+        observed, *resampled = errors(before[term]) - errors(term)
+        expected = np.quantile(resampled, [0.025, 0.975])
+        assert gain == pytest.approx(observed, abs=1e-9)
+        assert interval == pytest.approx(expected, abs=0.1 * np.ptp(expected))

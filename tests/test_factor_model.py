@@ -57,7 +57,8 @@ def test_the_vectors_lower_the_error_on_training_and_held_out_rows(model, log, p
 
 
 def test_a_prediction_is_the_effects_plus_the_dot_product(small, model, probes, users, items):
-    bases = run_sql(f"WITH {GENRE_MODEL} SELECT row_id, user_id, item_id, pred FROM tested", small.folder)
+    sql = f"WITH {GENRE_MODEL} SELECT row_id, user_id, item_id, pred FROM tested"
+    bases = run_sql(sql, small.folder)
     expected = [
         (row_id, base, base + np.dot(users[user].user_factors, items[item].item_factors))
         for row_id, user, item, base in rows_of(bases)
@@ -103,7 +104,10 @@ def test_tuning_picks_the_lowest_error_and_saves_it_for_training(spark, biases,
 
 def test_cross_validation_sees_no_gain_in_pure_noise(spark):
     noise = spark.range(1500).selectExpr(
-        "id AS row_id", "id % 50 AS user_id", "id div 50 AS item_id", "double(pmod(hash(id), 5)) AS rating"
+        "id AS row_id",
+        "id % 50 AS user_id",
+        "id div 50 AS item_id",
+        "double(pmod(hash(id), 5)) AS rating",
     )
     biases = fit_genre_model(noise, movies_frame(spark, []))
     score = tuning.tune_factors(biases, noise, ranks=[20], penalties=[0.05]).scores.first()
@@ -120,7 +124,8 @@ def test_recommendations_are_the_best_unrated_well_known_items(model, log, users
                 base = model.biases.mu + item.item_effect + user.user_effect + item.genres_effect
                 scores[item.item_id] = base, base + np.dot(user.user_factors, item.item_factors)
         best = sorted(scores, key=lambda item: -scores[item][1])[:5]
-        expected += [(user.user_id, at, item, *scores[item]) for at, item in enumerate(best, start=1)]
+        for position, item in enumerate(best, start=1):
+            expected.append((user.user_id, position, item, *scores[item]))
     assert_rows(recommend_by_factors(model, log, more_than=40), expected)
 
 

@@ -19,11 +19,12 @@ from halfstar.queries.profiling import ACTIVITY_HISTOGRAM_SQL, EXPLORATION_REPOR
 from halfstar.queries.titles import TOP_TITLES_SQL
 from halfstar.queries.trends import SMOOTHED_TREND_SQL
 from halfstar.session import in_parallel
-from halfstar.sources.archive import MOVIE_FILE, RATING_FILE, Archive
+from halfstar.sources.archive import MOVIE_FILE, RATING_FIELDS, RATING_FILE, Archive
 from halfstar.sources.incremental import UpsertTable
 from halfstar.sources.storage import read_table
 from halfstar.sources.tables import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.samples import write_folder
 
 
 def interrupt(*_):
@@ -102,7 +103,7 @@ def test_the_command_line_lists_and_runs_queries(spark, small_folder, tmp_path,
     cli.main(["list"])
     assert "five best-rated titles" in capsys.readouterr().out
     cli.main(["query", "top_titles", small_folder, "--output", f"{tmp_path}/top"])
-    assert_matches_sql(read_table(spark, str(tmp_path), "top"), TOP_TITLES_SQL, small_folder)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), TOP_TITLES_SQL, small_folder)
 
 
 class TestStudy:
@@ -113,7 +114,8 @@ class TestStudy:
     def source(medium_folder, tmp_path_factory):
         folder = tmp_path_factory.mktemp("archive")
         for table, name in (("rating_lines", RATING_FILE), ("movie_lines", MOVIE_FILE)):
-            lines = run_sql(f"SELECT coalesce(line, '') FROM {table} ORDER BY line_no", medium_folder)
+            in_order = f"SELECT coalesce(line, '') FROM {table} ORDER BY line_no"
+            lines = run_sql(in_order, medium_folder)
             (folder / name).write_text("\n".join(lines[0].to_pylist()), encoding="utf-8")
         return str(folder)
 
@@ -135,12 +137,24 @@ class TestStudy:
     def scores(spark, source, output, files_at_the_stop):
         return study.run_study(spark, source, output)
 
+    @pytest.fixture(scope="class")
     @staticmethod
-    def as_tables(folder, output, **stored):
-        """A table folder whose tables are links to the study's outputs."""
-        for name in SCHEMAS:
-            (folder / f"{name}.parquet").symlink_to(f"{output}/{stored.get(name, 'ingest/movies')}")
-        return str(folder)
+    def sets(spark, output, scores):
+        return StudySets.load(spark, f"{output}/sets")
+
+    @pytest.fixture
+    def as_tables(self, spark, output, tmp_path):
+        """Lay sets of the study out as a table folder, beside the study's movies."""
+
+        def write(**frames):
+            rows = {
+                name: rows_of(frame.select("line_no", *RATING_FIELDS))
+                for name, frame in frames.items()
+            }
+            movies = rows_of(read_table(spark, output, "ingest/movies"))
+            return write_folder(tmp_path, movies=movies, **rows)
+
+        return write
 
     def test_finished_stages_are_reused(self, output, files_at_the_stop):
         assert set(Path(output).rglob("*.parquet")) > files_at_the_stop
@@ -158,8 +172,7 @@ class TestStudy:
         leaderboard = read_table(spark, output, "ranking/leaderboard")
         assert_rows(leaderboard.select("position", "model"), enumerate(worst_first, start=1))
 
-    def test_the_factor_scores_follow_from_the_stored_sets_and_model(self, spark, output, scores):
-        sets = StudySets.load(spark, f"{output}/sets")
+    def test_the_factor_scores_follow_from_the_stored_model(self, spark, output, sets, scores):
         model = FactorModel.load(spark, f"{output}/factor_model")
         expected = []
         for stage, rows in (("test", sets.test), ("validation", sets.validation)):
@@ -167,20 +180,20 @@ class TestStudy:
             expected.append((stage, FACTOR_MODEL, sets.train.count(), *score))
         assert_rows(scores.where(F.col("model") == FACTOR_MODEL), expected)
 
-    def test_the_bias_scores_follow_from_the_stored_sets(self, output, scores, tmp_path):
-        train, test = (f"sets/development/subset={name}" for name in ("train", "test"))
-        folder = self.as_tables(tmp_path, output, ratings=train, probe_ratings=test)
+    def test_the_bias_scores_follow_from_the_stored_sets(self, sets, scores, as_tables):
+        folder = as_tables(ratings=sets.train, probe_ratings=sets.test)
         found = scores.where(F.col("model") != FACTOR_MODEL).select("model", "n_scored", "rmse")
         sql = f"SELECT model, n_scored, rmse FROM ({BIAS_MODEL_COMPARISON_SQL})"
         assert_matches_sql(found, sql, folder)
 
-    def test_the_review_describes_the_development_set(self, spark, output, tmp_path):
-        folder = self.as_tables(tmp_path, output, ratings="sets/development")
+    def test_the_review_describes_the_development_set(self, spark, output, sets, as_tables):
+        folder = as_tables(ratings=sets.development)
         expected = {
             "report": EXPLORATION_REPORT_SQL,
             "histograms": ACTIVITY_HISTOGRAM_SQL,
             "trends": SMOOTHED_TREND_SQL,
         }
         for name, sql in expected.items():
-            assert_matches_sql(read_table(spark, f"{output}/review", name), sql, folder)
+            stored = read_table(spark, f"{output}/review", name)
+            assert_matches_sql(stored.drop("std_error"), sql, folder)
         assert read_table(spark, output, "review/columns").count() == 6

@@ -3,16 +3,21 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.session import small_frame
 from halfstar.sources import archive, storage
-from halfstar.sources.incremental import AppendTable, SnapshotTable, UpsertTable
+from halfstar.sources.incremental import AppendTable, UpsertTable
 from tests.comparison import assert_rows
 
 SCHEMA = "id BIGINT, version BIGINT, value STRING"
 
 
+def failing_rows(spark):
+    return spark.range(5, 7).where("assert_true(id < 6) IS NULL")
+
+
 def test_rating_files_are_read_whatever_their_line_ends_or_compression(spark, tmp_path):
     # The damaged lines are made up for the test.
     (tmp_path / "a.dat").write_bytes(b'1::2::3.5::4\r\n\r\n  \r\n5::x::"4"::6::extra\r\n')
@@ -61,12 +66,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.shared_folder(cluster)
 
 
-def test_rewriting_a_table_replaces_it_and_spares_its_neighbours(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
+def test_rewriting_a_table_replaces_its_rows_and_deletes_nothing(spark, tmp_path):
+    (tmp_path / "first").mkdir()
+    (tmp_path / "first" / "various notes.txt").write_text("mine")
     storage.write_tables(str(tmp_path), first=spark.range(3), second=spark.range(2))
-    assert_rows(storage.write_table(spark.range(7, 8), str(tmp_path), "first"), [(7,)])
-    assert storage.read_table(spark, str(tmp_path), "second").count() == 2
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+    files = set(tmp_path.rglob("*"))
+    for value in range(10):
+        storage.write_table(spark.range(value, value + 1), str(tmp_path), "first")
+    assert_rows(storage.read_table(spark, str(tmp_path), "first"), [(9,)])
+    assert_rows(storage.read_table(spark, str(tmp_path), "second"), [(0,), (1,)])
+    assert set(tmp_path.rglob("*")) > files
+
+
+def test_a_failed_write_leaves_the_old_rows_in_force(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        storage.read_table(spark, str(tmp_path), "table")
+    storage.write_table(spark.range(1), str(tmp_path), "table")
+    with pytest.raises(PySparkException):
+        storage.write_table(failing_rows(spark), str(tmp_path), "table")
+    assert_rows(storage.read_table(spark, str(tmp_path), "table"), [(0,)])
 
 
 def test_an_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path):
@@ -74,10 +92,8 @@ def test_an_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path
     assert_rows(table.read(), [])
     table.append(spark.range(2), 0)
     table.append(spark.range(2), 0)
-    unfinished = spark.range(5, 6).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{table.path}/batch=1"
-    )
+    with pytest.raises(PySparkException):
+        table.append(failing_rows(spark), 1)
     assert_rows(table.read(), [(0,), (1,)])
 
     table.append(spark.range(5, 7), 1)
@@ -85,18 +101,8 @@ def test_an_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path
     assert_rows(table.read(before=1), [(0,), (1,)])
 
 
-def test_a_snapshot_table_shows_its_last_batch(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id BIGINT")
-    table.start_from(lambda: spark.range(1))
-    assert_rows(table.read(), [(0,)])
-    table.replace(spark.range(9, 10), 9)
-    table.replace(spark.range(10, 11), 10)
-    table.start_from(lambda: pytest.fail("the table has been started"))
-    assert_rows(table.read(), [(10,)])
-
-
 def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], max_folders=2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], max_parts=2)
     table.start_from(lambda: small_frame(spark, [(1, 5, "start"), (1, 4, "older")], SCHEMA))
     batches = [[(1, 3, "late"), (2, None, "new")], [(2, 0, "newer")], [(1, 5, "tie")]]
     for batch, rows in enumerate(batches):
@@ -106,20 +112,21 @@ def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_p
     assert_rows(table.read(), [(1, 5, "tie"), (2, 0, "newer")])
     assert_rows(table.read(before=1), [(1, 5, "start"), (2, None, "new")])
     assert_rows(table.read(matching=spark.range(2, 4)), [(2, 0, "newer")])
-    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert folders_read == {"snapshot=1", "changes=2"}
 
 
 def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], max_folders=3)
-    table.start_from(lambda: spark.range(5000).selectExpr("id", "0 version", "md5(string(id)) value"))
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], max_parts=3)
+    large = spark.range(5000).selectExpr("id", "0 AS version", "md5(string(id)) AS value")
+    table.start_from(lambda: large)
     for batch in range(6):
         table.upsert(small_frame(spark, [(batch % 5, batch + 1, "changed")], SCHEMA), batch)
 
     assert table.read().count() == 5000
     changed = table.read().where("value = 'changed'").drop("value")
     assert_rows(changed, [(0, 6), (1, 2), (2, 3), (3, 4), (4, 5)])
-    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert folders_read == {"snapshot=-1", "digest=4", "changes=5"}
 
 

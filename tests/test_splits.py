@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import splits
 from halfstar.queries import splitting
-from tests.comparison import rows_of, run_sql
+from tests.comparison import assert_rows, rows_of, run_sql
 from tests.samples import ratings_frame
 
 
@@ -28,7 +28,8 @@ def is_warm(rows, kept):
 
 
 def drawn_ids(ratings, **options):
-    return set(rows_of(splits.stratified_draw(ratings, 0.1, **options).where("drawn").select("row_id")))
+    sample = splits.stratified_draw(ratings, 0.1, **options)
+    return set(rows_of(sample.where("drawn").select("row_id")))
 
 
 @pytest.mark.parametrize("tables", ["small_folder", "awkward_folder"])
@@ -43,7 +44,7 @@ def test_a_tenth_of_each_quartile_is_drawn(request, spark, tables):
 
 def test_equal_ratings_form_one_stratum_and_rounding_adds_no_row(spark):
     sample = splits.stratified_draw(ratings_frame(spark, [(1, 1, 3.0)] * 100), 0.07)
-    assert set(rows_of(sample.groupBy("stratum", "drawn").count())) == {(1, True, 7), (1, False, 93)}
+    assert_rows(sample.groupBy("stratum", "drawn").count(), [(1, True, 7), (1, False, 93)])
 
 
 def test_a_draw_depends_on_the_seed_but_not_on_order_or_partitioning(small):
