@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import PENALTY
 from halfstar.functions.times import calendar_columns
+from halfstar.operators.entities import OTHER_SIDE
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.storage import materialize, materialize_with, read_table, write_tables
@@ -160,7 +161,7 @@ def group_effects(residuals: DataFrame, *keys: str | Column, lam: float = 0.0) -
 
 def fit_biases(ratings: DataFrame, first: Side = "item", lam: float = 0.0) -> BiasModel:
     """Fit the mean, the ``first`` side's effects and then the other side's."""
-    second = {"item": "user", "user": "item"}[first]
+    second = OTHER_SIDE[first]
     totals = fit_totals(ratings, first)
     effects = {first: totals.effects(lam)}
     residuals = attach(ratings, effects[first], how="inner").withColumn(

@@ -1,60 +1,26 @@
 """The factor model: bias effects plus the dot product of a user vector and an item vector.
 
-The vectors are learned from the bias model's residuals by MLlib's alternating least squares. ALS
-needs 32-bit ids and handles all ratings of one id in one task. Keys are therefore mapped to
-*slots*, and a key with very many ratings gets several. Each of its slots sees a large random share
-of its ratings, so their vectors nearly coincide, and the key's vector is their mean.
+The vectors are learned from the bias model's residuals, so they capture only what is particular
+to a user and an item together.
 """
 
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.defaults import SEED, TRAINING_ITERATIONS
-from halfstar.functions.chance import seeded_hash
-from halfstar.functions.vectors import dot, elementwise
+from halfstar.functions.vectors import dot
 from halfstar.models.bias import BiasModel, Unfitted, fit_genre_model
-from halfstar.operators.entities import SIDES
-from halfstar.operators.lookup import Lookup, attach
-from halfstar.operators.ordering import with_position
+from halfstar.operators.als import BlockedMatrix, FactorSettings, block_count, blocked_matrix
+from halfstar.operators.lookup import Lookup
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.storage import read_table, write_table
 
-MAX_SLOTS = 2**31 - 1
-
-# ALS works in blocks of ratings: one per core, within these bounds on their size.
-_MIN_BLOCK_ROWS = 20_000
-_MAX_BLOCK_ROWS = 20_000_000
-# A slot fills at most this share of a block, but is not cut smaller than a vector needs.
-_SLOT_SHARE = 1 / 8
-_MIN_SLOT_ROWS = 10_000
-
-
-@dataclass(frozen=True)
-class FactorSettings:
-    """The vectors' length, the squared penalty per rating, the iteration count and the seed."""
-
-    rank: int = 10
-    penalty: float = 0.1
-    iterations: int = TRAINING_ITERATIONS
-    seed: int = SEED
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the one-row table ``settings``."""
-        schema = "rank INT, penalty DOUBLE, iterations INT, seed BIGINT"
-        write_table(small_frame(spark, [astuple(self)], schema), folder, "settings")
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> FactorSettings:
-        """Read settings written by :meth:`save`."""
-        return cls(**read_table(spark, folder, "settings").first().asDict())
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -87,28 +53,27 @@ class FactorModel:
         """Write the mean, the effects, the vectors and the settings as Parquet tables."""
         spark = self.users.frame.sparkSession
         in_parallel(
-            spark, partial(self.biases.save, folder), partial(self.settings.save, spark, folder)
+            spark,
+            lambda: self.biases.save(folder),
+            lambda: save_settings(spark, self.settings, folder),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
         """Read a model written by :meth:`save`."""
-        parts = (BiasModel, FactorSettings)
-        return cls(*in_parallel(spark, *(partial(part.load, spark, folder) for part in parts)))
+        loaders = (partial(load, spark, folder) for load in (BiasModel.load, load_settings))
+        return cls(*in_parallel(spark, *loaders))
 
 
-@dataclass(frozen=True)
-class SlottedResiduals:
-    """A bias model's residuals in the form that ALS takes.
+def save_settings(spark: SparkSession, settings: FactorSettings, folder: str) -> None:
+    """Write the one-row table ``settings``."""
+    schema = "rank INT, penalty DOUBLE, iterations INT, seed BIGINT"
+    write_table(small_frame(spark, [astuple(settings)], schema), folder, "settings")
 
-    ``rows`` has ``user_slot``, ``item_slot``, ``resid`` and the row's key. ``slots`` holds, per
-    side, the model's table with one row per slot.
-    """
 
-    rows: DataFrame
-    slots: dict[str, DataFrame]
-    n_rows: int
-    n_slots: int
+def load_settings(spark: SparkSession, folder: str) -> FactorSettings:
+    """Read what :func:`save_settings` wrote."""
+    return FactorSettings(**read_table(spark, folder, "settings").first().asDict())
 
 
 def fit_factor_model(
@@ -123,87 +88,35 @@ def add_factors(
     ratings: DataFrame,
     settings: FactorSettings = FactorSettings(),
     row_key: str = "row_id",
-    rows_per_slot: int | None = None,
 ) -> FactorModel:
     """Learn a vector for every user and item of a bias model fitted on ``ratings``."""
-    biases = replace(biases, slots=None)
-    residuals = slot_residuals(biases, ratings, row_key, rows_per_slot)
-    spark = ratings.sparkSession
-    if residuals.n_rows > 0:
-        solved = solve(residuals.rows, settings, block_count(spark, residuals.n_rows))
-        vectors = {"user": solved.userFactors, "item": solved.itemFactors}
-    else:
-        vectors = dict.fromkeys(SIDES, small_frame(spark, [], "id INT, features ARRAY<FLOAT>"))
-
-    def per_key(side: str, table: Lookup) -> Lookup:
-        mean_vector = elementwise("avg(features[{i}])", settings.rank).alias(f"{side}_factors")
-        solved_slots = residuals.slots[side].join(vectors[side], F.col("slot") == F.col("id"))
-        merged = solved_slots.groupBy(*table.frame.columns).agg(mean_vector)
-        return Lookup.materialize(merged, *table.keys)
-
-    users, items = in_parallel(
-        spark, partial(per_key, "user", biases.users), partial(per_key, "item", biases.items)
-    )
-    return FactorModel(replace(biases, users=users, items=items), settings)
-
-
-def slot_residuals(
+    one_fold = ratings.withColumn("fold", F.lit(0))
+    with blocked_residuals(biases, one_fold, settings.rank, row_key) as matrix:
+        vectors = matrix.factorize(settings)
+
+        def extend(side: str, table: Lookup) -> Lookup:
+            named = vectors[side].toDF(f"{side}_id", f"{side}_factors")
+            return Lookup.materialize(table.frame.join(named, f"{side}_id"), f"{side}_id")
+
+        users, items = in_parallel(
+            ratings.sparkSession,
+            lambda: extend("user", biases.users),
+            lambda: extend("item", biases.items),
+        )
+    return FactorModel(replace(biases, users=users, items=items, slots=None), settings)
+
+
+def blocked_residuals(
     biases: BiasModel,
     ratings: DataFrame,
-    row_key: str = "row_id",
-    rows_per_slot: int | None = None,
-) -> SlottedResiduals:
-    """Number the slots of both sides in id order, and deal each key's ratings among its slots."""
-    spark = ratings.sparkSession
-    block_rows = biases.n_rows / block_count(spark, biases.n_rows)
-    capacity = rows_per_slot or max(_MIN_SLOT_ROWS, block_rows * _SLOT_SHARE)
-
-    def number(side: str, table: Lookup) -> tuple[DataFrame, int]:
-        shares = table.frame.withColumn("n_shares", F.ceil(F.col(f"{side}_n") / capacity))
-        shares = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-        return with_position(shares, [*table.keys, "share"], "slot")
-
-    tables = {"user": biases.users, "item": biases.items}
-    numbered = in_parallel(spark, *(partial(number, *entry) for entry in tables.items()))
-    slots = {side: frame for side, (frame, _) in zip(tables, numbered, strict=True)}
-    n_slots = max(count for _, count in numbered) + 1
-    if n_slots > MAX_SLOTS:
-        raise ValueError(f"ALS takes at most {MAX_SLOTS:,} users or items, got {n_slots:,}")
-
-    first_slots = [
-        table.with_frame(slots[side].where(F.col("share") == 0).drop("share")).renamed(
-            slot=f"{side}_slot", n_shares=f"{side}_shares"
-        )
-        for side, table in tables.items()
-    ]
-    dealt = {
-        side: F.col(f"{side}_slot") + F.pmod(seeded_hash(row_key, side, SEED), f"{side}_shares")
-        for side in SIDES
-    }
-    rows = attach(ratings, *first_slots, how="inner").select(
-        *(slot.cast("int").alias(f"{side}_slot") for side, slot in dealt.items()),
-        (F.col("rating") - biases.prediction()).alias("resid"),
-        row_key,
-    )
-    return SlottedResiduals(rows, slots, biases.n_rows, n_slots)
-
-
-def block_count(spark: SparkSession, n_rows: int) -> int:
-    """The number of ALS blocks for so many ratings."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_BLOCK_ROWS)
-    return max(worthwhile, math.ceil(n_rows / _MAX_BLOCK_ROWS), 1)
-
-
-def solve(rows: DataFrame, settings: FactorSettings, n_blocks: int) -> ALSModel:
-    """Run ALS on slotted residuals. It cuts its lineage with checkpoints in the shared folder."""
-    return ALS(
-        userCol="user_slot",
-        itemCol="item_slot",
-        ratingCol="resid",
-        rank=settings.rank,
-        regParam=settings.penalty,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(rows)
+    numbers_per_key: int,
+    row_key: str,
+    cluster_share: float = 1.0,
+) -> AbstractContextManager[BlockedMatrix]:
+    """The residuals of ratings with a ``fold``, in blocks that keep a share of the cluster busy."""
+    cores = math.ceil(ratings.sparkSession.sparkContext.defaultParallelism * cluster_share)
+    n_keys = max(biases.users.n_rows, biases.items.n_rows)
+    n_blocks = block_count(cores, biases.n_rows, n_keys, numbers_per_key)
+    scored = replace(biases, slots=None).predict(ratings, "drop")
+    cells = scored.withColumn("value", F.col("rating") - F.col("pred"))
+    return blocked_matrix(cells, biases.n_rows, n_blocks, row_key)

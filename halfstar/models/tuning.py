@@ -18,20 +18,14 @@ from halfstar.defaults import (
     TUNING_ITERATIONS,
 )
 from halfstar.functions.chance import seeded_hash
-from halfstar.functions.ratings import root_mean_square
-from halfstar.functions.vectors import constant_array
 from halfstar.models.bias import BiasModel
-from halfstar.models.factors import (
-    MAX_SLOTS,
-    FactorSettings,
-    SlottedResiduals,
-    block_count,
-    slot_residuals,
-    solve,
-)
+from halfstar.models.factors import blocked_residuals, save_settings
+from halfstar.operators.als import FactorSettings
 from halfstar.session import in_parallel, small_frame
-from halfstar.sources.storage import materialize_with, write_table
+from halfstar.sources.storage import write_table
 
+# Candidates run side by side, together with about this many tasks per core.
+_TASKS_PER_CORE = 2
 _SCORES = (
     "rank INT, setting STRING, n_rows BIGINT, rmse_zero DOUBLE, cv_rmse DOUBLE, is_best BOOLEAN"
 )
@@ -46,7 +40,7 @@ class Tuning:
 
     def save(self, folder: str) -> DataFrame:
         """Write the tables ``settings`` and ``scores``, and return the stored scores."""
-        self.best.save(self.scores.sparkSession, folder)
+        save_settings(self.scores.sparkSession, self.best, folder)
         return write_table(self.scores.coalesce(1), folder, "scores")
 
 
@@ -65,64 +59,24 @@ def tune_factors(
     item. ``rmse_zero``, the error of always predicting 0, is the score to beat.
     """
     spark = ratings.sparkSession
-    residuals = slot_residuals(biases, ratings, row_key)
-    own_fold = F.pmod(seeded_hash(row_key, "folds", seed), F.lit(folds)).cast("int")
-    rows, overall = materialize_with(
-        residuals.rows.withColumn("own_fold", own_fold).drop(row_key),
-        rmse_zero=root_mean_square(F.col("resid")),
-    )
-    residuals = replace(residuals, rows=rows)
-
     candidates = [
         FactorSettings(rank, penalty, TUNING_ITERATIONS, seed)
         for rank, penalty in product(ranks, penalties)
     ]
-    errors = in_parallel(
-        spark, *(partial(_cross_validate, residuals, settings, folds) for settings in candidates)
-    )
-    best = candidates[errors.index(min(errors))] if residuals.n_rows > 0 else candidates[0]
-    baseline = (biases.n_rows, overall["rmse_zero"])
+    dealt = ratings.withColumn("fold", F.pmod(seeded_hash(row_key, "folds", seed), F.lit(folds)))
+    cluster_share = min(_TASKS_PER_CORE / len(candidates), 1.0)
+    with blocked_residuals(biases, dealt, max(ranks) * folds, row_key, cluster_share) as matrix:
+        trials = (partial(matrix.held_out_squares, settings, folds) for settings in candidates)
+        all_squares, *squares = in_parallel(spark, matrix.sum_of_squares, *trials)
+
+    def root_mean(total: float) -> float | None:
+        return math.sqrt(total / biases.n_rows) if biases.n_rows else None
+
+    best = candidates[squares.index(min(squares))]
+    baseline = (biases.n_rows, root_mean(all_squares))
     scores = [
-        (settings.rank, f"penalty={settings.penalty}", *baseline, error, settings is best)
-        for settings, error in zip(candidates, errors, strict=True)
+        (trial.rank, f"penalty={trial.penalty}", *baseline, root_mean(total), trial is best)
+        for trial, total in zip(candidates, squares, strict=True)
     ]
     for_training = replace(best, iterations=TRAINING_ITERATIONS)
     return Tuning(small_frame(spark, scores, _SCORES), for_training)
-
-
-def _cross_validate(
-    residuals: SlottedResiduals, settings: FactorSettings, folds: int
-) -> float | None:
-    if residuals.n_rows == 0:
-        return None
-    at_once = min(folds, MAX_SLOTS // residuals.n_slots)
-    squares = sum(
-        _held_out_squares(residuals, settings, range(first, min(first + at_once, folds)))
-        for first in range(0, folds, at_once)
-    )
-    return math.sqrt(squares / residuals.n_rows)
-
-
-def _held_out_squares(residuals: SlottedResiduals, settings: FactorSettings, folds: range) -> float:
-    """The squared errors on some folds, each predicted from a fit on all other rows.
-
-    The fits share one ALS run. Every fold has its own copy of each slot, so they are unconnected
-    parts of one matrix and learn nothing from each other.
-    """
-    fold = F.col("fold")
-    own_slots = {
-        slot: F.col(slot) * len(folds) + (fold - folds.start) for slot in ("user_slot", "item_slot")
-    }
-    copies = residuals.rows.withColumn("fold", F.explode(constant_array(folds, "int")))
-    copies = copies.withColumns(own_slots)
-    training = copies.where(fold != F.col("own_fold"))
-    held_out = copies.where(fold == F.col("own_fold"))
-
-    if training.isEmpty():
-        scored = held_out.withColumn("prediction", F.lit(0.0))
-    else:
-        # ALS deals slots to blocks by remainder, so a multiple of the folds keeps them apart.
-        per_fold = block_count(training.sparkSession, residuals.n_rows * len(folds)) // len(folds)
-        scored = solve(training, settings, max(per_fold, 1) * len(folds)).transform(held_out)
-    error = F.col("resid") - F.nanvl("prediction", F.lit(0.0))
-    return scored.agg(F.sum(error * error)).first()[0] or 0.0

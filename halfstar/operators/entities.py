@@ -12,6 +12,7 @@ from halfstar.operators.ordering import with_position
 from halfstar.session import in_parallel
 
 SIDES = ("user", "item")
+OTHER_SIDE = {"user": "item", "item": "user"}
 
 
 def usable(ratings: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import rmse
-from halfstar.models import tuning
+from halfstar.models import factors, tuning
 from halfstar.models.bias import fit_genre_model
-from halfstar.models.factors import FactorModel, FactorSettings, add_factors, slot_residuals
+from halfstar.models.factors import FactorModel, add_factors, load_settings
 from halfstar.models.recommend import recommend_by_factors, similar_items
+from halfstar.operators import als
 from halfstar.operators.entities import usable
 from halfstar.plans.maintenance import admit_new_users
 from halfstar.queries import factorization
@@ -73,14 +75,23 @@ def test_a_reloaded_model_predicts_the_same(spark, model, probes, tmp_path):
     assert_rows(reloaded.predict(probes), rows_of(model.predict(probes)), tolerance=0)
 
 
-def test_hot_keys_are_split_over_slots_at_little_cost_in_accuracy(biases, model, log, probes):
-    residuals = slot_residuals(biases, log, rows_per_slot=150)
-    largest_key = biases.items.frame.agg(F.max("item_n")).first()[0]
-    largest_slot = residuals.rows.groupBy("item_slot").count().agg(F.max("count")).first()[0]
-    assert largest_slot < 200 < largest_key / 2
-    split = add_factors(biases, log, rows_per_slot=150)
+def test_sharing_hot_keys_out_costs_little_accuracy(biases, model, log, probes, monkeypatch):
+    monkeypatch.setattr(factors, "block_count", lambda *_: 8)
+    monkeypatch.setattr(als, "_MIN_SHARE_CELLS", 150)
+    split = add_factors(biases, log)
     assert split.items.n_rows == model.items.n_rows
-    assert error_ratio(split, probes) == pytest.approx(error_ratio(model, probes), abs=0.01)
+    assert 1e-6 < abs(error_ratio(split, probes) - error_ratio(model, probes)) < 0.01
+
+
+def test_the_vectors_are_as_good_as_those_of_mllib(biases, model, log, probes):
+    def with_short_ids(ratings):
+        residuals = biases.residuals(ratings)
+        return residuals.selectExpr("hash(user_id) AS user", "hash(item_id) AS item", "resid")
+
+    mllib = ALS(ratingCol="resid", rank=10, regParam=0.1, maxIter=20, seed=1)
+    scored = mllib.fit(with_short_ids(log)).transform(with_short_ids(probes))
+    ratio = scored.selectExpr("sqrt(sum(pow(resid - prediction, 2)) / sum(resid * resid))")
+    assert error_ratio(model, probes) == pytest.approx(ratio.first()[0], abs=0.01)
 
 
 def test_every_key_gets_a_finite_vector_whatever_its_id(shuffling_spark, awkward_folder):
@@ -99,7 +110,7 @@ def test_tuning_picks_the_lowest_error_and_saves_it_for_training(spark, biases,
     assert best.cv_rmse == min(row.cv_rmse for row in scores.values()) < best.rmse_zero
     # With all vectors at zero the two errors agree only if each row is held out exactly once.
     assert crushed.cv_rmse == pytest.approx(crushed.rmse_zero, abs=1e-9)
-    assert FactorSettings.load(spark, str(tmp_path)) == FactorSettings(10, 0.1, iterations=20)
+    assert load_settings(spark, str(tmp_path)) == als.FactorSettings(10, 0.1, iterations=20)
 
 
 def test_cross_validation_sees_no_gain_in_pure_noise(spark):
