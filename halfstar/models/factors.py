@@ -6,7 +6,6 @@ to a user and an item together.
 
 from __future__ import annotations
 
-import math
 from contextlib import AbstractContextManager
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -111,12 +110,12 @@ def blocked_residuals(
     ratings: DataFrame,
     numbers_per_key: int,
     row_key: str,
-    cluster_share: float = 1.0,
+    concurrent_runs: int = 1,
 ) -> AbstractContextManager[BlockedMatrix]:
-    """The residuals of ratings with a ``fold``, in blocks that keep a share of the cluster busy."""
-    cores = math.ceil(ratings.sparkSession.sparkContext.defaultParallelism * cluster_share)
+    """The residuals of ratings with a ``fold``, in blocks sized for the runs to come."""
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
     n_keys = max(biases.users.n_rows, biases.items.n_rows)
-    n_blocks = block_count(cores, biases.n_rows, n_keys, numbers_per_key)
+    n_blocks = block_count(cores, biases.n_rows, n_keys, numbers_per_key, concurrent_runs)
     scored = replace(biases, slots=None).predict(ratings, "drop")
     cells = scored.withColumn("value", F.col("rating") - F.col("pred"))
     return blocked_matrix(cells, biases.n_rows, n_blocks, row_key)

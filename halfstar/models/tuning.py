@@ -24,8 +24,6 @@ from halfstar.operators.als import FactorSettings
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.storage import write_table
 
-# Candidates run side by side, together with about this many tasks per core.
-_TASKS_PER_CORE = 2
 _SCORES = (
     "rank INT, setting STRING, n_rows BIGINT, rmse_zero DOUBLE, cv_rmse DOUBLE, is_best BOOLEAN"
 )
@@ -64,8 +62,7 @@ def tune_factors(
         for rank, penalty in product(ranks, penalties)
     ]
     dealt = ratings.withColumn("fold", F.pmod(seeded_hash(row_key, "folds", seed), F.lit(folds)))
-    cluster_share = min(_TASKS_PER_CORE / len(candidates), 1.0)
-    with blocked_residuals(biases, dealt, max(ranks) * folds, row_key, cluster_share) as matrix:
+    with blocked_residuals(biases, dealt, max(ranks) * folds, row_key, len(candidates)) as matrix:
         trials = (partial(matrix.held_out_squares, settings, folds) for settings in candidates)
         all_squares, *squares = in_parallel(spark, matrix.sum_of_squares, *trials)
 

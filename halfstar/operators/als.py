@@ -36,6 +36,7 @@ from halfstar.sources.storage import materialize
 _MIN_BLOCK_CELLS = 40_000
 _MAX_BLOCK_CELLS = 4_000_000
 _MAX_RECEIVED_NUMBERS = 64_000_000
+_TASKS_PER_CORE = 3
 # One key fills at most this share of a block, but is not cut smaller than its vector needs.
 _KEY_SHARE = 1 / 8
 _MIN_SHARE_CELLS = 10_000
@@ -147,13 +148,19 @@ class BlockedMatrix:
         return together.applyInArrow(solve, f"{schema}, sender INT")
 
 
-def block_count(cores: int, n_cells: int, n_keys: int, numbers_per_key: int) -> int:
+def block_count(
+    cores: int, n_cells: int, n_keys: int, numbers_per_key: int, concurrent_runs: int = 1
+) -> int:
     """How many blocks suit a matrix whose larger side has ``n_keys`` keys."""
     most_cells = _MAX_BLOCK_CELLS
     if n_keys * numbers_per_key > _MAX_RECEIVED_NUMBERS:
         most_cells = min(most_cells, _MAX_RECEIVED_NUMBERS // numbers_per_key)
-    whole_waves = cores * math.ceil(n_cells / most_cells / cores)
-    return max(min(whole_waves, math.ceil(n_cells / _MIN_BLOCK_CELLS)), 1)
+    needed = math.ceil(n_cells / most_cells)
+    if needed > cores:
+        return cores * math.ceil(needed / cores)
+    # More blocks mean more copies of each vector, so runs that share the cores take fewer.
+    busy = min(cores, math.ceil(_TASKS_PER_CORE * cores / concurrent_runs))
+    return max(needed, min(busy, n_cells // _MIN_BLOCK_CELLS + 1))
 
 
 @contextmanager
@@ -170,10 +177,10 @@ def blocked_matrix(
         share = F.pmod(seeded_hash(row_key, side, SEED), F.ceil(F.col(f"{side}_n") / share_cells))
         block = F.pmod(F.hash(f"{side}_id") + share, F.lit(n_blocks))
         cells = cells.withColumn(f"{side}_block", block.cast("int"))
+    # Each block of each side is one pile: first the user blocks, then the item blocks.
     from_each_side = as_rows(
         {
-            "side": number,
-            "block": F.col(f"{side}_block"),
+            "pile": F.col(f"{side}_block") + number * n_blocks,
             "id": F.col(f"{side}_id").cast("bigint"),
             "partner_block": F.col(f"{OTHER_SIDE[side]}_block"),
             "partner_id": F.col(f"{OTHER_SIDE[side]}_id").cast("bigint"),
@@ -181,20 +188,25 @@ def blocked_matrix(
         for number, side in enumerate(SIDES)
     )
 
-    def pack(group: pa.Table) -> pa.Table:
-        arrays = pa.array([als_blocks.pack(group)])
-        return group.select(["side", "block"]).slice(0, 1).append_column("arrays", arrays)
+    def pack(pile: pa.Table) -> pa.Table:
+        return pa.table({"pile": pile["pile"][:1], "arrays": [als_blocks.pack(pile)]})
 
     packed = materialize(
         cells.select(from_each_side, F.col("value").cast("float"), F.col("fold").cast("tinyint"))
-        .repartitionById(n_blocks, "block")
-        .groupBy("block", "side")
-        .applyInArrow(pack, "side INT, block INT, arrays ARRAY<BINARY>")
+        .repartitionById(len(SIDES) * n_blocks, "pile")
+        .groupBy("pile")
+        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>")
     )
 
     def put_in_place(number: int) -> DataFrame:
-        blocks = packed.where(F.col("side") == number).drop("side")
-        cached = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+        cached = (
+            packed.where(F.floor(F.col("pile") / n_blocks) == number)
+            .select((F.col("pile") % n_blocks).alias("block"), "arrays")
+            .repartitionById(n_blocks, "block")
+            .sortWithinPartitions("block")
+            .persist()
+        )
+        # Only once the cache is filled does Spark know that the blocks need no further shuffle.
         cached.count()
         return cached
 

@@ -87,15 +87,18 @@ def solve(
     """Each key's best vector given its partners', once per fold that is held out."""
     rank = received.shape[2]
     solved = np.empty((len(block["ids"]), len(held_out), rank), np.float32)
+    # Padding and held-out cells point at an added row of zeros, and so count for nothing. The
+    # added column makes room for the targets.
+    vectors = np.zeros((len(received) + 1, rank + 1), np.float32)
     for fit, fold in enumerate(held_out):
-        # Padding and held-out cells point at an added zero vector, and so count for nothing.
-        vectors = np.vstack([received[:, fit], np.zeros(rank, np.float32)])
+        vectors[:-1, :rank] = received[:, fit]
         partners = np.where(block["folds"] == fold, _PADDING, block["partners"])
         for keys, cells, length in _steps(block["lengths"]):
             picks = partners[cells].reshape(-1, length)
-            penalties = penalty * np.maximum((picks != _PADDING).sum(axis=1), 1)
-            targets = block["targets"][cells].reshape(-1, length, 1)
-            solved[keys, fit] = _ridge(vectors.take(picks, axis=0), targets, penalties)
+            rows = vectors.take(picks, axis=0)
+            rows[:, :, rank] = block["targets"][cells].reshape(-1, length)
+            n_cells = np.count_nonzero(picks != _PADDING, axis=1)
+            solved[keys, fit] = _ridge(rows, penalty * np.maximum(n_cells, 1))
     return solved
 
 
@@ -123,12 +126,22 @@ def _steps(lengths: np.ndarray) -> Iterator[tuple[slice, slice, int]]:
         key, cell = end, next_cell
 
 
-def _ridge(features: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """A stack of ridge regressions, each by the smaller of its two equivalent linear systems."""
+def _ridge(rows: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """A stack of ridge regressions of the last column on the others.
+
+    Most keys have fewer rows than features, and are solved by the smaller, dual system.
+    """
+    features, targets = rows[:, :, :-1], rows[:, :, -1:]
     transposed = features.transpose(0, 2, 1)
-    few_rows = features.shape[1] < features.shape[2]
-    gram = features @ transposed if few_rows else transposed @ features
-    np.einsum("kii->ki", gram)[:] += penalties[:, None]
-    if few_rows:
-        return (transposed @ np.linalg.solve(gram, targets))[:, :, 0]
-    return np.linalg.solve(gram, transposed @ targets)[:, :, 0]
+    if features.shape[1] < features.shape[2]:
+        solutions = transposed @ _solve_penalized(features @ transposed, targets, penalties)
+    else:
+        products = transposed @ rows
+        solutions = _solve_penalized(products[:, :, :-1], products[:, :, -1:], penalties)
+    return solutions[:, :, 0]
+
+
+def _solve_penalized(grams: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    diagonals = np.einsum("kii->ki", grams)
+    diagonals += penalties[:, None]
+    return np.linalg.solve(grams, sides)
