@@ -15,7 +15,7 @@ from halfstar.defaults import PENALTY
 from halfstar.models.bias import BiasModel, fit_totals
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import small_frame
-from halfstar.sources.storage import materialize_with, write_table
+from halfstar.sources.storage import carry_over, materialize_with, write_table
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,8 @@ def fit_jointly(
         earlier_energy = energy
         energy, max_error = progress(items.with_frame(moved))
         next_direction = gap / diagonal + energy / earlier_energy * direction
-        items = items.with_frame(moved.withColumn("direction", next_direction))
+        redirected = moved.withColumn("direction", next_direction)
+        items = items.with_frame(carry_over(redirected, iterations))
 
     items = items.select("item_n", "item_effect")
     users = user_effects(items, totals.centered - F.col("item_effect"))

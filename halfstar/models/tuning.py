@@ -64,13 +64,13 @@ def tune_factors(
     dealt = ratings.withColumn("fold", F.pmod(seeded_hash(row_key, "folds", seed), F.lit(folds)))
     with blocked_residuals(biases, dealt, max(ranks) * folds, row_key, len(candidates)) as matrix:
         trials = (partial(matrix.held_out_squares, settings, folds) for settings in candidates)
-        all_squares, *squares = in_parallel(spark, matrix.sum_of_squares, *trials)
+        squares = in_parallel(spark, *trials)
 
     def root_mean(total: float) -> float | None:
         return math.sqrt(total / biases.n_rows) if biases.n_rows else None
 
     best = candidates[squares.index(min(squares))]
-    baseline = (biases.n_rows, root_mean(all_squares))
+    baseline = (biases.n_rows, root_mean(matrix.sum_of_squares))
     scores = [
         (trial.rank, f"penalty={trial.penalty}", *baseline, root_mean(total), trial is best)
         for trial, total in zip(candidates, squares, strict=True)

@@ -30,7 +30,7 @@ from halfstar.operators import als_blocks
 from halfstar.operators.als_blocks import NO_FOLD, Block
 from halfstar.operators.entities import OTHER_SIDE, SIDES
 from halfstar.session import in_parallel
-from halfstar.sources.storage import materialize
+from halfstar.sources.storage import materialize, materialize_with
 
 # There is one block per core, within these bounds on a block's work and memory.
 _MIN_BLOCK_CELLS = 40_000
@@ -73,6 +73,7 @@ class BlockedMatrix:
 
     blocks: dict[str, DataFrame]
     n_blocks: int
+    sum_of_squares: float
 
     def factorize(self, settings: FactorSettings) -> dict[str, DataFrame]:
         """Per side, ``(id, factors)`` fitted on all cells."""
@@ -100,16 +101,6 @@ class BlockedMatrix:
         sums = self._solve("item", self._iterate(fits)["item"], fits, score, "squares DOUBLE")
         return sums.agg(F.sum("squares")).first()[0] or 0.0
 
-    def sum_of_squares(self) -> float:
-        """The sum of squared errors when every cell is predicted as 0."""
-
-        def add_up(row: pa.Table) -> pa.Table:
-            targets = als_blocks.unpack(row["arrays"][0])["targets"].astype(float)
-            return pa.table({"squares": [targets @ targets]})
-
-        sums = self.blocks["item"].groupBy("block").applyInArrow(add_up, "squares DOUBLE")
-        return sums.agg(F.sum("squares")).first()[0] or 0.0
-
     def _iterate(self, fits: _Fits) -> dict[str, DataFrame]:
         """The messages that each side receives for its last half-step."""
         n_fits, rank, seed = len(fits.held_out), fits.settings.rank, fits.settings.seed
@@ -189,13 +180,15 @@ def blocked_matrix(
     )
 
     def pack(pile: pa.Table) -> pa.Table:
-        return pa.table({"pile": pile["pile"][:1], "arrays": [als_blocks.pack(pile)]})
+        arrays, squares = als_blocks.pack(pile), np.square(pile["value"]).sum()
+        return pa.table({"pile": pile["pile"][:1], "arrays": [arrays], "squares": [squares]})
 
-    packed = materialize(
-        cells.select(from_each_side, F.col("value").cast("float"), F.col("fold").cast("tinyint"))
+    packed, per_side = materialize_with(
+        cells.select(from_each_side, "value", F.col("fold").cast("tinyint"))
         .repartitionById(len(SIDES) * n_blocks, "pile")
         .groupBy("pile")
-        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>")
+        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>, squares DOUBLE"),
+        squares=F.coalesce(F.sum("squares"), F.lit(0)) / len(SIDES),
     )
 
     def put_in_place(number: int) -> DataFrame:
@@ -212,7 +205,7 @@ def blocked_matrix(
 
     placed = in_parallel(cells.sparkSession, *(partial(put_in_place, number) for number in (0, 1)))
     try:
-        yield BlockedMatrix(dict(zip(SIDES, placed, strict=True)), n_blocks)
+        yield BlockedMatrix(dict(zip(SIDES, placed, strict=True)), n_blocks, per_side["squares"])
     finally:
         for blocks in placed:
             blocks.unpersist()

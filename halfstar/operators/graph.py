@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.entities import SIDES
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel
-from halfstar.sources.storage import materialize, materialize_with
+from halfstar.sources.storage import carry_over, materialize, materialize_with
 
 # Peeling usually ends within this many steps. If it doesn't, it is following a long chain.
 _STEPS_BETWEEN_SHORTCUTS = 6
@@ -65,7 +65,7 @@ def dense_core(ratings: DataFrame, min_partners: int = 5) -> Core:
         remaining = graded.where(F.least("user_degree", "item_degree") >= min_partners)
         if step % _STEPS_BETWEEN_SHORTCUTS == 0:
             remaining = attach(remaining, *_doomed_chains(graded, min_partners), how="left_anti")
-        pairs = materialize(remaining.select("user_id", "item_id"))
+        pairs = carry_over(materialize(remaining.select("user_id", "item_id")), step)
 
 
 def _degrees(pairs: DataFrame, side: str) -> tuple[Lookup, int | None]:
@@ -136,6 +136,7 @@ def _connect(links: DataFrame) -> Lookup:
         )
         if size["n_links"] == 0:
             break
+        links = carry_over(links, len(merges))
 
     labels = merges.pop().renamed(leader="label")
     for leaders in reversed(merges):

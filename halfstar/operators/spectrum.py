@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from halfstar.defaults import SEED
 from halfstar.functions.vectors import elementwise, to_lists, to_matrix
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.storage import materialize
+from halfstar.sources.storage import carry_over, materialize
 
 _SPARE_DIRECTIONS = 10
 # Eigenvalues below this share of the largest are rounding noise.
@@ -42,7 +42,7 @@ def singular_values(
     if state.n_rows == 0:
         return []
 
-    for _ in range(max_iterations):
+    for step in range(1, max_iterations + 1):
         trial = state.select("vector")
         by_user = Lookup.materialize(_multiply(cells, trial, "user_id", width), "user_id")
         by_item = _multiply(cells, by_user, "item_id", width).withColumnRenamed("vector", "product")
@@ -57,6 +57,7 @@ def singular_values(
         if (residuals <= allowed)[:n_values].all():
             return np.sqrt(squares[:n_values]).tolist()
         state = Lookup.materialize(_recombine(extended, recipes), "item_id")
+        state = state.with_frame(carry_over(state.frame, step))
     raise RuntimeError(f"singular values did not converge in {max_iterations} iterations")
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import profile, sketches
 from halfstar.operators.audit import offending_rows, summarize_offences
 from halfstar.operators.tallies import item_tallies, roll_up, tally
-from halfstar.plans.review import describe_ratings, review_ratings
+from halfstar.plans.review import review_ratings
 from halfstar.queries.shared_sql import ENRICHED, HOUR, VALID_TIME, WEEKDAY, YEAR
-from halfstar.sources.storage import new_run_folder, write_table
+from halfstar.sources.storage import materialize, new_run_folder, write_table
 from halfstar.sources.tables import Tables
 
 _ACTIVITY = """
@@ -63,7 +63,8 @@ UNION ALL (SELECT 'bottom', * FROM titles ORDER BY mean, title DESC LIMIT 5)"""
 def schema_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the columns, types, row count and sample values of the enriched ratings."""
     tables = Tables(spark, sf_dir)
-    return describe_ratings(tables.ratings, tables.movies)
+    items = materialize(item_tallies(tables.ratings, tables.movies))
+    return profile.describe_columns(tables.ratings, items)
 
 
 def missing_cells(spark: SparkSession, sf_dir: str) -> DataFrame:

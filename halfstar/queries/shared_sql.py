@@ -1,4 +1,4 @@
-"""DuckDB fragments that the queries' reference SQL has in common."""
+"""DuckDB fragments that the queries' SQL equivalents have in common."""
 
 USABLE = "user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)"
 VALID_TIME = "ts BETWEEN -62135596800 AND 253402300799"

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from halfstar.session import in_parallel
 
 _LOG = logging.getLogger(__name__)
+_STEPS_PER_TABLE = 6
 _COMPLETE = "_SUCCESS"
 _VERSION = re.compile(rf"/(?P<table>[^/]+)/v(?P<number>[0-9]+)(/{_COMPLETE})?$")
 
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="halfstar-")
     if context.getCheckpointDir() is None:
@@ -60,6 +61,17 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return materialize(observed), observation.get
 
 
+def carry_over(frame: DataFrame, step: int) -> DataFrame:
+    """Pass a frame on to the next step of a loop, every few steps by way of a written table.
+
+    A checkpoint keeps Spark's estimate of the frame's size, and each join multiplies estimates.
+    In a loop that number's length grows exponentially, until planning stalls. A table resets it.
+    """
+    if step % _STEPS_PER_TABLE:
+        return frame
+    return write_table(frame, shared_folder(frame.sparkSession), f"step-{uuid.uuid4().hex}")
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store the frame as the new version of the table ``name``, and return the stored rows."""
     spark = frame.sparkSession

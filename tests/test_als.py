@@ -61,7 +61,7 @@ def test_folds_are_scored_by_separate_fits(spark, cells):
             expected += (cell.value - predicted) ** 2
     with in_blocks(spark, cells, 3) as matrix:
         assert matrix.held_out_squares(SETTINGS, N_FOLDS) == pytest.approx(expected, rel=1e-5)
-        assert matrix.sum_of_squares() == pytest.approx((cells["value"] ** 2).sum())
+        assert matrix.sum_of_squares == pytest.approx((cells["value"] ** 2).sum(), rel=1e-12)
 
 
 def test_hot_keys_are_shared_out_evenly_and_the_cache_is_released(spark, cells, monkeypatch):

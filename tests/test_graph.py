@@ -46,7 +46,7 @@ def test_the_queries_equal_plain_graph_searches(request, spark, name):
 
 
 def test_components_follow_long_chains_and_tell_users_from_items(spark):
-    chain = [(user, user + step, 2.0) for user in range(100, 400) for step in (0, 1)]
+    chain = [(user, user + step, 2.0) for user in range(100, 20_000) for step in (0, 1)]
     rows = chain + [(1, 2, 1.0), (2, 1, 5.0), (LOWEST, HIGHEST, 3.0), (HIGHEST, HIGHEST, 4.0)]
     assert_rows(component_stats(ratings_frame(spark, rows)), components_by_search(rows))
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL must give exactly the rows of that SQL."""
+"""Every query that has an SQL equivalent must give exactly the rows of that SQL."""
 
 import sys
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +10,7 @@ from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.comparison import assert_matches_sql
 
 QUERIES = available_queries()
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     name: sql
     for name, query in QUERIES.items()
     if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
@@ -27,7 +27,7 @@ def comparisons(request, spark, small_folder, awkward_folder, empty_folder):
         if tables == "awkward":
             session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
         result = QUERIES[name](session, folders[tables])
-        assert_matches_sql(result, REFERENCE_SQL[name], folders[tables])
+        assert_matches_sql(result, EQUIVALENT_SQL[name], folders[tables])
 
     selected = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
@@ -36,6 +36,6 @@ def comparisons(request, spark, small_folder, awkward_folder, empty_folder):
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
-@pytest.mark.parametrize("name", REFERENCE_SQL)
+@pytest.mark.parametrize("name", EQUIVALENT_SQL)
 def test_query_matches_its_sql(request, comparisons, name, tables):
     comparisons[request.node.name].result()
