@@ -71,6 +71,11 @@ class BiasModel:
         """The effects in the default prediction. Calendar terms have to be asked for."""
         return ("item", "user") if self.genres is None else ("item", "user", "genres")
 
+    def narrowed_to(self, batch: DataFrame) -> BiasModel:
+        """A model that predicts the same for a small batch, and is cheaper to join to it."""
+        users, items = self.users.narrowed_to(batch), self.items.narrowed_to(batch)
+        return replace(self, users=users, items=items)
+
     def with_effects(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the model's columns to the rows. An ``inner`` join keeps fitted keys only."""
         rows = attach(rows, self.items, self.users, how=how)

@@ -42,8 +42,9 @@ _KEY_SHARE = 1 / 8
 _MIN_SHARE_CELLS = 10_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
-_PARCELS = "block INT, vectors BINARY"
-_Report = Callable[[Block, np.ndarray, np.ndarray], dict]
+_PARCELS = "block INT, sender INT, vectors BINARY"
+# Makes output rows from a block, the vectors solved for its keys and those it received.
+_Report = Callable[[Block, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,8 @@ class BlockedMatrix:
     def factorize(self, settings: FactorSettings) -> dict[str, DataFrame]:
         """Per side, ``(id, factors)`` fitted on all cells."""
 
-        def own_vectors(block: Block, own: np.ndarray, _: np.ndarray) -> dict:
-            return {"id": block["ids"], "vector": to_lists(own[:, 0])}
+        def own_vectors(block: Block, own: np.ndarray, _: np.ndarray) -> pa.Table:
+            return pa.table({"id": block["ids"], "vector": to_lists(own[:, 0])})
 
         fits, schema = _Fits(settings, [NO_FOLD]), "id BIGINT, vector ARRAY<FLOAT>"
         mean_vector = elementwise("avg(vector[{i}])", settings.rank).alias("factors")
@@ -94,8 +95,9 @@ class BlockedMatrix:
         A key without cells in the other folds has a zero vector.
         """
 
-        def score(block: Block, own: np.ndarray, received: np.ndarray) -> dict:
-            return {"squares": [als_blocks.held_out_squares(block, own, received, range(n_folds))]}
+        def score(block: Block, own: np.ndarray, received: np.ndarray) -> pa.Table:
+            squares = als_blocks.held_out_squares(block, own, received, range(n_folds))
+            return pa.table({"squares": [squares]})
 
         fits = _Fits(settings, range(n_folds))
         sums = self._solve("item", self._iterate(fits)["item"], fits, score, "squares DOUBLE")
@@ -107,14 +109,15 @@ class BlockedMatrix:
 
         def start(row: pa.Table) -> pa.Table:
             block = als_blocks.unpack(row["arrays"][0])
-            vectors = als_blocks.random_vectors(block, n_fits, rank, seed)
-            return _signed(row, _parcels(block, vectors))
+            return _parcels(block, als_blocks.random_vectors(block, n_fits, rank, seed))
+
+        def send(block: Block, own: np.ndarray, _: np.ndarray) -> pa.Table:
+            return _parcels(block, own)
 
         def half_step(side: str, inbox: DataFrame) -> DataFrame:
-            return self._solve(side, inbox, fits, _parcels, _PARCELS)
+            return self._solve(side, inbox, fits, send, _PARCELS)
 
-        item_blocks = self.blocks["item"].groupBy("block")
-        to_users = item_blocks.applyInArrow(start, f"{_PARCELS}, sender INT")
+        to_users = self.blocks["item"].groupBy("block").applyInArrow(start, _PARCELS)
         for remaining in reversed(range(fits.settings.iterations - 1)):
             to_users = half_step("item", half_step("user", to_users))
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
@@ -124,19 +127,18 @@ class BlockedMatrix:
     def _solve(
         self, side: str, inbox: DataFrame, fits: _Fits, report: _Report, schema: str
     ) -> DataFrame:
-        """Solve each block of a side, and have ``report`` turn its vectors into columns."""
+        """Solve each block of a side, and have ``report`` turn its vectors into rows."""
         held_out, rank, penalty = fits.held_out, fits.settings.rank, fits.settings.penalty
 
         def solve(row: pa.Table, messages: pa.Table) -> pa.Table:
             block = als_blocks.unpack(row["arrays"][0])
             parcels = (messages["vectors"][at].as_buffer() for at in np.argsort(messages["sender"]))
             received = np.frombuffer(b"".join(parcels), np.float32).reshape(-1, len(held_out), rank)
-            own = als_blocks.solve(block, received, held_out, penalty)
-            return _signed(row, report(block, own, received))
+            return report(block, als_blocks.solve(block, received, held_out, penalty), received)
 
         delivered = inbox.repartitionById(self.n_blocks, "block").groupBy("block")
         together = self.blocks[side].groupBy("block").cogroup(delivered)
-        return together.applyInArrow(solve, f"{schema}, sender INT")
+        return together.applyInArrow(solve, schema)
 
 
 def block_count(
@@ -163,62 +165,67 @@ def blocked_matrix(
     ``cells`` has ``user_id``, ``item_id``, ``value``, ``fold``, a unique ``row_key``, and the
     number of cells of the user and of the item in ``user_n`` and ``item_n``.
     """
+
+    def pack(pile: pa.Table) -> pa.Table:
+        number = pile["pile"][0].as_py()
+        arrays, squares = als_blocks.pack(number % n_blocks, pile), np.square(pile["value"]).sum()
+        return pa.table({"pile": pile["pile"][:1], "arrays": [arrays], "squares": [squares]})
+
+    packed, overall = materialize_with(
+        _deal(cells, n_cells, n_blocks, row_key)
+        .repartitionById(len(SIDES) * n_blocks, "pile")
+        .groupBy("pile")
+        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>, squares DOUBLE"),
+        squares=F.coalesce(F.sum("squares"), F.lit(0)) / len(SIDES),
+    )
+    placements = (partial(_put_in_place, packed, side, n_blocks) for side in SIDES)
+    blocks = dict(zip(SIDES, in_parallel(cells.sparkSession, *placements), strict=True))
+    try:
+        yield BlockedMatrix(blocks, n_blocks, overall["squares"])
+    finally:
+        for cached in blocks.values():
+            cached.unpersist()
+
+
+def _deal(cells: DataFrame, n_cells: int, n_blocks: int, row_key: str) -> DataFrame:
+    """Every cell twice, seen from its user and from its item, with the ``pile`` it goes to.
+
+    The first ``n_blocks`` piles are the user blocks, and the others the item blocks.
+    """
     share_cells = max(_MIN_SHARE_CELLS, n_cells / n_blocks * _KEY_SHARE)
     for side in SIDES:
         share = F.pmod(seeded_hash(row_key, side, SEED), F.ceil(F.col(f"{side}_n") / share_cells))
         block = F.pmod(F.hash(f"{side}_id") + share, F.lit(n_blocks))
         cells = cells.withColumn(f"{side}_block", block.cast("int"))
-    # Each block of each side is one pile: first the user blocks, then the item blocks.
     from_each_side = as_rows(
         {
-            "pile": F.col(f"{side}_block") + number * n_blocks,
+            "pile": F.col(f"{side}_block") + SIDES.index(side) * n_blocks,
             "id": F.col(f"{side}_id").cast("bigint"),
-            "partner_block": F.col(f"{OTHER_SIDE[side]}_block"),
-            "partner_id": F.col(f"{OTHER_SIDE[side]}_id").cast("bigint"),
+            "partner_block": F.col(f"{other}_block"),
+            "partner_id": F.col(f"{other}_id").cast("bigint"),
         }
-        for number, side in enumerate(SIDES)
+        for side, other in OTHER_SIDE.items()
     )
+    return cells.select(from_each_side, "value", F.col("fold").cast("tinyint"))
 
-    def pack(pile: pa.Table) -> pa.Table:
-        arrays, squares = als_blocks.pack(pile), np.square(pile["value"]).sum()
-        return pa.table({"pile": pile["pile"][:1], "arrays": [arrays], "squares": [squares]})
 
-    packed, per_side = materialize_with(
-        cells.select(from_each_side, "value", F.col("fold").cast("tinyint"))
-        .repartitionById(len(SIDES) * n_blocks, "pile")
-        .groupBy("pile")
-        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>, squares DOUBLE"),
-        squares=F.coalesce(F.sum("squares"), F.lit(0)) / len(SIDES),
+def _put_in_place(packed: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    """One side's blocks, each cached in the partition of its number."""
+    cached = (
+        packed.where(F.floor(F.col("pile") / n_blocks) == SIDES.index(side))
+        .select((F.col("pile") % n_blocks).alias("block"), "arrays")
+        .repartitionById(n_blocks, "block")
+        .sortWithinPartitions("block")
+        .persist()
     )
-
-    def put_in_place(number: int) -> DataFrame:
-        cached = (
-            packed.where(F.floor(F.col("pile") / n_blocks) == number)
-            .select((F.col("pile") % n_blocks).alias("block"), "arrays")
-            .repartitionById(n_blocks, "block")
-            .sortWithinPartitions("block")
-            .persist()
-        )
-        # Only once the cache is filled does Spark know that the blocks need no further shuffle.
-        cached.count()
-        return cached
-
-    placed = in_parallel(cells.sparkSession, *(partial(put_in_place, number) for number in (0, 1)))
-    try:
-        yield BlockedMatrix(dict(zip(SIDES, placed, strict=True)), n_blocks, per_side["squares"])
-    finally:
-        for blocks in placed:
-            blocks.unpersist()
+    # Only once the cache is filled does Spark know that the blocks need no further shuffle.
+    cached.write.format("noop").mode("append").save()
+    return cached
 
 
-def _parcels(block: Block, vectors: np.ndarray, *_: np.ndarray) -> dict:
+def _parcels(block: Block, vectors: np.ndarray) -> pa.Table:
     """For each block of the other side that has partners in this block, their vectors."""
     receivers, starts = np.unique(block["receivers"], return_index=True)
     parcels = [vectors[keys].tobytes() for keys in np.split(block["outgoing"], starts[1:])]
-    return {"block": receivers, "vectors": parcels}
-
-
-def _signed(row: pa.Table, columns: dict) -> pa.Table:
-    """The columns as a table, with the block that made them as ``sender``."""
-    table = pa.table(columns)
-    return table.append_column("sender", pa.repeat(row["block"][0], table.num_rows))
+    sender = block["number"].repeat(len(parcels))
+    return pa.table({"block": receivers, "sender": sender, "vectors": parcels})

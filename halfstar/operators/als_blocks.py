@@ -9,6 +9,7 @@ import pyarrow as pa
 # A packed block is a set of flat arrays. Keys are ordered by their number of cells, which is
 # padded to one of a few lengths, so that keys of one length can be solved in a single call.
 _ARRAYS = {
+    "number": np.int32,  # one entry: the block's own number
     "ids": np.int64,  # per key
     "lengths": np.int64,  # per key: its padded number of cells
     "partners": np.int32,  # per cell: the place of its partner among the vectors received
@@ -25,7 +26,7 @@ _CELLS_PER_STEP = 2**13
 Block = dict[str, np.ndarray]
 
 
-def pack(cells: pa.Table) -> list[bytes]:
+def pack(number: int, cells: pa.Table) -> list[bytes]:
     """The arrays, as bytes, of a block of ``(id, partner_id, partner_block, value, fold)``.
 
     Vectors travel between two blocks in the order of their ids. Both ends know which ids those
@@ -53,6 +54,7 @@ def pack(cells: pa.Table) -> list[bytes]:
         return spread
 
     block = {
+        "number": np.array([number]),
         "ids": ids[by_length],
         "lengths": lengths[by_length],
         "partners": padded(partner, _PADDING),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.operators.ordering import with_position
 from halfstar.session import in_parallel
 
@@ -44,8 +44,7 @@ def cold_rows(held_out: DataFrame, train: DataFrame) -> DataFrame:
 
 def _seen_keys(train: DataFrame) -> list[Lookup]:
     def seen(side: str) -> Lookup:
-        keys = train.select(f"{side}_id").dropna().distinct()
-        return Lookup.materialize(keys.withColumn(f"seen_{side}", F.lit(True)), f"{side}_id")
+        return distinct_keys(train, f"{side}_id").select(F.lit(True).alias(f"seen_{side}"))
 
     return in_parallel(train.sparkSession, *(partial(seen, side) for side in SIDES))
 

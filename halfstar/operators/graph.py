@@ -56,27 +56,29 @@ def dense_core(ratings: DataFrame, min_partners: int = 5) -> Core:
     spark = ratings.sparkSession
     pairs = materialize(ratings.select("user_id", "item_id").distinct())
     for step in count(1):
-        measured = in_parallel(spark, *(partial(_degrees, pairs, side) for side in SIDES))
-        degrees = [lookup for lookup, _ in measured]
-        if all(lowest is None or lowest >= min_partners for _, lowest in measured):
+        counts = (partial(_degrees, pairs, side, min_partners) for side in SIDES)
+        degrees, short = zip(*in_parallel(spark, *counts), strict=True)
+        if not any(keys.n_rows for keys in short):
             return Core(*degrees)
-
-        graded = attach(pairs, *degrees, how="inner")
-        remaining = graded.where(F.least("user_degree", "item_degree") >= min_partners)
         if step % _STEPS_BETWEEN_SHORTCUTS == 0:
-            remaining = attach(remaining, *_doomed_chains(graded, min_partners), how="left_anti")
-        pairs = carry_over(materialize(remaining.select("user_id", "item_id")), step)
+            short += _doomed_chains(attach(pairs, *degrees), min_partners)
+        pairs = carry_over(materialize(attach(pairs, *short, how="left_anti")), step)
 
 
-def _degrees(pairs: DataFrame, side: str) -> tuple[Lookup, int | None]:
-    """The number of partners of each key of one side, and the lowest such number."""
+def _degrees(pairs: DataFrame, side: str, min_partners: int) -> tuple[Lookup, Lookup]:
+    """The number of partners of each key of one side, and the keys that have too few."""
     key, degree = f"{side}_id", f"{side}_degree"
-    counted = pairs.groupBy(key).agg(F.count("*").alias(degree))
-    stored, summary = materialize_with(counted, n_keys=F.count("*"), lowest=F.min(degree))
-    return Lookup(stored, (key,), summary["n_keys"]), summary["lowest"]
+    is_short = F.col(degree) < min_partners
+    counted, n_keys = materialize_with(
+        pairs.groupBy(key).agg(F.count("*").alias(degree)),
+        all=F.count("*"),
+        short=F.count_if(is_short),
+    )
+    short = Lookup(counted.where(is_short), (key,), n_keys["short"])
+    return Lookup(counted, (key,), n_keys["all"]), short
 
 
-def _doomed_chains(graded: DataFrame, min_partners: int) -> list[Lookup]:
+def _doomed_chains(graded: DataFrame, min_partners: int) -> tuple[Lookup, ...]:
     """Users and items that peeling would reach one by one along a chain.
 
     A key without a partner to spare falls as soon as any partner does. So a connected group of
@@ -89,10 +91,10 @@ def _doomed_chains(graded: DataFrame, min_partners: int) -> list[Lookup]:
     )
     users, items = _label_components(brittle, users)
     falling = Lookup.materialize(users.where("falls").select("label").distinct(), "label")
-    return [
+    return tuple(
         Lookup.materialize(attach(keys, falling, how="left_semi").select(key), key)
         for keys, key in ((users, "user_id"), (items, "item_id"))
-    ]
+    )
 
 
 def _label_components(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:

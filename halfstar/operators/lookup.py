@@ -70,6 +70,16 @@ class Lookup:
             {new_names.get(name, name): size for name, size in self.column_bytes.items()},
         )
 
+    def narrowed_to(self, batch: DataFrame) -> Lookup:
+        """If the table is too large to broadcast, only the entries that a batch refers to.
+
+        For a small batch the table is then merely scanned, where a join would shuffle all of it.
+        """
+        if self.fits_broadcast:
+            return self
+        wanted = distinct_keys(batch, *self.keys)
+        return Lookup.materialize(attach(self.frame, wanted, how="left_semi"), *self.keys)
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the uncompressed rows are known to be within the session's broadcast limit."""
@@ -82,6 +92,11 @@ class Lookup:
         return size <= limit
 
 
+def distinct_keys(rows: DataFrame, *keys: str) -> Lookup:
+    """The keys that occur in the rows."""
+    return Lookup.materialize(rows.select(*keys).distinct(), *keys)
+
+
 def attach(
     facts: DataFrame,
     *lookups: Lookup,

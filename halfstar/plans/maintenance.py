@@ -60,8 +60,7 @@ class RunningItemEffects:
         if batch < self._totals.next_batch():
             return
         seen = AppendTable(self.spark, f"{self.folder}/seen_events", "event_id BIGINT")
-        fresh = _distinct_ratings(events).join(seen.read(before=batch), "event_id", "left_anti")
-        fresh = materialize(fresh)
+        fresh = materialize(seen.not_yet_stored(_distinct_ratings(events), "event_id", batch))
         seen.append(fresh, batch)
         self._totals.add(_per_item(fresh).withColumn("n_new", F.col("n")), batch)
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top_k
 from halfstar.session import small_frame
-from halfstar.sources.storage import current_versions, folder_bytes, materialize, write_table
+from halfstar.sources.storage import current_versions, folder_bytes, write_table
 
 _START = -1
 # The snapshot is rewritten when the changes have grown to this share of its size.
@@ -45,6 +46,15 @@ class AppendTable:
         """The stored rows, optionally only those of earlier batches."""
         return _read(self.spark, _parts(self.spark, self.path, before), self.schema)
 
+    def not_yet_stored(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
+        """Of rows with a unique key, those that no earlier batch has brought."""
+        if not _parts(self.spark, self.path, batch):
+            return rows
+        # Filtering the table by the batch first keeps the table itself out of any shuffle.
+        arrived = Lookup.materialize(rows, key)
+        repeated = attach(self.read(before=batch).select(key), arrived.select(), how="left_semi")
+        return arrived.frame.join(repeated, key, "left_anti")
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -87,19 +97,19 @@ class UpsertTable:
     def add(
         self, increments: DataFrame, batch: int, derived: Mapping[str, Column] | None = None
     ) -> None:
-        """Add counts and sums to the stored ones, and recompute the ``derived`` columns."""
-        increments = materialize(increments)
+        """Add one row of counts and sums per key, and recompute the ``derived`` columns."""
+        changed = Lookup.materialize(increments, *self.keys)
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
-        stored = self.read(before=batch, matching=increments).select(*increments.columns)
-        totals = increments.unionByName(stored).groupBy(*self.keys).agg(*sums)
+        stored = self.read(before=batch, matching=changed).select(*increments.columns)
+        totals = changed.frame.unionByName(stored).groupBy(*self.keys).agg(*sums)
         self.upsert(totals.withColumns(dict(derived or {})), batch)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
         """The current rows, optionally as they were before a batch or only for some keys."""
         parts = self._live_parts(before)
         versions = self._versions(parts)
         if matching is not None:
-            versions = versions.join(matching, list(self.keys), "left_semi")
+            versions = attach(versions, matching.select(), how="left_semi")
         return _conform(self._winners(versions) if len(parts) > 1 else versions, self.schema)
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:

@@ -59,7 +59,7 @@ def merge_latest_ratings(log: DataFrame, feed: DataFrame, folder: str) -> Stream
 
     def store(events: DataFrame, batch: int) -> None:
         unusable = events.where(~is_usable()).distinct()
-        unreported = unusable.join(quarantine.read(before=batch), "event_id", "left_anti")
+        unreported = quarantine.not_yet_stored(unusable, "event_id", batch)
         in_parallel(
             spark,
             lambda: latest.upsert(versions(events, "feed", "event_id"), batch),

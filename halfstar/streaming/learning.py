@@ -10,7 +10,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.updates import evidence_per_rating, update_effects, update_vectors
 from halfstar.operators.entities import SIDES, stack_sides, usable
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.session import in_parallel
 from halfstar.sources.incremental import UpsertTable
 from halfstar.streaming.job import StreamJob, first_deliveries
@@ -40,7 +40,7 @@ def track_user_effects(model: BiasModel, feed: DataFrame, folder: str) -> Stream
 
     def store(events: DataFrame, batch: int) -> None:
         increments = (
-            attach(events, model.items, how="inner")
+            attach(events, model.items.narrowed_to(events), how="inner")
             .groupBy("user_id")
             .agg(
                 F.count("*").alias("n"),
@@ -103,7 +103,7 @@ class LiveFactorModel:
 
         def with_new_effects(side: str, rows: DataFrame, earlier_terms: list[str]) -> DataFrame:
             # Reading the state before the batch makes a replay arrive at the same entries.
-            entries = self._table(side).read(batch, matching=events.select(f"{side}_id").distinct())
+            entries = self._table(side).read(batch, matching=distinct_keys(events, f"{side}_id"))
             rows = rows.withColumn("left_over", F.col("rating") - biases.prediction(earlier_terms))
             n_new = F.coalesce(f"{side}_n_new", F.lit(0)) + F.col(f"{side}_fresh")
             updated = update_effects(entries, rows, side, settings.rank)

@@ -89,7 +89,8 @@ def track_daily_error(
 
     def store(events: DataFrame, batch: int) -> None:
         increments = (
-            model.predict(events)
+            model.narrowed_to(events)
+            .predict(events)
             .groupBy(utc_date().alias("day"))
             .agg(
                 F.count("*").alias("n"),

@@ -22,7 +22,8 @@ def answer_requests(model: BiasModel, requests: DataFrame, folder: str) -> Strea
     known = {f"known_{side}": F.col(f"{side}_n").isNotNull() for side in SIDES}
 
     def store(new_requests: DataFrame, batch: int) -> None:
-        answers.append(model.predict(new_requests, "zero").withColumns(known), batch)
+        scored = model.narrowed_to(new_requests).predict(new_requests, "zero")
+        answers.append(scored.withColumns(known), batch)
 
     return StreamJob(first_deliveries(requests, "request_id"), folder, store, answers.read)
 
@@ -59,6 +60,6 @@ def match_outcomes(
     )
 
     def store(new_matches: DataFrame, batch: int) -> None:
-        outcomes.append(model.predict(new_matches, "zero"), batch)
+        outcomes.append(model.narrowed_to(new_matches).predict(new_matches, "zero"), batch)
 
     return StreamJob(matches, folder, store, outcomes.read)

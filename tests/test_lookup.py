@@ -60,3 +60,12 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
     assert not lookup.select("text").fits_broadcast
     assert not lookup.select("numbers").fits_broadcast
     assert not lookup.select(F.lit("never measured")).fits_broadcast
+
+
+def test_narrowing_to_a_batch_makes_a_large_table_fit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    table, batch = labels(session), session.range(8).selectExpr("898 + id % 4 AS key")
+    narrowed = table.narrowed_to(batch)
+    assert narrowed.fits_broadcast and not table.fits_broadcast
+    assert_rows(narrowed.frame, [(898, "n898"), (899, "n899")])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from halfstar.operators.lookup import distinct_keys
 from halfstar.session import small_frame
 from halfstar.sources import archive, storage
 from halfstar.sources.incremental import AppendTable, UpsertTable
@@ -53,7 +54,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     before = set(shared.glob("*/rdd-*"))
     frame, metrics = storage.materialize_with(spark.range(5), total=F.sum("id"))
     assert (frame.count(), metrics) == (5, {"total": 10})
-    assert set(shared.glob("*/rdd-*")) > before
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
     assert Path(storage.new_run_folder(spark, "job")).parent == shared
 
 
@@ -111,7 +112,7 @@ def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_p
 
     assert_rows(table.read(), [(1, 5, "tie"), (2, 0, "newer")])
     assert_rows(table.read(before=1), [(1, 5, "start"), (2, None, "new")])
-    assert_rows(table.read(matching=spark.range(2, 4)), [(2, 0, "newer")])
+    assert_rows(table.read(matching=distinct_keys(spark.range(2, 4), "id")), [(2, 0, "newer")])
     folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert folders_read == {"snapshot=1", "changes=2"}
 
