@@ -76,6 +76,7 @@ def _totals(ratings: DataFrame, *keys: str) -> DataFrame:
 
 def _training_windows(item_years: DataFrame) -> Lookup:
     """Per year: its period, its own size, and the size and mean of all earlier years."""
+    # The window holds one row per year.
     in_order = Window.orderBy("year")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     yearly = item_years.groupBy("year").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -32,7 +32,8 @@ def singular_values(
     """The ``count`` largest singular values, or as many as the matrix's smaller side allows.
 
     ``cells`` has one ``(user_id, item_id, value)`` row per pair. The iteration stops once the
-    residuals show every value to be within the relative ``tolerance`` of a true one.
+    residuals show every value to be within the relative ``tolerance`` of a true one. Values below
+    a millionth of the largest are reported as 0.
     """
     # Ranges keep an ordinary user's cells in one task, and still split a very active user's.
     cells = materialize(cells.repartitionByRange("user_id", "item_id"))
@@ -53,7 +54,7 @@ def singular_values(
         )
         squares, residuals, recipes = _best_approximations(_inner_products(extended), width)
         n_values = min(count, state.n_rows, by_user.n_rows)
-        allowed = 2 * tolerance * squares + np.sqrt(_NOISE) * squares[0] / 10
+        allowed = 2 * tolerance * squares + _NOISE * squares[0]
         if (residuals <= allowed)[:n_values].all():
             return np.sqrt(squares[:n_values]).tolist()
         state = Lookup.materialize(_recombine(extended, recipes), "item_id")

@@ -61,15 +61,18 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return materialize(observed), observation.get
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: slower to write, and readable column by column."""
+    return write_table(frame, shared_folder(frame.sparkSession), f"step-{uuid.uuid4().hex}")
+
+
 def carry_over(frame: DataFrame, step: int) -> DataFrame:
     """Pass a frame on to the next step of a loop, every few steps by way of a written table.
 
     A checkpoint keeps Spark's estimate of the frame's size, and each join multiplies estimates.
     In a loop that number's length grows exponentially, until planning stalls. A table resets it.
     """
-    if step % _STEPS_PER_TABLE:
-        return frame
-    return write_table(frame, shared_folder(frame.sparkSession), f"step-{uuid.uuid4().hex}")
+    return frame if step % _STEPS_PER_TABLE else materialize_as_table(frame)
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
