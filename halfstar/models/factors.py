@@ -88,7 +88,10 @@ def add_factors(
     settings: FactorSettings = FactorSettings(),
     row_key: str = "row_id",
 ) -> FactorModel:
-    """Learn a vector for every user and item of a bias model fitted on ``ratings``."""
+    """Learn a vector for every user and item of a bias model fitted on ``ratings``.
+
+    ``row_key`` names a unique integer column, by which a hot key's ratings are shared out.
+    """
     one_fold = ratings.withColumn("fold", F.lit(0))
     with blocked_residuals(biases, one_fold, settings.rank, row_key) as matrix:
         vectors = matrix.factorize(settings)

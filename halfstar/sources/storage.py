@@ -81,6 +81,8 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     number = max(_last_versions(spark, f"{folder}/{name}/v*").values(), default=0) + 1
     path = f"{folder}/{name}/v{number}"
     frame.write.parquet(path, mode="errorifexists")
+    # Spark normally leaves this marker itself, but clusters can turn that off.
+    mark_complete(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

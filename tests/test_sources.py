@@ -67,6 +67,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_makes_its_own():
+    local = MagicMock()
+    local.conf.get.return_value = None
+    local.sparkContext.getCheckpointDir.return_value = None
+    local.sparkContext.master = "local[2]"
+    folder = storage.shared_folder(local)
+    assert Path(folder).is_dir()
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_rewriting_a_table_replaces_its_rows_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "first").mkdir()
     (tmp_path / "first" / "various notes.txt").write_text("mine")
@@ -79,6 +89,13 @@ def test_rewriting_a_table_replaces_its_rows_and_deletes_nothing(spark, tmp_path
     assert set(tmp_path.rglob("*")) > files
 
 
+def test_tables_are_found_where_spark_writes_no_success_marker(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    storage.write_table(session.range(1), str(tmp_path), "table")
+    assert_rows(storage.read_table(session, str(tmp_path), "table"), [(0,)])
+
+
 def test_a_failed_write_leaves_the_old_rows_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         storage.read_table(spark, str(tmp_path), "table")
