@@ -105,12 +105,12 @@ def _label_components(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, Da
     """
     anchors = Lookup.materialize(users, "user_id")
     links = attach(pairs, anchors.select("anchor"), how="inner")
-    labels = _connect(links.select(F.col("anchor").alias("a"), F.col("item_id").alias("b")))
+    labels = connected_components(links.selectExpr("anchor AS a", "item_id AS b"))
     items = labels.renamed(node="item_id").frame
     return attach(anchors.frame, labels.renamed(node="anchor")), items
 
 
-def _connect(links: DataFrame) -> Lookup:
+def connected_components(links: DataFrame) -> Lookup:
     """``(node, label)`` for a graph of links ``(a, b)``, by randomized contraction.
 
     In each step every node merges into its neighbour of lowest hash. That shrinks any graph by a

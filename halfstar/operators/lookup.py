@@ -120,6 +120,11 @@ def attach(
     return joined
 
 
+def join_many(facts: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """An inner join like :func:`attach`, to a table that may have several rows per key."""
+    return attach(facts, Lookup.materialize(table, *keys), how="inner")
+
+
 def _frequent_keys(facts: DataFrame, lookup: Lookup) -> DataFrame:
     """The keys that would overload a task, and the number of pieces to cut each into.
 

@@ -113,6 +113,12 @@ def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name: f"{folder}/{name}/v{number}" for name, number in numbers.items()}
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)
