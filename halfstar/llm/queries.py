@@ -9,6 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import mixing, search, tokens, warc
+from halfstar.llm.class_lm import fit_class_model
+from halfstar.llm.decontamination import Matching, mark_contamination
+from halfstar.llm.licenses import scan_licenses
+from halfstar.llm.near_duplicates import group_near_duplicates
+from halfstar.llm.passages import remove_repeated_passages
+from halfstar.llm.quality import fit_quality_model
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.words import BY_WHITESPACE
 from halfstar.operators.lookup import Lookup, attach
@@ -21,6 +27,8 @@ MAX_REPEATS = 2
 VECTOR_SCALE = 1024
 QUERY_STRIDE = 100
 N_NEIGHBORS = 10
+MIN_QUALITY = 0.3
+BENCHMARK_MATCHING = Matching(window_words=10, containment=1.0, verbatim=True)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
@@ -111,6 +119,105 @@ QUALIFY rank <= 10
 """
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, by a model that saw no label of a held-out fifth."""
+    docs = read_corpus_table(spark, folder, "documents")
+    score = quality_score(docs, read_corpus_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", _in_fold(0, of=5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """Fit a quality model, and return its score. It judges the text alone, not where it is from."""
+    text = F.coalesce("text", F.lit(""))
+    size_class, is_ascii = F.floor(F.log1p(F.length(text))), F.length(text) == F.octet_length(text)
+    return fit_quality_model(docs, labels.where(~_in_fold(0, of=5)), [size_class, is_ascii]).score()
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a class bigram model of all but a held-out seventh."""
+    docs = read_corpus_table(spark, folder, "documents")
+    docs = docs.select("doc_id", "text", _in_fold(2, of=7).alias("held_out"))
+    model = fit_class_model(docs.where(~F.col("held_out")))
+    counts = "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = "base_score", "score", "perplexity"
+    return model.score(docs).select("doc_id", "held_out", *counts, *scores)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's passages of 50 words or more that recur, and its text without the repeats."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of exact and near copies, and whether it is the one to keep."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and of which items.
+
+    The items are given as the SHA-256 of their ids, sorted as strings and joined by commas.
+    """
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    items = read_corpus_table(spark, folder, "benchmark")
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return mark_contamination(docs, items, BENCHMARK_MATCHING).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id AS id, false AS is_item, text FROM documents
+    UNION ALL
+    SELECT item_id, true, text FROM benchmark
+), worded AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT id, is_item, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[i:i + size - 1], ' ')
+                   FOR i IN range(1, len(words) - size + 2)]) AS wording
+    FROM worded JOIN sizes ON NOT is_item OR size = least(len(words), 10)
+), hits AS (
+    SELECT d.id AS doc_id, i.id AS item_id, unnest(range(d.start, d.start + d.size)) AS place
+    FROM windows d JOIN windows i USING (wording)
+    WHERE i.is_item AND NOT d.is_item
+), findings AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS items
+    FROM hits GROUP BY doc_id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+       findings.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN findings ON id = findings.doc_id
+WHERE NOT is_item
+"""
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes, where it does, and the strictest kind."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return scan_licenses(docs).drop("text")
+
+
 def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Store the documents as packed token ids, and report each as the files give it back."""
     return packed(read_corpus_table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ import hashlib
 import io
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
@@ -28,6 +28,7 @@ from halfstar.llm.warc_format import (
     read_frames,
     start_file,
 )
+from halfstar.llm.words import in_groups
 from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.sources.storage import (
     exists,
@@ -134,7 +135,7 @@ def _write_files(
     folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (page.as_py() for batch in batches for page in batch.to_struct_array())
-    groups = _in_groups((_page_record(date, **page) for page in pages), len)
+    groups = in_groups((_page_record(date, **page) for page in pages), len, _GROUP_BYTES)
     for first_group in groups:
         path, n_records = new_task_file(folder, SUFFIX), 0
         leading_frame, compressor = start_file(first_group)
@@ -172,7 +173,7 @@ def _page_record(
 def _read_files(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     paths = (path for batch in batches for path in batch["path"].to_pylist())
     rows = (row for path in paths for row in _file_rows(path, max_bytes))
-    for group in _in_groups(rows, lambda row: _ROW_BYTES + row.get("payload_bytes", 0)):
+    for group in in_groups(rows, lambda row: _ROW_BYTES + row.get("payload_bytes", 0), _GROUP_BYTES):
         yield pa.RecordBatch.from_pylist(group, _RECORD)
 
 
@@ -196,15 +197,3 @@ def _record_columns(frame: bytes | DamagedRecord) -> dict[str, Any]:
         "payload_bytes": len(payload),
         "payload_digest": hashlib.sha256(payload).hexdigest(),
     }
-
-
-def _in_groups(items: Iterable[Any], size: Callable[[Any], int]) -> Iterator[list[Any]]:
-    group, filled = [], 0
-    for item in items:
-        group.append(item)
-        filled += size(item)
-        if filled >= _GROUP_BYTES:
-            yield group
-            group, filled = [], 0
-    if group:
-        yield group

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 # Kernels work on about this much text at a time, which keeps their arrays in the CPU's cache.
 SLICE_BYTES = 2**19
 
+_TALLY_BYTES = 2**25
 _SPACE = ord(" ")
 _LANE_BYTES = 8
 _LANE_MASKS = np.array([256**size - 1 for size in range(_LANE_BYTES + 1)], np.uint64)
@@ -179,6 +181,29 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def tallies(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct values in order, with their counts, for one bounded group of arrays at a time."""
+    for group in in_groups(arrays, lambda array: array.nbytes, _TALLY_BYTES):
+        values = np.concatenate(group)
+        group.clear()
+        values.sort()
+        firsts = run_starts(values)
+        yield values[firsts], np.diff(firsts, append=len(values))
+
+
+def in_groups(items: Iterable[Any], size: Callable[[Any], int], limit: int) -> Iterator[list[Any]]:
+    """Consecutive items, in lists that end as soon as their sizes add up to ``limit``."""
+    group, filled = [], 0
+    for item in items:
+        group.append(item)
+        filled += size(item)
+        if filled >= limit:
+            yield group
+            group, filled = [], 0
+    if group:
+        yield group
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to at most ``limit`` plus the size of the last."""
     firsts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // limit)
