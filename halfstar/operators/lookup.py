@@ -20,6 +20,7 @@ from halfstar.sources.storage import materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+TILE_ROWS = 2_048
 
 _SLOT_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -120,6 +121,40 @@ def attach(
     return joined
 
 
+def attach_by_shuffle(facts: DataFrame, lookup: Lookup, how: str = "left") -> DataFrame:
+    """Like :func:`attach`, for a lookup that is not worth a broadcast at any size."""
+    return _salted_join(facts, lookup, _frequent_keys(facts, lookup), how, null_safe=False)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join of two stored frames in which a key may be frequent on either side, or both.
+
+    The rows of such a key are dealt into pieces on each side, and each pair of pieces is joined
+    as a ``tile`` of its own, whose number the result keeps.
+    """
+    sides = {"_left": left, "_right": right}
+    n_pieces = {side: F.ceil(F.count(side) / TILE_ROWS) for side in sides}
+    marked = (rows.select(*keys, F.lit(1).alias(side)) for side, rows in sides.items())
+    frequent = Lookup.materialize(
+        DataFrame.unionByName(*marked, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*(count.alias(side) for side, count in n_pieces.items()))
+        .where(F.col("_left") * F.col("_right") > 1),
+        *keys,
+    )
+    n_rows, n_columns = (F.coalesce(side, F.lit(1)) for side in sides)
+    row, column = F.pmod(F.hash(*left.columns), n_rows), F.pmod(F.hash(*right.columns), n_columns)
+    tiles = (
+        F.sequence(row * n_columns, (row + 1) * n_columns - 1),
+        F.sequence(column, column + (n_rows - 1) * n_columns, n_columns),
+    )
+    left, right = (
+        attach(rows, frequent).select(*rows.columns, F.explode(own).alias("tile"))
+        for rows, own in zip(sides.values(), tiles, strict=True)
+    )
+    return left.join(right, [*keys, "tile"])
+
+
 def join_many(facts: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """An inner join like :func:`attach`, to a table that may have several rows per key."""
     return attach(facts, Lookup.materialize(table, *keys), how="inner")
