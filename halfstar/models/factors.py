@@ -40,13 +40,13 @@ class FactorModel:
 
     def predict(self, rows: DataFrame, unfitted: Unfitted = "null") -> DataFrame:
         """Add the bias prediction ``base`` and the full, unclipped ``pred``."""
-        base = F.col("base")
-        interaction = dot("user_factors", "item_factors", self.settings.rank)
-        return (
-            self.biases.predict(rows, unfitted)
-            .withColumnRenamed("pred", "base")
-            .select(*rows.columns, base, (base + F.coalesce(interaction, F.lit(0))).alias("pred"))
-        )
+        return self.with_entries(rows, unfitted).select(*rows.columns, "base", "pred")
+
+    def with_entries(self, rows: DataFrame, unfitted: Unfitted = "null") -> DataFrame:
+        """Like :meth:`predict`, and keep the columns of the user and item tables."""
+        interaction = F.zeroifnull(dot("user_factors", "item_factors", self.settings.rank))
+        biased = self.biases.predict(rows, unfitted).withColumnRenamed("pred", "base")
+        return biased.withColumn("pred", F.col("base") + interaction)
 
     def save(self, folder: str) -> None:
         """Write the mean, the effects, the vectors and the settings as Parquet tables."""
@@ -93,7 +93,7 @@ def add_factors(
     ``row_key`` names a unique integer column, by which a hot key's ratings are shared out.
     """
     one_fold = ratings.withColumn("fold", F.lit(0))
-    with blocked_residuals(biases, one_fold, settings.rank, row_key) as matrix:
+    with blocked_residuals(biases, one_fold, blocks_for(biases, settings.rank), row_key) as matrix:
         vectors = matrix.factorize(settings)
 
         def extend(side: str, table: Lookup) -> Lookup:
@@ -108,17 +108,17 @@ def add_factors(
     return FactorModel(replace(biases, users=users, items=items, slots=None), settings)
 
 
+def blocks_for(biases: BiasModel, numbers_per_key: int, concurrent_runs: int = 1) -> int:
+    """How many blocks suit the residuals of the ratings that the model was fitted on."""
+    cores = biases.users.frame.sparkSession.sparkContext.defaultParallelism
+    n_keys = max(biases.users.n_rows, biases.items.n_rows)
+    return block_count(cores, biases.n_rows, n_keys, numbers_per_key, concurrent_runs)
+
+
 def blocked_residuals(
-    biases: BiasModel,
-    ratings: DataFrame,
-    numbers_per_key: int,
-    row_key: str,
-    concurrent_runs: int = 1,
+    biases: BiasModel, ratings: DataFrame, n_blocks: int, row_key: str
 ) -> AbstractContextManager[BlockedMatrix]:
-    """The residuals of ratings with a ``fold``, in blocks sized for the runs to come."""
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    n_keys = max(biases.users.n_rows, biases.items.n_rows)
-    n_blocks = block_count(cores, biases.n_rows, n_keys, numbers_per_key, concurrent_runs)
+    """The residuals of ratings with a ``fold``, dealt into blocks."""
     scored = replace(biases, slots=None).predict(ratings, "drop")
     cells = scored.withColumn("value", F.col("rating") - F.col("pred"))
     return blocked_matrix(cells, biases.n_rows, n_blocks, row_key)

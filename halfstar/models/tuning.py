@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import groupby, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from halfstar.defaults import (
 )
 from halfstar.functions.chance import seeded_hash
 from halfstar.models.bias import BiasModel
-from halfstar.models.factors import blocked_residuals, save_settings
+from halfstar.models.factors import blocked_residuals, blocks_for, save_settings
 from halfstar.operators.als import FactorSettings
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.storage import write_table
@@ -62,9 +62,16 @@ def tune_factors(
         for rank, penalty in product(ranks, penalties)
     ]
     dealt = ratings.withColumn("fold", F.pmod(seeded_hash(row_key, "folds", seed), F.lit(folds)))
-    with blocked_residuals(biases, dealt, max(ranks) * folds, row_key, len(candidates)) as matrix:
-        trials = (partial(matrix.held_out_squares, settings, folds) for settings in candidates)
-        squares = in_parallel(spark, *trials)
+
+    def blocks_needed(settings: FactorSettings) -> int:
+        return blocks_for(biases, settings.rank * folds, len(candidates))
+
+    # Longer vectors may need smaller blocks. Candidates that agree on the size share them.
+    squares = []
+    for n_blocks, alike in groupby(candidates, blocks_needed):
+        with blocked_residuals(biases, dealt, n_blocks, row_key) as matrix:
+            trials = (partial(matrix.held_out_squares, settings, folds) for settings in alike)
+            squares += in_parallel(spark, *trials)
 
     def root_mean(total: float) -> float | None:
         return math.sqrt(total / biases.n_rows) if biases.n_rows else None
@@ -72,7 +79,7 @@ def tune_factors(
     best = candidates[squares.index(min(squares))]
     baseline = (biases.n_rows, root_mean(matrix.sum_of_squares))
     scores = [
-        (trial.rank, f"penalty={trial.penalty}", *baseline, root_mean(total), trial is best)
+        (trial.rank, trial.description, *baseline, root_mean(total), trial is best)
         for trial, total in zip(candidates, squares, strict=True)
     ]
     for_training = replace(best, iterations=TRAINING_ITERATIONS)

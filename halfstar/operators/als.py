@@ -5,29 +5,33 @@ half-step a block receives the vectors of its keys' partners, solves for its own
 their vectors to the blocks that need them. Only vectors are shuffled.
 
 MLlib has the same algorithm, but takes only 32-bit ids, gives all ratings of a key to one task,
-and without native BLAS is several times slower. Here a key with very many cells is shared out among
-several blocks. Each sees a large random part of its cells, so their vectors nearly coincide, and
-the key's vector is their mean. All folds of a cross-validation also run on the same blocks.
+and without native BLAS is several times slower. Here a key with very many cells is split among
+several blocks. Each sends its part of the key's normal equations to a relay, which adds them up,
+solves once and passes the vector on. So the result is that of the plain algorithm, up to rounding,
+however the cells are dealt. All folds of a cross-validation run on the same blocks.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.defaults import SEED, TRAINING_ITERATIONS
 from halfstar.functions.chance import seeded_hash
 from halfstar.functions.reshape import as_rows
-from halfstar.functions.vectors import elementwise, to_lists
+from halfstar.functions.vectors import to_lists
 from halfstar.operators import als_blocks
-from halfstar.operators.als_blocks import NO_FOLD, Block
+from halfstar.operators.als_blocks import NO_FOLD, RELAY, Block
 from halfstar.operators.entities import OTHER_SIDE, SIDES
 from halfstar.session import in_parallel
 from halfstar.sources.storage import materialize, materialize_with
@@ -37,14 +41,26 @@ _MIN_BLOCK_CELLS = 40_000
 _MAX_BLOCK_CELLS = 4_000_000
 _MAX_RECEIVED_NUMBERS = 64_000_000
 _TASKS_PER_CORE = 3
-# One key fills at most this share of a block, but is not cut smaller than its vector needs.
-_KEY_SHARE = 1 / 8
-_MIN_SHARE_CELLS = 10_000
+# One key fills at most this share of a block, unless its cells are too few to be worth a relay.
+_KEY_SHARE = 1 / 4
+_MIN_SHARE_CELLS = 250_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
-_PARCELS = "block INT, sender INT, vectors BINARY"
-# Makes output rows from a block, the vectors solved for its keys and those it received.
-_Report = Callable[[Block, np.ndarray, np.ndarray], pa.Table]
+# A parcel holds vectors for one block. That of a split key has an id and goes to every block.
+_PARCELS = pa.schema({"block": "int32", "sender": "int32", "id": "int64", "vectors": "binary"})
+_VECTORS = pa.schema({"id": pa.int64(), "factors": pa.list_(pa.float64())})
+_SQUARES = pa.schema({"squares": "float64"})
+_MOMENTS = pa.schema({"relay": "int32", "split_id": "int64", "moments": "binary"})
+
+
+class _Report(NamedTuple):
+    """How the vectors of a half-step become rows."""
+
+    schema: pa.Schema
+    # From a block, the vectors solved for its keys and those it received: the unsplit keys' rows.
+    of_block: Callable[[Block, np.ndarray, np.ndarray], dict[str, Any]]
+    # From a split key's id, vectors and held-out squared errors: one row.
+    of_split_key: Callable[[int, np.ndarray, float], dict[str, Any]]
 
 
 @dataclass(frozen=True)
@@ -60,6 +76,11 @@ class FactorSettings:
         if min(self.rank, self.penalty, self.iterations) <= 0:
             raise ValueError(f"rank, penalty and iterations must be positive, got {self}")
 
+    @property
+    def description(self) -> str:
+        """What tuning varies besides the rank, as it is shown in reports."""
+        return f"penalty={self.penalty}"
+
 
 class _Fits(NamedTuple):
     """Fits that advance together, each without one fold."""
@@ -75,19 +96,21 @@ class BlockedMatrix:
     blocks: dict[str, DataFrame]
     n_blocks: int
     sum_of_squares: float
+    sides_with_split_keys: frozenset[str]
 
     def factorize(self, settings: FactorSettings) -> dict[str, DataFrame]:
         """Per side, ``(id, factors)`` fitted on all cells."""
 
-        def own_vectors(block: Block, own: np.ndarray, _: np.ndarray) -> pa.Table:
-            return pa.table({"id": block["ids"], "vector": to_lists(own[:, 0])})
+        def of_block(block: Block, own: np.ndarray, _: np.ndarray) -> dict[str, Any]:
+            whole = ~block["is_split"]
+            return {"id": block["ids"][whole], "factors": to_lists(own[whole, 0].astype(float))}
 
-        fits, schema = _Fits(settings, [NO_FOLD]), "id BIGINT, vector ARRAY<FLOAT>"
-        mean_vector = elementwise("avg(vector[{i}])", settings.rank).alias("factors")
-        return {
-            side: self._solve(side, inbox, fits, own_vectors, schema).groupBy("id").agg(mean_vector)
-            for side, inbox in self._iterate(fits).items()
-        }
+        fits = _Fits(settings, [NO_FOLD])
+        report = _Report(
+            _VECTORS, of_block, lambda key, own, _: {"id": key, "factors": own[0].tolist()}
+        )
+        inboxes = self._iterate(fits)
+        return {side: self._solve(side, inbox, fits, report) for side, inbox in inboxes.items()}
 
     def held_out_squares(self, settings: FactorSettings, n_folds: int) -> float:
         """The sum of squared errors when every fold is predicted from a fit on the others.
@@ -95,12 +118,12 @@ class BlockedMatrix:
         A key without cells in the other folds has a zero vector.
         """
 
-        def score(block: Block, own: np.ndarray, received: np.ndarray) -> pa.Table:
-            squares = als_blocks.held_out_squares(block, own, received, range(n_folds))
-            return pa.table({"squares": [squares]})
+        def of_block(block: Block, own: np.ndarray, received: np.ndarray) -> dict[str, Any]:
+            return {"squares": [als_blocks.held_out_squares(block, own, received, range(n_folds))]}
 
         fits = _Fits(settings, range(n_folds))
-        sums = self._solve("item", self._iterate(fits)["item"], fits, score, "squares DOUBLE")
+        report = _Report(_SQUARES, of_block, lambda _, __, squares: {"squares": squares})
+        sums = self._solve("item", self._iterate(fits)["item"], fits, report)
         return sums.agg(F.sum("squares")).first()[0] or 0.0
 
     def _iterate(self, fits: _Fits) -> dict[str, DataFrame]:
@@ -109,36 +132,58 @@ class BlockedMatrix:
 
         def start(row: pa.Table) -> pa.Table:
             block = als_blocks.unpack(row["arrays"][0])
-            return _parcels(block, als_blocks.random_vectors(block, n_fits, rank, seed))
+            vectors = als_blocks.random_vectors(block["ids"], n_fits, rank, seed)
+            return pa.table(_parcels(block, vectors), _PARCELS)
 
-        def send(block: Block, own: np.ndarray, _: np.ndarray) -> pa.Table:
-            return _parcels(block, own)
+        def start_split_keys(row: pa.Table) -> pa.Table:
+            block = als_blocks.unpack(row["arrays"][0])
+            ids = block["split_partners"]
+            parcels = map(_relayed_parcel, ids, als_blocks.random_vectors(ids, n_fits, rank, seed))
+            to_itself = {"block": block["number"][0]}
+            return pa.Table.from_pylist([parcel | to_itself for parcel in parcels], _PARCELS)
 
         def half_step(side: str, inbox: DataFrame) -> DataFrame:
-            return self._solve(side, inbox, fits, send, _PARCELS)
-
-        to_users = self.blocks["item"].groupBy("block").applyInArrow(start, _PARCELS)
+            parcels = self._solve(side, inbox, fits, _Report(_PARCELS, _parcels, _relayed_parcel))
+            if side not in self.sides_with_split_keys:
+                return parcels
+            everywhere = F.sequence(F.lit(0), F.lit(self.n_blocks - 1))
+            receivers = F.when(F.col("sender") == RELAY, everywhere).otherwise(F.array("block"))
+            return parcels.withColumn("block", F.explode(receivers))
+
+        to_users = self.blocks["item"].groupBy("block").applyInArrow(start, _spark(_PARCELS))
+        if "item" in self.sides_with_split_keys:
+            users = self.blocks["user"].groupBy("block")
+            to_users = materialize(
+                to_users.union(users.applyInArrow(start_split_keys, _spark(_PARCELS)))
+            )
         for remaining in reversed(range(fits.settings.iterations - 1)):
             to_users = half_step("item", half_step("user", to_users))
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 to_users = materialize(to_users)
         return {"user": to_users, "item": half_step("user", to_users)}
 
-    def _solve(
-        self, side: str, inbox: DataFrame, fits: _Fits, report: _Report, schema: str
-    ) -> DataFrame:
-        """Solve each block of a side, and have ``report`` turn its vectors into rows."""
-        held_out, rank, penalty = fits.held_out, fits.settings.rank, fits.settings.penalty
+    def _solve(self, side: str, inbox: DataFrame, fits: _Fits, report: _Report) -> DataFrame:
+        """Solve for every key of a side, and have ``report`` turn the vectors into rows."""
+        needs_relay = side in self.sides_with_split_keys
 
         def solve(row: pa.Table, messages: pa.Table) -> pa.Table:
+            if row.num_rows == 0:
+                return pa.table({})
             block = als_blocks.unpack(row["arrays"][0])
-            parcels = (messages["vectors"][at].as_buffer() for at in np.argsort(messages["sender"]))
-            received = np.frombuffer(b"".join(parcels), np.float32).reshape(-1, len(held_out), rank)
-            return report(block, als_blocks.solve(block, received, held_out, penalty), received)
+            received = _received(block, messages, fits)
+            own = als_blocks.solve(block, received, fits.held_out, fits.settings.penalty)
+            rows = pa.table(report.of_block(block, own, received), report.schema)
+            return _for_relays(rows, block, received, fits) if needs_relay else rows
 
         delivered = inbox.repartitionById(self.n_blocks, "block").groupBy("block")
         together = self.blocks[side].groupBy("block").cogroup(delivered)
-        return together.applyInArrow(solve, schema)
+        if not needs_relay:
+            return together.applyInArrow(solve, _spark(report.schema))
+        return (
+            together.applyInArrow(solve, _spark(report.schema, _MOMENTS))
+            .repartitionById(self.n_blocks, "relay")
+            .mapInArrow(partial(_relay, fits, report), _spark(report.schema))
+        )
 
 
 def block_count(
@@ -169,19 +214,23 @@ def blocked_matrix(
     def pack(pile: pa.Table) -> pa.Table:
         number = pile["pile"][0].as_py()
         arrays, squares = als_blocks.pack(number % n_blocks, pile), np.square(pile["value"]).sum()
-        return pa.table({"pile": pile["pile"][:1], "arrays": [arrays], "squares": [squares]})
+        split_side = SIDES[number // n_blocks] if np.any(pile["is_split"]) else ""
+        columns = pile["pile"][:1], [arrays], [squares], [split_side]
+        return pa.table(list(columns), names=["pile", "arrays", "squares", "split_side"])
 
     packed, overall = materialize_with(
         _deal(cells, n_cells, n_blocks, row_key)
         .repartitionById(len(SIDES) * n_blocks, "pile")
         .groupBy("pile")
-        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>, squares DOUBLE"),
+        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>, squares DOUBLE, split_side STRING"),
         squares=F.coalesce(F.sum("squares"), F.lit(0)) / len(SIDES),
+        **{side: F.bool_or(F.col("split_side") == side) for side in SIDES},
     )
     placements = (partial(_put_in_place, packed, side, n_blocks) for side in SIDES)
     blocks = dict(zip(SIDES, in_parallel(cells.sparkSession, *placements), strict=True))
     try:
-        yield BlockedMatrix(blocks, n_blocks, overall["squares"])
+        split_sides = frozenset(side for side in SIDES if overall[side])
+        yield BlockedMatrix(blocks, n_blocks, overall["squares"], split_sides)
     finally:
         for cached in blocks.values():
             cached.unpersist()
@@ -201,6 +250,8 @@ def _deal(cells: DataFrame, n_cells: int, n_blocks: int, row_key: str) -> DataFr
         {
             "pile": F.col(f"{side}_block") + SIDES.index(side) * n_blocks,
             "id": F.col(f"{side}_id").cast("bigint"),
+            "is_split": F.col(f"{side}_n") > share_cells,
+            "partner_is_split": F.col(f"{other}_n") > share_cells,
             "partner_block": F.col(f"{other}_block"),
             "partner_id": F.col(f"{other}_id").cast("bigint"),
         }
@@ -223,9 +274,51 @@ def _put_in_place(packed: DataFrame, side: str, n_blocks: int) -> DataFrame:
     return cached
 
 
-def _parcels(block: Block, vectors: np.ndarray) -> pa.Table:
+def _parcels(block: Block, vectors: np.ndarray, *_: object) -> dict[str, Any]:
     """For each block of the other side that has partners in this block, their vectors."""
     receivers, starts = np.unique(block["receivers"], return_index=True)
-    parcels = [vectors[keys].tobytes() for keys in np.split(block["outgoing"], starts[1:])]
+    parcels = [vectors[keys].tobytes() for keys in np.split(block["outgoing"], starts)[1:]]
     sender = block["number"].repeat(len(parcels))
-    return pa.table({"block": receivers, "sender": sender, "vectors": parcels})
+    return {"block": receivers, "sender": sender, "id": [None] * len(parcels), "vectors": parcels}
+
+
+def _relayed_parcel(key: int, vectors: np.ndarray, *_: object) -> dict[str, Any]:
+    return {"sender": RELAY, "id": key, "vectors": vectors.tobytes()}
+
+
+def _received(block: Block, messages: pa.Table, fits: _Fits) -> np.ndarray:
+    """The vectors that a block needs, in the order in which it refers to them."""
+    senders, ids = messages["sender"].to_numpy(), messages["id"].fill_null(0).to_numpy()
+    is_needed = (senders != RELAY) | np.isin(ids, block["split_partners"])
+    order = (at for at in np.lexsort((ids, senders)) if is_needed[at])
+    joined = b"".join(messages["vectors"][at].as_buffer() for at in order)
+    return np.frombuffer(joined, np.float32).reshape(-1, len(fits.held_out), fits.settings.rank)
+
+
+def _for_relays(rows: pa.Table, block: Block, received: np.ndarray, fits: _Fits) -> pa.Table:
+    """A block's finished rows, which any relay passes on, and its split keys' moments."""
+    moments = [
+        {"relay": hash((key,)) % RELAY, "split_id": key, "moments": sums.tobytes()}
+        for key, sums in als_blocks.partial_moments(block, received, fits.held_out)
+    ]
+    finished = rows.append_column("relay", pa.array(block["number"].repeat(rows.num_rows)))
+    parts = finished, pa.Table.from_pylist(moments, _MOMENTS)
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _relay(
+    fits: _Fits, report: _Report, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(float)
+    for batch in batches:
+        yield batch.filter(batch["split_id"].is_null()).select(report.schema.names)
+        for part in batch.select(_MOMENTS.names).drop_null().to_pylist():
+            totals[part["split_id"]] += np.frombuffer(part["moments"])
+    for key, sums in totals.items():
+        moments = sums.reshape(len(fits.held_out), 2, fits.settings.rank + 2, -1)
+        row = report.of_split_key(key, *als_blocks.solve_moments(moments, fits.settings.penalty))
+        yield pa.RecordBatch.from_pylist([row], report.schema)
+
+
+def _spark(*schemas: pa.Schema) -> StructType:
+    return from_arrow_schema(pa.unify_schemas(schemas))

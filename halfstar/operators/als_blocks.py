@@ -12,13 +12,17 @@ _ARRAYS = {
     "number": np.int32,  # one entry: the block's own number
     "ids": np.int64,  # per key
     "lengths": np.int64,  # per key: its padded number of cells
+    "is_split": np.bool_,  # per key: whether other blocks hold more of its cells
     "partners": np.int32,  # per cell: the place of its partner among the vectors received
     "targets": np.float32,  # per cell
     "folds": np.int8,  # per cell
     "receivers": np.int32,  # per vector to send: the block that needs it
     "outgoing": np.int32,  # per vector to send: the place of its key
+    "split_partners": np.int64,  # the ids of the partners that are split, in order
 }
 NO_FOLD = -1
+# The sender of the vectors of split keys. They come after those from all blocks.
+RELAY = 2**31 - 1
 
 _PADDING = -1
 _CELLS_PER_STEP = 2**13
@@ -27,16 +31,20 @@ Block = dict[str, np.ndarray]
 
 
 def pack(number: int, cells: pa.Table) -> list[bytes]:
-    """The arrays, as bytes, of a block of ``(id, partner_id, partner_block, value, fold)``.
+    """The arrays, as bytes, of a block of cells.
 
-    Vectors travel between two blocks in the order of their ids. Both ends know which ids those
-    are from their own cells, so the ids themselves are never sent.
+    A cell has ``id``, ``is_split``, ``partner_id``, ``partner_is_split``, ``partner_block``,
+    ``value`` and ``fold``. Vectors travel between two blocks in the order of their ids. Both ends
+    know which ids those are from their own cells, so the ids themselves are never sent.
     """
     ids, owner, counts = np.unique(cells["id"], return_inverse=True, return_counts=True)
     partner_ids, partner = np.unique(cells["partner_id"], return_inverse=True)
     other_block = cells["partner_block"].to_numpy().astype(np.int64)
-    _, partner = np.unique(other_block * len(partner_ids) + partner, return_inverse=True)
-    routes = np.sort(other_block * len(ids) + owner)
+    is_split, is_relayed = (np.asarray(cells[name]) for name in ("is_split", "partner_is_split"))
+    split_partners = partner_ids[np.unique(partner[is_relayed])]
+    sender = np.where(is_relayed, RELAY, other_block)
+    _, partner = np.unique(sender * len(partner_ids) + partner, return_inverse=True)
+    routes = np.sort((other_block * len(ids) + owner)[~is_split])
     receivers, outgoing = np.divmod(routes[np.diff(routes, prepend=-1) > 0], len(ids))
 
     # Keeping three significant bits of a count pads it by less than a quarter.
@@ -57,11 +65,13 @@ def pack(number: int, cells: pa.Table) -> list[bytes]:
         "number": np.array([number]),
         "ids": ids[by_length],
         "lengths": lengths[by_length],
+        "is_split": np.bincount(owner, is_split)[by_length] > 0,
         "partners": padded(partner, _PADDING),
         "targets": padded(cells["value"].to_numpy(), 0),
         "folds": padded(cells["fold"].to_numpy(), NO_FOLD),
         "receivers": receivers,
         "outgoing": place[outgoing],
+        "split_partners": split_partners,
     }
     return [block[name].astype(kind).tobytes() for name, kind in _ARRAYS.items()]
 
@@ -74,10 +84,10 @@ def unpack(packed: pa.ListScalar) -> Block:
     }
 
 
-def random_vectors(block: Block, n_fits: int, rank: int, seed: int) -> np.ndarray:
+def random_vectors(ids: np.ndarray, n_fits: int, rank: int, seed: int) -> np.ndarray:
     """Unit vectors to start from, shaped ``(key, fit, rank)``. They depend only on id and seed."""
     salts = pd.util.hash_array(seed * rank + np.arange(rank))
-    bits = pd.util.hash_array(np.add.outer(block["ids"].view(np.uint64), salts).ravel())
+    bits = pd.util.hash_array(np.add.outer(ids.view(np.uint64), salts).ravel())
     vectors = bits.reshape(-1, 1, rank) / 2.0**64 - 0.5
     vectors /= np.linalg.norm(vectors, axis=2, keepdims=True)
     return np.repeat(vectors.astype(np.float32), n_fits, axis=1)
@@ -86,7 +96,10 @@ def random_vectors(block: Block, n_fits: int, rank: int, seed: int) -> np.ndarra
 def solve(
     block: Block, received: np.ndarray, held_out: Sequence[int], penalty: float
 ) -> np.ndarray:
-    """Each key's best vector given its partners', once per fold that is held out."""
+    """Each key's best vector given its partners', once per fold that is held out.
+
+    That of a split key rests on only a part of its cells, and must not be used.
+    """
     rank = received.shape[2]
     solved = np.empty((len(block["ids"]), len(held_out), rank), np.float32)
     # Padding and held-out cells point at an added row of zeros, and so count for nothing. The
@@ -104,14 +117,45 @@ def solve(
     return solved
 
 
+def partial_moments(
+    block: Block, received: np.ndarray, held_out: Sequence[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each split key, what its cells in this block add to its normal equations.
+
+    These are the sums of the outer products of ``(partner's vector, target, 1)`` with itself: for
+    each fit, one over the cells that it learns from and one over those that it holds out.
+    """
+    ends, size = np.cumsum(block["lengths"]), received.shape[2] + 2
+    for key in np.flatnonzero(block["is_split"]):
+        moments = np.zeros((len(held_out), 2, size, size))
+        for first in range(ends[key] - block["lengths"][key], ends[key], _CELLS_PER_STEP):
+            cells = np.arange(first, min(first + _CELLS_PER_STEP, ends[key]))
+            cells = cells[block["partners"][cells] != _PADDING]
+            for fit, fold in enumerate(held_out):
+                vectors = received[block["partners"][cells], fit]
+                rows = np.column_stack((vectors, block["targets"][cells], np.ones(len(cells))))
+                is_held_out = block["folds"][cells] == fold
+                moments[fit] += [part.T @ part for part in (rows[~is_held_out], rows[is_held_out])]
+        yield int(block["ids"][key]), moments
+
+
+def solve_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """From all of a key's moments: its vector in each fit, and its held-out squared errors."""
+    learned, held_out = moments[:, 0], moments[:, 1, :-1, :-1]
+    penalties = penalty * np.maximum(learned[:, -1, -1], 1)
+    solved = _solve_penalized(learned[:, :-2, :-2].copy(), learned[:, :-2, -2:-1], penalties)
+    errors = np.append(solved[:, :, 0], np.full((len(solved), 1), -1.0), axis=1)
+    return solved[:, :, 0].astype(np.float32), np.einsum("fi,fij,fj->", errors, held_out, errors)
+
+
 def held_out_squares(
     block: Block, own: np.ndarray, received: np.ndarray, held_out: Sequence[int]
 ) -> float:
-    """The sum of squared errors of the cells, each predicted by the fit that held it out."""
+    """The squared errors of the unsplit keys' cells, each predicted by the fit that held it out."""
     owners = np.repeat(np.arange(len(own)), block["lengths"])
     squares = 0.0
     for fit, fold in enumerate(held_out):
-        cells = block["folds"] == fold
+        cells = (block["folds"] == fold) & ~block["is_split"][owners]
         products = own[owners[cells], fit] * received[block["partners"][cells], fit]
         squares += ((block["targets"][cells] - products.sum(axis=1, dtype=float)) ** 2).sum()
     return squares

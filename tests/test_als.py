@@ -1,5 +1,7 @@
 """Blocked alternating least squares against a plain version that solves one key at a time."""
 
+from contextlib import ExitStack
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,7 +35,7 @@ def in_blocks(spark, cells, n_blocks):
 
 def plain_als(cells):
     ids = cells["item_id"].unique()
-    start = als_blocks.random_vectors({"ids": ids}, 1, SETTINGS.rank, SETTINGS.seed)
+    start = als_blocks.random_vectors(ids, 1, SETTINGS.rank, SETTINGS.seed)
     vectors = {"user": {}, "item": dict(zip(ids, start[:, 0], strict=True))}
     for side, other in [("user", "item"), ("item", "user")] * SETTINGS.iterations:
         for key, rows in cells.groupby(f"{side}_id"):
@@ -43,25 +45,36 @@ def plain_als(cells):
     return vectors
 
 
-@pytest.mark.parametrize("n_blocks", [1, 5, 40])
-def test_the_vectors_do_not_depend_on_the_blocks(spark, cells, n_blocks):
+@pytest.fixture(
+    scope="module", params=[(1, False), (5, False), (40, False), (1, True), (5, True), (40, True)]
+)
+def matrix(request, spark, cells):
+    """The cells in a number of blocks, with hot keys whole or split."""
+    n_blocks, split = request.param
+    with ExitStack() as stack:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(als, "_MIN_SHARE_CELLS", 1 if split else len(cells))
+            blocked = stack.enter_context(in_blocks(spark, cells, n_blocks))
+        assert blocked.sides_with_split_keys == ({"user", "item"} if split else set())
+        yield blocked
+
+
+def test_the_vectors_do_not_depend_on_blocks_or_splits(cells, matrix):
     expected = plain_als(cells)
-    with in_blocks(spark, cells, n_blocks) as matrix:
-        for side, found in matrix.factorize(SETTINGS).items():
-            rows = [(int(key), vector.tolist()) for key, vector in expected[side].items()]
-            assert_rows(found, rows, tolerance=1e-4)
+    for side, found in matrix.factorize(SETTINGS).items():
+        rows = [(int(key), vector.tolist()) for key, vector in expected[side].items()]
+        assert_rows(found, rows, tolerance=1e-4)
 
 
-def test_folds_are_scored_by_separate_fits(spark, cells):
+def test_folds_are_scored_by_separate_fits(cells, matrix):
     expected, zero = 0.0, np.zeros(SETTINGS.rank)
     for fold, held_out in cells.groupby("fold"):
         users, items = plain_als(cells[cells["fold"] != fold]).values()
         for cell in held_out.itertuples():
             predicted = users.get(cell.user_id, zero) @ items.get(cell.item_id, zero)
             expected += (cell.value - predicted) ** 2
-    with in_blocks(spark, cells, 3) as matrix:
-        assert matrix.held_out_squares(SETTINGS, N_FOLDS) == pytest.approx(expected, rel=1e-5)
-        assert matrix.sum_of_squares == pytest.approx((cells["value"] ** 2).sum(), rel=1e-12)
+    assert matrix.held_out_squares(SETTINGS, N_FOLDS) == pytest.approx(expected, rel=1e-5)
+    assert matrix.sum_of_squares == pytest.approx((cells["value"] ** 2).sum(), rel=1e-12)
 
 
 def test_hot_keys_are_shared_out_evenly_and_the_cache_is_released(spark, cells, monkeypatch):

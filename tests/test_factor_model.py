@@ -75,12 +75,12 @@ def test_a_reloaded_model_predicts_the_same(spark, model, probes, tmp_path):
     assert_rows(reloaded.predict(probes), rows_of(model.predict(probes)), tolerance=0)
 
 
-def test_sharing_hot_keys_out_costs_little_accuracy(biases, model, log, probes, monkeypatch):
+def test_splitting_hot_keys_changes_no_prediction(biases, model, log, probes, monkeypatch):
     monkeypatch.setattr(factors, "block_count", lambda *_: 8)
     monkeypatch.setattr(als, "_MIN_SHARE_CELLS", 150)
-    split = add_factors(biases, log)
-    assert split.items.n_rows == model.items.n_rows
-    assert 1e-6 < abs(error_ratio(split, probes) - error_ratio(model, probes)) < 0.01
+    split = add_factors(biases, log).predict(probes, "drop").select("row_id", "pred")
+    whole = model.predict(probes, "drop").select("row_id", "pred")
+    assert_rows(split, rows_of(whole), tolerance=1e-4)
 
 
 def test_the_vectors_are_as_good_as_those_of_mllib(biases, model, log, probes):
