@@ -1,15 +1,17 @@
 """Exact nearest neighbours among the columns of a sparse user-by-item matrix.
 
 The similarities are the sparse product of the matrix with itself. A self-join on the user would
-shuffle one row for each pair of items that a user rated. Instead the product is computed one item
-at a time (Gustavson, 1978): items are dealt into groups of equal work, a group receives the packed
-entries of its items' raters once, and each item's sums are cut to its best few inside the task.
+shuffle one row for each pair of items that a user rated. Instead the items are dealt into blocks,
+and each unordered pair of blocks is a tile. A tile receives just two slices of a user's entries,
+multiplies them row by row (Gustavson, 1978), and passes on each item's best few. With T tiles an
+entry is copied at most about ``sqrt(2 T)`` times, however active its user is.
 
-Neither side has to be small. A very active user's entries are cut into segments, and an item with
-too much work is cut into shares, whose partial sums Spark adds up.
+An item with more work than a block should have gets a block of its own. Its tiles are cut into
+shares by user, and Spark adds up their partial sums.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,12 +24,13 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top_k
 from halfstar.sources.storage import materialize, materialize_with
 
-SEGMENT_SIZE = 4_096
-PRODUCTS_PER_GROUP = 8_000_000
+PRODUCTS_PER_TILE = 8_000_000
 
-_TASKS_PER_CORE = 4
+_TILES_PER_CORE = 2
+_PRODUCTS_PER_STEP = 2**20
 # Similarities are ranked at this precision, so that the order of summation decides no tie.
 _DECIMALS = 9
+_TILE = ("low_block", "high_block", "share")
 _SUMS = "item_id BIGINT, neighbor_id BIGINT, n_shared BIGINT, similarity DOUBLE"
 
 
@@ -35,43 +38,21 @@ def cosine_neighbors(
     cells: DataFrame,
     k: int = TOP_K,
     more_than: int = WELL_KNOWN,
-    segment_size: int = SEGMENT_SIZE,
-    products_per_group: int = PRODUCTS_PER_GROUP,
+    products_per_tile: int = PRODUCTS_PER_TILE,
 ) -> DataFrame:
     """``(item_id, position, neighbor_id, n_shared, similarity)`` for each item's ``k`` closest.
 
     ``cells`` has one ``(user_id, item_id, value)`` row per pair. Only items with strictly more
     than ``more_than`` users and a non-zero vector take part, and neighbours must share a user.
     """
-    entries = _unit_columns(materialize(cells), more_than)
-    degrees = entries.groupBy("user_id").agg(F.count("*").alias("degree"))
-    entries, work = materialize_with(
-        attach(entries, Lookup.materialize(degrees, "user_id")).withColumn(
-            "n_segments", F.ceil(F.col("degree") / segment_size)
-        ),
-        entries=F.count("*"),
-        products=F.sum("degree"),
-    )
-    # A group receives one entry per product at most, and never more than there are entries.
-    n_groups = cores = cells.sparkSession.sparkContext.defaultParallelism
-    if work["entries"] > products_per_group:
-        n_groups = max(math.ceil(work["products"] / products_per_group), cores)
-
-    segment = F.pmod(F.hash("item_id"), "n_segments").alias("segment")
-    packed = F.collect_list(F.struct("item_id", "weight"))
-    segments = entries.groupBy("user_id", segment).agg(
-        packed["item_id"].alias("item_ids"), packed["weight"].alias("weights")
-    )
 
-    def multiply(group: pa.Table) -> pa.Table:
-        return _multiply(group, k)
+    def multiply(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_multiply(tile, k))
 
+    slices, n_tiles = deal_into_tiles(_unit_columns(materialize(cells), more_than), products_per_tile)
     sums = (
-        _deal_work(entries, n_groups, products_per_group)
-        .join(segments, ["user_id", "segment"])
-        .select("group", "askers", "item_ids", "weights")
-        .repartitionById(min(n_groups, _TASKS_PER_CORE * cores), "group")
-        .groupBy("group")
+        slices.repartition(n_tiles, *_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(multiply, _SUMS)
         .groupBy("item_id", "neighbor_id")
         .agg(F.sum("n_shared").alias("n_shared"), F.sum("similarity").alias("similarity"))
@@ -92,52 +73,97 @@ def _unit_columns(cells: DataFrame, more_than: int) -> DataFrame:
     )
 
 
-def _deal_work(entries: DataFrame, n_groups: int, products_per_group: int) -> DataFrame:
-    """Per group, user and segment: the group's items that need that segment, as ``askers``."""
-    shares = (
-        entries.groupBy("item_id")
-        .agg(F.ceil(F.sum("degree") / products_per_group).alias("n_shares"))
+def deal_into_tiles(entries: DataFrame, products_per_tile: int) -> tuple[DataFrame, int]:
+    """A copy of each user's slice of a block for every tile that needs it; the number of tiles."""
+    entries = materialize(entries)
+    degrees, totals = materialize_with(
+        entries.groupBy("user_id").agg(F.count("*").alias("degree")),
+        users=F.count("*"),
+        products=F.zeroifnull(F.sum(F.col("degree") ** 2)),
+    )
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    n_tiles = max(math.ceil(totals["products"] / products_per_tile), _TILES_PER_CORE * cores)
+    n_blocks = math.ceil(math.sqrt(2 * n_tiles))
+
+    work = F.greatest(F.sum("degree") * n_blocks / totals["products"], F.count("*") / products_per_tile)
+    heavy_items = (
+        attach(entries, Lookup(degrees, ("user_id",), totals["users"]))
+        .groupBy("item_id")
+        .agg(F.ceil(work).alias("n_shares"))
         .where(F.col("n_shares") > 1)
+        .withColumn("own_block", n_blocks + F.monotonically_increasing_id())
     )
-    share = F.pmod(F.xxhash64("user_id", "segment"), "n_shares")
-    asker = F.struct("item_id", "weight", F.col("n_shares").isNull().alias("is_whole"))
-    return (
-        attach(entries, Lookup.materialize(shares, "item_id"))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("n_segments") - 1)))
-        .withColumn("group", F.pmod(F.xxhash64("item_id", share), F.lit(n_groups)).cast("int"))
-        .groupBy("group", "user_id", "segment")
-        .agg(F.collect_list(asker).alias("askers"))
+    block = F.coalesce("own_block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
+    packed = F.collect_list(F.struct("item_id", "weight"))
+    slices = materialize(
+        attach(entries, Lookup.materialize(heavy_items, "item_id"))
+        .groupBy("user_id", block.alias("block"), F.coalesce("n_shares", F.lit(1)).alias("n_shares"))
+        .agg(packed["item_id"].alias("item_ids"), packed["weight"].alias("weights"))
     )
 
-
-def _multiply(group: pa.Table, k: int) -> pa.Table:
-    """The dot products of each asking item with the items in the segments it asked for."""
-    askers, item_ids, weights = (
-        group[name].combine_chunks() for name in ("askers", "item_ids", "weights")
+    blocks_used = slices.groupBy("user_id").agg(
+        F.collect_list(F.struct("block", "n_shares")).alias("used")
+    )
+    lists = blocks_used.selectExpr("user_id", "used.block AS others", "used.n_shares AS shares")
+    n_shares = F.greatest("n_shares", "other.shares")
+    copies = (
+        attach(slices, Lookup.materialize(lists, "user_id"))
+        # The slices of one user may have met in the join. They are copied in different tasks.
+        .repartition("user_id", "block")
+        .withColumn("other", F.explode(F.arrays_zip("others", "shares")))
+        .select(
+            F.least("block", "other.others").alias("low_block"),
+            F.greatest("block", "other.others").alias("high_block"),
+            F.pmod(F.xxhash64("user_id"), n_shares).alias("share"),
+            (n_shares == 1).alias("is_whole"),
+            *("user_id", "block", "item_ids", "weights"),
+        )
     )
-    lengths = item_ids.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    other_ids, other_weights = item_ids.flatten().to_numpy(), weights.flatten().to_numpy()
-    requests = pa.Table.from_struct_array(askers.flatten()).to_pandas()
-    requests["segment"] = np.repeat(np.arange(len(askers)), askers.value_lengths())
-
-    sums = []
-    for (item_id, is_whole), asked in requests.groupby(["item_id", "is_whole"]):
-        sizes = lengths[asked["segment"]]
-        skipped = starts[asked["segment"]] - (np.cumsum(sizes) - sizes)
-        places = np.arange(sizes.sum()) + np.repeat(skipped, sizes)
-        codes, neighbor_ids = pd.factorize(other_ids[places])
-        products = other_weights[places] * np.repeat(asked["weight"].to_numpy(), sizes)
-        similarity = np.bincount(codes, products)
-
-        kept = neighbor_ids != item_id
-        if is_whole and kept.sum() > k:
-            kept &= similarity >= np.partition(similarity[kept], -k)[-k] - 2 * 10.0**-_DECIMALS
-        columns = {
-            "item_id": np.full(kept.sum(), item_id),
-            "neighbor_id": neighbor_ids[kept],
-            "n_shared": np.bincount(codes)[kept],
-            "similarity": similarity[kept],
-        }
-        sums.append(pa.record_batch(columns))
-    return pa.Table.from_batches(sums).combine_chunks()
+    return copies, n_tiles
+
+
+def _multiply(tile: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """The dot products between the items of a tile's two blocks, as seen from either."""
+    tile = tile.sort_by([("block", "ascending"), ("user_id", "ascending")])
+    is_whole, is_diagonal = tile["is_whole"][0].as_py(), tile["block"][0] == tile["block"][-1]
+    # Off the diagonal, every user has one slice in each half.
+    halves = (tile, tile) if is_diagonal else (tile[: len(tile) // 2], tile[len(tile) // 2 :])
+    for left, right, n_shared, similarity in _row_products(*halves):
+        for items, neighbors in [(left, right), (right, left)][: 1 if is_diagonal else 2]:
+            kept = np.flatnonzero(items != neighbors)
+            if is_whole:
+                kept = kept[_among_best(items[kept], similarity[kept], k)]
+            columns = [column[kept] for column in (items, neighbors, n_shared, similarity)]
+            yield pa.record_batch(columns, names=["item_id", "neighbor_id", "n_shared", "similarity"])
+
+
+def _row_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Left item, right item, shared users and dot product, for a few whole left items at a time."""
+    (left_ids, left_weights, left_sizes), (right_ids, right_weights, sizes) = map(_flat, (left, right))
+    left_items, rows = np.unique(left_ids, return_inverse=True)
+    right_items, columns = np.unique(right_ids, return_inverse=True)
+    users, starts = np.repeat(np.arange(len(left)), left_sizes), np.cumsum(sizes) - sizes
+
+    work = np.bincount(rows, sizes[users])
+    order = np.argsort(rows, kind="stable")
+    steps = ((np.cumsum(work) - work) // _PRODUCTS_PER_STEP)[rows[order]]
+    for entries in np.split(order, np.flatnonzero(np.diff(steps)) + 1):
+        counts = sizes[users[entries]]
+        skipped = starts[users[entries]] - (np.cumsum(counts) - counts)
+        places = np.arange(counts.sum()) + skipped.repeat(counts)
+        codes, pairs = pd.factorize(rows[entries].repeat(counts) * len(right_items) + columns[places])
+        products = left_weights[entries].repeat(counts) * right_weights[places]
+        row, column = np.divmod(pairs, len(right_items))
+        yield left_items[row], right_items[column], np.bincount(codes), np.bincount(codes, products)
+
+
+def _flat(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, weights = (slices[name].combine_chunks() for name in ("item_ids", "weights"))
+    return ids.flatten().to_numpy(), weights.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+
+def _among_best(items: np.ndarray, similarity: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs are among their item's ``k`` best, or tie with those once rounded."""
+    order = np.lexsort((-similarity, items))
+    first, end = (np.searchsorted(items[order], items, side) for side in ("left", "right"))
+    return similarity >= similarity[order[np.minimum(first + k, end) - 1]] - 2 * 10.0**-_DECIMALS

@@ -3,9 +3,12 @@
 MLlib's SVD keeps vectors with one entry per item on a single machine. Here they are a table with
 one row per item: a block Davidson iteration multiplies it by the matrix with joins and sums, and
 only the small matrices of inner products between its columns are collected.
+
+Inner products square the values, and so lose those that are tiny beside the largest. If such values
+are asked for, a subspace iteration that works with QR factors instead takes over.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,13 @@ from halfstar.operators.lookup import Lookup, attach
 from halfstar.sources.storage import carry_over, materialize
 
 _SPARE_DIRECTIONS = 10
+_MERGING_TASKS = 8
 # Eigenvalues below this share of the largest are rounding noise.
 _NOISE = 1e-12
+# Those above this share are well clear of it.
+_RESOLVED = 1e-8
+# Rounding the cells to doubles already moves singular values by this share of the largest.
+_ROUNDING = 1e-14
 
 
 def singular_values(
@@ -32,8 +40,8 @@ def singular_values(
     """The ``count`` largest singular values, or as many as the matrix's smaller side allows.
 
     ``cells`` has one ``(user_id, item_id, value)`` row per pair. The iteration stops once the
-    residuals show every value to be within the relative ``tolerance`` of a true one. Values below
-    a millionth of the largest are reported as 0.
+    residuals show every value to be within the relative ``tolerance`` of a true one. Only values
+    within the rounding error of the cells themselves are reported as 0.
     """
     # Ranges keep an ordinary user's cells in one task, and still split a very active user's.
     cells = materialize(cells.repartitionByRange("user_id", "item_id"))
@@ -55,13 +63,77 @@ def singular_values(
         squares, residuals, recipes = _best_approximations(_inner_products(extended), width)
         n_values = min(count, state.n_rows, by_user.n_rows)
         allowed = 2 * tolerance * squares + _NOISE * squares[0]
-        if (residuals <= allowed)[:n_values].all():
+        converged = (residuals <= allowed)[:n_values].all()
+        # The first estimates are too low to judge by.
+        if (converged or step > 2) and squares[n_values - 1] < _RESOLVED * squares[0]:
+            return _graded_values(cells, n_values, tolerance, max_iterations, seed)
+        if converged:
             return np.sqrt(squares[:n_values]).tolist()
         state = Lookup.materialize(_recombine(extended, recipes), "item_id")
         state = state.with_frame(carry_over(state.frame, step))
     raise RuntimeError(f"singular values did not converge in {max_iterations} iterations")
 
 
+def _graded_values(
+    cells: DataFrame, count: int, tolerance: float, max_iterations: int, seed: int
+) -> list[float]:
+    """Subspace iteration that makes the directions orthonormal after every single product.
+
+    That removes the large directions from the small ones before they can swamp them.
+    """
+    width = 2 * count + _SPARE_DIRECTIONS
+
+    def orthonormal(table: Lookup, factor: np.ndarray) -> Lookup:
+        rows = table.frame.withColumnRenamed("vector", "row")
+        return Lookup.materialize(_recombine(rows, {"vector": _inverse(factor)}), *table.keys)
+
+    noise = elementwise(f"xxhash64({seed}, {{i}}, item_id) / {2.0**63}", width).alias("vector")
+    items = Lookup.materialize(cells.select("item_id").distinct().select("*", noise), "item_id")
+    for step in range(1, max_iterations + 1):
+        image = Lookup.materialize(_multiply(cells, items, "user_id", width), "user_id")
+        users = orthonormal(image, _triangle(image.frame.select("vector")))
+        back = Lookup.materialize(_multiply(cells, users, "item_id", width), "item_id")
+        both = items.frame.join(back.frame.withColumnRenamed("vector", "product"), "item_id")
+        factor = _triangle(both.select(F.concat("vector", "product")))[:, width:]
+
+        # The lower rows are the part of the product that lies outside the directions tried.
+        _, values, axes = np.linalg.svd(factor)
+        residuals = np.linalg.norm(factor[width:] @ axes.T, axis=0)
+        floor = _ROUNDING * values[0]
+        if step > 1 and (residuals <= tolerance * values + floor)[:count].all():
+            return np.where(values > floor, values, 0.0)[:count].tolist()
+        items = orthonormal(back, np.linalg.qr(factor, mode="r"))
+        items = items.with_frame(carry_over(items.frame, step))
+    raise RuntimeError(f"singular values did not converge in {max_iterations} iterations")
+
+
+def _triangle(rows: DataFrame) -> np.ndarray:
+    """The square R factor of the matrix in the only column, merged from those of its parts."""
+
+    def reduce_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = []
+        for batch in batches:
+            factors = [np.linalg.qr(np.vstack([*factors, to_matrix(batch[0])]), mode="r")]
+        yield from (pa.record_batch({"row": to_lists(factor)}) for factor in factors)
+
+    schema = "row ARRAY<DOUBLE>"
+    parts = rows.mapInArrow(reduce_rows, schema).repartition(_MERGING_TASKS)
+    stacked = to_matrix(parts.mapInArrow(reduce_rows, schema).toArrow()["row"])
+    return np.linalg.qr(np.vstack([stacked, np.zeros((stacked.shape[1],) * 2)]), mode="r")
+
+
+def _inverse(factor: np.ndarray) -> np.ndarray:
+    """What makes columns with this R factor orthonormal. Dependent ones become zero."""
+    kept = []
+    for column in range(len(factor)):
+        novelty = np.linalg.qr(factor[:, [*kept, column]], mode="r")[-1, -1]
+        if abs(novelty) > _ROUNDING * np.linalg.norm(factor[:, column]):
+            kept.append(column)
+    inverse = np.zeros_like(factor)
+    inverse[kept, : len(kept)] = np.linalg.inv(np.linalg.qr(factor[:, kept], mode="r"))
+    return inverse
+
+
 def _random_start(cells: DataFrame, width: int, seed: int) -> Lookup:
     """Random directions that lean towards the heavy columns, where the large values mostly lie."""
     energies = materialize(cells.groupBy("item_id").agg(F.sum(F.col("value") ** 2).alias("energy")))
@@ -131,11 +203,13 @@ def _best_approximations(
 
 
 def _recombine(table: DataFrame, recipes: dict[str, np.ndarray]) -> DataFrame:
+    key = table.columns[0]
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = to_matrix(batch["row"])
             parts = {name: to_lists(rows @ recipe) for name, recipe in recipes.items()}
-            yield pa.record_batch({"item_id": batch["item_id"], **parts})
+            yield pa.record_batch({key: batch[key], **parts})
 
-    schema = ", ".join(["item_id BIGINT", *(f"{name} ARRAY<DOUBLE>" for name in recipes)])
+    schema = ", ".join([f"{key} BIGINT", *(f"{name} ARRAY<DOUBLE>" for name in recipes)])
     return table.mapInArrow(apply, schema)
