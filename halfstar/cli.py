@@ -11,11 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
 from halfstar.defaults import SEED
+from halfstar.plans.saved_models import MODEL_SETTING, TUNING_SETTING
 from halfstar.plans.study import run_study
 from halfstar.session import build_session
+from halfstar.sources.storage import JOB_FOLDER_SETTING
+from halfstar.sources.tables import FILES_PER_BATCH_SETTING
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Options of the query command that stand for session settings.
+_SETTING_OPTIONS = {
+    "--job-folder": (JOB_FOLDER_SETTING, "keep tables here, and go on from earlier runs"),
+    "--model": (MODEL_SETTING, "folder of the factor model to use, or to train into"),
+    "--tuning": (TUNING_SETTING, "folder of the settings to train with, or to tune into"),
+    "--files-per-batch": (FILES_PER_BATCH_SETTING, "most files that a stream takes at once"),
+}
+
 
 def available_queries() -> dict[str, Query]:
     """The public functions of the modules in :mod:`halfstar.queries`, by name."""
@@ -42,9 +53,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         scores = run_study(build_session(), options.source, options.output, options.seed)
         scores.orderBy("stage", scores["rmse"].desc()).show(truncate=False)
     elif options.output:
-        named[options.name](build_session(), options.tables).write.parquet(options.output)
+        named[options.name](_query_session(options), options.tables).write.parquet(options.output)
     else:
-        named[options.name](build_session(), options.tables).show(options.rows, truncate=60)
+        named[options.name](_query_session(options), options.tables).show(options.rows, truncate=60)
+
+
+def _query_session(options: argparse.Namespace) -> SparkSession:
+    spark = build_session().newSession()
+    for setting, _ in _SETTING_OPTIONS.values():
+        if value := getattr(options, setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
@@ -57,6 +76,8 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     query.add_argument("tables", help="folder of Parquet tables")
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")
     query.add_argument("--rows", type=int, default=30, help="number of rows to show")
+    for option, (setting, purpose) in _SETTING_OPTIONS.items():
+        query.add_argument(option, dest=setting, metavar="VALUE", help=purpose)
 
     study = commands.add_parser("study", help="run or resume a whole study")
     study.add_argument("source", help="folder with the unpacked archive")

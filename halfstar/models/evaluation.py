@@ -12,6 +12,7 @@ from halfstar.functions.reshape import as_rows
 from halfstar.functions.text import release_year
 from halfstar.functions.times import calendar_columns, utc_year
 from halfstar.models.bias import TIME_TERMS, BiasModel, group_effects
+from halfstar.models.factors import FactorModel
 from halfstar.operators.bootstrap import resampled_sums
 from halfstar.operators.entities import SIDES
 from halfstar.operators.lookup import Lookup, attach
@@ -67,13 +68,9 @@ def error_by_segment(model: BiasModel, test: DataFrame) -> DataFrame:
 
     A band is the number of digits of the key's count of training ratings, or 0 for none.
     """
-    bands = [
-        F.coalesce(F.length(F.col(f"{side}_n").cast("string")), F.lit(0)).alias(f"{side}_band")
-        for side in SIDES
-    ]
     return (
         model.predict(test, "zero")
-        .groupBy(*bands)
+        .groupBy(*_bands())
         .agg(
             F.count("*").alias("n"),
             F.avg(F.col("pred") - F.col("rating")).alias("mean_error"),
@@ -82,6 +79,26 @@ def error_by_segment(model: BiasModel, test: DataFrame) -> DataFrame:
     )
 
 
+def gain_by_segment(model: FactorModel, test: DataFrame) -> DataFrame:
+    """The error without and with the vectors, in the bands of :func:`error_by_segment`."""
+    without, with_vectors = rmse(F.col("base")), rmse(F.col("pred"))
+    return (
+        model.with_entries(test, "zero")
+        .groupBy(*_bands())
+        .agg(
+            F.count("*").alias("n"),
+            without.alias("rmse_effects"),
+            with_vectors.alias("rmse"),
+            (without - with_vectors).alias("gain"),
+        )
+    )
+
+
+def _bands() -> list[Column]:
+    digits = (F.length(F.col(f"{side}_n").cast("string")) for side in SIDES)
+    return [F.zeroifnull(n).alias(f"{side}_band") for side, n in zip(SIDES, digits, strict=True)]
+
+
 def calibration(scored: DataFrame) -> DataFrame:
     """Predicted against actual ratings per step of the scale, and the error with clipping."""
     pred = F.col("pred")

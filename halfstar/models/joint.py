@@ -6,6 +6,7 @@ Refitting the two sides in turn solves it slowly when keys have many ratings; co
 take the same two scans per step and far fewer steps.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +39,15 @@ class JointFit:
 
 
 def fit_jointly(
-    ratings: DataFrame, lam: float = PENALTY, tolerance: float = 1e-5, max_iterations: int = 200
+    ratings: DataFrame,
+    lam: float = PENALTY,
+    tolerance: float = 1e-5,
+    max_iterations: float = math.inf,
 ) -> JointFit:
-    """Iterate until every effect is provably within ``tolerance`` of its value at the minimum."""
+    """Iterate until every effect is provably within ``tolerance`` of its value at the minimum.
+
+    The fit ends unconverged only if the caller limits the iterations or the arithmetic overflows.
+    """
     if lam <= 0:
         raise ValueError("the joint fit has a unique minimum only for a positive penalty")
     totals = fit_totals(ratings, "user")

@@ -10,7 +10,7 @@ from halfstar.models.factors import FactorModel
 from halfstar.models.updates import fold_in_users
 from halfstar.operators.entities import usable
 from halfstar.sources.incremental import AppendTable, UpsertTable
-from halfstar.sources.storage import current_version, materialize, materialize_with, write_table
+from halfstar.sources.storage import add_to_table, materialize, materialize_with, write_table
 
 
 def store_predictions(model: BiasModel, requests: DataFrame, output: str) -> DataFrame:
@@ -26,8 +26,7 @@ def admit_new_users(model_folder: str, events: DataFrame) -> DataFrame:
     """
     model = FactorModel.load(events.sparkSession, model_folder)
     newcomers = materialize(fold_in_users(model, _distinct_ratings(events)))
-    saved_users = current_version(events.sparkSession, model_folder, "users")
-    newcomers.select(*model.users.frame.columns).write.parquet(saved_users, mode="append")
+    add_to_table(newcomers.select(*model.users.frame.columns), model_folder, "users")
     return newcomers
 
 
@@ -59,8 +58,8 @@ class RunningItemEffects:
         """Take in a numbered batch, leaving out the events that an earlier batch brought."""
         if batch < self._totals.next_batch():
             return
-        seen = AppendTable(self.spark, f"{self.folder}/seen_events", "event_id BIGINT")
-        fresh = materialize(seen.not_yet_stored(_distinct_ratings(events), "event_id", batch))
+        seen = AppendTable(self.spark, f"{self.folder}/seen", "event_id BIGINT", ["event_id"])
+        fresh = materialize(seen.not_yet_stored(_distinct_ratings(events), batch))
         seen.append(fresh, batch)
         self._totals.add(_per_item(fresh).withColumn("n_new", F.col("n")), batch)
 

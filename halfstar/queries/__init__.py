@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a folder of the standard tables.
 
 Every query is a function ``(spark, sf_dir) -> DataFrame``, where ``sf_dir`` is the folder that
-:class:`halfstar.sources.tables.Tables` reads. A query that stores tables puts them into a new
-subfolder of ``spark.checkpoint.dir``; call the job behind it to choose the place yourself.
+:class:`halfstar.sources.tables.Tables` reads. A query that stores tables puts them into its
+:func:`halfstar.sources.storage.job_folder`. Runs that share a job folder go on from each other:
+streams resume, and the factor queries use one set of tuned settings and one saved model.
 
 Where a result can be stated exactly, a ``..._SQL`` constant beside the query states it in plain
 DuckDB SQL. The tests compare the two.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.entities import stack_sides, usable
 from halfstar.operators.graph import component_stats, dense_core
-from halfstar.sources.storage import new_run_folder, write_table
+from halfstar.sources.storage import job_folder, write_table
 from halfstar.sources.tables import Tables
 
 
@@ -12,7 +12,7 @@ def dense_rating_core(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the users and movies that all have five partners or more, and store their ratings."""
     ratings = usable(Tables(spark, sf_dir).ratings)
     core = dense_core(ratings)
-    write_table(core.restrict(ratings), new_run_folder(spark, "dense-core"), "ratings")
+    write_table(core.restrict(ratings), job_folder(spark, "dense-core"), "ratings")
     return stack_sides(core.users.frame, core.items.frame)
 
 

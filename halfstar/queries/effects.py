@@ -24,7 +24,7 @@ from halfstar.queries.shared_sql import (
     YEAR,
 )
 from halfstar.sources.archive import RATING_FIELDS
-from halfstar.sources.storage import new_run_folder
+from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
 
 
@@ -102,7 +102,9 @@ UNION ALL SELECT 'item', * FROM by_item"""
 def converged_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit regularized user and movie biases jointly, and store a report on the convergence."""
     fit = fit_jointly(usable(Tables(spark, sf_dir).ratings))
-    fit.save_report(new_run_folder(spark, "joint-fit"))
+    fit.save_report(job_folder(spark, "joint-fit"))
+    if not fit.converged:
+        raise ArithmeticError(f"effects may be off by {fit.max_error} after {fit.iterations} steps")
     adjusted = (as_double(fit.model.mu) + F.col("effect")).alias("adjusted_rating")
     effects = stack_sides(fit.model.users.frame, fit.model.items.frame)
     return effects.select("side", "id", "n", adjusted)
@@ -142,7 +144,7 @@ def write_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the requested pairs with the movie, user and genre model, and store the answers."""
     tables = Tables(spark, sf_dir)
     model = fit_genre_model(usable(tables.ratings), tables.movies)
-    folder = new_run_folder(spark, "predictions")
+    folder = job_folder(spark, "predictions")
     return store_predictions(model, tables.read("score_requests"), folder)
 
 
@@ -156,7 +158,7 @@ LEFT JOIN item_terms USING (item_id) LEFT JOIN by_user USING (user_id)"""
 def refresh_item_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the stored mean and movie effects up to date from the feed, batch by batch."""
     tables = Tables(spark, sf_dir)
-    running = RunningItemEffects(spark, new_run_folder(spark, "item-effects"))
+    running = RunningItemEffects(spark, job_folder(spark, "item-effects"))
     running.start_from(tables.ratings)
     for batch, events in enumerate(arrival_batches(tables.read("rating_feed"), 2)):
         running.absorb(events, batch)

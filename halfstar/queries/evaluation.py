@@ -24,7 +24,7 @@ from halfstar.queries.shared_sql import (
     VALID_TIME,
     YEAR,
 )
-from halfstar.sources.storage import new_run_folder
+from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
 
 _EACH_PENALTY = "CAST(unnest(range(6, 31)) AS DOUBLE) / 2 AS lam"
@@ -67,7 +67,7 @@ def _train_and_test(tables: Tables) -> tuple[DataFrame, DataFrame]:
 def bias_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store the seven mean and bias models, and compare their errors on held-out rows."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "bias-models")
+    folder = job_folder(spark, "bias-models")
     return compare_bias_models(*_train_and_test(tables), tables.movies, folder)
 
 

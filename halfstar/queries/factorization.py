@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import fit_genre_model
-from halfstar.models.evaluation import ranking_quality
-from halfstar.models.factors import FactorModel, fit_factor_model
+from halfstar.models.evaluation import gain_by_segment, ranking_quality
 from halfstar.models.tuning import tune_factors
 from halfstar.operators.entities import stack_sides, usable
 from halfstar.operators.spectrum import singular_values
 from halfstar.plans.maintenance import admit_new_users
 from halfstar.plans.modelling import rank_models, validate
+from halfstar.plans.saved_models import factor_model, model_folder, train, tuning_folder
+from halfstar.plans.service import ModelService, retrain_and_compare
 from halfstar.plans.stages import Stages
 from halfstar.plans.study import run_study
 from halfstar.session import small_frame
-from halfstar.sources.storage import new_run_folder
+from halfstar.sources.storage import job_folder, mark_complete
 from halfstar.sources.tables import Tables
 
 
-def _train(tables: Tables) -> FactorModel:
-    return fit_factor_model(usable(tables.ratings), tables.movies)
-
-
 def residual_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the 30 largest singular values of the bias residuals, as a guide to the rank."""
     tables = Tables(spark, sf_dir)
@@ -34,13 +31,14 @@ def mf_tune(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     ratings = usable(tables.ratings)
     tuning = tune_factors(fit_genre_model(ratings, tables.movies), ratings)
-    return tuning.save(new_run_folder(spark, "tuning"))
+    return tuning.save(tuning_folder(spark))
 
 
 def mf_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factorize the bias residuals into one vector per user and per movie, and save the model."""
-    model = _train(Tables(spark, sf_dir))
-    model.save(new_run_folder(spark, "factor-model"))
+    model, folder = train(Tables(spark, sf_dir)), model_folder(spark)
+    model.save(folder)
+    mark_complete(spark, folder)
     return stack_sides(
         model.users.select("user_n", "user_factors").frame,
         model.items.select("item_n", "item_factors").frame,
@@ -50,7 +48,7 @@ def mf_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mf_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each held-out rating as the bias prediction plus the learned interaction."""
     tables = Tables(spark, sf_dir)
-    return _train(tables).predict(usable(tables.probe_ratings).drop("ts"), "drop")
+    return factor_model(tables).predict(usable(tables.probe_ratings).drop("ts"), "drop")
 
 
 def mf_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,8 +59,8 @@ def mf_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mf_fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add users who joined after training to the saved model, without retraining it."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "factor-model")
-    _train(tables).save(folder)
+    folder = model_folder(spark)
+    factor_model(tables, folder)
     newcomers = admit_new_users(folder, tables.read("rating_feed"))
     return newcomers.withColumnsRenamed(
         {"user_n": "n", "user_effect": "effect", "user_factors": "factors"}
@@ -72,16 +70,31 @@ def mf_fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def final_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the saved factor model to untouched ratings and judge its error against the target."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "validation")
-    _train(tables).save(f"{folder}/model")
-    model = FactorModel.load(spark, f"{folder}/model")
-    return validate(model, usable(tables.probe_ratings), folder)
+    folder = job_folder(spark, "validation")
+    return validate(factor_model(tables), usable(tables.probe_ratings), folder)
+
+
+def mf_rmse_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show what the vectors gain over the effects, by how well the user and the movie are known."""
+    tables = Tables(spark, sf_dir)
+    return gain_by_segment(factor_model(tables), usable(tables.probe_ratings))
+
+
+def mf_tune_train_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tune and train one model, then score probes, answer requests and recommend with it."""
+    return ModelService(Tables(spark, sf_dir), job_folder(spark, "service")).run_all()
+
+
+def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retrain with the feed, and put the model that predicts later ratings better into service."""
+    tables = Tables(spark, sf_dir)
+    return retrain_and_compare(factor_model(tables), tables, job_folder(spark, "promotion"))
 
 
 def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tune and train the factor model, then rank all eight predictors by error, worst first."""
     tables = Tables(spark, sf_dir)
-    stages = Stages(spark, new_run_folder(spark, "leaderboard"))
+    stages = Stages(spark, job_folder(spark, "leaderboard"))
     train, test = usable(tables.ratings), usable(tables.probe_ratings)
     leaderboard, _ = rank_models(train, test, tables.movies, stages)
     return leaderboard
@@ -89,4 +102,4 @@ def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_rating_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole study: raw archive, splits, review, eight models and final validation."""
-    return run_study(spark, sf_dir, new_run_folder(spark, "study"))
+    return run_study(spark, sf_dir, job_folder(spark, "study"))

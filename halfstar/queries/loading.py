@@ -17,7 +17,7 @@ from halfstar.queries.shared_sql import (
     YEAR,
 )
 from halfstar.sources.archive import Archive, export_lines, read_movie_files, read_rating_files
-from halfstar.sources.storage import new_run_folder, write_tables
+from halfstar.sources.storage import job_folder, new_run_folder, write_tables
 from halfstar.sources.tables import Tables
 
 
@@ -45,7 +45,7 @@ READ_ITEMS_SQL = f"WITH {PARSED_MOVIE_LINES} SELECT item_id, title, genres FROM
 
 def ingest_rating_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a raw archive into a typed, enriched ratings table, and quarantine its bad lines."""
-    return ingest_archive(Archive.open(spark, sf_dir), new_run_folder(spark, "ingest")).ratings
+    return ingest_archive(Archive.open(spark, sf_dir), job_folder(spark, "ingest")).ratings
 
 
 INGEST_RATING_ARCHIVE_SQL = f"""
@@ -57,7 +57,7 @@ FROM parsed_ratings LEFT JOIN delivered USING (item_id) WHERE status = 'loaded'"
 def upsert_movie_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge a delivered movie file into the catalogue and say what happened to every movie."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "catalog")
+    folder = job_folder(spark, "catalog")
     return update_catalog(tables.movies, tables.read("movie_lines"), folder)
 
 
@@ -94,7 +94,7 @@ FROM ratings"""
 def interaction_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Present the log as sparse triplets with compact indexes, and store the index tables."""
     matrix = entities.interaction_matrix(entities.usable(Tables(spark, sf_dir).ratings))
-    write_tables(new_run_folder(spark, "indexes"), users=matrix.users, items=matrix.items)
+    write_tables(job_folder(spark, "indexes"), users=matrix.users, items=matrix.items)
     return matrix.triplets.selectExpr("row_id", "user_index", "item_index", "rating AS value")
 
 

@@ -7,7 +7,7 @@ from halfstar.operators.audit import offending_rows, summarize_offences
 from halfstar.operators.tallies import item_tallies, roll_up, tally
 from halfstar.plans.review import review_ratings
 from halfstar.queries.shared_sql import ENRICHED, HOUR, VALID_TIME, WEEKDAY, YEAR
-from halfstar.sources.storage import materialize, new_run_folder, write_table
+from halfstar.sources.storage import job_folder, materialize, write_table
 from halfstar.sources.tables import Tables
 
 _ACTIVITY = """
@@ -31,14 +31,14 @@ missing AS (
 
 
 def _activity(tables: Tables) -> dict[str, DataFrame]:
-    items = item_tallies(tables.ratings, tables.movies)
+    items = materialize(item_tallies(tables.ratings, tables.movies))
     return profile.activity(items, tally(tables.ratings, "user_id"))
 
 
 def exploration_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Review the log in one run: size, gaps, cardinalities, time patterns and extreme titles."""
     tables = Tables(spark, sf_dir)
-    return review_ratings(tables.ratings, tables.movies, new_run_folder(spark, "review"))
+    return review_ratings(tables.ratings, tables.movies, job_folder(spark, "review"))
 
 
 EXPLORATION_REPORT_SQL = f"""
@@ -131,7 +131,7 @@ def rating_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the rows that break each data-quality rule, and store them for inspection."""
     tables = Tables(spark, sf_dir)
     offenders = offending_rows(tables.ratings, tables.movies)
-    return summarize_offences(write_table(offenders, new_run_folder(spark, "audit"), "offenders"))
+    return summarize_offences(write_table(offenders, job_folder(spark, "audit"), "offenders"))
 
 
 RATING_QUALITY_AUDIT_SQL = f"""

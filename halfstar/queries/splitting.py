@@ -8,7 +8,7 @@ from halfstar.operators import entities, splits
 from halfstar.plans.ingest import ingest_archive
 from halfstar.plans.study_sets import prepare_sets
 from halfstar.sources.archive import Archive
-from halfstar.sources.storage import new_run_folder
+from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
 
 _RATING = ("user_id", "item_id", "rating")
@@ -34,7 +34,7 @@ def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prepare_study_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn a raw archive into stored development, validation, train and test sets."""
-    folder = new_run_folder(spark, "study-sets")
+    folder = job_folder(spark, "study-sets")
     ingested = ingest_archive(Archive.open(spark, sf_dir), f"{folder}/ingest")
     sets = prepare_sets(ingested.ratings, f"{folder}/sets", row_key="line_no")
     return sets.assignment().select("line_no", *_RATING, "first_draw", "subset")

@@ -1,10 +1,13 @@
 """Queries that run a streaming job until it has caught up, and return the table it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import BiasModel, fit_biases, fit_genre_model, fit_regularized
-from halfstar.models.factors import FactorModel, fit_factor_model
+from halfstar.models.factors import FactorModel
 from halfstar.operators.entities import usable
+from halfstar.plans.saved_models import factor_model, saved_once
 from halfstar.queries.shared_sql import (
     EVENTS,
     GENRE_MODEL,
@@ -15,7 +18,7 @@ from halfstar.queries.shared_sql import (
     USABLE,
     VALID_TIME,
 )
-from halfstar.sources.storage import new_run_folder
+from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
 from halfstar.streaming.ingest import ingest_lines, merge_latest_ratings
 from halfstar.streaming.learning import LiveFactorModel, track_user_effects
@@ -27,16 +30,15 @@ from halfstar.streaming.monitors import (
 from halfstar.streaming.serving import answer_requests, match_outcomes
 
 
-def _published(spark: SparkSession, model: BiasModel, folder: str) -> BiasModel:
-    """The model as stored beside the stream's tables, where a restarted job finds it again."""
-    model.save(f"{folder}/model")
-    return BiasModel.load(spark, f"{folder}/model")
+def _published(spark: SparkSession, fit: Callable[[], BiasModel], folder: str) -> BiasModel:
+    """The model as stored beside the stream's tables. A restarted job keeps it."""
+    return saved_once(spark, f"{folder}/model", BiasModel, fit)
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse raw rating lines as they arrive, into a table of ratings and a quarantine."""
     lines = Tables(spark, sf_dir).stream("rating_lines")
-    return ingest_lines(lines, new_run_folder(spark, "line-ingest")).catch_up()
+    return ingest_lines(lines, job_folder(spark, "line-ingest")).catch_up()
 
 
 STREAM_INGEST_LINES_SQL = f"""
@@ -48,7 +50,7 @@ UNION ALL BY NAME SELECT line_no, status FROM parsed_ratings WHERE status <> 'lo
 def merge_rating_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the feed into a table that holds each user's latest rating of each movie."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "latest-ratings")
+    folder = job_folder(spark, "latest-ratings")
     return merge_latest_ratings(tables.ratings, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -64,7 +66,7 @@ QUALIFY row_number() OVER (
 def stream_hourly_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track rating volume, mean rating and late arrivals per clock hour of event time."""
     feed = Tables(spark, sf_dir).stream("rating_feed")
-    return track_hourly_activity(feed, new_run_folder(spark, "hourly-activity")).catch_up()
+    return track_hourly_activity(feed, job_folder(spark, "hourly-activity")).catch_up()
 
 
 STREAM_HOURLY_ACTIVITY_SQL = f"""
@@ -77,7 +79,7 @@ FROM events WHERE {VALID_TIME} GROUP BY ALL"""
 def stream_title_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the ranking of titles with more than 100 ratings current as new ratings arrive."""
     tables = Tables(spark, sf_dir)
-    feed, folder = tables.stream("rating_feed"), new_run_folder(spark, "title-ranking")
+    feed, folder = tables.stream("rating_feed"), job_folder(spark, "title-ranking")
     return track_title_ranking(tables.ratings, feed, tables.movies, folder).catch_up()
 
 
@@ -92,8 +94,8 @@ WHERE isfinite(rating) AND title IS NOT NULL GROUP BY title HAVING count(*) > 10
 def stream_daily_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the stored bias model's error on incoming ratings, day by day, against the target."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "daily-error")
-    model = _published(spark, fit_genre_model(usable(tables.ratings), tables.movies), folder)
+    log, folder = usable(tables.ratings), job_folder(spark, "daily-error")
+    model = _published(spark, lambda: fit_genre_model(log, tables.movies), folder)
     return track_daily_error(model, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -110,8 +112,8 @@ SELECT *, rmse < 0.8649 AS meets_target FROM (
 def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer a stream of prediction requests from the stored regularized model."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "answers")
-    model = _published(spark, fit_regularized(usable(tables.ratings)), folder)
+    folder = job_folder(spark, "answers")
+    model = _published(spark, lambda: fit_regularized(usable(tables.ratings)), folder)
     return answer_requests(model, tables.stream("score_requests"), folder).catch_up()
 
 
@@ -126,8 +128,8 @@ LEFT JOIN by_user USING (user_id) LEFT JOIN by_item USING (item_id)"""
 def stream_request_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match each prediction request with the ratings that follow it within a day."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "outcomes")
-    model = _published(spark, fit_regularized(usable(tables.ratings)), folder)
+    folder = job_folder(spark, "outcomes")
+    model = _published(spark, lambda: fit_regularized(usable(tables.ratings)), folder)
     requests, feed = tables.stream("score_requests"), tables.stream("rating_feed")
     return match_outcomes(model, requests, feed, folder).catch_up()
 
@@ -145,8 +147,8 @@ WHERE isfinite(rating) AND {VALID_TIME} AND ts BETWEEN asked_at AND asked_at + 8
 def stream_user_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each active user's bias current, with the mean and the movie effects held fixed."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "user-effects")
-    model = _published(spark, fit_biases(usable(tables.ratings)), folder)
+    folder = job_folder(spark, "user-effects")
+    model = _published(spark, lambda: fit_biases(usable(tables.ratings)), folder)
     return track_user_effects(model, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -160,7 +162,7 @@ WHERE {USABLE} GROUP BY user_id HAVING count(event_id) > 0"""
 def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the saved factor model current from the feed, for old and new users and movies."""
     tables = Tables(spark, sf_dir)
-    folder = new_run_folder(spark, "live-factor-model")
-    fit_factor_model(usable(tables.ratings), tables.movies).save(f"{folder}/model")
-    live = LiveFactorModel(FactorModel.load(spark, f"{folder}/model"), folder)
+    folder = job_folder(spark, "live-factor-model")
+    trained = saved_once(spark, f"{folder}/model", FactorModel, lambda: factor_model(tables))
+    live = LiveFactorModel(trained, folder)
     return live.follow(tables.stream("rating_feed"), tables.movies).catch_up()

@@ -1,98 +1,175 @@
 """Parquet tables that grow batch by batch, and ignore a batch that is replayed.
 
-Each batch goes to a folder of its own, which readers see only once it is complete. A job that
-stops halfway can therefore run the batch again, and writing costs as much as the batch is large,
-not the table. Batch numbers must rise, and a table must have a single writer.
+Each batch goes to a folder of its own, which readers see only once an entry of the table's log
+lists it. A job that stops halfway can therefore run the batch again, and writing costs as much as
+the batch is large, not the table. Batch numbers must rise, and a table must have a single writer.
+
+Recent parts are merged so that a table never has more than ``max_parts``. Merged folders are no
+longer read and may be expired. A large part is divided into buckets by key, and a read for given
+keys opens only their buckets.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.operators.ordering import top_k
 from halfstar.session import small_frame
-from halfstar.sources.storage import current_versions, folder_bytes, write_table
+from halfstar.sources.storage import (
+    current_version,
+    exists,
+    literal,
+    materialize_with,
+    read_text,
+    write_table,
+    write_text,
+)
+
+ROWS_PER_BUCKET = 2_000_000
 
 _START = -1
-# The snapshot is rewritten when the changes have grown to this share of its size.
+# A part is rewritten when the parts after it have grown to this share of its size.
 _REWRITE_SHARE = 0.2
 
 
 class _Part(NamedTuple):
+    """A folder, relative to the table, with the rows of some batches up to ``batch``."""
+
     batch: int
-    kind: str
-    path: str
+    folder: str
+    n_rows: int
+    n_buckets: int
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table to which rows are only ever added."""
-
+class _PartedTable:
     spark: SparkSession
     path: str
     schema: str
+    keys: Sequence[str] = ()
+    max_parts: int = field(default=20, kw_only=True)
+
+    def next_batch(self) -> int:
+        """The number after that of the last batch applied."""
+        return max((part.batch for part in self._live_parts()), default=_START) + 1
+
+    def _condense(self, versions: DataFrame) -> DataFrame:
+        """The rows that are worth keeping."""
+        return versions
+
+    def _commit(self, rows: DataFrame, batch: int) -> None:
+        parts = self._live_parts()
+        if parts and parts[-1].batch >= batch:
+            return
+        n_kept = len(parts) if len(parts) < self.max_parts else _first_to_merge(parts)
+        kind = "snapshot" if n_kept == 0 else "changes" if n_kept == len(parts) else "digest"
+        stamped = _conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("bigint"))
+        versions, size = materialize_with(
+            self._condense(stamped.unionByName(self._versions(parts[n_kept:]))), n=F.count("*")
+        )
+
+        # With powers of two, a key's bucket in a larger part tells that in every smaller one.
+        n_buckets = 2 ** (size["n"] // ROWS_PER_BUCKET).bit_length() if self.keys else 1
+        if n_buckets > 1:
+            versions = versions.withColumn("bucket", self._bucket(n_buckets))
+        layout = ["bucket"] if n_buckets > 1 else []
+        write_table(versions.hint("rebalance", *layout), self.path, f"{kind}={batch}", *layout)
+        folder = current_version(self.spark, self.path, f"{kind}={batch}").removeprefix(self.path)
+        live = [*parts[:n_kept], _Part(batch, folder, size["n"], n_buckets)]
+        write_text(self.spark, self._log_entry(self._log_length()), json.dumps(live))
+
+    def _versions(self, parts: Sequence[_Part], matching: Lookup | None = None) -> DataFrame:
+        """The parts' rows with their ``batch``, optionally only those of some keys."""
+        folders = [f"{self.path}{part.folder}" for part in parts]
+        if matching is not None and (finest := max([1, *(part.n_buckets for part in parts)])) > 1:
+            touched = matching.frame.select(self._bucket(finest)).distinct().collect()
+            folders = [own for part in parts for own in self._buckets(part, touched)]
+        schema = f"{self.schema}, batch BIGINT"
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        # The option keeps Spark from taking the folder names for partition columns.
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(literal, folders))
+        return rows if matching is None else attach(rows, matching.select(), how="left_semi")
+
+    def _buckets(self, part: _Part, touched: Sequence[tuple[int]]) -> list[str]:
+        folder = f"{self.path}{part.folder}"
+        if part.n_buckets == 1:
+            return [folder]
+        wanted = {f"{folder}/bucket={bucket % part.n_buckets}" for (bucket,) in touched}
+        return [bucket for bucket in sorted(wanted) if exists(self.spark, bucket)]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        keys = (F.col(key).cast(fields[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        for entry in reversed(range(self._log_length())):
+            listed = json.loads(read_text(self.spark, self._log_entry(entry)))
+            parts = [_Part(*fields) for fields in listed]
+            if before is None or parts[-1].batch < before:
+                return parts
+        return []
+
+    def _log_length(self) -> int:
+        """Entries are numbered without gaps, so bisection finds the end without any listing."""
+
+        def is_free(entry: int) -> bool:
+            return not exists(self.spark, self._log_entry(entry))
+
+        beyond = 0
+        while not is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_free)
+
+    def _log_entry(self, entry: int) -> str:
+        return f"{self.path}/log/{entry}.json"
+
+
+class AppendTable(_PartedTable):
+    """A table to which rows are only ever added. Its ``keys``, if any, need not be unique."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless that batch is already stored."""
-        if all(part.batch != batch for part in _parts(self.spark, self.path)):
-            write_table(_conform(rows, self.schema), self.path, f"batch={batch}")
+        self._commit(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The stored rows, optionally only those of earlier batches."""
-        return _read(self.spark, _parts(self.spark, self.path, before), self.schema)
+    def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
+        """The stored rows, optionally only those of earlier batches or of some keys."""
+        return self._versions(self._live_parts(before), matching).drop("batch")
 
-    def not_yet_stored(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
-        """Of rows with a unique key, those that no earlier batch has brought."""
-        if not _parts(self.spark, self.path, batch):
+    def not_yet_stored(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Of rows with unique keys, those that no earlier batch has brought."""
+        if not self._live_parts(batch):
             return rows
-        # Filtering the table by the batch first keeps the table itself out of any shuffle.
-        arrived = Lookup.materialize(rows, key)
-        repeated = attach(self.read(before=batch).select(key), arrived.select(), how="left_semi")
-        return arrived.frame.join(repeated, key, "left_anti")
+        arrived = Lookup.materialize(rows, *self.keys)
+        return arrived.frame.join(self.read(batch, arrived), list(self.keys), "left_anti")
 
 
 @dataclass(frozen=True)
-class UpsertTable:
+class UpsertTable(_PartedTable):
     """A table with one row per non-null key, stored as a snapshot and the changes since.
 
     Of a key's versions, the greatest in the ``precedence`` columns wins, and then the latest.
-    Once a read would take ``max_parts`` folders, the changes are merged: into one digest while
-    they are small beside the snapshot, and otherwise into a new snapshot. Folders that have been
-    merged are no longer read and may be expired.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
     precedence: Sequence[str] = ()
-    max_parts: int = 20
 
     def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
         """Fill a new table. For one that exists, ``first_rows`` is not even called."""
         if not self._live_parts():
-            self._write(self._stamp(first_rows(), _START), "snapshot", _START)
-
-    def next_batch(self) -> int:
-        """The number after that of the last batch applied."""
-        return max((part.batch for part in self._live_parts()), default=_START) + 1
+            self._commit(first_rows(), _START)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch's rows, unless that batch has been applied."""
-        parts = self._live_parts()
-        if any(part.batch >= batch for part in parts):
-            return
-        kind, merged = "changes", []
-        if len(parts) >= self.max_parts:
-            oldest, *later = (folder_bytes(self.spark, part.path) for part in parts)
-            keep_snapshot = parts[0].kind == "snapshot" and sum(later) < _REWRITE_SHARE * oldest
-            kind, merged = ("digest", parts[1:]) if keep_snapshot else ("snapshot", parts)
-        self._write(self._stamp(rows, batch).unionByName(self._versions(merged)), kind, batch)
+        self._commit(rows, batch)
 
     def add(
         self, increments: DataFrame, batch: int, derived: Mapping[str, Column] | None = None
@@ -105,55 +182,33 @@ class UpsertTable:
         self.upsert(totals.withColumns(dict(derived or {})), batch)
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The current rows, optionally as they were before a batch or only for some keys."""
-        parts = self._live_parts(before)
-        versions = self._versions(parts)
-        if matching is not None:
-            versions = attach(versions, matching.select(), how="left_semi")
-        return _conform(self._winners(versions) if len(parts) > 1 else versions, self.schema)
+        """The current rows, optionally as they were before a batch or only for some keys.
 
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The last snapshot, the last digest after it, and the changes after those."""
-        snapshot, later = [], []
-        for part in _parts(self.spark, self.path, before):
-            if part.kind == "snapshot":
-                snapshot, later = [part], []
-            elif part.kind == "digest":
-                later = [part]
-            else:
-                later.append(part)
-        return snapshot + later
-
-    def _versions(self, parts: Sequence[_Part]) -> DataFrame:
-        return _read(self.spark, parts, f"{self.schema}, batch BIGINT")
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
+        While the changed keys are few enough to broadcast, the snapshot's other rows pass through
+        without a shuffle.
+        """
+        parts = self._live_parts(before)
+        if len(parts) < 2:
+            return self._versions(parts, matching).drop("batch")
+        if matching is None:
+            snapshot, changes = self._versions(parts[:1]), self._versions(parts[1:])
+            if (changed := distinct_keys(changes, *self.keys)).fits_broadcast:
+                rivals = changes.union(attach(snapshot, changed, how="left_semi"))
+                winners = self._condense(rivals if self.precedence else changes)
+                return attach(snapshot, changed, how="left_anti").union(winners).drop("batch")
+        return self._condense(self._versions(parts, matching)).drop("batch")
+
+    def _condense(self, versions: DataFrame) -> DataFrame:
         order = [F.expr(rule).desc_nulls_last() for rule in (*self.precedence, "batch")]
         return top_k(versions, self.keys, order, 1).drop("position")
 
-    def _stamp(self, rows: DataFrame, batch: int) -> DataFrame:
-        return _conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("bigint"))
-
-    def _write(self, versions: DataFrame, kind: str, batch: int) -> None:
-        write_table(self._winners(versions), self.path, f"{kind}={batch}")
-
-
-def _parts(spark: SparkSession, path: str, before: int | None = None) -> list[_Part]:
-    """A table's complete folders, which are named ``KIND=BATCH``, in the order of their batches."""
-    parts = []
-    for name, location in current_versions(spark, path).items():
-        kind, batch = name.split("=")
-        if before is None or int(batch) < before:
-            parts.append(_Part(int(batch), kind, location))
-    return sorted(parts)
-
 
-def _read(spark: SparkSession, parts: Sequence[_Part], schema: str) -> DataFrame:
-    if not parts:
-        return small_frame(spark, [], schema)
-    # The option keeps Spark from taking the folder names for partition columns.
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(*(part.path for part in parts))
+def _first_to_merge(parts: Sequence[_Part]) -> int:
+    """The oldest part that is no longer large beside those after it, or else the last."""
+    for index, part in enumerate(parts):
+        if sum(later.n_rows for later in parts[index + 1 :]) >= _REWRITE_SHARE * part.n_rows:
+            return index
+    return len(parts) - 1
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:

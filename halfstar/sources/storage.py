@@ -5,7 +5,8 @@ laptop, on HDFS and on an object store, and survives the loss of executors.
 
 An output table is a folder of numbered versions, ``NAME/v1``, ``NAME/v2`` and so on, each plain
 Parquet. Readers take the last complete one. A rerun therefore replaces a table all at once, a
-failed write leaves the old rows in force, and nothing is ever deleted.
+failed write leaves the old rows in force, and nothing is ever deleted. Paths are taken literally,
+never as patterns.
 """
 
 import logging
@@ -19,10 +20,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from halfstar.session import in_parallel
 
+OUTPUT_ROOT_SETTING = "spark.halfstar.outputRoot"
+JOB_FOLDER_SETTING = "spark.halfstar.jobFolder"
+
 _LOG = logging.getLogger(__name__)
 _STEPS_PER_TABLE = 6
 _COMPLETE = "_SUCCESS"
-_VERSION = re.compile(rf"/(?P<table>[^/]+)/v(?P<number>[0-9]+)(/{_COMPLETE})?$")
+_ADDED = "added"
+_VERSION = re.compile(rf"/v([0-9]+)(/{_COMPLETE})?$")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,9 +46,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its tables.
+
+    If ``spark.halfstar.jobFolder`` is set, that is the subfolder ``job`` of it, where a later run
+    finds them again. Otherwise every run gets a new folder.
+    """
+    chosen = spark.conf.get(JOB_FOLDER_SETTING, None)
+    return f"{chosen.rstrip('/')}/{job}" if chosen else new_run_folder(spark, job)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """An unused path in the shared folder, for the outputs of one run of a job."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    """An unused path under ``spark.halfstar.outputRoot``, or else the shared ``outputs``."""
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{shared_folder(spark)}/outputs"
+    folder = f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
     _LOG.info("tables of this run go to %s", folder)
     return folder
 
@@ -75,15 +91,20 @@ def carry_over(frame: DataFrame, step: int) -> DataFrame:
     return frame if step % _STEPS_PER_TABLE else materialize_as_table(frame)
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Store the frame as the new version of the table ``name``, and return the stored rows."""
     spark = frame.sparkSession
-    number = max(_last_versions(spark, f"{folder}/{name}/v*").values(), default=0) + 1
+    number = max(_version_numbers(spark, f"{folder}/{name}"), default=0) + 1
     path = f"{folder}/{name}/v{number}"
-    frame.write.parquet(path, mode="errorifexists")
+    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     # Spark normally leaves this marker itself, but clusters can turn that off.
     mark_complete(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal(path))
+
+
+def add_to_table(frame: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a table's current version. Readers see either all of them or none."""
+    write_table(frame, f"{current_version(frame.sparkSession, folder, name)}-parts", _ADDED)
 
 
 def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
@@ -98,19 +119,42 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = current_version(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"{folder} has no complete table {name}")
-    return spark.read.parquet(path)
+    markers = _matching(spark, f"{literal(path)}-parts/{_ADDED}/v*/{_COMPLETE}")
+    parts = [path, *(marker.removesuffix(_COMPLETE) for marker in markers)]
+    return spark.read.parquet(*map(literal, parts))
 
 
 def current_version(spark: SparkSession, folder: str, name: str) -> str | None:
     """The Parquet folder of a table's last complete version, if it has one."""
-    numbers = _last_versions(spark, f"{folder}/{name}/v*/{_COMPLETE}").values()
+    numbers = _version_numbers(spark, f"{folder}/{name}", _COMPLETE)
     return f"{folder}/{name}/v{max(numbers)}" if numbers else None
 
 
-def current_versions(spark: SparkSession, folder: str) -> dict[str, str]:
-    """:func:`current_version` of every complete table in the folder, by name."""
-    numbers = _last_versions(spark, f"{folder}/*/v*/{_COMPLETE}")
-    return {name: f"{folder}/{name}/v{number}" for name, number in numbers.items()}
+def literal(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It appears with all its content or not at all."""
+    file_system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if exists(spark, path) or not file_system.rename(draft, _resolve(spark, path)[1]):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -136,18 +180,15 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(location)
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files in the folder."""
-    file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def _version_numbers(spark: SparkSession, table: str, marker: str = "") -> list[int]:
+    """The numbers of a table's versions, optionally only of those that have a marker file."""
+    paths = _matching(spark, f"{literal(table)}/v*/{marker}")
+    return [int(version[1]) for version in map(_VERSION.search, paths) if version]
 
 
-def _last_versions(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """Each table's highest version number among the paths that match the pattern."""
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _resolve(spark, pattern)
-    paths = (found.getPath().toString() for found in file_system.globStatus(location))
-    versions = filter(None, map(_VERSION.search, paths))
-    return dict(sorted((version["table"], int(version["number"])) for version in versions))
+    return [found.getPath().toString() for found in file_system.globStatus(location)]
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -4,12 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.sources.storage import literal
+
 RATING_COLUMNS = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
 _LINE_COLUMNS = "line_no BIGINT, line STRING"
 
 SCHEMAS = {
     "ratings": f"row_id BIGINT, {RATING_COLUMNS}",
     "probe_ratings": f"row_id BIGINT, {RATING_COLUMNS}",
+    "later_ratings": f"row_id BIGINT, {RATING_COLUMNS}",
     "movies": "item_id BIGINT, title STRING, genres STRING",
     "rating_lines": _LINE_COLUMNS,
     "movie_lines": _LINE_COLUMNS,
@@ -17,7 +20,7 @@ SCHEMAS = {
     "score_requests": "request_id BIGINT, user_id BIGINT, item_id BIGINT, ts BIGINT",
 }
 
-FILES_PER_BATCH = 1_000
+FILES_PER_BATCH_SETTING = "spark.halfstar.filesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -29,16 +32,20 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The whole table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table as a stream of the files that it has and those that arrive later."""
+        path = f"{literal(self.folder)}/{name}.parquet"
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of the files that it has and those that arrive later.
+
+        A batch takes all new files, unless the argument or ``spark.halfstar.filesPerBatch`` limits
+        their number.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if limit := files_per_batch or self.spark.conf.get(FILES_PER_BATCH_SETTING, None):
+            reader = reader.option("maxFilesPerTrigger", limit)
         # A stream takes a single file only by way of a pattern, hence the braces.
-        return (
-            self.spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{self.folder}/{{{name}.parquet}}")
-        )
+        return reader.parquet(f"{literal(self.folder)}/{{{name}.parquet}}")
 
     @property
     def ratings(self) -> DataFrame:

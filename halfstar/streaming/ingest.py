@@ -52,14 +52,14 @@ def merge_latest_ratings(log: DataFrame, feed: DataFrame, folder: str) -> Stream
         keys=["user_id", "item_id"],
         precedence=["ts", "source = 'feed'", "source_id"],
     )
-    quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["rating_feed"])
+    quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["rating_feed"], ["event_id"])
 
     def versions(rows: DataFrame, source: str, key: str) -> DataFrame:
         return usable(rows).withColumns({"source": F.lit(source), "source_id": F.col(key)})
 
     def store(events: DataFrame, batch: int) -> None:
         unusable = events.where(~is_usable()).distinct()
-        unreported = quarantine.not_yet_stored(unusable, "event_id", batch)
+        unreported = quarantine.not_yet_stored(unusable, batch)
         in_parallel(
             spark,
             lambda: latest.upsert(versions(events, "feed", "event_id"), batch),

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.operators.entities import usable
+
 # State grows with the number of events, so by default it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,8 +63,8 @@ class StreamJob:
             rows.unpersist()
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each event once, however late its copies arrive.
+def first_deliveries(stream: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The key and the given columns of each event once, however late its copies arrive.
 
     There is deliberately no watermark: it would drop late events, which these jobs must count.
     The state holds one id per event. Copies that are read together are dropped before the shuffle,
@@ -73,7 +75,13 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+    needed = stream.select(key, *columns)
+    return needed.mapInArrow(drop_nearby_copies, needed.schema).dropDuplicates([key])
+
+
+def new_ratings(feed: DataFrame, *columns: str) -> DataFrame:
+    """The feed's usable events, once each: their ids, their rating and any further columns."""
+    return first_deliveries(usable(feed), "event_id", "user_id", "item_id", "rating", *columns)
 
 
 @contextmanager

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.updates import evidence_per_rating, update_effects, update_vectors
-from halfstar.operators.entities import SIDES, stack_sides, usable
+from halfstar.operators.entities import SIDES, stack_sides
 from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.session import in_parallel
 from halfstar.sources.incremental import UpsertTable
-from halfstar.streaming.job import StreamJob, first_deliveries
+from halfstar.streaming.job import StreamJob, new_ratings
 
 
 def track_user_effects(model: BiasModel, feed: DataFrame, folder: str) -> StreamJob:
@@ -54,7 +54,7 @@ def track_user_effects(model: BiasModel, feed: DataFrame, folder: str) -> Stream
         return effects.read().where(F.col("n_new") > 0).drop("left_over")
 
     effects.start_from(logged_users)
-    return StreamJob(first_deliveries(usable(feed), "event_id"), folder, store, active_users)
+    return StreamJob(new_ratings(feed), folder, store, active_users)
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,9 @@ class LiveFactorModel:
         """Update the effects and vectors of the users and items in each batch, old or new.
 
         The result has ``(side, id, n, n_new, effect, factors)`` for every user and item.
+
+        Each batch is one step of learning, so effects and vectors depend somewhat on how the feed
+        is cut into batches; the counts don't. Fix the batching to make two runs agree exactly.
         """
         spark = feed.sparkSession
         trained_tables = {"user": self.trained.users, "item": self.trained.items}
@@ -93,7 +96,7 @@ class LiveFactorModel:
 
         evidence = in_parallel(spark, *(partial(prepare, side) for side in SIDES))
         learn = partial(self._learn, movies, dict(zip(SIDES, evidence, strict=True)))
-        return StreamJob(first_deliveries(usable(feed), "event_id"), self.folder, learn, result)
+        return StreamJob(new_ratings(feed), self.folder, learn, result)
 
     def _learn(
         self, movies: DataFrame, evidence: dict[str, float], events: DataFrame, batch: int

@@ -7,13 +7,12 @@ from halfstar.defaults import TARGET_RMSE, WELL_KNOWN
 from halfstar.functions.ratings import is_finite_rating
 from halfstar.functions.times import HOUR, is_valid_time, period_number, utc_date
 from halfstar.models.bias import BiasModel
-from halfstar.operators.entities import usable
 from halfstar.operators.ordering import with_position
 from halfstar.operators.rankings import best_first
 from halfstar.operators.tallies import item_tallies, mean_rating, roll_up, tally_aggregates
 from halfstar.sources.incremental import UpsertTable
 from halfstar.sources.storage import current_version, read_table, write_table
-from halfstar.streaming.job import StreamJob, first_deliveries
+from halfstar.streaming.job import StreamJob, first_deliveries, new_ratings
 
 _MICROSECONDS = 1_000_000
 
@@ -32,7 +31,7 @@ def track_hourly_activity(feed: DataFrame, folder: str, late_after: int = HOUR)
     )
     is_late = F.unix_micros("received_at") > (F.col("ts") + late_after) * _MICROSECONDS
     changed_hours = (
-        first_deliveries(feed.where(is_valid_time()), "event_id")
+        first_deliveries(feed.where(is_valid_time()), "event_id", "rating", "ts", "received_at")
         .groupBy((period_number(HOUR) * HOUR).alias("hour_start"))
         .agg(*tally_aggregates(), F.count_if(is_late).alias("n_late"))
         .select("*", mean_rating())
@@ -70,7 +69,7 @@ def track_title_ranking(
     totals.start_from(lambda: per_title(log).withColumn("n_new", F.lit(0)))
     if current_version(spark, folder, "ranking") is None:
         write_ranking()
-    events = first_deliveries(feed, "event_id")
+    events = first_deliveries(feed, "event_id", "item_id", "rating")
     return StreamJob(events, folder, store, lambda: read_table(spark, folder, "ranking"))
 
 
@@ -100,5 +99,5 @@ def track_daily_error(
         )
         daily.add(increments, batch, {"rmse": rmse, "meets_target": rmse < target})
 
-    events = first_deliveries(usable(feed).where(is_valid_time()), "event_id")
+    events = new_ratings(feed.where(is_valid_time()), "ts")
     return StreamJob(events, folder, store, lambda: daily.read().drop("squares"))

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import has_both_ids
 from halfstar.functions.times import DAY, is_valid_time, period_number
 from halfstar.models.bias import BiasModel
-from halfstar.operators.entities import SIDES, usable
+from halfstar.operators.entities import SIDES
+from halfstar.operators.lookup import distinct_keys, join_in_tiles
+from halfstar.session import in_parallel
 from halfstar.sources.incremental import AppendTable
-from halfstar.streaming.job import StreamJob, first_deliveries
+from halfstar.sources.storage import materialize
+from halfstar.streaming.job import StreamJob, first_deliveries, new_ratings
+
+_PAIR = ("user_id", "item_id")
 
 
 def answer_requests(model: BiasModel, requests: DataFrame, folder: str) -> StreamJob:
@@ -25,7 +30,7 @@ def answer_requests(model: BiasModel, requests: DataFrame, folder: str) -> Strea
         scored = model.narrowed_to(new_requests).predict(new_requests, "zero")
         answers.append(scored.withColumns(known), batch)
 
-    return StreamJob(first_deliveries(requests, "request_id"), folder, store, answers.read)
+    return StreamJob(first_deliveries(requests, "request_id", *_PAIR), folder, store, answers.read)
 
 
 def match_outcomes(
@@ -34,32 +39,48 @@ def match_outcomes(
     """Append to ``outcomes`` each rating given within ``max_wait`` seconds after a request for it.
 
     Time is cut into periods of ``max_wait``, and a request waits in its own period and the next.
-    The period is part of the join key, so a busy pair's history is spread over the tasks and a
-    rating is compared only with the requests near it in time.
+    Either side may arrive however late, so both are kept, in tables divided by period. A batch is
+    joined only to the periods that it touches, and a busy pair is spread over many tasks.
     """
+    spark, keys = requests.sparkSession, (*_PAIR, "period")
+    common = "user_id BIGINT, item_id BIGINT, period BIGINT"
+    waiting, rated = (
+        AppendTable(spark, f"{folder}/{name}", f"{common}, {columns}", ["period"])
+        for name, columns in (
+            ("requests", "request_id BIGINT, asked_at BIGINT"),
+            ("ratings", "event_id BIGINT, rating DOUBLE, ts BIGINT"),
+        )
+    )
     outcomes = AppendTable(
-        requests.sparkSession,
+        spark,
         f"{folder}/outcomes",
         "request_id BIGINT, event_id BIGINT, wait_seconds BIGINT, rating DOUBLE, pred DOUBLE",
     )
-    period = period_number(max_wait)
-    asked = first_deliveries(requests.where(has_both_ids() & is_valid_time()), "request_id").select(
-        "request_id",
-        "user_id",
-        "item_id",
-        F.col("ts").alias("asked_at"),
-        F.explode(F.array(period, period + 1)).alias("period"),
-    )
-    rated = first_deliveries(usable(feed).where(is_valid_time()), "event_id").select(
-        "event_id", "user_id", "item_id", "rating", "ts", period.alias("period")
-    )
-    matches = (
-        asked.join(rated, ["user_id", "item_id", "period"])
-        .withColumn("wait_seconds", F.col("ts") - F.col("asked_at"))
-        .where(F.col("wait_seconds").between(0, max_wait))
-    )
 
-    def store(new_matches: DataFrame, batch: int) -> None:
-        outcomes.append(model.narrowed_to(new_matches).predict(new_matches, "zero"), batch)
+    def store(arrivals: DataFrame, batch: int) -> None:
+        def side(table: AppendTable, key: str) -> DataFrame:
+            """The side's new rows, and its old ones that the other side's new rows may match."""
+            new, others = arrivals.where(F.isnotnull(key)), arrivals.where(F.isnull(key))
+            old = table.read(batch, matching=distinct_keys(others, *keys))
+            table.append(new, batch)
+            flagged = new.select(*old.columns, F.lit(True).alias(f"new_{key}"))
+            return materialize(flagged.unionByName(old, allowMissingColumns=True))
 
-    return StreamJob(matches, folder, store, outcomes.read)
+        sides = in_parallel(
+            spark, lambda: side(waiting, "request_id"), lambda: side(rated, "event_id")
+        )
+        matches = materialize(
+            join_in_tiles(*sides, *keys)
+            .withColumn("wait_seconds", F.col("ts") - F.col("asked_at"))
+            .where(F.col("wait_seconds").between(0, max_wait))
+            .where("new_request_id OR new_event_id")
+        )
+        outcomes.append(model.narrowed_to(matches).predict(matches, "zero"), batch)
+
+    period = period_number(max_wait)
+    valid_requests = requests.where(has_both_ids() & is_valid_time())
+    asked = first_deliveries(valid_requests, "request_id", *_PAIR, "ts")
+    asked = asked.withColumn("period", F.explode(F.array(period, period + 1)))
+    events = new_ratings(feed.where(is_valid_time()), "ts").withColumn("period", period)
+    both = asked.withColumnRenamed("ts", "asked_at").unionByName(events, allowMissingColumns=True)
+    return StreamJob(both, folder, store, outcomes.read)

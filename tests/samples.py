@@ -145,6 +145,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "ratings": [(row_id, *row) for row_id, row in enumerate(log, start=-50)],
         "probe_ratings": [(row_id, *row) for row_id, row in enumerate(probes)],
+        "later_ratings": [(row_id, *row) for row_id, row in enumerate(probes[::-2])],
         "movies": _MOVIES,
         "rating_lines": list(enumerate(lines + _DAMAGED_RATING_LINES)),
         "movie_lines": list(enumerate(_MOVIE_LINES)),

@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and how they behave when run again."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from halfstar.plans.ingest import ingest_archive, update_catalog
 from halfstar.plans.maintenance import RunningItemEffects, arrival_batches
 from halfstar.plans.modelling import FACTOR_MODEL
 from halfstar.plans.study_sets import StudySets, check_partition
+from halfstar.queries import effects
 from halfstar.queries.effects import REFRESH_ITEM_EFFECTS_SQL
 from halfstar.queries.evaluation import BIAS_MODEL_COMPARISON_SQL
 from halfstar.queries.profiling import ACTIVITY_HISTOGRAM_SQL, EXPLORATION_REPORT_SQL
@@ -24,7 +26,7 @@ from halfstar.sources.incremental import UpsertTable
 from halfstar.sources.storage import read_table
 from halfstar.sources.tables import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.samples import write_folder
+from tests.samples import write_folder, write_rows
 
 
 def interrupt(*_):
@@ -106,6 +108,28 @@ def test_the_command_line_lists_and_runs_queries(spark, small_folder, tmp_path,
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), TOP_TITLES_SQL, small_folder)
 
 
+def test_a_stream_run_again_takes_only_new_files_and_keeps_its_model(spark, tmp_path):
+    def run(name):
+        job = ["--job-folder", f"{tmp_path}/job", "--output", f"{tmp_path}/{name}"]
+        cli.main(["query", "stream_score_requests", f"{tmp_path}/tables", *job])
+        return spark.read.parquet(f"{tmp_path}/{name}").select("request_id", "pred")
+
+    tables = tmp_path / "tables"
+    write_folder(tables, ratings=[(0, 1, 1, 4.0, 0)], score_requests=[(1, 1, 1, 0)])
+    assert_rows(run("first"), [(1, 4.0)])
+    write_rows(tables / "ratings.parquet" / "more.parquet", "ratings", [(1, 2, 2, 1.0, 0)])
+    write_rows(tables / "score_requests.parquet" / "more.parquet", "score_requests", [(2, 1, 1, 0)])
+    assert_rows(run("second"), [(1, 4.0), (2, 4.0)])
+    assert read_table(spark, f"{tmp_path}/job/answers/answers", "changes=1").count() == 1
+
+
+def test_unconverged_effects_are_reported_but_not_returned(spark, small_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(effects, "fit_jointly", partial(effects.fit_jointly, max_iterations=1))
+    with pytest.raises(ArithmeticError, match="after 1 steps"):
+        cli.main(["query", "converged_effects", small_folder, "--job-folder", str(tmp_path)])
+    assert read_table(spark, f"{tmp_path}/joint-fit", "convergence").first().converged is False
+
+
 class TestStudy:
     """One study of raw text files, stopped before its validation and then resumed."""
 
@@ -157,7 +181,9 @@ class TestStudy:
         return write
 
     def test_finished_stages_are_reused(self, output, files_at_the_stop):
-        assert set(Path(output).rglob("*.parquet")) > files_at_the_stop
+        written_since = set(Path(output).rglob("*.parquet")) - files_at_the_stop
+        stages_run = {file.relative_to(output).parts[0] for file in written_since}
+        assert stages_run == {"validation", "summary"}
 
     def test_another_seed_cannot_resume_from_it(self, spark, source, output):
         with pytest.raises(ValueError, match="another output folder"):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators import lookup
 from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach
 from tests.comparison import assert_rows, rows_of
 
@@ -69,3 +70,13 @@ def test_narrowing_to_a_batch_makes_a_large_table_fit(spark):
     narrowed = table.narrowed_to(batch)
     assert narrowed.fits_broadcast and not table.fits_broadcast
     assert_rows(narrowed.frame, [(898, "n898"), (899, "n899")])
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_joined_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "TILE_ROWS", 20)
+    left = spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS a")
+    right = spark.range(180).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "id AS b")
+    tiled = lookup.join_in_tiles(left, right, "key")
+    assert_rows(tiled.drop("tile"), rows_of(left.join(right, "key")))
+    sizes = [row["count"] for row in tiled.where("key = 0").groupBy("tile").count().collect()]
+    assert len(sizes) == 5 * 3 and max(sizes) < 2 * 20**2

@@ -1,4 +1,5 @@
 import gzip
+import json
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import distinct_keys
 from halfstar.session import small_frame
-from halfstar.sources import archive, storage
+from halfstar.sources import archive, incremental, storage
 from halfstar.sources.incremental import AppendTable, UpsertTable
 from tests.comparison import assert_rows
 
@@ -55,7 +56,40 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     frame, metrics = storage.materialize_with(spark.range(5), total=F.sum("id"))
     assert (frame.count(), metrics) == (5, {"total": 10})
     assert len(set(shared.glob("*/rdd-*")) - before) == 1
-    assert Path(storage.new_run_folder(spark, "job")).parent == shared
+
+
+def test_outputs_have_a_root_of_their_own_and_may_have_a_fixed_folder(spark):
+    session = spark.newSession()
+    shared = Path(session.conf.get("spark.checkpoint.dir"))
+    assert Path(storage.job_folder(session, "job")).parent == shared / "outputs"
+    session.conf.set(storage.OUTPUT_ROOT_SETTING, "/results/")
+    first, second = (storage.job_folder(session, "job") for _ in range(2))
+    assert first != second and first.startswith("/results/job-")
+    session.conf.set(storage.JOB_FOLDER_SETTING, "/nightly")
+    assert storage.job_folder(session, "job") == "/nightly/job"
+
+
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    storage.write_table(spark.range(7, 8), f"{tmp_path}/out1 a", "table")
+    folder = f"{tmp_path}/out[1] {{a,b}}*"
+    for size in (1, 2):
+        assert storage.write_table(spark.range(size), folder, "table").count() == size
+    assert_rows(storage.read_table(spark, folder, "table"), [(0,), (1,)])
+    growing = AppendTable(spark, f"{folder}/growing", "id BIGINT")
+    growing.append(spark.range(1), 0)
+    assert_rows(growing.read(), [(0,)])
+
+
+def test_added_rows_appear_together_and_go_with_their_version(spark, tmp_path):
+    storage.write_table(spark.range(1), str(tmp_path), "table")
+    files = set((tmp_path / "table" / "v1").iterdir())
+    with pytest.raises(PySparkException):
+        storage.add_to_table(failing_rows(spark), str(tmp_path), "table")
+    storage.add_to_table(spark.range(1, 2), str(tmp_path), "table")
+    assert_rows(storage.read_table(spark, str(tmp_path), "table"), [(0,), (1,)])
+    assert set((tmp_path / "table" / "v1").iterdir()) == files
+    storage.write_table(spark.range(9, 10), str(tmp_path), "table")
+    assert_rows(storage.read_table(spark, str(tmp_path), "table"), [(9,)])
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -154,3 +188,48 @@ def test_adding_a_batch_twice_counts_it_once(spark, tmp_path):
         increments = spark.range(batch, 2).withColumn("n", F.lit(3))
         table.add(increments, batch, {"twice": F.col("n") * 2})
     assert_rows(table.read(), [(0, 3, 6), (1, 6, 12)])
+
+
+def test_a_few_keys_are_read_from_their_buckets_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 100)
+    table = UpsertTable(spark, str(tmp_path), "id BIGINT, n BIGINT", ["id"])
+    table.start_from(lambda: spark.range(3000).withColumn("n", F.lit(1)))
+    table.add(spark.range(300).withColumn("n", F.lit(1)), 0)
+
+    wanted = small_frame(spark, [(5,), (2000,)], "id INT")
+    found = table.read(matching=distinct_keys(wanted, "id"))
+    assert_rows(found, [(5, 2), (2000, 1)])
+    assert len(found.inputFiles()) <= 4 and len(table.read().inputFiles()) == 32 + 4
+
+
+@pytest.mark.parametrize("precedence", [[], ["version"]])
+def test_a_read_does_not_shuffle_the_snapshot(spark, tmp_path, monkeypatch, precedence):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], precedence)
+    table.start_from(lambda: spark.range(5000).selectExpr("id", "0 AS version", "'old' AS value"))
+    table.upsert(small_frame(spark, [(1, 1, "new"), (-1, 1, "new")], SCHEMA), 0)
+
+    ranking = MagicMock(wraps=incremental.top_k)
+    monkeypatch.setattr(incremental, "top_k", ranking)
+    assert_rows(table.read().groupBy("value").count(), [("old", 4999), ("new", 2)])
+    assert sum(call.args[0].count() for call in ranking.call_args_list) <= 3
+
+
+def test_an_append_table_merges_its_parts_and_loses_no_row(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id BIGINT", ["id"], max_parts=3)
+    for batch in range(8):
+        table.append(table.not_yet_stored(spark.range(2 * batch + 2), batch), batch)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert_rows(table.read(), [(key,) for key in range(16)])
+    assert table.read(before=7).count() == 14
+
+
+def test_the_live_parts_are_found_in_a_few_steps_after_many_batches(spark, tmp_path, monkeypatch):
+    # The log is made up for the test.
+    (tmp_path / "log").mkdir()
+    for batch in range(700):
+        (tmp_path / "log" / f"{batch}.json").write_text(json.dumps([[batch, "/part", 1, 1]]))
+    probe = MagicMock(wraps=storage.exists)
+    monkeypatch.setattr(incremental, "exists", probe)
+    monkeypatch.delattr(storage, "_matching")
+    assert AppendTable(spark, str(tmp_path), "id BIGINT").next_batch() == 700
+    assert probe.call_count < 25
