@@ -49,7 +49,8 @@ def cosine_neighbors(
     def multiply(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_multiply(tile, k))
 
-    slices, n_tiles = deal_into_tiles(_unit_columns(materialize(cells), more_than), products_per_tile)
+    entries = _unit_columns(materialize(cells), more_than)
+    slices, n_tiles = deal_into_tiles(entries, products_per_tile)
     sums = (
         slices.repartition(n_tiles, *_TILE)
         .groupBy(*_TILE)
@@ -85,7 +86,8 @@ def deal_into_tiles(entries: DataFrame, products_per_tile: int) -> tuple[DataFra
     n_tiles = max(math.ceil(totals["products"] / products_per_tile), _TILES_PER_CORE * cores)
     n_blocks = math.ceil(math.sqrt(2 * n_tiles))
 
-    work = F.greatest(F.sum("degree") * n_blocks / totals["products"], F.count("*") / products_per_tile)
+    blocks_of_work = F.sum("degree") * n_blocks / totals["products"]
+    work = F.greatest(blocks_of_work, F.count("*") / products_per_tile)
     heavy_items = (
         attach(entries, Lookup(degrees, ("user_id",), totals["users"]))
         .groupBy("item_id")
@@ -97,7 +99,8 @@ def deal_into_tiles(entries: DataFrame, products_per_tile: int) -> tuple[DataFra
     packed = F.collect_list(F.struct("item_id", "weight"))
     slices = materialize(
         attach(entries, Lookup.materialize(heavy_items, "item_id"))
-        .groupBy("user_id", block.alias("block"), F.coalesce("n_shares", F.lit(1)).alias("n_shares"))
+        .fillna({"n_shares": 1})
+        .groupBy("user_id", block.alias("block"), "n_shares")
         .agg(packed["item_id"].alias("item_ids"), packed["weight"].alias("weights"))
     )
 
@@ -133,13 +136,16 @@ def _multiply(tile: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
             kept = np.flatnonzero(items != neighbors)
             if is_whole:
                 kept = kept[_among_best(items[kept], similarity[kept], k)]
-            columns = [column[kept] for column in (items, neighbors, n_shared, similarity)]
-            yield pa.record_batch(columns, names=["item_id", "neighbor_id", "n_shared", "similarity"])
+            yield pa.record_batch(
+                [column[kept] for column in (items, neighbors, n_shared, similarity)],
+                names=["item_id", "neighbor_id", "n_shared", "similarity"],
+            )
 
 
 def _row_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
     """Left item, right item, shared users and dot product, for a few whole left items at a time."""
-    (left_ids, left_weights, left_sizes), (right_ids, right_weights, sizes) = map(_flat, (left, right))
+    left_ids, left_weights, left_sizes = _flat(left)
+    right_ids, right_weights, sizes = _flat(right)
     left_items, rows = np.unique(left_ids, return_inverse=True)
     right_items, columns = np.unique(right_ids, return_inverse=True)
     users, starts = np.repeat(np.arange(len(left)), left_sizes), np.cumsum(sizes) - sizes
@@ -151,7 +157,8 @@ def _row_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray,
         counts = sizes[users[entries]]
         skipped = starts[users[entries]] - (np.cumsum(counts) - counts)
         places = np.arange(counts.sum()) + skipped.repeat(counts)
-        codes, pairs = pd.factorize(rows[entries].repeat(counts) * len(right_items) + columns[places])
+        cells = rows[entries].repeat(counts) * len(right_items) + columns[places]
+        codes, pairs = pd.factorize(cells)
         products = left_weights[entries].repeat(counts) * right_weights[places]
         row, column = np.divmod(pairs, len(right_items))
         yield left_items[row], right_items[column], np.bincount(codes), np.bincount(codes, products)

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.bias import fit_genre_model
-from halfstar.models.factors import FactorModel, add_factors
+from halfstar.models.factors import FactorModel, fit_factor_model
 from halfstar.models.recommend import recommend_by_factors, similar_items
 from halfstar.operators.als import FactorSettings
 from halfstar.plans import service
@@ -20,6 +19,8 @@ from halfstar.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.samples import movies_frame
 
+COUNT_AND_ERROR = f"WITH {GENRE_MODEL} SELECT count(*), sqrt(avg((rating - pred) ^ 2))"
+
 
 @pytest.fixture(scope="module")
 def job(tmp_path_factory):
@@ -54,7 +55,7 @@ def error(scored, column):
 
 
 def test_tuning_tries_every_rank_twice_and_its_winner_beats_zero(candidates, one_row):
-    residuals = one_row(f"WITH {GENRE_MODEL} SELECT count(*), sqrt(avg((rating - pred) ^ 2)) FROM fitted")
+    residuals = one_row(f"{COUNT_AND_ERROR} FROM fitted")
     assert sorted(row.rank for row in candidates) == [10, 10, 20, 20, 30, 30]
     assert len({(row.rank, row.setting) for row in candidates}) == 6
     assert all((row.n_rows, row.rmse_zero) == pytest.approx(residuals) for row in candidates)
@@ -62,7 +63,7 @@ def test_tuning_tries_every_rank_twice_and_its_winner_beats_zero(candidates, one
     assert best.cv_rmse == min(row.cv_rmse for row in candidates) < best.rmse_zero
 
 
-def test_one_model_with_the_tuned_settings_serves_all_queries(spark, run, job, candidates, predictions):
+def test_one_tuned_model_serves_all_queries(spark, run, job, candidates, predictions):
     assert run(recommendations.mf_recommend).count() > 0
     assert run(recommendations.mf_similar_items).count() > 0
     settings = FactorModel.load(spark, f"{job}/factor-model").settings
@@ -74,9 +75,7 @@ def test_one_model_with_the_tuned_settings_serves_all_queries(spark, run, job, c
 
 def test_the_validation_counts_and_judges_the_predictions(spark, run, job, predictions, one_row):
     [n_usable] = one_row(f"SELECT count(*) FROM probe_ratings WHERE {USABLE}")
-    n_scored, effects_error = one_row(
-        f"WITH {GENRE_MODEL} SELECT count(*), sqrt(avg((rating - pred) ^ 2)) FROM tested"
-    )
+    n_scored, effects_error = one_row(f"{COUNT_AND_ERROR} FROM tested")
     full_error = error(predictions, "pred")
     verdict = n_usable, n_scored, effects_error, full_error, bool(full_error < 0.8649)
     assert_rows(run(factorization.final_validation), [verdict])
@@ -84,7 +83,7 @@ def test_the_validation_counts_and_judges_the_predictions(spark, run, job, predi
     assert read_table(spark, f"{job}/validation", "predictions").count() == n_scored
 
 
-def test_the_leaderboard_ranks_the_tuned_model_among_the_bias_models(run, small_folder, predictions):
+def test_the_leaderboard_ranks_the_tuned_and_the_bias_models(run, small_folder, predictions):
     sql = f"SELECT model, n_scored, rmse FROM ({BIAS_MODEL_COMPARISON_SQL})"
     scores = [*rows_of(run_sql(sql, small_folder))]
     scores.append((FACTOR_MODEL, len(predictions), error(predictions, "pred")))
@@ -126,11 +125,11 @@ def test_a_service_answers_all_tasks_from_one_model_and_reruns_without_training(
 def test_the_model_that_predicts_later_ratings_better_goes_live(request, spark, tmp_path, tables):
     folder, session = request.getfixturevalue(tables), spark.newSession()
     session.conf.set(JOB_FOLDER_SETTING, str(tmp_path))
-    current, retrained = factorization.retrain_and_promote(session, folder).sort("version").collect()
+    current, retrained = sorted(factorization.retrain_and_promote(session, folder).collect())
 
-    for version, rows in ((current, "ratings"), (retrained, "ratings UNION ALL BY NAME FROM events")):
+    for version, more in ((current, ""), (retrained, "UNION ALL BY NAME FROM events")):
         sql = f"""
-            WITH {EVENTS}, train AS (FROM (FROM {rows}) WHERE {USABLE})
+            WITH {EVENTS}, train AS (FROM (FROM ratings {more}) WHERE {USABLE})
             SELECT (SELECT count(*) FROM train), count(*), count(*) FILTER (
                 user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train))
             FROM later_ratings WHERE {USABLE}"""
@@ -151,8 +150,8 @@ def test_searches_among_thousands_of_learned_vectors_find_nearly_all_of_the_best
         "id AS row_id", "pmod(xxhash64(id), 1500) AS user_id", "id % 12000 AS item_id"
     )
     log = log.selectExpr("*", f"3 + {taste} AS rating")
-    model = add_factors(fit_genre_model(log, movies_frame(spark, [])), log, FactorSettings(iterations=5))
-    users, items = (side.frame.orderBy(*side.keys).toPandas() for side in (model.users, model.items))
+    model = fit_factor_model(log, movies_frame(spark, []), FactorSettings(iterations=5))
+    users, items = (side.frame.sort(*side.keys).toPandas() for side in (model.users, model.items))
     vectors = np.stack(items.item_factors)
 
     def recall(found, scores):
@@ -162,7 +161,8 @@ def test_searches_among_thousands_of_learned_vectors_find_nearly_all_of_the_best
 
     scores = np.stack(users.user_factors) @ vectors.T + items.item_effect.to_numpy()
     scores[tuple(np.array(rows_of(log.select("user_id", "item_id"))).T)] = -np.inf
-    assert recall(recommend_by_factors(model, log, more_than=0)["user_id", "item_id"], scores) > 0.97
+    recommended = recommend_by_factors(model, log, more_than=0)
+    assert recall(recommended["user_id", "item_id"], scores) > 0.97
 
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = directions[:1500] @ directions.T - 3 * np.eye(1500, len(directions))

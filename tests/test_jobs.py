@@ -123,7 +123,7 @@ def test_a_stream_run_again_takes_only_new_files_and_keeps_its_model(spark, tmp_
     assert read_table(spark, f"{tmp_path}/job/answers/answers", "changes=1").count() == 1
 
 
-def test_unconverged_effects_are_reported_but_not_returned(spark, small_folder, tmp_path, monkeypatch):
+def test_an_unconverged_fit_is_reported_and_refused(spark, small_folder, tmp_path, monkeypatch):
     monkeypatch.setattr(effects, "fit_jointly", partial(effects.fit_jointly, max_iterations=1))
     with pytest.raises(ArithmeticError, match="after 1 steps"):
         cli.main(["query", "converged_effects", small_folder, "--job-folder", str(tmp_path)])
