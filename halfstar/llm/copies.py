@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from halfstar.llm.frames import DIGEST, named, shuffle_partitions, text_digest, wrap
 from halfstar.operators.lookup import Lookup, attach
@@ -24,63 +25,65 @@ _MIN_SAMPLED_PIECE = 8
 
 @dataclass(frozen=True)
 class DistinctTexts:
-    """The distinct texts of a corpus. A text's first row is the one with the smallest ``doc_id``.
+    """The distinct texts of a corpus.
 
-    Null ids count as the largest. ``catalog`` gives each text its ``first_id``, its ``n_copies``
-    and a ``text_no`` that rises with ``first_id``.
+    ``rows`` are the wrapped documents, each with a unique ``row_no`` that rises with ``doc_id``,
+    null counting as the largest. A text's ``text_no`` is the number of its first row. ``copies``
+    lists just the rows whose text occurs more than once, with ``text_no``, ``first_id`` and
+    ``n_copies``.
     """
 
-    docs: DataFrame
-    catalog: Lookup
-    has_repeated_rows: bool
+    rows: DataFrame
+    copies: Lookup
 
     @staticmethod
     def of(docs: DataFrame) -> DistinctTexts:
-        """Catalogue the texts, shuffling only their digests."""
-        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "count"))
-        texts, found = materialize_with(
-            docs.groupBy("doc_id", *named(**text_digest()))
-            .count()
-            .groupBy(*DIGEST)
-            .agg(*named(first_id=first.doc_id, n_first=first["count"], n_copies=F.sum("count"))),
-            repeated=F.count_if(F.col("n_first") > 1),
+        """Find the copies by the texts' digests."""
+        rows = _numbered(docs)
+        digests = materialize(
+            rows.select("row_no", "row.doc_id", "row.text").withColumns(text_digest()).drop("text")
         )
-        numbered, n_texts = with_position(texts, [F.asc_nulls_last("first_id"), *DIGEST], "text_no")
-        return DistinctTexts(docs, Lookup(numbered, DIGEST, n_texts), found["repeated"] > 0)
+        summary = named(text_no=F.min("row_no"), first_id=F.min("doc_id"), n_copies=F.count("*"))
+        repeated = digests.groupBy(*DIGEST).agg(*summary).where(F.col("n_copies") > 1)
+        copies = attach(digests, Lookup.materialize(repeated, *DIGEST), how="inner")
+        return DistinctTexts(rows, Lookup.materialize(copies.drop("doc_id", *DIGEST), "row_no"))
 
     def sample(self) -> DistinctTexts:
-        """The same catalogue over a small sample of the rows."""
-        return replace(self, docs=self.docs.sample(SAMPLE_FRACTION, seed=0))
+        """A small sample of the texts."""
+        return replace(self, rows=self.rows.sample(SAMPLE_FRACTION, seed=0))
 
     def each(self, **columns: Column) -> DataFrame:
-        """One row per text: its ``text_no`` and the given columns of its first row."""
-        firsts = self._rows(self.catalog, columns).where("is_first")
-        return firsts.select("text_no", *columns)
+        """One row per text: its ``text_no`` and the given functions of its ``text``."""
+        later = self.copies.with_frame(self.copies.frame.where("row_no > text_no")).select()
+        derived = self.rows.select("row_no", "row.text").select("row_no", *named(**columns))
+        return attach(derived, later, how="left_anti").withColumnRenamed("row_no", "text_no")
 
-    def with_text(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``text`` to a table that has one row per ``text_no``."""
-        entries = Lookup.materialize(self.catalog.frame.join(wanted, "text_no"), *DIGEST)
-        firsts = self._rows(entries, {"text": F.col("text")}).where("is_first")
-        return firsts.select(*wanted.columns, "text")
+    def with_column(self, name: str, wanted: DataFrame) -> DataFrame:
+        """Add a column of each text's first row to a table that has one row per ``text_no``."""
+        values = self.rows.select(F.col("row_no").alias("text_no"), f"row.{name}")
+        return attach(values, Lookup.materialize(wanted, "text_no"), how="inner")
 
     def all_rows(self, results: DataFrame) -> DataFrame:
-        """Every row, wrapped, with its catalogue entry, ``is_first`` and its text's results."""
-        entries = self.catalog.frame.join(results, "text_no", "left")
-        return self._rows(Lookup.materialize(entries, *DIGEST), {})
-
-    def _rows(self, entries: Lookup, columns: dict[str, Column]) -> DataFrame:
-        wrapped = wrap(self.docs, doc_id=F.col("doc_id"), **text_digest(), **columns)
-        rows = attach(wrapped, entries, how="inner")
-        rows = rows.withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("first_id")))
-        if not self.has_repeated_rows:
-            return rows
-        # Rows that are equal in id and text get numbers, and are stored so that they keep them.
-        is_tied = F.col("is_first") & (F.col("n_first") > 1)
-        tied = materialize(rows.where(is_tied).withColumn("tie", F.monotonically_increasing_id()))
-        winners = tied.groupBy("text_no").agg(F.min("tie").alias("winner"))
-        decided = attach(tied, Lookup.materialize(winners, "text_no"))
-        decided = decided.withColumn("is_first", F.col("tie") == F.col("winner"))
-        return rows.where(~is_tied).unionByName(decided.drop("tie", "winner"))
+        """Every row with ``text_no``, ``first_id``, ``n_copies`` and the results of its text."""
+        per_text = Lookup.materialize(results, "text_no")
+        singles = per_text.frame.withColumn("row_no", F.col("text_no"))
+        entries = attach(self.copies.frame, per_text).unionByName(
+            singles.join(self.copies.frame, "row_no", "anti"), allowMissingColumns=True
+        )
+        defaults = {"text_no": "row_no", "first_id": "row.doc_id", "n_copies": F.lit(1)}
+        return attach(self.rows, Lookup.materialize(entries, "row_no")).withColumns(
+            {name: F.coalesce(name, default) for name, default in defaults.items()}
+        )
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Ids that are unique integers serve as row numbers. Otherwise the rows have to be sorted."""
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if n_ids == n_rows and isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        return wrap(docs, row_no=F.col("doc_id").cast("bigint"))
+    rows = wrap(docs, doc_id=F.col("doc_id"), **text_digest(), origin=F.spark_partition_id())
+    numbered, _ = with_position(rows, [F.asc_nulls_last("doc_id"), *DIGEST, "origin"], "row_no")
+    return numbered.select("row", "row_no")
 
 
 def shared_keys(rows: DataFrame, sample: DataFrame, *order: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Two texts are linked if they agree in any sketch and a banded alignment confirms their edit
 similarity. Groups are the connected components of all such links, but the pairs of a bucket are
-never listed. Its texts are first aligned with its shortest, which settles a bucket of near copies
-of any size. Only texts that still lie in different groups are then screened against each other.
+never listed. Each text is first aligned with the shortest texts of a few of its buckets, which
+settles a bucket of near copies of any size. The texts of a bucket that still lie in different
+groups are then screened by a matrix product of their word counts, which loses no link.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.alignment import within_edits
@@ -20,13 +21,16 @@ from halfstar.llm.copies import DistinctTexts, bulky_lookup, shared_keys
 from halfstar.llm.frames import named, unwrap
 from halfstar.llm.words import Ragged, chain, run_starts, scramble, split_words, text_udf
 from halfstar.operators.graph import connected_components
-from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.storage import materialize
+from halfstar.operators.lookup import Lookup, attach, distinct_keys
+from halfstar.operators.ordering import top_k
+from halfstar.sources.storage import materialize, materialize_as_table
 
 _SKETCH_TYPE = "STRUCT<n_words: BIGINT, keys: ARRAY<BIGINT>>"
 _DETAILS_TYPE = "STRUCT<words: BINARY, profile: BINARY>"
 _PROFILE_BINS = 256
-_TILE_SIDE = 256
+_FIRST_PARTNERS = 3
+_TILE_SIDE = 4096
+_ROWS_PER_STEP = 16
 _ROUNDING = 1e-9
 
 
@@ -97,24 +101,28 @@ def group_near_duplicates(
     buckets = [_buckets(part, sketching) for part in (texts, texts.sample())]
     shared = shared_keys(*buckets, "n_words", "text_no")
     details = bulky_lookup(
-        texts.with_text(shared.select("text_no").distinct())
+        texts.with_column("text", shared.select("text_no").distinct())
         .withColumn("details", text_udf(_details, _DETAILS_TYPE)("text"))
         .select("text_no", "details.*"),
         "text_no",
     )
 
-    followers = shared.where(F.col("text_no") != F.col("leader.text_no"))
-    spokes = followers.where(F.col("leader.n_words") >= F.col("n_words") * similarity - _ROUNDING)
-    links = _confirmed(spokes.selectExpr("leader.text_no AS a", "text_no AS b"), details, similarity)
-    labels = connected_components(links).renamed(node="text_no")
+    links = _confirmed(_likeliest_pairs(shared, similarity), details, similarity)
+    labels = _group_labels(links)
 
-    bridges = _confirmed(_unsettled(followers, labels, details, similarity), details, similarity)
+    bridges = _confirmed(_unsettled(shared, labels, details, similarity), details, similarity)
     if not bridges.isEmpty():
         stars = labels.frame.selectExpr("label AS a", "text_no AS b")
-        labels = connected_components(stars.unionByName(bridges)).renamed(node="text_no")
+        labels = _group_labels(stars.unionByName(bridges))
     return _grouped_rows(texts, labels)
 
 
+def _group_labels(links: DataFrame) -> Lookup:
+    """Tables before and after keep the size estimates of one loop from compounding in the next."""
+    labels = connected_components(materialize_as_table(links)).renamed(node="text_no")
+    return labels.with_frame(materialize_as_table(labels.frame))
+
+
 def _buckets(texts: DistinctTexts, sketching: OrderMinHash) -> DataFrame:
     sketches = texts.each(sketch=text_udf(sketching, _SKETCH_TYPE)("text"))
     # Plain explode would make Spark add a filter that computes each sketch a second time.
@@ -133,14 +141,31 @@ def _details(texts: pa.Array) -> pa.Array:
     return pa.record_batch(columns).to_struct_array()
 
 
+def _likeliest_pairs(shared: DataFrame, similarity: float) -> DataFrame:
+    """Each text with the few leaders of a fitting length with which it shares the most buckets."""
+    pairs = (
+        shared.where(F.col("text_no") != F.col("leader.text_no"))
+        .where(F.col("leader.n_words") >= F.col("n_words") * similarity - _ROUNDING)
+        .groupBy(*named(a=F.col("leader.text_no"), b=F.col("text_no")))
+        .count()
+    )
+    return top_k(pairs, ["b"], [F.desc("count"), "a"], _FIRST_PARTNERS).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, details: Lookup, similarity: float) -> DataFrame:
     """Those of the pairs ``(a, b)`` of text numbers whose texts are similar enough."""
     distinct = materialize(pairs.distinct())
     if distinct.isEmpty():
         return distinct
-    sides = (details.select("words").renamed(text_no=end, words=f"words_{end}") for end in "ab")
-    aligned = attach(distinct, *sides).mapInArrow(partial(_align, similarity), distinct.schema)
-    return materialize(aligned)
+
+    def words_of(end: str) -> Lookup:
+        words = details.select("words").renamed(text_no=end, words=f"words_{end}")
+        if (needed := distinct_keys(distinct, end)).fits_broadcast:
+            return words.with_frame(attach(words.frame, needed, how="left_semi"))
+        return words
+
+    worded = attach(distinct, words_of("a"), words_of("b"))
+    return materialize(worded.mapInArrow(partial(_align, similarity), distinct.schema))
 
 
 def _align(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,16 +182,14 @@ def _edits(n_words: np.ndarray | int, similarity: float) -> np.ndarray:
     return np.floor(n_words * (1 - similarity) + _ROUNDING)
 
 
-def _unsettled(
-    followers: DataFrame, labels: Lookup, details: Lookup, similarity: float
-) -> DataFrame:
+def _unsettled(shared: DataFrame, labels: Lookup, details: Lookup, similarity: float) -> DataFrame:
     """The pairs that share a bucket but no group yet, and that their word counts don't rule out.
 
     Such a pair has a text outside the bucket's largest group. Tiles of bounded size set these
     outsiders against the whole bucket, so that even a huge bucket is spread over many tasks.
     """
     label = F.coalesce("label", "text_no").alias("label")
-    members = attach(followers, labels).select("key", "text_no", "n_words", label)
+    members = attach(shared, labels).select("key", "text_no", "n_words", label)
     main = F.max(F.struct("count", "label"))
     mixed = (
         members.groupBy("key", "label")
@@ -180,50 +203,60 @@ def _unsettled(
     n_rows, n_columns = (F.ceil(F.col(size) / _TILE_SIDE) for size in ("n_outside", "n"))
     row, column = (F.pmod(F.hash("text_no"), count) for count in (n_rows, n_columns))
 
-    def seat(tile_row: Column, tile_column: Column, asks: bool) -> Column:
-        return F.struct(*named(tile=tile_row * n_columns + tile_column, asks=F.lit(asks)))
-
-    asked = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda each: seat(each, column, False))
-    asking = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda each: seat(row, each, True))
-    seats = F.when(F.col("label") == F.col("main"), asked).otherwise(F.concat(asked, asking))
+    # A text is asked in every tile of its column. An outsider also asks in every tile of its row.
+    is_outsider = F.col("label") != F.col("main")
+    asked = F.sequence(column, column + (n_rows - 1) * n_columns, n_columns)
+    asking = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+    tiles = F.when(is_outsider, F.array_union(asked, asking)).otherwise(asked)
+    asks = is_outsider & (F.floor(F.col("tile") / n_columns) == row)
+    seat = F.struct("text_no", "n_words", "label", asks, "profile")
     return (
         attach(members, details.select("profile"))
-        .select("*", F.inline(seats))
+        .withColumn("tile", F.explode(tiles))
         .groupBy("key", "tile")
-        .agg(F.collect_list(F.struct("text_no", "n_words", "label", "asks", "profile")).alias("all"))
+        .agg(F.collect_list(seat).alias("seats"))
         .mapInArrow(partial(_screen_tiles, similarity), "a BIGINT, b BIGINT")
     )
 
 
 def _screen_tiles(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in (tile.values for batch in batches for tile in batch["all"]):
+    """An edit changes the bins' counts and the length by at most two in all.
+
+    The total change of the counts is at least the squared distance of their square roots, which
+    a matrix product gives for a whole tile. Only pairs within that bound get the exact total.
+    """
+    for tile in (tile.values for batch in batches for tile in batch["seats"]):
         numbers, sizes, labels, asks, packed = (
-            column.to_numpy(zero_copy_only=False) for column in tile.flatten()
+            column.to_numpy(zero_copy_only=False) for column in tile.sort(by="n_words").flatten()
         )
-        left, right = np.flatnonzero(asks)[:, None], np.flatnonzero(~asks)
-        allowed = _edits(np.maximum(sizes[left], sizes[right]), similarity)
-        surplus = np.abs(sizes[left] - sizes[right])
-        close = np.nonzero((labels[left] != labels[right]) & (surplus <= allowed))
-        left, right = left[close[0], 0], right[close[1]]
-
-        # An edit changes the bins' counts and the length by at most two in all.
         profiles = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _PROFILE_BINS)
-        changes = np.abs(profiles[left].astype(np.int16) - profiles[right]).sum(axis=1)
-        possible = changes + surplus[close] <= 2 * allowed[close]
-        if possible.any():
-            ends = np.sort([numbers[left[possible]], numbers[right[possible]]], axis=0)
-            yield pa.record_batch(list(ends), names=["a", "b"])
+        roots, totals = np.sqrt(profiles, dtype=np.float32), profiles.sum(axis=1, dtype=np.int64)
+        edits, askers = _edits(sizes, similarity), np.flatnonzero(asks)
+
+        for first in range(0, len(askers), _ROWS_PER_STEP):
+            rows = askers[first : first + _ROWS_PER_STEP]
+            shortest = np.searchsorted(sizes, sizes[rows[0]] - edits[rows[0]])
+            columns = slice(shortest, np.searchsorted(sizes - edits, sizes[rows[-1]], "right"))
+            room = 2 * np.maximum(edits[rows, None], edits[columns])
+            room -= np.abs(sizes[rows, None] - sizes[columns])
+            least = totals[rows, None] + totals[columns] - 2 * roots[rows] @ roots[columns].T
+            close = np.nonzero((labels[rows, None] != labels[columns]) & (least < room + 1))
+            left, right = rows[close[0]], shortest + close[1]
+            changes = np.abs(profiles[left].astype(np.int16) - profiles[right]).sum(axis=1)
+            if (possible := changes <= room[close]).any():
+                ends = np.sort([numbers[left[possible]], numbers[right[possible]]], axis=0)
+                yield pa.record_batch(list(ends), names=["a", "b"])
 
 
 def _grouped_rows(texts: DistinctTexts, labels: Lookup) -> DataFrame:
-    linked = materialize(texts.catalog.frame.join(labels.frame, "text_no"))
-    groups = linked.groupBy("label").agg(
-        *named(head=F.min("text_no"), head_id=F.min("first_id"), n_rows=F.sum("n_copies"))
-    )
-    results = attach(linked.select("text_no", "label"), Lookup.materialize(groups, "label"))
+    n_copies = texts.copies.frame.selectExpr("row_no AS text_no", "n_copies")
+    linked = texts.with_column("doc_id", labels.frame).join(n_copies, "text_no", "left")
+    n_rows = F.sum(F.coalesce("n_copies", F.lit(1)))
+    summary = named(head=F.min("text_no"), head_id=F.min("doc_id"), n_rows=n_rows)
+    groups = Lookup.materialize(linked.groupBy("label").agg(*summary), "label")
     return unwrap(
-        texts.all_rows(results.drop("label")),
+        texts.all_rows(attach(labels.frame, groups).drop("label")),
         group_id=F.coalesce("head_id", "first_id"),
         group_size=F.coalesce("n_rows", "n_copies"),
-        keep=F.col("is_first") & (F.coalesce("head", "text_no") == F.col("text_no")),
+        keep=F.coalesce("head", "text_no") == F.col("row_no"),
     )

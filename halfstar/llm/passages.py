@@ -143,7 +143,7 @@ def _excerpts(
         .select("text_no", "stretches.first", "stretches.last")
     )
     schema = "text_no BIGINT, first BIGINT, last BIGINT, words ARRAY<INT>"
-    cut = texts.with_text(wanted).mapInArrow(partial(_cut_excerpts, min_words), schema)
+    cut = texts.with_column("text", wanted).mapInArrow(partial(_cut_excerpts, min_words), schema)
     return bulky_lookup(cut, *_STRETCH)
 
 
@@ -276,7 +276,7 @@ def _cut_rows(texts: DistinctTexts, spans: DataFrame, min_words: int) -> DataFra
     )
     everything, nothing = (F.lit(ends).cast("array<bigint>") for ends in ([0, 2**31], []))
     earliest = F.when(F.col("n_copies") > 1, everything).otherwise(F.coalesce("earliest", nothing))
-    later = F.when(~F.col("is_first"), everything).otherwise(F.coalesce("later", nothing))
+    later = F.when(F.expr("row_no > text_no"), everything).otherwise(F.coalesce("later", nothing))
     outcome = text_udf(partial(_cut, min_words), _OUTCOME_TYPE)("row.text", earliest, later)
     rows = texts.all_rows(lists).select("row", outcome.alias("outcome"))
     names = rows.schema["outcome"].dataType.names

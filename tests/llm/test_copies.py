@@ -8,7 +8,7 @@ def test_a_frequent_key_is_spread_over_tasks_and_still_has_one_leader(spark, mon
     loads, store = [], copies.materialize_as_table
 
     def watched(frame):
-        loads.extend(row[1] for row in frame.groupBy("key", "piece").count().collect())
+        loads.extend(row["count"] for row in frame.groupBy("key", "piece").count().collect())
         return store(frame)
 
     monkeypatch.setattr(copies, "materialize_as_table", watched)
