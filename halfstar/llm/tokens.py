@@ -25,6 +25,8 @@ from halfstar.sources.storage import materialize, qualified, read_table, write_t
 _SLICE_BYTES = 2**22
 _CALL_BYTES = 2**16
 _REMEMBERED_BYTES = 2**24
+_WORDS_PER_LINE = 64
+_MARKER = "\x01"
 _READ_IDS = 2**20
 
 
@@ -117,7 +119,7 @@ class _WordEncoder:
         places[new] = len(self._words) + np.arange(len(new))
 
         new_words, old = words.take(new), self._ids
-        ids = _encode(self._tokenizer, new_words)
+        ids = self._encode_words(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = Ragged(
             np.concatenate((old.values, ids.values)),
@@ -125,6 +127,21 @@ class _WordEncoder:
         )
         return places
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """A call per word is slow, so words are encoded in long lines, with a marker after each.
+
+        If the marker is not one id that no word has as well, they go one by one after all.
+        """
+        marker = self._tokenizer.encode(_MARKER, add_special_tokens=False).ids
+        marked = pc.binary_join_element_wise(words, _MARKER, " ")
+        line_ends = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(line_ends, marked), " ")
+        ids = _encode(self._tokenizer, lines).values
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return _encode(self._tokenizer, words)
+        return Ragged.of_sizes(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = _encode(self._tokenizer, self._words)
