@@ -5,6 +5,17 @@ import numpy as np
 _FIRST_SLACK = 256
 
 
+def is_similar(first: bytes, second: bytes, similarity: float) -> bool:
+    """Whether two sequences of 32-bit word hashes have at least the given edit similarity."""
+    sequences = [np.frombuffer(words, np.uint32) for words in (first, second)]
+    return within_edits(*sequences, int(allowed_edits(max(map(len, sequences)), similarity)))
+
+
+def allowed_edits(n_words: np.ndarray | int, similarity: float) -> np.ndarray:
+    """The edit distance up to which two texts are similar, if the longer has ``n_words``."""
+    return np.floor(n_words * (1 - similarity) + 1e-9)
+
+
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions make the two equal.
 

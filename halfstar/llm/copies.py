@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from halfstar.llm.frames import DIGEST, named, shuffle_partitions, text_digest, wrap
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.operators.ordering import with_position
 from halfstar.sources.storage import materialize, materialize_as_table, materialize_with
 
@@ -125,3 +125,11 @@ def bulky_lookup(table: DataFrame, *keys: str) -> Lookup:
     """Store a table of long values. Its bytes go unmeasured, so they are never broadcast."""
     stored = materialize_as_table(table)
     return Lookup(stored, keys, stored.count())
+
+
+def only_needed(bulky: Lookup, rows: DataFrame) -> Lookup:
+    """Leave out the entries that no row refers to, if that takes no shuffle of the entries."""
+    needed = distinct_keys(rows, *bulky.keys)
+    if not needed.fits_broadcast:
+        return bulky
+    return bulky.with_frame(attach(bulky.frame, needed, how="left_semi"))

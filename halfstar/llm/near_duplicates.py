@@ -1,90 +1,30 @@
-"""Near-duplicate documents by Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019).
+"""Groups of exact and near copies among documents.
 
-Two texts are linked if they agree in any sketch and a banded alignment confirms their edit
-similarity. Groups are the connected components of all such links, but the pairs of a bucket are
-never listed. Each text is first aligned with the shortest texts of a few of its buckets, which
-settles a bucket of near copies of any size. The texts of a bucket that still lie in different
-groups are then screened by a matrix product of their word counts, which loses no link.
+Two texts are linked if they agree in any Order MinHash sketch and a banded alignment confirms their
+edit similarity. Groups are the connected components of all such links, but the pairs of a bucket
+are never listed. Each text is first aligned with the shortest texts of a few of its buckets, which
+gathers near copies however many there are. Then only the links between groups are left to find.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.alignment import within_edits
-from halfstar.llm.copies import DistinctTexts, bulky_lookup, shared_keys
+from halfstar.llm.alignment import is_similar
+from halfstar.llm.bucket_tiles import DETAILS_TYPE, links_between_groups, text_details
+from halfstar.llm.copies import DistinctTexts, bulky_lookup, only_needed, shared_keys
 from halfstar.llm.frames import named, unwrap
-from halfstar.llm.words import Ragged, chain, run_starts, scramble, split_words, text_udf
+from halfstar.llm.order_minhash import SKETCH_TYPE, OrderMinHash
+from halfstar.llm.words import text_udf
 from halfstar.operators.graph import connected_components
-from halfstar.operators.lookup import Lookup, attach, distinct_keys
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top_k
 from halfstar.sources.storage import materialize, materialize_as_table
 
-_SKETCH_TYPE = "STRUCT<n_words: BIGINT, keys: ARRAY<BIGINT>>"
-_DETAILS_TYPE = "STRUCT<words: BINARY, profile: BINARY>"
-_PROFILE_BINS = 256
 _FIRST_PARTNERS = 3
-_TILE_SIDE = 4096
-_ROWS_PER_STEP = 16
-_ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class OrderMinHash:
-    """Each of ``n_sketches`` hash functions picks the ``picks`` least k-mers, kept in text order.
-
-    A k-mer is labelled with the number of its earlier occurrences, so repetition counts as well.
-    Texts whose k-mers have Jaccard similarity J and keep their order agree in one sketch with a
-    probability of about ``J ** picks``. With the defaults, a pair with every tenth word replaced at
-    random is nearly always found, and one with every fifth about nine times in ten.
-    """
-
-    kmer_words: int = 5
-    picks: int = 2
-    n_sketches: int = 64
-    seed: int = 0
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of words, and one key per sketch."""
-        words = split_words(texts)
-        kmers = self._labelled_kmers(words)
-        firsts, lasts = kmers.bounds[:-1], kmers.bounds[1:] - 1
-        low_bits = np.uint64(2**32 - 1)
-        # A minimum carries its k-mer's place in the low bits, which a product leaves at zero.
-        high, places = kmers.values & ~low_bits, np.arange(len(kmers.values), dtype=np.uint64)
-
-        factors = np.random.default_rng(self.seed).integers(2**63, size=self.n_sketches) | 1
-        keys = np.tile(factors.astype(np.uint64), (len(words), 1))
-        picked = np.empty((self.picks, *keys.shape), np.int64)
-        for sketch, factor in enumerate(keys[0]):
-            ranked = high * factor + places
-            for pick in picked:
-                least = (np.minimum.reduceat(ranked, firsts) & low_bits).astype(np.int64)
-                # A text that has run out of k-mers repeats its last.
-                pick[:, sketch] = np.minimum(least, lasts)
-                ranked[pick[:, sketch]] = np.iinfo(np.uint64).max
-        for pick in np.sort(picked, axis=0):
-            keys = chain(keys, kmers.values[pick])
-        lists = Ragged.of_sizes(keys.ravel(), np.full(len(words), self.n_sketches)).to_arrow()
-        return pa.StructArray.from_arrays([words.sizes, lists], ["n_words", "keys"])
-
-    def _labelled_kmers(self, words: Ragged) -> Ragged:
-        """A text that is shorter than a k-mer is padded to one."""
-        missing = np.maximum(self.kmer_words - words.sizes, 0)
-        padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)
-        kmers = Ragged.of_sizes(padded, words.sizes + missing).shingles(self.kmer_words)
-
-        per_text = kmers.values ^ scramble(kmers.owners)
-        order = np.argsort(per_text, kind="stable")
-        starts = run_starts(per_text[order])
-        earlier = np.empty(len(order), np.int64)
-        earlier[order] = np.arange(len(order)) - starts.repeat(np.diff(starts, append=len(order)))
-        return Ragged(chain(kmers.values, earlier), kmers.bounds)
 
 
 def group_near_duplicates(
@@ -102,150 +42,56 @@ def group_near_duplicates(
     shared = shared_keys(*buckets, "n_words", "text_no")
     details = bulky_lookup(
         texts.with_column("text", shared.select("text_no").distinct())
-        .withColumn("details", text_udf(_details, _DETAILS_TYPE)("text"))
+        .withColumn("details", text_udf(text_details, DETAILS_TYPE)("text"))
         .select("text_no", "details.*"),
         "text_no",
     )
+    labels = _group_labels(_confirmed(_likeliest_pairs(shared, similarity), details, similarity))
 
-    links = _confirmed(_likeliest_pairs(shared, similarity), details, similarity)
-    labels = _group_labels(links)
-
-    bridges = _confirmed(_unsettled(shared, labels, details, similarity), details, similarity)
+    label = F.coalesce("label", "text_no").alias("label")
+    members = attach(shared, labels).select("key", "text_no", "n_words", label)
+    bridges = links_between_groups(members, details, similarity)
     if not bridges.isEmpty():
         stars = labels.frame.selectExpr("label AS a", "text_no AS b")
         labels = _group_labels(stars.unionByName(bridges))
     return _grouped_rows(texts, labels)
 
 
-def _group_labels(links: DataFrame) -> Lookup:
-    """Tables before and after keep the size estimates of one loop from compounding in the next."""
-    labels = connected_components(materialize_as_table(links)).renamed(node="text_no")
-    return labels.with_frame(materialize_as_table(labels.frame))
-
-
 def _buckets(texts: DistinctTexts, sketching: OrderMinHash) -> DataFrame:
-    sketches = texts.each(sketch=text_udf(sketching, _SKETCH_TYPE)("text"))
+    sketches = texts.each(sketch=text_udf(sketching, SKETCH_TYPE)("text"))
     # Plain explode would make Spark add a filter that computes each sketch a second time.
     return sketches.select("text_no", "sketch.n_words", F.explode_outer("sketch.keys").alias("key"))
 
 
-def _details(texts: pa.Array) -> pa.Array:
-    """Each text's words as 32-bit hashes, and how many of them fall in each bin, up to 255."""
-    words = split_words(texts)
-    cells = words.owners * _PROFILE_BINS + (words.values % _PROFILE_BINS).astype(np.int64)
-    counts = np.bincount(cells, minlength=len(words) * _PROFILE_BINS).clip(max=255)
-    columns = {
-        "words": [words[text].astype(np.uint32).tobytes() for text in range(len(words))],
-        "profile": [row.tobytes() for row in counts.astype(np.uint8).reshape(-1, _PROFILE_BINS)],
-    }
-    return pa.record_batch(columns).to_struct_array()
-
-
 def _likeliest_pairs(shared: DataFrame, similarity: float) -> DataFrame:
     """Each text with the few leaders of a fitting length with which it shares the most buckets."""
     pairs = (
         shared.where(F.col("text_no") != F.col("leader.text_no"))
-        .where(F.col("leader.n_words") >= F.col("n_words") * similarity - _ROUNDING)
+        .where(F.col("leader.n_words") >= F.col("n_words") * similarity)
         .groupBy(*named(a=F.col("leader.text_no"), b=F.col("text_no")))
         .count()
     )
-    return top_k(pairs, ["b"], [F.desc("count"), "a"], _FIRST_PARTNERS).select("a", "b")
+    return materialize(top_k(pairs, ["b"], [F.desc("count"), "a"], _FIRST_PARTNERS)["a", "b"])
 
 
 def _confirmed(pairs: DataFrame, details: Lookup, similarity: float) -> DataFrame:
     """Those of the pairs ``(a, b)`` of text numbers whose texts are similar enough."""
-    distinct = materialize(pairs.distinct())
-    if distinct.isEmpty():
-        return distinct
-
-    def words_of(end: str) -> Lookup:
-        words = details.select("words").renamed(text_no=end, words=f"words_{end}")
-        if (needed := distinct_keys(distinct, end)).fits_broadcast:
-            return words.with_frame(attach(words.frame, needed, how="left_semi"))
-        return words
-
-    worded = attach(distinct, words_of("a"), words_of("b"))
-    return materialize(worded.mapInArrow(partial(_align, similarity), distinct.schema))
+    sides = (details.select("words").renamed(text_no=end, words=f"words_{end}") for end in "ab")
+    worded = attach(pairs, *(only_needed(words, pairs) for words in sides))
+    return worded.mapInArrow(partial(_align, similarity), pairs.schema)
 
 
 def _align(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def is_similar(*packed: pa.Scalar) -> bool:
-        first, second = (np.frombuffer(words.as_py(), np.uint32) for words in packed)
-        return within_edits(first, second, int(_edits(max(len(first), len(second)), similarity)))
-
     for batch in batches:
-        verdicts = pa.array(map(is_similar, batch["words_a"], batch["words_b"]), pa.bool_())
+        pairs = zip(batch["words_a"], batch["words_b"], strict=True)
+        verdicts = [is_similar(a.as_py(), b.as_py(), similarity) for a, b in pairs]
         yield batch.select(["a", "b"]).filter(verdicts)
 
 
-def _edits(n_words: np.ndarray | int, similarity: float) -> np.ndarray:
-    return np.floor(n_words * (1 - similarity) + _ROUNDING)
-
-
-def _unsettled(shared: DataFrame, labels: Lookup, details: Lookup, similarity: float) -> DataFrame:
-    """The pairs that share a bucket but no group yet, and that their word counts don't rule out.
-
-    Such a pair has a text outside the bucket's largest group. Tiles of bounded size set these
-    outsiders against the whole bucket, so that even a huge bucket is spread over many tasks.
-    """
-    label = F.coalesce("label", "text_no").alias("label")
-    members = attach(shared, labels).select("key", "text_no", "n_words", label)
-    main = F.max(F.struct("count", "label"))
-    mixed = (
-        members.groupBy("key", "label")
-        .count()
-        .groupBy("key")
-        .agg(*named(main=main.label, n=F.sum("count"), n_outside=F.sum("count") - main["count"]))
-        .where(F.col("n_outside") > 0)
-    )
-    members = materialize(attach(members, Lookup.materialize(mixed, "key"), how="inner"))
-
-    n_rows, n_columns = (F.ceil(F.col(size) / _TILE_SIDE) for size in ("n_outside", "n"))
-    row, column = (F.pmod(F.hash("text_no"), count) for count in (n_rows, n_columns))
-
-    # A text is asked in every tile of its column. An outsider also asks in every tile of its row.
-    is_outsider = F.col("label") != F.col("main")
-    asked = F.sequence(column, column + (n_rows - 1) * n_columns, n_columns)
-    asking = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    tiles = F.when(is_outsider, F.array_union(asked, asking)).otherwise(asked)
-    asks = is_outsider & (F.floor(F.col("tile") / n_columns) == row)
-    seat = F.struct("text_no", "n_words", "label", asks, "profile")
-    return (
-        attach(members, details.select("profile"))
-        .withColumn("tile", F.explode(tiles))
-        .groupBy("key", "tile")
-        .agg(F.collect_list(seat).alias("seats"))
-        .mapInArrow(partial(_screen_tiles, similarity), "a BIGINT, b BIGINT")
-    )
-
-
-def _screen_tiles(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An edit changes the bins' counts and the length by at most two in all.
-
-    The total change of the counts is at least the squared distance of their square roots, which
-    a matrix product gives for a whole tile. Only pairs within that bound get the exact total.
-    """
-    for tile in (tile.values for batch in batches for tile in batch["seats"]):
-        numbers, sizes, labels, asks, packed = (
-            column.to_numpy(zero_copy_only=False) for column in tile.sort(by="n_words").flatten()
-        )
-        profiles = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _PROFILE_BINS)
-        roots, totals = np.sqrt(profiles, dtype=np.float32), profiles.sum(axis=1, dtype=np.int64)
-        edits, askers = _edits(sizes, similarity), np.flatnonzero(asks)
-
-        for first in range(0, len(askers), _ROWS_PER_STEP):
-            rows = askers[first : first + _ROWS_PER_STEP]
-            shortest = np.searchsorted(sizes, sizes[rows[0]] - edits[rows[0]])
-            columns = slice(shortest, np.searchsorted(sizes - edits, sizes[rows[-1]], "right"))
-            room = 2 * np.maximum(edits[rows, None], edits[columns])
-            room -= np.abs(sizes[rows, None] - sizes[columns])
-            least = totals[rows, None] + totals[columns] - 2 * roots[rows] @ roots[columns].T
-            close = np.nonzero((labels[rows, None] != labels[columns]) & (least < room + 1))
-            left, right = rows[close[0]], shortest + close[1]
-            changes = np.abs(profiles[left].astype(np.int16) - profiles[right]).sum(axis=1)
-            if (possible := changes <= room[close]).any():
-                ends = np.sort([numbers[left[possible]], numbers[right[possible]]], axis=0)
-                yield pa.record_batch(list(ends), names=["a", "b"])
+def _group_labels(links: DataFrame) -> Lookup:
+    """Tables before and after keep the size estimates of one loop from compounding in the next."""
+    labels = connected_components(materialize_as_table(links)).renamed(node="text_no")
+    return labels.with_frame(materialize_as_table(labels.frame))
 
 
 def _grouped_rows(texts: DistinctTexts, labels: Lookup) -> DataFrame:
