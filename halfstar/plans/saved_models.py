@@ -15,6 +15,7 @@ from halfstar.sources.storage import (
     is_complete,
     job_folder,
     mark_complete,
+    next_version,
 )
 from halfstar.sources.tables import Tables
 
@@ -24,14 +25,29 @@ TUNING_SETTING = "spark.halfstar.tuning"
 _Model = TypeVar("_Model", BiasModel, FactorModel)
 
 
+def publish(spark: SparkSession, model: BiasModel | FactorModel, folder: str) -> str:
+    """Save a new version of the folder's ``model``, which readers get only once it is whole."""
+    path = next_version(spark, folder, "model")
+    model.save(path)
+    mark_complete(spark, path)
+    return path
+
+
+def saved_path(spark: SparkSession, folder: str, fit: Callable[[], BiasModel | FactorModel]) -> str:
+    """Where the folder's current model is. One is fitted and published only if there is none.
+
+    The folder may also be a finished model itself, such as that of a study.
+    """
+    if is_complete(spark, folder):
+        return folder
+    return current_version(spark, folder, "model") or publish(spark, fit(), folder)
+
+
 def saved_once(
     spark: SparkSession, folder: str, kind: type[_Model], fit: Callable[[], _Model]
 ) -> _Model:
-    """The model as stored in the folder. It is fitted and saved only if none is complete there."""
-    if not is_complete(spark, folder):
-        fit().save(folder)
-        mark_complete(spark, folder)
-    return kind.load(spark, folder)
+    """The model at :func:`saved_path`."""
+    return kind.load(spark, saved_path(spark, folder, fit))
 
 
 def tuning_folder(spark: SparkSession) -> str:
@@ -58,7 +74,6 @@ def train(tables: Tables) -> FactorModel:
     return fit_factor_model(usable(tables.ratings), tables.movies, settings)
 
 
-def factor_model(tables: Tables, folder: str | None = None) -> FactorModel:
-    """The saved factor model, by default that of :func:`model_folder`, trained first if need be."""
-    folder = folder or model_folder(tables.spark)
-    return saved_once(tables.spark, folder, FactorModel, lambda: train(tables))
+def factor_model(tables: Tables) -> FactorModel:
+    """The factor model of :func:`model_folder`, trained first if need be."""
+    return saved_once(tables.spark, model_folder(tables.spark), FactorModel, lambda: train(tables))

@@ -9,12 +9,19 @@ from halfstar.operators.entities import stack_sides, usable
 from halfstar.operators.spectrum import singular_values
 from halfstar.plans.maintenance import admit_new_users
 from halfstar.plans.modelling import rank_models, validate
-from halfstar.plans.saved_models import factor_model, model_folder, train, tuning_folder
+from halfstar.plans.saved_models import (
+    factor_model,
+    model_folder,
+    publish,
+    saved_path,
+    train,
+    tuning_folder,
+)
 from halfstar.plans.service import ModelService, retrain_and_compare
 from halfstar.plans.stages import Stages
 from halfstar.plans.study import run_study
 from halfstar.session import small_frame
-from halfstar.sources.storage import job_folder, mark_complete
+from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
 
 
@@ -36,9 +43,8 @@ def mf_tune(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mf_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factorize the bias residuals into one vector per user and per movie, and save the model."""
-    model, folder = train(Tables(spark, sf_dir)), model_folder(spark)
-    model.save(folder)
-    mark_complete(spark, folder)
+    model = train(Tables(spark, sf_dir))
+    publish(spark, model, model_folder(spark))
     return stack_sides(
         model.users.select("user_n", "user_factors").frame,
         model.items.select("item_n", "item_factors").frame,
@@ -59,9 +65,8 @@ def mf_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mf_fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add users who joined after training to the saved model, without retraining it."""
     tables = Tables(spark, sf_dir)
-    folder = model_folder(spark)
-    factor_model(tables, folder)
-    newcomers = admit_new_users(folder, tables.read("rating_feed"))
+    saved = saved_path(spark, model_folder(spark), lambda: train(tables))
+    newcomers = admit_new_users(saved, tables.read("rating_feed"))
     return newcomers.withColumnsRenamed(
         {"user_n": "n", "user_effect": "effect", "user_factors": "factors"}
     )

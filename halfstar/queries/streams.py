@@ -1,6 +1,7 @@
-"""Queries that run a streaming job until it has caught up, and return the table it keeps."""
+"""Queries that run a streaming job until it has caught up, and return the table it keeps.
 
-from collections.abc import Callable
+A stream's model is saved beside its tables, and a restarted job keeps it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +31,6 @@ from halfstar.streaming.monitors import (
 from halfstar.streaming.serving import answer_requests, match_outcomes
 
 
-def _published(spark: SparkSession, fit: Callable[[], BiasModel], folder: str) -> BiasModel:
-    """The model as stored beside the stream's tables. A restarted job keeps it."""
-    return saved_once(spark, f"{folder}/model", BiasModel, fit)
-
-
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse raw rating lines as they arrive, into a table of ratings and a quarantine."""
     lines = Tables(spark, sf_dir).stream("rating_lines")
@@ -95,7 +91,7 @@ def stream_daily_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the stored bias model's error on incoming ratings, day by day, against the target."""
     tables = Tables(spark, sf_dir)
     log, folder = usable(tables.ratings), job_folder(spark, "daily-error")
-    model = _published(spark, lambda: fit_genre_model(log, tables.movies), folder)
+    model = saved_once(spark, folder, BiasModel, lambda: fit_genre_model(log, tables.movies))
     return track_daily_error(model, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -113,7 +109,7 @@ def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer a stream of prediction requests from the stored regularized model."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "answers")
-    model = _published(spark, lambda: fit_regularized(usable(tables.ratings)), folder)
+    model = saved_once(spark, folder, BiasModel, lambda: fit_regularized(usable(tables.ratings)))
     return answer_requests(model, tables.stream("score_requests"), folder).catch_up()
 
 
@@ -129,7 +125,7 @@ def stream_request_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match each prediction request with the ratings that follow it within a day."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "outcomes")
-    model = _published(spark, lambda: fit_regularized(usable(tables.ratings)), folder)
+    model = saved_once(spark, folder, BiasModel, lambda: fit_regularized(usable(tables.ratings)))
     requests, feed = tables.stream("score_requests"), tables.stream("rating_feed")
     return match_outcomes(model, requests, feed, folder).catch_up()
 
@@ -148,7 +144,7 @@ def stream_user_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each active user's bias current, with the mean and the movie effects held fixed."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "user-effects")
-    model = _published(spark, lambda: fit_biases(usable(tables.ratings)), folder)
+    model = saved_once(spark, folder, BiasModel, lambda: fit_biases(usable(tables.ratings)))
     return track_user_effects(model, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -163,6 +159,6 @@ def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the saved factor model current from the feed, for old and new users and movies."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "live-factor-model")
-    trained = saved_once(spark, f"{folder}/model", FactorModel, lambda: factor_model(tables))
+    trained = saved_once(spark, folder, FactorModel, lambda: factor_model(tables))
     live = LiveFactorModel(trained, folder)
     return live.follow(tables.stream("rating_feed"), tables.movies).catch_up()

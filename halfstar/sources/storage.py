@@ -94,8 +94,7 @@ def carry_over(frame: DataFrame, step: int) -> DataFrame:
 def write_table(frame: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Store the frame as the new version of the table ``name``, and return the stored rows."""
     spark = frame.sparkSession
-    number = max(_version_numbers(spark, f"{folder}/{name}"), default=0) + 1
-    path = f"{folder}/{name}/v{number}"
+    path = next_version(spark, folder, name)
     frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     # Spark normally leaves this marker itself, but clusters can turn that off.
     mark_complete(spark, path)
@@ -130,6 +129,11 @@ def current_version(spark: SparkSession, folder: str, name: str) -> str | None:
     return f"{folder}/{name}/v{max(numbers)}" if numbers else None
 
 
+def next_version(spark: SparkSession, folder: str, name: str) -> str:
+    """The unused folder for a table's next version. It counts once it is marked complete."""
+    return f"{folder}/{name}/v{max(_version_numbers(spark, f'{folder}/{name}'), default=0) + 1}"
+
+
 def literal(path: str) -> str:
     """The pattern that matches just this path. Spark's readers take every path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -66,11 +66,11 @@ def test_tuning_tries_every_rank_twice_and_its_winner_beats_zero(candidates, one
 def test_one_tuned_model_serves_all_queries(spark, run, job, candidates, predictions):
     assert run(recommendations.mf_recommend).count() > 0
     assert run(recommendations.mf_similar_items).count() > 0
-    settings = FactorModel.load(spark, f"{job}/factor-model").settings
+    settings = FactorModel.load(spark, f"{job}/factor-model/model/v1").settings
     assert [(row.rank, row.setting) for row in candidates if row.is_best] == [
         (settings.rank, settings.description)
     ]
-    assert [path.name for path in Path(job, "factor-model", "users").iterdir()] == ["v1"]
+    assert [path.name for path in Path(job, "factor-model", "model").iterdir()] == ["v1"]
 
 
 def test_the_validation_counts_and_judges_the_predictions(spark, run, job, predictions, one_row):
