@@ -130,15 +130,14 @@ def connected_components(links: DataFrame) -> Lookup:
         )
         merges.append(leaders)
         moved = attach(links, *(leaders.renamed(node=end, leader=f"new_{end}") for end in "ab"))
-        links, size = materialize_with(
+        remaining = Lookup.materialize(
             moved.where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct(),
-            n_links=F.count("*"),
+            .distinct()
         )
-        if size["n_links"] == 0:
+        if remaining.n_rows == 0:
             break
-        links = carry_over(links, len(merges))
+        links = carry_over(remaining.frame, len(merges))
 
     labels = merges.pop().renamed(leader="label")
     for leaders in reversed(merges):

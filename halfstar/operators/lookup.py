@@ -23,6 +23,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 TILE_ROWS = 2_048
 
 _SLOT_BYTES = 8
+_MIN_TASK_BYTES = 2**20
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _SAMPLE_FRACTION = 0.01
 # A frequent key is cut into pieces of at most this share of an average shuffle partition.
@@ -43,9 +44,15 @@ class Lookup:
 
     @classmethod
     def materialize(cls, frame: DataFrame, *keys: str) -> Lookup:
-        """Compute a derived table once, measuring it on the way."""
+        """Compute a derived table once, measuring it on the way.
+
+        A small table is then read by few tasks, however many wrote it.
+        """
         stored, size = materialize_with(frame, **_size_metrics(frame))
-        return cls(stored, keys, size.pop("_n_rows"), size)
+        lookup = cls(stored, keys, size.pop("_n_rows"), size)
+        if lookup.n_bytes == math.inf:
+            return lookup
+        return lookup.with_frame(stored.coalesce(lookup.n_bytes // _MIN_TASK_BYTES + 1))
 
     @classmethod
     def measure(cls, frame: DataFrame, *keys: str) -> Lookup:
@@ -82,15 +89,25 @@ class Lookup:
         return Lookup.materialize(attach(self.frame, wanted, how="left_semi"), *self.keys)
 
     @property
-    def fits_broadcast(self) -> bool:
-        """Whether the uncompressed rows are known to be within the session's broadcast limit."""
-        settings = self.frame.sparkSession.conf
-        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    def n_bytes(self) -> float:
+        """A bound on the size of the uncompressed rows; infinite if a column is unmeasured."""
         size = self.n_rows * _SLOT_BYTES * (len(self.frame.columns) + 1)
         for column in self.frame.schema:
             if not isinstance(column.dataType, _FIXED_WIDTH):
                 size += self.column_bytes.get(column.name, math.inf)
-        return size <= limit
+        return size
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the uncompressed rows are known to be within the session's broadcast limit."""
+        settings = self.frame.sparkSession.conf
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.n_bytes <= limit
+
+
+def materialize_compactly(frame: DataFrame) -> DataFrame:
+    """Compute a frame once. If it turns out small, later steps take few tasks for it."""
+    return Lookup.materialize(frame).frame
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> Lookup:
@@ -169,9 +186,9 @@ def _frequent_keys(facts: DataFrame, lookup: Lookup) -> DataFrame:
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total_pieces = math.ceil(partitions / _PIECE_SHARE)
     sample = facts.select(_fingerprint(lookup).alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts, sampled = materialize_with(sample.groupBy("_key").count(), rows=F.sum("count"))
-    pieces = F.ceil(F.col("count") / (sampled["rows"] or 1) * total_pieces).cast("int")
-    return counts.select("_key", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    stored = Lookup.materialize(sample)
+    pieces = F.ceil(F.count("*") / (stored.n_rows or 1) * total_pieces).cast("int")
+    return stored.frame.groupBy("_key").agg(pieces.alias("_pieces")).where(F.col("_pieces") > 1)
 
 
 def _salted_join(
