@@ -23,7 +23,7 @@ from halfstar.llm.words import BY_PUNCTUATION, Ragged, slices, split_words, text
 
 # Spellings that count as the same word.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
-# No-break space, copyright and registered signs, and typographic spaces, dashes, quotes and bullets.
+# No-break space, copyright and registered signs; typographic spaces, dashes, quotes and bullets.
 _TYPOGRAPHY = r"[\x{00A0}\x{00A9}\x{00AE}\x{2000}-\x{2029}]"
 _SPANS_AT_ONCE = 2**18
 _MATCHES = pa.list_(

@@ -173,8 +173,8 @@ def _page_record(
 def _read_files(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     paths = (path for batch in batches for path in batch["path"].to_pylist())
     rows = (row for path in paths for row in _file_rows(path, max_bytes))
-    for group in in_groups(rows, lambda row: _ROW_BYTES + row.get("payload_bytes", 0), _GROUP_BYTES):
-        yield pa.RecordBatch.from_pylist(group, _RECORD)
+    groups = in_groups(rows, lambda row: _ROW_BYTES + row.get("payload_bytes", 0), _GROUP_BYTES)
+    return (pa.RecordBatch.from_pylist(group, _RECORD) for group in groups)
 
 
 def _file_rows(path: str, max_bytes: int) -> Iterator[dict[str, Any]]:

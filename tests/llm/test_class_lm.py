@@ -45,8 +45,8 @@ def test_exchange_separates_parts_of_speech(spark):
     classes = [set(class_of(model, " ".join(part))[:-1]) for part in PARTS_OF_SPEECH]
     assert sum(map(len, classes)) == len(set.union(*classes))
 
-    trials = ["my owl runs", "runs owl my", "qq zz jj"]
-    scores = dict(model.score(documents(spark, enumerate(trials))).select("doc_id", "score").collect())
+    trials = documents(spark, enumerate(["my owl runs", "runs owl my", "qq zz jj"]))
+    scores = dict(model.score(trials).select("doc_id", "score").collect())
     assert scores[0] > scores[1] + 3 and scores[1] > scores[2]
 
 

@@ -61,7 +61,8 @@ def test_no_verbatim_repeat_is_missed_among_looser_variants(shuffling_spark):
     for doc_id, row in rows.items():
         assert (places(row.repeated), places(row.removed)) == (repeated[doc_id], removed[doc_id])
         assert (row.n_repeated, row.n_removed) == (len(repeated[doc_id]), len(removed[doc_id]))
-        assert row.text.split() == [w for i, w in enumerate(texts[doc_id]) if i not in removed[doc_id]]
+        kept = [word for place, word in enumerate(texts[doc_id]) if place not in removed[doc_id]]
+        assert row.text.split() == kept
 
 
 def test_near_repeats_go_and_short_or_internal_ones_stay(spark):
@@ -78,7 +79,7 @@ def test_near_repeats_go_and_short_or_internal_ones_stay(spark):
         (26, ["prefix", *long]),
         *[(27, "a short copy")] * 2,
         (None, prose(27, 5) + hot),
-        *((i, [*prose(i, 19), f"to{i}", *hot, f"from{i}", *prose(9 * i, 9)]) for i in range(100, 400)),
+        *((i, [*prose(i, 19), f"to{i}", *hot, f"from{i}"]) for i in range(100, 400)),
     ]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows), "removed"))
     found = found.orderBy("n_removed").collect()

@@ -27,7 +27,7 @@ def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can
     docs = spark.range(400).selectExpr(
         "id AS doc_id", "if(id % 2 = 0, 'apple', 'melon') AS text", "id % 4 < 2 AS is_recipe"
     )
-    docs = docs.withColumn("quality", ((F.col("text") == "apple") == F.col("is_recipe")).cast("int"))
+    docs = docs.withColumn("quality", F.expr("int((text = 'apple') = is_recipe)"))
     training = Training(max_examples=200, examples_per_shard=100, passes=2)
     model = fit_quality_model(docs, docs, [F.col("is_recipe")], training)
     assert docs.where(F.abs(model.score() - F.col("quality")) > 0.3).count() == 0
@@ -44,7 +44,8 @@ def test_held_out_documents_are_classified_well(spark, medium_folder):
 
 
 def test_held_out_labels_have_no_influence(spark, small_folder):
-    docs, labels = (read_corpus_table(spark, small_folder, name) for name in ("documents", "labels"))
+    docs = read_corpus_table(spark, small_folder, "documents")
+    labels = read_corpus_table(spark, small_folder, "labels")
     flipped = labels.selectExpr(
         "doc_id", "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
     )

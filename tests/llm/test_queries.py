@@ -75,9 +75,10 @@ def test_sources_weigh_five_two_one_in_the_order_of_their_names(spark, tmp_path)
     rows = [(i, "two\twords", None, source) for i, source in enumerate(sources)]
     mix = queries.mix_sources(spark, write_corpus(tmp_path, documents=rows))
     # Of 1,800 words, the first source can give only 40. The rest is shared 2 : 1 : 5.
+    targets = {"B": 40, "a": 440, "é": 220, None: 1100}
     assert_rows(
         mix.groupBy("source", "source_size", "target").sum("taken"),
-        [("B", 20, 40.0, 40), ("a", 400, 440.0, 440), ("é", 200, 220.0, 220), (None, 580, 1100.0, 1100)],
+        [(source, 2 * n_docs[source], float(words), words) for source, words in targets.items()],
     )
 
 

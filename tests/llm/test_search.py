@@ -50,9 +50,11 @@ def test_high_thresholds_prune_most_of_a_bucket_and_lose_nothing():
 
 
 def test_odd_vectors(spark):
-    usable = {1: [3, 4], 2: [0, 0], 3: [], 4: [-5], 5: [2**40, 2**31 + 1], 6: [2**40, 1], 7: [1, 2**31]}
+    usable = {1: [3, 4], 2: [0, 0], 3: [], 4: [-5]}
+    usable |= {5: [2**40, 2**31 + 1], 6: [2**40, 1], 7: [1, 2**31]}
     unusable = [(8, None), (9, [1, None]), (None, [9, 9]), (1, [3, 4]), (1, [2, 9])]
-    stock = with_clashing_columns(small_frame(spark, [*usable.items(), *unusable], VECTORS), "length")
+    stock = small_frame(spark, [*usable.items(), *unusable], VECTORS)
+    stock = with_clashing_columns(stock, "length")
     assert_rows(search.top_inner_products(stock, stock, 10, 2), brute_force(usable, usable, 10))
 
 

@@ -8,6 +8,7 @@ import zstandard
 from halfstar.llm.warc import read_archives, resolve_revisits, write_archives
 from halfstar.llm.warc_format import DamagedRecord, format_record, parse_record, read_frames
 from halfstar.session import small_frame
+from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -48,12 +49,11 @@ def test_equal_large_payloads_revisit_the_smallest_id(spark, tmp_path):
     rows = [(7, None, large), (3, None, large), (3, None, large), (None, None, large)]
     rows += [(1, None, small), (2, None, small)]
     write_archives(small_frame(spark, rows, PAGES), str(tmp_path))
-    records = resolve_revisits(read_archives(spark, str(tmp_path))).collect()
-    assert sorted(
-        (r.fields.get("page-id", ""), r.record_type, r.payload_bytes, (r.original or {}).get("page-id"))
-        for r in records
-    ) == [
-        ("", "revisit", 100, "3"),
+    records = resolve_revisits(read_archives(spark, str(tmp_path))).selectExpr(
+        "fields['page-id'] AS id", "record_type", "payload_bytes", "original['page-id']"
+    )
+    assert rows_of(records.orderBy("id")) == [
+        (None, "revisit", 100, "3"),
         ("1", "response", 99, None),
         ("2", "response", 99, None),
         *[("3", "response", 100, None)] * 2,
