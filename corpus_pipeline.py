@@ -13,7 +13,7 @@ from halfstar.llm.mixing import plan_mix, repeat_rows
 from halfstar.llm.near_duplicates import group_near_duplicates
 from halfstar.llm.tables import COLUMNS, read_corpus_table
 from halfstar.llm.words import BY_WHITESPACE
-from halfstar.sources.storage import new_run_folder, write_table
+from halfstar.sources.storage import job_folder, write_table
 
 _DOCUMENT = list(COLUMNS["documents"])
 
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each one's result as the input of the next."""
-    output = new_run_folder(spark, "corpus")
+    output = job_folder(spark, "corpus")
     docs = read_corpus_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, folder), output, name)
