@@ -18,17 +18,16 @@ from halfstar.llm.alignment import allowed_edits, is_similar
 from halfstar.llm.copies import only_needed
 from halfstar.llm.frames import named
 from halfstar.llm.words import Ragged, split_words
-from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.storage import materialize
+from halfstar.operators.lookup import Lookup, attach, distinct_keys, materialize_compactly
 
-DETAILS_TYPE = "STRUCT<words: BINARY, profile: BINARY>"
+DETAILS_TYPE = "STRUCT<n_words: BIGINT, words: BINARY, profile: BINARY>"
 
 _PROFILE_BINS = 256
 _SCREENING_SIDE = 4096
 _ALIGNING_SIDE = 256
 _ROWS_PER_STEP = 16
 _KEY_SLOTS = 64
-_MEMBER = ("key", "text_no", "n_words", "label", "earlier_keys")
+_MEMBER = ("key", "text_no", "label", "earlier_keys")
 
 
 def text_details(texts: pa.Array) -> pa.Array:
@@ -37,28 +36,52 @@ def text_details(texts: pa.Array) -> pa.Array:
     cells = words.owners * _PROFILE_BINS + (words.values % _PROFILE_BINS).astype(np.int64)
     counts = np.bincount(cells, minlength=len(words) * _PROFILE_BINS).clip(max=255)
     columns = {
+        "n_words": words.sizes,
         "words": [words[text].astype(np.uint32).tobytes() for text in range(len(words))],
         "profile": [row.tobytes() for row in counts.astype(np.uint8).reshape(-1, _PROFILE_BINS)],
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def links_between_groups(members: DataFrame, details: Lookup, similarity: float) -> DataFrame:
+def links_between_groups(
+    buckets: DataFrame, labels: Lookup, details: Lookup, similarity: float
+) -> DataFrame:
     """Links ``(a, b)`` that connect all groups that have similar texts in a common bucket.
 
-    ``members`` has a bucket's ``key`` with each ``text_no`` in it, its ``n_words`` and the
-    ``label`` of its group. ``details`` holds the :func:`text_details` of these texts.
+    ``buckets`` has a bucket's ``key`` with each ``text_no`` in it. ``labels`` has the ``label`` of
+    each text that is in a group with others, and ``details`` the :func:`text_details` of all.
     """
     before = Window.partitionBy("text_no").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    members = materialize(
-        _in_mixed_buckets(members).withColumn("earlier_keys", F.collect_list("key").over(before))
-    )
-    suspects = _tiles(members, details.select("profile"), _SCREENING_SIDE).mapInArrow(
+    earlier_keys = F.collect_list("key").over(before)
+    members = _in_mixed_buckets(_pooled(buckets, labels))
+    members = materialize_compactly(members.withColumn("earlier_keys", earlier_keys))
+    suspects = _tiles(members, details.select("n_words", "profile"), _SCREENING_SIDE).mapInArrow(
         partial(_screen, similarity), "key BIGINT, text_no BIGINT"
     )
-    remaining = materialize(members.select(*_MEMBER).join(suspects.distinct(), suspects.columns))
+    remaining = members.select(*_MEMBER).join(suspects, suspects.columns, "semi")
+    remaining = materialize_compactly(remaining)
     tiles = _tiles(_in_mixed_buckets(remaining), only_needed(details, remaining), _ALIGNING_SIDE)
-    return materialize(tiles.mapInArrow(partial(_link, similarity), "a BIGINT, b BIGINT"))
+    return materialize_compactly(tiles.mapInArrow(partial(_link, similarity), "a BIGINT, b BIGINT"))
+
+
+def _pooled(buckets: DataFrame, labels: Lookup) -> DataFrame:
+    """Near copies meet in dozens of buckets. Those in which one group has a majority become one.
+
+    It holds that whole group, each text once, and the outsiders of all those buckets.
+    """
+    label = F.coalesce("label", "text_no").alias("label")
+    members = _in_mixed_buckets(attach(buckets, labels).select("key", "text_no", label))
+    has_majority = F.col("n") > 2 * F.col("n_outside")
+    owner = F.when(has_majority, F.col("main"))
+    key = F.when(has_majority, F.xxhash64("main")).otherwise(F.col("key"))
+    others = materialize_compactly(
+        members.where(~has_majority | (F.col("label") != F.col("main")))
+        .select(key.alias("key"), "text_no", "label", owner.alias("owner"))
+        .distinct()
+    )
+    owners = distinct_keys(others, "owner").renamed(owner="label")
+    insiders = attach(labels.frame, owners, how="left_semi").withColumn("key", F.xxhash64("label"))
+    return others.drop("owner").unionByName(insiders)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -87,7 +110,7 @@ def _tiles(members: DataFrame, details: Lookup, side: int) -> DataFrame:
         asks=is_outsider & (F.floor(F.col("tile") / n_columns) == row),
         is_asked=F.col("tile") % n_columns == column,
     )
-    seat = F.struct(*details.frame.columns, "n_words", "label", "earlier_keys", *roles)
+    seat = F.struct(*details.frame.columns, "label", "earlier_keys", *roles)
     return (
         attach(members, details)
         .withColumn("tile", F.explode(tiles))

@@ -21,15 +21,15 @@ from halfstar.llm.words import (
     BY_PUNCTUATION,
     Ragged,
     ranges,
-    slices,
     signed,
+    slices,
     split_words,
     tallies,
     text_slices,
     text_udf,
 )
-from halfstar.operators.lookup import Lookup, attach, join_many
-from halfstar.sources.storage import materialize, materialize_with
+from halfstar.operators.lookup import Lookup, attach, join_many, materialize_compactly
+from halfstar.sources.storage import materialize_with
 
 _MAX_FILTER_BITS = 2**27
 _BATCH_SHINGLES = 2**18
@@ -60,7 +60,7 @@ def mark_contamination(
     documents are all marked. An item's id is listed once; an item with a null id hits words but
     is not listed.
     """
-    windows = materialize(
+    windows = materialize_compactly(
         items.select("item_id", "text").mapInArrow(
             partial(_cut_windows, matching),
             f"item_id {items.schema['item_id'].dataType.simpleString()}, "
@@ -68,7 +68,7 @@ def mark_contamination(
         )
     ).withColumn("probe", F.xxhash64("shingles"))
     probes = windows.drop("item_id").distinct()
-    matches = materialize(find_matches(docs, probes, matching))
+    matches = materialize_compactly(find_matches(docs, probes, matching))
 
     before = Window.partitionBy(*DIGEST).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(before)), F.lit(0))
@@ -115,7 +115,7 @@ def find_matches(docs: DataFrame, probes: DataFrame, matching: Matching) -> Data
         .agg(F.sum("n").alias("n"))
     )
     rarity = Window.partitionBy("probe").orderBy(F.asc_nulls_first("n"), "shingle")
-    prefixes = materialize(
+    prefixes = materialize_compactly(
         attach(tokens, Lookup.materialize(counts, "shingle"))
         .withColumn("rank", F.row_number().over(rarity))
         .where((F.col("rank") <= F.size(distinct) - F.col("needed") + 1) & (F.col("n") > 0))
@@ -129,7 +129,7 @@ def find_matches(docs: DataFrame, probes: DataFrame, matching: Matching) -> Data
         "context_start BIGINT, offset BIGINT, n_promising BIGINT",
     )
     # Copies of a text give the same sightings, and are verified once.
-    candidates = join_many(materialize(sightings.distinct()), prefixes, "shingle")
+    candidates = join_many(materialize_compactly(sightings.distinct()), prefixes, "shingle")
     return _verified(candidates, matching.verbatim)
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import named, unwrap, wrap
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, materialize_compactly
 from halfstar.operators.ordering import top_k
-from halfstar.sources.storage import carry_over, materialize, materialize_with
+from halfstar.sources.storage import carry_over, materialize_with
 
 _TOLERANCE = 1e-6
 _MAX_EVALUATIONS = 100
@@ -85,8 +85,9 @@ def plan_mix(
         chance=(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52,
         **features,
     )
-    slim = materialize(rows.drop("row"))
-    cells = materialize(slim.groupBy("source", *features).agg(F.sum("size").alias("tokens")))
+    slim = materialize_compactly(rows.drop("row"))
+    tokens = F.sum("size").alias("tokens")
+    cells = materialize_compactly(slim.groupBy("source", *features).agg(tokens))
     sources, rate = _Dual(cells, list(features), max_rate).minimize(targets)
 
     whole = F.floor(rate)

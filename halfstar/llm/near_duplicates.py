@@ -1,9 +1,9 @@
 """Groups of exact and near copies among documents.
 
-Two texts are linked if they agree in any Order MinHash sketch and a banded alignment confirms their
-edit similarity. Groups are the connected components of all such links, but the pairs of a bucket
-are never listed. Each text is first aligned with the shortest texts of a few of its buckets, which
-gathers near copies however many there are. Then only the links between groups are left to find.
+A group is held together by links whose similarity a banded alignment confirmed. Any two similar
+texts that agree in an Order MinHash sketch end up in one group, but the pairs of a bucket are never
+listed. Each text is first aligned with the shortest texts of a few of its buckets, which gathers
+near copies however many there are. Then only the links between groups are left to find.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,9 +20,9 @@ from halfstar.llm.frames import named, unwrap
 from halfstar.llm.order_minhash import SKETCH_TYPE, OrderMinHash
 from halfstar.llm.words import text_udf
 from halfstar.operators.graph import connected_components
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, materialize_compactly
 from halfstar.operators.ordering import top_k
-from halfstar.sources.storage import materialize, materialize_as_table
+from halfstar.sources.storage import materialize_as_table
 
 _FIRST_PARTNERS = 3
 
@@ -47,10 +47,7 @@ def group_near_duplicates(
         "text_no",
     )
     labels = _group_labels(_confirmed(_likeliest_pairs(shared, similarity), details, similarity))
-
-    label = F.coalesce("label", "text_no").alias("label")
-    members = attach(shared, labels).select("key", "text_no", "n_words", label)
-    bridges = links_between_groups(members, details, similarity)
+    bridges = links_between_groups(shared, labels, details, similarity)
     if not bridges.isEmpty():
         stars = labels.frame.selectExpr("label AS a", "text_no AS b")
         labels = _group_labels(stars.unionByName(bridges))
@@ -71,7 +68,8 @@ def _likeliest_pairs(shared: DataFrame, similarity: float) -> DataFrame:
         .groupBy(*named(a=F.col("leader.text_no"), b=F.col("text_no")))
         .count()
     )
-    return materialize(top_k(pairs, ["b"], [F.desc("count"), "a"], _FIRST_PARTNERS)["a", "b"])
+    likeliest = top_k(pairs, ["b"], [F.desc("count"), "a"], _FIRST_PARTNERS)
+    return materialize_compactly(likeliest.select("a", "b"))
 
 
 def _confirmed(pairs: DataFrame, details: Lookup, similarity: float) -> DataFrame:
@@ -90,7 +88,8 @@ def _align(similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 def _group_labels(links: DataFrame) -> Lookup:
     """Tables before and after keep the size estimates of one loop from compounding in the next."""
-    labels = connected_components(materialize_as_table(links)).renamed(node="text_no")
+    stored = materialize_compactly(materialize_as_table(links))
+    labels = connected_components(stored).renamed(node="text_no")
     return labels.with_frame(materialize_as_table(labels.frame))
 
 

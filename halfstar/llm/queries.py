@@ -17,9 +17,9 @@ from halfstar.llm.passages import remove_repeated_passages
 from halfstar.llm.quality import fit_quality_model
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.words import BY_WHITESPACE
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, materialize_compactly
 from halfstar.operators.ordering import with_position
-from halfstar.sources.storage import materialize, new_run_folder
+from halfstar.sources.storage import job_folder, materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -51,7 +51,7 @@ def source_targets(docs: DataFrame, size: Column) -> DataFrame:
     In the order of their names, null last, sources weigh 5, 2, 1, 5 and so on. They share one and
     a half times the corpus, and none gives more than twice its own size.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.sum(size).alias("source_size")))
+    sizes = materialize_compactly(docs.groupBy("source").agg(F.sum(size).alias("source_size")))
     sources, _ = with_position(sizes, [F.asc_nulls_last("source")])
     turn = ((F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int")
     weighted = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
@@ -61,7 +61,7 @@ def source_targets(docs: DataFrame, size: Column) -> DataFrame:
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Store the pages as web archives, and report each page as the archives give it back."""
-    output = new_run_folder(spark, "archives")
+    output = job_folder(spark, "archives")
     warc.write_archives(read_corpus_table(spark, folder, "pages"), output)
     records = warc.resolve_revisits(warc.read_archives(spark, output))
     page_id = warc.PAGE_ID_FIELD.lower()
@@ -229,7 +229,7 @@ def packed(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     The tokenizer lies in the given folder, by default in the one that ``TOKENIZER_DIR`` names.
     """
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    output = new_run_folder(docs.sparkSession, "tokens")
+    output = job_folder(docs.sparkSession, "tokens")
     tokens.write_tokens(docs, output, tokens.Encoding(file, END_ID, by_word=True))
     stored = tokens.read_tokens(docs.sparkSession, output)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
