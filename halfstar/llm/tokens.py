@@ -5,7 +5,6 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from halfstar.llm.token_format import TokenReader, TokenWriter, bits_for
 from halfstar.llm.words import Ragged, slices, text_slices
 from halfstar.sources.storage import materialize, qualified, read_table, write_table
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _CALL_BYTES = 2**16
 _REMEMBERED_BYTES = 2**24
 _WORDS_PER_LINE = 64
@@ -55,7 +54,7 @@ def write_tokens(
     The manifest has each file's ``path``, ``n_docs``, ``n_tokens`` and ``start``, the number of
     ids in the files before it. Every row is written, repeated or not. Rows that share an id are
     ordered by a hash of their text, and null ids come last. A null or empty text gives only the
-    end id. Other columns are ignored. No rows give no files.
+    end id. Other columns are ignored. No rows give an empty manifest.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -75,6 +74,7 @@ def write_tokens(
             partial(_write_file, qualified(spark, folder), definition, encoding, block_ids),
             "number BIGINT, path STRING, n_docs BIGINT, n_tokens BIGINT",
         )
+        .where(F.col("n_docs") > 0)
     )
     # One row per task, so a single running total is enough.
     start = F.sum("n_tokens").over(Window.orderBy("number")) - F.col("n_tokens")
@@ -163,9 +163,6 @@ def _write_file(
     block_ids: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    parts = text_slices(batches, _SLICE_BYTES)
-    if (first_part := next(parts, None)) is None:
-        return
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -177,10 +174,11 @@ def _write_file(
     path = new_task_file(folder, ".ids")
     with open_output(path) as file:
         writer = TokenWriter(file, bits, block_ids)
-        for part in chain([first_part], parts):
+        for part in text_slices(batches, _SLICE_BYTES):
             ids = encode(part["text"])
             ended = np.insert(ids.values, ids.bounds[1:], encoding.end_id)
             writer.append(part["doc_id"], Ragged.of_sizes(ended, ids.sizes + 1))
+            pa.default_memory_pool().release_unused()
         n_docs, n_tokens = writer.finish()
     number = TaskContext.get().partitionId()
     yield pa.record_batch(
