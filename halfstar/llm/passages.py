@@ -7,26 +7,18 @@ passages that are shared in every band are also grouped by their exact wording.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.compact_windows import Signing
 from halfstar.llm.copies import SAMPLE_FRACTION, DistinctTexts, bulky_lookup, shared_keys
 from halfstar.llm.frames import named, unwrap
-from halfstar.llm.words import (
-    Ragged,
-    ranges,
-    signed,
-    slices,
-    split_words,
-    text_slices,
-    text_udf,
-)
+from halfstar.llm.words import Ragged, ranges, signed, slices, split_words, text_slices, text_udf
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel
 from halfstar.sources.storage import materialize
@@ -72,11 +64,14 @@ def remove_repeated_passages(
     pairs, suspects = in_parallel(
         spark, partial(_candidate_pairs, shared), partial(_shared_in_all, shared, signing.bands)
     )
-    excerpts = _excerpts(texts, pairs, suspects, min_words)
+    leaders = pairs.selectExpr(*(f"leader_{name} AS {name}" for name in _STRETCH))
+    own, leading, suspected = _excerpts(texts, [pairs, leaders, suspects], min_words)
+    leading = leading.renamed(**{name: f"leader_{name}" for name in leading.frame.columns})
+    verify = partial(_verify, signing.shingle_words, min_words, similarity)
     near, verbatim = in_parallel(
         spark,
-        partial(_near_spans, pairs, excerpts, signing.shingle_words, min_words, similarity),
-        partial(_verbatim_spans, suspects, excerpts, min_words),
+        lambda: materialize(attach(pairs, leading, own).mapInArrow(verify, _SPAN)),
+        lambda: _verbatim_spans(suspected.frame, min_words),
     )
     return _cut_rows(texts, near.unionByName(verbatim), min_words)
 
@@ -96,7 +91,7 @@ def _sign(
         )
 
 
-def _unpacked(column: str, prefix: str) -> list:
+def _unpacked(column: str, prefix: str) -> list[Column]:
     first = F.shiftright(column, 32)
     last = first + F.col(column).bitwiseAND(2**32 - 1)
     return [first.alias(f"{prefix}first"), last.alias(f"{prefix}last")]
@@ -130,45 +125,36 @@ def _shared_in_all(shared: DataFrame, n_bands: int) -> DataFrame:
     )
 
 
-def _excerpts(
-    texts: DistinctTexts, pairs: DataFrame, suspects: DataFrame, min_words: int
-) -> Lookup:
-    """The ``words`` of every stretch that has to be looked at, as 32-bit hashes."""
+def _excerpts(texts: DistinctTexts, tables: list[DataFrame], min_words: int) -> list[Lookup]:
+    """For each table of stretches, their ``words`` as 32-bit hashes. All share one corpus scan."""
+    numbered = (table.select(*_STRETCH, F.lit(n).alias("table")) for n, table in enumerate(tables))
     wanted = (
-        suspects.union(pairs.select(*_STRETCH))
-        .union(pairs.select(*(f"leader_{name}" for name in _STRETCH)))
+        reduce(DataFrame.union, numbered)
         .distinct()
         .groupBy("text_no")
-        .agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
-        .select("text_no", "stretches.first", "stretches.last")
+        .agg(F.collect_list(F.struct("first", "last", "table")).alias("stretches"))
+        .select("text_no", "stretches.first", "stretches.last", "stretches.table")
     )
-    schema = "text_no BIGINT, first BIGINT, last BIGINT, words ARRAY<INT>"
+    schema = "text_no BIGINT, first BIGINT, last BIGINT, table INT, words ARRAY<INT>"
     cut = texts.with_column("text", wanted).mapInArrow(partial(_cut_excerpts, min_words), schema)
-    return bulky_lookup(cut, *_STRETCH)
+    stored = bulky_lookup(cut, *_STRETCH)
+    parts = (stored.frame.where(F.col("table") == n).drop("table") for n in range(len(tables)))
+    return [stored.with_frame(part) for part in parts]
 
 
 def _cut_excerpts(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         words = split_words(part["text"])
-        firsts, lasts = (Ragged.from_arrow(part[end]) for end in ("first", "last"))
+        firsts, lasts, tables = (Ragged.from_arrow(part[key]) for key in ("first", "last", "table"))
         owners, sizes = firsts.owners, lasts.values - firsts.values + min_words
-        stretches = pa.record_batch(
-            [part["text_no"].take(owners), firsts.values, lasts.values], names=_STRETCH
-        )
+        columns = [part["text_no"].take(owners), firsts.values, lasts.values, tables.values]
+        stretches = pa.record_batch(columns, names=[*_STRETCH, "table"])
         for rows in slices(sizes, _SLICE_WORDS):
             places = ranges(words.bounds[owners[rows]] + firsts.values[rows], sizes[rows])
             excerpts = Ragged.of_sizes(words.values[places].astype(np.uint32), sizes[rows])
             yield stretches[rows].append_column("words", excerpts.to_arrow())
 
 
-def _near_spans(
-    pairs: DataFrame, excerpts: Lookup, shingle_words: int, min_words: int, similarity: float
-) -> DataFrame:
-    leaders = excerpts.renamed(**{name: f"leader_{name}" for name in excerpts.frame.columns})
-    verify = partial(_verify, shingle_words, min_words, similarity)
-    return materialize(attach(pairs, leaders, excerpts).mapInArrow(verify, _SPAN))
-
-
 def _verify(
     shingle_words: int, min_words: int, similarity: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -234,11 +220,10 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.column_stack((starts[opens], ends[np.roll(opens, -1)]))
 
 
-def _verbatim_spans(suspects: DataFrame, excerpts: Lookup, min_words: int) -> DataFrame:
-    worded = materialize(attach(suspects, excerpts))
+def _verbatim_spans(excerpts: DataFrame, min_words: int) -> DataFrame:
     passages = [
         part.mapInArrow(partial(_wordings, min_words), "key BIGINT, text_no BIGINT, start BIGINT")
-        for part in (worded, worded.sample(SAMPLE_FRACTION, seed=0))
+        for part in (excerpts, excerpts.sample(SAMPLE_FRACTION, seed=0))
     ]
     span = named(end=F.col("start") + min_words, is_later=F.expr("text_no > leader.text_no"))
     return shared_keys(*passages, "text_no").select("text_no", "start", *span)
