@@ -8,7 +8,7 @@ Training is local Adagrad on shards of the examples, whose models are averaged a
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.text_features import FEATURES_TYPE, FIRST_WORD, Features, extract_features
 from halfstar.llm.words import text_udf
 from halfstar.operators.lookup import Lookup, attach
-from halfstar.sources.storage import materialize_with
+from halfstar.sources.storage import materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ def fit_quality_model(
     vectors = parameters[:, 1:]
     vectors[:] = np.random.default_rng(training.seed).normal(0, 0.01, vectors.shape)
     n_shards = math.ceil(size["n"] / training.examples_per_shard)
-    shards = examples.withColumn("shard", F.pmod("ticket", F.lit(n_shards)))
+    dealt = examples.withColumn("shard", F.pmod("ticket", F.lit(n_shards)).cast("int"))
+    shards = materialize(dealt.repartitionById(n_shards, "shard"))
     for number in range(training.passes):
         parameters = _averaged_pass(shards, parameters, training, number)
     return QualityModel(parameters, metadata)
@@ -82,11 +83,14 @@ def fit_quality_model(
 def _averaged_pass(
     shards: DataFrame, start: np.ndarray, training: Training, number: int
 ) -> np.ndarray:
-    def on_shard(shard: pa.Table) -> pa.Table:
-        fitted = _descend(start, training, number, shard)
-        return pa.table({"shard": shard["shard"][:1], "parameters": [fitted.tobytes()]})
+    """Each partition of ``shards`` is one shard."""
 
-    fits = shards.groupBy("shard").applyInArrow(on_shard, "shard BIGINT, parameters BINARY")
+    def on_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            fitted = _descend(start, training, number, pa.Table.from_batches(batches)).tobytes()
+            yield pa.record_batch({"shard": batches[0]["shard"][:1], "parameters": [fitted]})
+
+    fits = shards.mapInArrow(on_shard, "shard INT, parameters BINARY")
     models = [np.frombuffer(fit.parameters, np.float32) for fit in sorted(fits.collect())]
     return np.mean(models, axis=0).reshape(start.shape)
 
