@@ -34,7 +34,7 @@ from halfstar.llm.words import (
     text_slices,
     text_udf,
 )
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach_by_shuffle
 from halfstar.sources.storage import materialize, materialize_as_table
 
 N_POOLS = 2**10
@@ -121,7 +121,7 @@ class ClassModel:
             rare_base=F.sum(F.log10(F.col("n") + 1)),
             rare_model=F.sum(F.log10(F.col("n") / UNSEEN_COUNT)),
         )
-        return attach(words, self.rare_words, how="inner").groupBy("row_no").agg(*gains)
+        return attach_by_shuffle(words, self.rare_words, "inner").groupBy("row_no").agg(*gains)
 
     def log_steps(self) -> np.ndarray:
         """For each pair of classes, log10 of the transition's probability over the second's size.
