@@ -115,10 +115,13 @@ def shared_keys(rows: DataFrame, sample: DataFrame, *order: str) -> DataFrame:
     )
     if (sampled["most"] or 0) <= piece_size:
         return pieces.drop("piece")
-    cut = pieces.where(is_cut).drop("leader", "piece")
-    leaders = materialize(cut.groupBy("key").agg(*named(**summary)).where(is_shared))
-    rejoined = cut.join(F.broadcast(leaders.select("key", "leader")), "key")
-    return pieces.where(~is_cut).drop("piece").unionByName(rejoined)
+    overall = pieces.where(is_cut).groupBy("key").agg(*named(**summary)).where(is_shared)
+    leaders = materialize(overall.select("key", F.col("leader").alias("overall")))
+    return (
+        pieces.join(F.broadcast(leaders), "key", "left")
+        .where(~is_cut | F.col("overall").isNotNull())
+        .select(*rows.columns, F.coalesce("overall", "leader").alias("leader"))
+    )
 
 
 def bulky_lookup(table: DataFrame, *keys: str) -> Lookup:
