@@ -1,9 +1,13 @@
 """From raw documents to packed token ids: filter, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Every stage ignores and leaves out any further columns,
+whatever their names, reads texts of any length whole, and gives no rows for no rows.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,38 +17,66 @@ from halfstar.llm.mixing import plan_mix, repeat_rows
 from halfstar.llm.near_duplicates import group_near_duplicates
 from halfstar.llm.tables import COLUMNS, read_corpus_table
 from halfstar.llm.words import BY_WHITESPACE
-from halfstar.sources.storage import job_folder, write_table
-
+from halfstar.session import build_session
+from halfstar.sources.storage import (
+    JOB_FOLDER_SETTING,
+    current_version,
+    job_folder,
+    read_table,
+    write_table,
+)
+
+_LOG = logging.getLogger("halfstar.llm.pipeline")
 _DOCUMENT = list(COLUMNS["documents"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a model of ``labels`` rejects. Without labels, all stay."""
+    """Drop the documents that a model of ``labels`` rejects. Without labels, all stay.
+
+    Only the text is judged, and null as the empty text, so repeated rows stay or go together. A
+    score right at the threshold stays. Labels with a null id or quality are not learned from.
+    """
     score = queries.quality_score(docs, read_corpus_table(spark, folder, "labels"))
     return docs.select(_DOCUMENT).where(score >= queries.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of exact and near copies."""
+    """Keep one row, that with the smallest id, of each group of exact and near copies.
+
+    A null id counts as the largest. Of rows that tie, repeated ones included, exactly one stays.
+    Null, empty and blank texts are copies of one another.
+    """
     return group_near_duplicates(docs).where("keep").select(_DOCUMENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that have ten words in a row of a ``benchmark`` item, or all its words."""
+    """Drop the documents that have ten words in a row of a ``benchmark`` item, or all its words.
+
+    Null and empty texts match nothing, on either side. Ids play no part, so repeated rows stay or
+    go together, and an item with a null id counts like any other.
+    """
     items = read_corpus_table(spark, folder, "benchmark")
     marked = mark_contamination(docs, items, queries.BENCHMARK_MATCHING)
     return marked.where(F.col("n_hit") == 0).select(_DOCUMENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop or double documents until each source has its target size. Copies keep their id."""
+    """Drop or double documents until each source has its target size. Copies keep their id.
+
+    A null source is a source of its own, and a null or empty text has size 0. Each of several
+    repeated rows counts towards its source's size.
+    """
     size = BY_WHITESPACE.count("text")
     planned = plan_mix(docs, size, queries.source_targets(docs, size), queries.MAX_REPEATS)
     return repeat_rows(planned).select(_DOCUMENT)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write every row's token ids, and return its place, length and checksum in the files."""
+    """Write every row's token ids, and return its place, length and checksum in the files.
+
+    Rows are written in the order of their ids, null last, and repeated ones each time. A null or
+    empty text gives only the end id.
+    """
     return queries.packed(docs)
 
 
@@ -57,10 +89,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result as the input of the next."""
-    output = job_folder(spark, "corpus")
+def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each one's result as the input of the next.
+
+    If an ``output`` folder is given, the stages that are complete in it are not run again, so a
+    run that was stopped goes on where it left off. Changed tables therefore need a new folder.
+    """
+    stored = output or job_folder(spark, "corpus")
     docs = read_corpus_table(spark, folder, "documents")
+    is_finished = output is not None
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, folder), output, name)
+        is_finished = is_finished and current_version(spark, stored, name) is not None
+        if is_finished:
+            _LOG.info("stage %s is already finished", name)
+            docs = read_table(spark, stored, name)
+        else:
+            _LOG.info("running stage %s", name)
+            docs = write_table(stage(spark, docs, folder), stored, name)
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and report how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of Parquet tables")
+    parser.add_argument("output", help="folder for every stage's table, and for the token files")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    _LOG.setLevel(logging.INFO)
+
+    spark = build_session({JOB_FOLDER_SETTING: options.output})
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(f"{name:28}{read_table(spark, options.output, name).count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()
