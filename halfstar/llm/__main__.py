@@ -1,9 +1,12 @@
 """Run one corpus query over a folder of Parquet tables."""
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from halfstar.llm import queries
 from halfstar.session import build_session
+from halfstar.sources.storage import JOB_FOLDER_SETTING
 
 QUERIES = (
     queries.quality_scores,
@@ -19,16 +22,22 @@ QUERIES = (
 )
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query named on the command line."""
     by_name = {query.__name__: query for query in QUERIES}
     parser = argparse.ArgumentParser(prog="halfstar.llm", description=__doc__)
     parser.add_argument("name", choices=by_name)
     parser.add_argument("tables", help="folder of Parquet tables")
     parser.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    options = parser.parse_args()
-
-    result = by_name[options.name](build_session(), options.tables)
+    parser.add_argument("--job-folder", help="keep the archives or token files here")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
+
+    spark = build_session().newSession()
+    if options.job_folder:
+        spark.conf.set(JOB_FOLDER_SETTING, options.job_folder)
+    result = by_name[options.name](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
