@@ -197,17 +197,37 @@ def _similar_passages(
     anchors = shared[(low + high) // 2]
     partners = (starts + counterparts[anchors] - anchors).clip(0, len(other) - width)
 
-    is_similar = np.empty(len(starts), bool)
-    for rows in slices(np.full(len(starts), width), _SLICE_WORDS):
-        left = sliding_window_view(own, width)[starts[rows]]
-        right = sliding_window_view(other, width)[partners[rows]]
-        union = _n_distinct(np.hstack((left, right)))
-        is_similar[rows] = _n_distinct(left) + _n_distinct(right) - union >= similarity * union
+    places = counterparts[shared]
+    if all(map(_rises, (places, other[order], np.sort(own)))):
+        # No shingle recurs and none has moved, so what two passages share is a range of `shared`.
+        other_low, other_high = np.searchsorted(places, (partners, partners + width))
+        common = np.minimum(high, other_high) - np.maximum(low, other_low)
+        union = 2 * width - common
+    else:
+        common, union = _set_sizes(own, other, starts, partners, width)
+    is_similar = common >= similarity * union
     reach = np.stack((shared[low], shared[high - 1]))[:, is_similar]
     shift = (counterparts[anchors] - anchors)[is_similar]
     return [reach, (reach + shift).clip(0, len(other) - 1)]
 
 
+def _rises(values: np.ndarray) -> bool:
+    return bool((values[1:] > values[:-1]).all())
+
+
+def _set_sizes(
+    own: np.ndarray, other: np.ndarray, starts: np.ndarray, partners: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of passages, the number of distinct shingles in both and in either."""
+    common, union = np.empty((2, len(starts)), np.int64)
+    for rows in slices(np.full(len(starts), width), _SLICE_WORDS):
+        left = sliding_window_view(own, width)[starts[rows]]
+        right = sliding_window_view(other, width)[partners[rows]]
+        union[rows] = _n_distinct(np.hstack((left, right)))
+        common[rows] = _n_distinct(left) + _n_distinct(right) - union[rows]
+    return common, union
+
+
 def _n_distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
