@@ -1,9 +1,10 @@
 """Finding passages that recur across documents, verbatim or nearly, and cutting the later ones.
 
-Stretches of passages that share a signature are each compared with the earliest of them, never
-with one another, so a passage in a million documents costs a million comparisons. That earliest
-one may be a looser variant that hides a verbatim repeat between two later documents. Therefore
-passages that are shared in every band are also grouped by their exact wording.
+Stretches of passages that share a signature are first compared with the earliest of them, so a
+passage in a million documents costs a million comparisons. That earliest one may be a looser
+variant, or mere boilerplate, that hides a repeat between two later documents. Therefore passages
+that are shared in every band are also grouped by their exact wording, and a stretch with words
+that are still unmatched is set against all others of its signature.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.compact_windows import Signing
 from halfstar.llm.copies import SAMPLE_FRACTION, DistinctTexts, bulky_lookup, shared_keys
 from halfstar.llm.frames import named, unwrap
+from halfstar.llm.passage_tiles import SPAN, Screen, crowded_regions, merged, remaining_spans
 from halfstar.llm.words import Ragged, ranges, signed, slices, split_words, text_slices, text_udf
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel
@@ -25,7 +27,6 @@ from halfstar.sources.storage import materialize
 
 # A stretch: the passages of a text that start at the words from `first` to `last`.
 _STRETCH = ("text_no", "first", "last")
-_SPAN = "text_no BIGINT, start BIGINT, end BIGINT, is_later BOOLEAN"
 _SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _OUTCOME_TYPE = (
     "STRUCT<n_words: BIGINT, n_repeated: BIGINT, n_removed: BIGINT, "
@@ -56,24 +57,34 @@ def remove_repeated_passages(
         for part in (texts, texts.sample())
     ]
     shared = shared_keys(*stretches, "text_no", "range").select(
+        "key",
         "text_no",
         *_unpacked("range", ""),
         F.col("leader.text_no").alias("leader_text_no"),
         *_unpacked("leader.range", "leader_"),
     )
-    pairs, suspects = in_parallel(
-        spark, partial(_candidate_pairs, shared), partial(_shared_in_all, shared, signing.bands)
+    screen = Screen(signing.shingle_words, min_words, similarity)
+    pairs, suspects, regions = in_parallel(
+        spark,
+        partial(_candidate_pairs, shared),
+        partial(_shared_in_all, shared, signing.bands),
+        partial(crowded_regions, shared, screen),
     )
     leaders = pairs.selectExpr(*(f"leader_{name} AS {name}" for name in _STRETCH))
-    own, leading, suspected = _excerpts(texts, [pairs, leaders, suspects], min_words)
+    tables = [pairs, leaders, suspects, regions]
+    own, leading, suspected, crowded = _excerpts(texts, tables, min_words)
     leading = leading.renamed(**{name: f"leader_{name}" for name in leading.frame.columns})
     verify = partial(_verify, signing.shingle_words, min_words, similarity)
-    near, verbatim = in_parallel(
+    near, verbatim, shingles = in_parallel(
         spark,
-        lambda: materialize(attach(pairs, leading, own).mapInArrow(verify, _SPAN)),
+        lambda: materialize(attach(pairs, leading, own).mapInArrow(verify, SPAN)),
         lambda: _verbatim_spans(suspected.frame, min_words),
+        lambda: _verbatim_spans(crowded.frame, signing.shingle_words),
     )
-    return _cut_rows(texts, near.unionByName(verbatim), min_words)
+    spans = materialize(_condensed(near.unionByName(verbatim), min_words))
+    compare = partial(_matching_spans, screen)
+    rest = remaining_spans(regions, crowded.frame, shingles, _span_lists(spans), screen, compare)
+    return _cut_rows(texts, spans.unionByName(_condensed(rest, min_words)), min_words)
 
 
 def _sign(
@@ -147,6 +158,7 @@ def _cut_excerpts(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         words = split_words(part["text"])
         firsts, lasts, tables = (Ragged.from_arrow(part[key]) for key in ("first", "last", "table"))
         owners, sizes = firsts.owners, lasts.values - firsts.values + min_words
+        sizes = np.minimum(sizes, words.sizes[owners] - firsts.values)
         columns = [part["text_no"].take(owners), firsts.values, lasts.values, tables.values]
         stretches = pa.record_batch(columns, names=[*_STRETCH, "table"])
         for rows in slices(sizes, _SLICE_WORDS):
@@ -171,13 +183,18 @@ def _verify(
                 text_no, offset = pair[f"{prefix}text_no"], pair[f"{prefix}first"]
                 spans += [
                     {"text_no": text_no, "start": start, "end": end, "is_later": not prefix}
-                    for start, end in offset + _merged(firsts, lasts + shingle_words)
+                    for start, end in offset + merged(firsts, lasts + shingle_words)
                     if end - start >= min_words
                 ]
         if spans:
             yield pa.RecordBatch.from_pylist(spans)
 
 
+def _matching_spans(screen: Screen, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    matches = _similar_passages(own, other, screen.width, screen.similarity)
+    return screen.spans(*matches[0]) if matches else np.empty((0, 2), np.int64)
+
+
 def _similar_passages(
     own: np.ndarray, other: np.ndarray, width: int, similarity: float
 ) -> list[np.ndarray]:
@@ -232,14 +249,6 @@ def _n_distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The union of half-open intervals, as rows of start and end."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > ends[:-1]
-    return np.column_stack((starts[opens], ends[np.roll(opens, -1)]))
-
-
 def _verbatim_spans(excerpts: DataFrame, min_words: int) -> DataFrame:
     passages = [
         part.mapInArrow(partial(_wordings, min_words), "key BIGINT, text_no BIGINT, start BIGINT")
@@ -267,18 +276,25 @@ def _word_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def _cut_rows(texts: DistinctTexts, spans: DataFrame, min_words: int) -> DataFrame:
+def _condensed(spans: DataFrame, min_words: int) -> DataFrame:
     # Spans that start within min_words of each other overlap. Merging them first bounds a text's
     # list by its length, however many documents repeat it.
-    lists = (
+    return (
         spans.groupBy("text_no", "is_later", F.floor(F.col("start") / min_words))
-        .agg(F.array(F.min("start"), F.max("end")).alias("span"))
-        .groupBy("text_no")
-        .agg(
-            F.flatten(F.collect_list(F.when(~F.col("is_later"), F.col("span")))).alias("earliest"),
-            F.flatten(F.collect_list(F.when(F.col("is_later"), F.col("span")))).alias("later"),
-        )
+        .agg(*named(start=F.min("start"), end=F.max("end")))
+        .select("text_no", "is_later", F.array("start", "end").alias("span"))
+    )
+
+
+def _span_lists(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("text_no").agg(
+        F.flatten(F.collect_list(F.when(~F.col("is_later"), F.col("span")))).alias("earliest"),
+        F.flatten(F.collect_list(F.when(F.col("is_later"), F.col("span")))).alias("later"),
     )
+
+
+def _cut_rows(texts: DistinctTexts, spans: DataFrame, min_words: int) -> DataFrame:
+    lists = _span_lists(spans)
     everything, nothing = (F.lit(ends).cast("array<bigint>") for ends in ([0, 2**31], []))
     earliest = F.when(F.col("n_copies") > 1, everything).otherwise(F.coalesce("earliest", nothing))
     later = F.when(F.expr("row_no > text_no"), everything).otherwise(F.coalesce("later", nothing))
@@ -297,7 +313,7 @@ def _cut(min_words: int, texts: pa.Array, *span_lists: pa.Array) -> pa.Array:
     for row in np.flatnonzero((earliest.sizes + later.sizes > 0) & (words.sizes >= min_words)):
         n_words, data = len(words[row]), words.text[row][:-1]
         ends = np.concatenate((later[row], earliest[row])).clip(max=n_words).reshape(-1, 2)
-        repeated[row], removed[row] = _merged(*ends.T), _merged(*ends[: len(later[row]) // 2].T)
+        repeated[row], removed[row] = merged(*ends.T), merged(*ends[: len(later[row]) // 2].T)
         starts = Ragged(words.starts, words.bounds)[row] - words.text.bounds[row]
         pieces = np.split(data, np.append(starts, len(data))[removed[row].ravel()])
         kept[row] = b"".join(pieces[::2]).decode()

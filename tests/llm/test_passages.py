@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,40 @@ def places(spans):
     return {place for start, end in spans for place in range(start, end)}
 
 
+def by_brute_force(texts):
+    """Each text's repeated and removed words, from all pairs of 50-word passages at 0.8.
+
+    Texts without any common signature are no candidates.
+    """
+    signed = Signing().stretches(split_words(pa.array(map(" ".join, texts))), 50)
+    keys = [set(signed["key"][signed["text"] == text]) for text in range(len(texts))]
+    shingles = [[hash(tuple(text[i : i + 5])) for i in range(len(text) - 4)] for text in texts]
+    windows = [[set(own[i : i + 46]) for i in range(len(own) - 45)] for own in shingles]
+    found = [(set(), set()) for _ in texts]
+    for own, other in permutations(range(len(texts)), 2):
+        if keys[own].isdisjoint(keys[other]):
+            continue
+        words = set()
+        for start, left in enumerate(windows[own]):
+            for right in windows[other]:
+                if len(left & right) >= 0.8 * len(left | right):
+                    shared = [i for i in range(start, start + 46) if shingles[own][i] in right]
+                    words |= places([(shared[0], shared[-1] + 5)])
+        words = places((i, i + 50) for i in words if words.issuperset(range(i, i + 50)))
+        found[own][0].update(words)
+        found[own][1].update(words if other < own else ())
+    return found
+
+
+def found_words(spark, texts):
+    rows = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    return [(places(row.repeated), places(row.removed)) for row in sorted(rows)]
+
+
+def changed(words, *spots):
+    return [f"new{place}" if place in spots else word for place, word in enumerate(words)]
+
+
 def test_compact_windows_give_every_passage_its_minimum():
     ranks = np.random.default_rng(0).integers(20, size=300, dtype=np.uint64) << np.uint64(32)
     ranks += np.arange(300, dtype=np.uint64) * np.uint64(_SHUFFLE) % 2**32
@@ -95,3 +130,27 @@ def test_near_repeats_go_and_short_or_internal_ones_stay(spark):
     assert by_id[26].text == "prefix " and by_id[None].removed == [(5, 60)]
     assert (by_id[100].repeated, by_id[100].removed) == ([(20, 75)], [])
     assert all(by_id[100 + i].removed == [(20, 75)] for i in range(1, 300))
+
+
+def test_earlier_boilerplate_hides_no_near_repeat(spark):
+    texts = []
+    for seed in range(40):
+        passage = prose(seed, 60)
+        boilerplate = passage[: 40 + 5 * (seed % 2)]
+        texts += [boilerplate + prose(1000 * n + seed, 30) for n in (1, 2, 3)]
+        texts += [passage, changed(passage, 47)]
+    expected = by_brute_force(texts)
+    assert [len(removed) for _, removed in expected] == [0, 0, 0, 0, 60] * 40
+    assert found_words(spark, texts) == expected
+
+
+def test_a_repeat_of_a_repeat_is_found_in_any_tile(shuffling_spark, monkeypatch):
+    monkeypatch.setattr("halfstar.llm.passage_tiles._SIDE", 2)
+    texts = []
+    for seed in range(20):
+        passage = prose(seed, 60)
+        texts += [passage, *(passage[:45] + prose(1000 * n + seed, 30) for n in (1, 2, 3))]
+        texts += [changed(passage, 20), changed(passage, 20, 35)][:: 1 if seed % 2 else -1]
+    expected = by_brute_force(texts)
+    assert sum(len(removed) == 60 for _, removed in expected[5::6]) >= 19
+    assert found_words(shuffling_spark, texts) == expected
