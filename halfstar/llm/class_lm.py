@@ -41,7 +41,7 @@ N_POOLS = 2**10
 UNSEEN_COUNT = 0.5
 
 # Words with more than this share of all tokens, so fewer than its inverse, are sent to every task.
-# The others are looked up by a join.
+# So are all that are clustered one by one. The others are looked up by a join.
 _RESIDENT_SHARE = 2**-22
 _SUMS_TYPE = "STRUCT<n: BIGINT, known: BIGINT, base: DOUBLE, model: DOUBLE, others: ARRAY<BIGINT>>"
 
@@ -139,13 +139,12 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    n_clustered: int = 10_000,
     min_count: int = 20,
     sweeps: int = 8,
 ) -> ClassModel:
     """Fit a model to the whole ``text`` of every row. Repeated rows count each time.
 
-    The ``n_clustered`` most frequent words of at least ``min_count`` get classes individually.
+    Every word that occurs at least ``min_count`` times gets its class individually.
     Without rows, all unseen words and the end are equally likely.
     """
     texts = docs.select("text")
@@ -161,27 +160,27 @@ def fit_class_model(
         .to_pandas()
     )
     n_texts, n_words = texts.count(), int(pools.n.sum())
-    frequent = vocabulary.where(F.col("n") > n_words * _RESIDENT_SHARE).toArrow()
+    is_resident = (F.col("n") >= min_count) | (F.col("n") > n_words * _RESIDENT_SHARE)
+    frequent = vocabulary.where(is_resident).toArrow()
     frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
     counts = frequent["n"].to_numpy()
     lexicon = Lexicon(
-        pd.Index(frequent["word"].to_numpy()),
-        counts,
-        min(n_clustered, int(np.count_nonzero(counts >= min_count))),
+        pd.Index(frequent["word"].to_numpy()), counts, int(np.count_nonzero(counts >= min_count))
     )
+    n_tokens = n_words + n_texts
     return ClassModel(
         lexicon,
         rare_words=Lookup(
-            vocabulary.where(F.col("n") <= n_words * _RESIDENT_SHARE),
+            vocabulary.where(~is_resident),
             ("word",),
             int(pools.words.sum()) - len(counts),
         ),
         clustering=cluster_units(
-            texts, partial(_unit_stream, lexicon), lexicon.end + 1, n_classes, sweeps
+            texts, partial(_unit_stream, lexicon), lexicon.end + 1, n_tokens, n_classes, sweeps
         ),
         unseen_counts=np.bincount(pools.pool, pools.once, N_POOLS) + 1.0,
         n_texts=n_texts,
-        n_tokens=n_words + n_texts,
+        n_tokens=n_tokens,
     )
 
 

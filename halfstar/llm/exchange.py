@@ -1,8 +1,8 @@
 """Exchange clustering (Kneser and Ney, 1993) of the units of a token stream, for a class model.
 
-Bigram counts are stored once, in blocks of units. In each sweep, every task finds for some of its
-units the class in which the corpus would be likeliest. Only the assignment and the counts of
-class pairs pass through the driver, and their sizes don't depend on the corpus.
+Bigram counts are stored once, in sparse blocks of units. In each sweep, every task finds for some
+of its units the class in which the corpus would be likeliest. Only one class per unit and the
+counts of class pairs are collected.
 """
 
 import math
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import shuffle_partitions
-from halfstar.llm.words import tallies, text_slices
+from halfstar.llm.words import in_groups, run_starts, tallies, text_slices
 from halfstar.sources.storage import materialize
 
 _BLOCK = "block BIGINT, counts BINARY"
 _CELLS_PER_BLOCK = 2**22
+_CELLS_PER_MERGE = 2**20
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ def cluster_units(
     texts: DataFrame,
     to_units: Callable[[pa.Array], np.ndarray],
     n_units: int,
+    n_tokens: int,
     n_classes: int,
     sweeps: int,
 ) -> Clustering:
@@ -49,15 +51,16 @@ def cluster_units(
 
     ``to_units`` turns texts into one stream in which each ends with the same unit. Units move at
     the same time, so only a share of them does in a sweep. A sweep that lowers the likelihood is
-    undone, and halves that share.
+    undone, and halves that share. ``n_tokens``, the length of the stream, sizes the blocks.
     """
-    n_blocks = max(math.ceil(2 * n_units**2 / _CELLS_PER_BLOCK), shuffle_partitions(texts))
+    n_cells = 2 * max(min(n_units**2, n_tokens), n_units * n_classes)
+    n_blocks = max(math.ceil(n_cells / _CELLS_PER_BLOCK), shuffle_partitions(texts))
     layout = _Layout(n_units, min(n_blocks, n_units))
     blocks = materialize(
         texts.mapInArrow(partial(_count_bigrams, layout, to_units), _BLOCK)
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(partial(_merge_counts, layout), _BLOCK)
+        .mapInArrow(_merge_counts, _BLOCK)
     ).coalesce(texts.sparkSession.sparkContext.defaultParallelism)
 
     def assess(classes: np.ndarray) -> Clustering:
@@ -94,8 +97,8 @@ class _Layout:
 
     def cells(self, stream: np.ndarray) -> np.ndarray:
         """The two cells of each bigram: one with its first unit, one with its second."""
-        rows, blocks = np.divmod(np.arange(self.n_units), self.n_blocks)
-        own = (blocks * self.block_cells + rows * 2 * self.n_units)[stream]
+        rows, blocks = np.divmod(stream, self.n_blocks)
+        own = blocks * self.block_cells + rows * 2 * self.n_units
         both = np.concatenate((own + np.roll(stream, -1), own + self.n_units + np.roll(stream, 1)))
         return both.astype(np.min_scalar_type(self.n_blocks * self.block_cells))
 
@@ -129,14 +132,17 @@ def _count_bigrams(
         yield pa.record_batch({"block": blocks, "counts": packed})
 
 
-def _merge_counts(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
     for block, parts in groupby(rows, lambda row: row["block"]):
-        totals = np.zeros(layout.block_cells, np.int64)
-        for cells, counts in (_expand(part["counts"]) for part in parts):
-            totals[cells] += counts
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"block": [block], "counts": [_compress(cells, totals[cells])]})
+        cells = counts = np.empty(0, np.int64)
+        expanded = (_expand(part["counts"]) for part in parts)
+        for group in in_groups(expanded, lambda part: len(part[0]), _CELLS_PER_MERGE):
+            cells, counts = map(np.concatenate, zip((cells, counts), *group, strict=True))
+            order = np.argsort(cells, kind="stable")
+            firsts = run_starts(cells[order])
+            cells, counts = cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+        yield pa.record_batch({"block": [block], "counts": [_compress(cells, counts)]})
 
 
 def _compress(cells: np.ndarray, counts: np.ndarray) -> bytes:

@@ -50,6 +50,18 @@ def test_exchange_separates_parts_of_speech(spark):
     assert scores[0] > scores[1] + 3 and scores[1] > scores[2]
 
 
+def test_every_word_that_reaches_the_count_is_clustered_on_its_own(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "_RESIDENT_SHARE", 0.01)
+    texts = [" ".join(f"w{i}" for i in range(50_000))] * 20 + ["rare " * 19]
+    model = class_lm.fit_class_model(documents(spark, enumerate(texts)), 4, sweeps=1)
+    assert (model.lexicon.n_clustered, model.rare_words.n_rows) == (50_000, 1)
+
+    transitions = np.zeros((4, 4))
+    for stream in (class_of(model, text) for text in texts):
+        np.add.at(transitions, (np.roll(stream, 1), stream), 1)
+    assert (model.clustering.transitions == transitions).all()
+
+
 @pytest.mark.parametrize("resident_share", [0, 0.01])
 def test_scores_equal_a_token_by_token_sum(shuffling_spark, monkeypatch, resident_share):
     monkeypatch.setattr(class_lm, "_RESIDENT_SHARE", resident_share)
