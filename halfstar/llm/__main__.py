@@ -19,6 +19,9 @@ QUERIES = (
     queries.pack_tokens,
     queries.archive_pages,
     queries.nearest_vectors,
+    queries.filter_interactions,
+    queries.hard_negatives,
+    queries.shuffled_shards,
 )
 
 

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from halfstar.llm import mixing, search, tokens, warc
 from halfstar.llm.class_lm import fit_class_model
 from halfstar.llm.decontamination import Matching, mark_contamination
+from halfstar.llm.filter_audit import LaterCopy, Losses, audit_filters
+from halfstar.llm.hard_negatives import mine_hard_negatives
+from halfstar.llm.integer_vectors import quantize
 from halfstar.llm.licenses import scan_licenses
 from halfstar.llm.near_duplicates import group_near_duplicates
 from halfstar.llm.passages import remove_repeated_passages
 from halfstar.llm.quality import fit_quality_model
+from halfstar.llm.sharding import shuffle_into_shards
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.words import BY_WHITESPACE
 from halfstar.operators.lookup import Lookup, attach, materialize_compactly
@@ -31,6 +35,10 @@ MIN_QUALITY = 0.3
 BENCHMARK_MATCHING = Matching(window_words=10, containment=1.0, verbatim=True)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+MINING_SCALE = 256
+RELABEL_STRIDE = 7
+N_LABELS = 10
+N_SHARDS = 24
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,3 +241,126 @@ def packed(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     tokens.write_tokens(docs, output, tokens.Encoding(file, END_ID, by_word=True))
     stored = tokens.read_tokens(docs.sparkSession, output)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five cleaning filters remove from each language in every order, and at what cost.
+
+    A text fails A if it has under 200 words, B if under half of them are distinct, C if over 3% of
+    it are capitals, D if it has one of six symbols, and E if an earlier document has the same.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    n_capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("bigint")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)) < F.size(words),
+        "C": 100 * n_capitals > 3 * F.length(text).cast("bigint"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": LaterCopy(text),
+    }
+    kinds = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    losses = Losses(read_corpus_table(spark, folder, "labels", "toxic"), kinds)
+    docs = read_corpus_table(spark, folder, "documents")
+    return audit_filters(docs, filters, F.col("lang"), losses, separator="")
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, concat(
+               if(len(words) < 200, 'A', ''),
+               if(2 * len(list_distinct(words)) < len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(rank() OVER (PARTITION BY body ORDER BY doc_id) > 1, 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM texts
+), traced AS (
+    SELECT *, instr(filter_order, letter)::INT AS step, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM judged, orders, letters
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (arrives AND NOT fails) AS kept,
+           count(*) FILTER (arrives AND fails) AS removed,
+           count(*) FILTER (NOT arrives AND fails) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (arrives AND fails AND is_good) AS good_lost,
+           count(*) FILTER (arrives AND fails AND is_toxic) AS toxic_lost
+    FROM traced GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS filter
+FROM counted
+"""
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding and its five positives, ten negatives that come close to each.
+
+    Every seventh row counts under the label after its own.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    label = F.when(vec_id % RELABEL_STRIDE == 0, (label + 1) % N_LABELS).otherwise(label)
+    rows = read_corpus_table(spark, folder, "embeddings", "label").select(
+        vec_id, label.alias("label"), quantize("embedding", MINING_SCALE).alias("vector")
+    )
+    return mine_hard_negatives(rows, vec_id % QUERY_STRIDE == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
+           [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scored AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS is_alike,
+           list_dot_product(a.vector, v.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id <> v.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score,
+           row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) AS positive_rank
+    FROM scored WHERE is_alike
+    QUALIFY positive_rank <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score,
+       positive_rank::INT AS positive_rank
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place after a uniform shuffle into 24 shards, and the text that arrived.
+
+    The shards are balanced by ``rows``. A ``size`` counts the text's bytes and eight for the id.
+    With another number of shards every row may move, so there is no ``grown_shard``.
+    """
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(read_corpus_table(spark, folder, "documents"), N_SHARDS).select(
+        "doc_id",
+        (F.length(data).cast("bigint") + 8).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -16,12 +16,12 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2**21
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The known columns of ``NAME.parquet`` in the folder, which is a file or a folder of files.
+def read_corpus_table(spark: SparkSession, folder: str, name: str, *more: str) -> DataFrame:
+    """The usual columns and any ``more`` of ``NAME.parquet``, which is a file or a folder of files.
 
     Unless the session has chosen a size for the batches that go to Python, this makes them small.
     The JVM and Python each hold several copies of a batch, and 10,000 documents are a lot of text.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return spark.read.parquet(f"{literal(folder)}/{name}.parquet").select(*COLUMNS[name])
+    return spark.read.parquet(f"{literal(folder)}/{name}.parquet").select(*COLUMNS[name], *more)

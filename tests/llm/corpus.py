@@ -15,10 +15,12 @@ SCHEMAS = {
     "documents": pa.schema(
         {"doc_id": "int64", "text": "str", "lang": "str", "source": "str", "n_chars": "int64"}
     ),
-    "labels": pa.schema({"doc_id": "int64", "quality": "int32"}),
+    "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "str"}),
     "pages": pa.schema({"page_id": "int64", "url": "str", "html": "str"}),
-    "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema(
+        {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}
+    ),
 }
 
 ODD_TEXTS = [

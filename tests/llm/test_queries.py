@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,6 +17,8 @@ EQUIVALENT_SQL = {
     queries.archive_pages: queries.ARCHIVE_PAGES_SQL,
     queries.nearest_vectors: queries.NEAREST_VECTORS_SQL,
     queries.benchmark_overlap: queries.BENCHMARK_OVERLAP_SQL,
+    queries.filter_interactions: queries.FILTER_INTERACTIONS_SQL,
+    queries.hard_negatives: queries.HARD_NEGATIVES_SQL,
 }
 ON_DOCUMENTS = [
     queries.mix_sources,
@@ -25,6 +28,7 @@ ON_DOCUMENTS = [
     queries.near_duplicates,
     queries.license_notices,
     queries.pack_tokens,
+    queries.shuffled_shards,
 ]
 
 
@@ -34,10 +38,10 @@ def folders(tmp_path_factory, small_folder):
     odd = write_corpus(
         tmp_path_factory.mktemp("odd_corpus"),
         documents=[(i, text, None, [None, "", "b"][i % 3]) for i, text in enumerate(ODD_TEXTS * 2)],
-        labels=[(1, 0), (3, 1), (4, None)],
+        labels=[(1, 0, 1), (3, 1, 0), (4, None)],
         benchmark=[(10, "two words"), (9, "Two"), (9, "again " * 12), (None, "one"), (2, None)],
         pages=[(i, None, text) for i, text in enumerate(ODD_TEXTS * 2)],
-        embeddings=[(50 * i, vector) for i, vector in enumerate(vectors)],
+        embeddings=[(50 * i, vector, [0, 1, 9, None][i % 4]) for i, vector in enumerate(vectors)],
     )
     nulls = write_corpus(tmp_path_factory.mktemp("null_corpus"), documents=[(None,), (None,)])
     empty = write_corpus(tmp_path_factory.mktemp("empty_corpus"))
@@ -69,6 +73,15 @@ def test_every_document_gets_one_row(spark, folders, tables, n_rows):
     assert packed.schema.names == ["doc_id", "start", "n_tokens", "ids_crc32"]
 
 
+def test_the_shards_report_the_texts_that_arrived(spark, folders):
+    found = queries.shuffled_shards(spark, folders["odd"])
+    texts = [(text or "").encode() for text in ODD_TEXTS * 2]
+    rows = [(i, len(text) + 8, zlib.crc32(text), "rows", 0, None) for i, text in enumerate(texts)]
+    assert_rows(found.drop("shard"), rows)
+    assert_rows(found.select("shard"), [(shard,) for shard in range(20)])
+    assert [kind for _, kind in found.dtypes[1:]] == "bigint bigint string int bigint int".split()
+
+
 def test_sources_weigh_five_two_one_in_the_order_of_their_names(spark, tmp_path):
     n_docs = {"B": 10, "a": 200, "é": 100, None: 290}
     sources = [source for source, n in n_docs.items() for _ in range(n)]
