@@ -3,7 +3,7 @@
 The aim is the minimum of ``sum((rating - mu - u - m)^2) + lam * (sum(u^2) + sum(m^2))``. The best
 user effects follow from the item effects, which leaves a linear system in the item effects alone.
 Refitting the two sides in turn solves it slowly when keys have many ratings; conjugate gradients
-take the same two scans per step and far fewer steps.
+take the same two scans per step and far fewer steps. No step shuffles the ratings.
 """
 
 import math
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import PENALTY
 from halfstar.models.bias import BiasModel, fit_totals
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.bucketing import BucketedFacts
+from halfstar.operators.lookup import Lookup
 from halfstar.session import small_frame
 from halfstar.sources.storage import carry_over, materialize_with, write_table
 
@@ -51,12 +52,13 @@ def fit_jointly(
     if lam <= 0:
         raise ValueError("the joint fit has a unique minimum only for a positive penalty")
     totals = fit_totals(ratings, "user")
+    facts = BucketedFacts(ratings.select("user_id", "item_id", "rating"))
     gap, direction = F.col("gap"), F.col("direction")
     diagonal = F.col("item_n") + lam
 
     def user_effects(items: Lookup, value: Column) -> Lookup:
         effect = (F.sum(value) / (F.count("*") + lam)).alias("user_effect")
-        per_user = attach(ratings, items, how="inner").groupBy("user_id")
+        per_user = facts.attach(items).groupBy("user_id")
         return totals.table.with_frame(per_user.agg(F.count("*").alias("user_n"), effect))
 
     def progress(items: Lookup) -> tuple[float, float]:
@@ -65,7 +67,7 @@ def fit_jointly(
         return tuple(value or 0.0 for value in measures.first())
 
     items = Lookup.materialize(
-        attach(ratings, totals.effects(lam), how="inner")
+        facts.attach(totals.effects(lam))
         .groupBy("item_id")
         .agg(
             F.count("*").alias("item_n"),
@@ -80,7 +82,7 @@ def fit_jointly(
     while max_error > tolerance and iterations < max_iterations:
         iterations += 1
         absorbed = (
-            attach(ratings, user_effects(items.select("direction"), direction), how="inner")
+            facts.attach(user_effects(items.select("direction"), direction))
             .groupBy("item_id")
             .agg(F.sum("user_effect").alias("absorbed"))
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from halfstar.sources.storage import materialize_with
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 TILE_ROWS = 2_048
+SALT = "_salt"
 
 _SLOT_BYTES = 8
 _MIN_TASK_BYTES = 2**20
@@ -105,6 +107,48 @@ class Lookup:
         return self.n_bytes <= limit
 
 
+class Salting(NamedTuple):
+    """How a shuffle join cuts the keys that would overload a task into pieces.
+
+    ``frequent`` has the number of ``_pieces`` for each such value of the hashed ``key``.
+    """
+
+    key: Column
+    frequent: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame, lookup: Lookup) -> Salting:
+        """Find the frequent keys in a sample, which affects only the balance, never the rows.
+
+        Each holds more than ``1 / total_pieces`` of the sample, so there are fewer than
+        ``total_pieces`` of them.
+        """
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total_pieces, key = math.ceil(partitions / _PIECE_SHARE), _fingerprint(lookup)
+        sample = facts.select(key.alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
+        stored = Lookup.materialize(sample)
+        pieces = F.ceil(F.count("*") / (stored.n_rows or 1) * total_pieces).cast("int")
+        counted = stored.frame.groupBy("_key").agg(pieces.alias("_pieces"))
+        return cls(key, counted.where(F.col("_pieces") > 1))
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Give every row the number of its piece.
+
+        Going by input partition spreads even identical rows, and a retried task repeats it exactly.
+        """
+        return self._with_salt(facts, F.pmod(F.hash(F.spark_partition_id()), F.col("_pieces")))
+
+    def join(self, rows: DataFrame, lookup: Lookup, how: str, null_safe: bool = False) -> DataFrame:
+        """Join rows from :meth:`spread` to a lookup, whose entries are copied to all pieces."""
+        each_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        copies = self._with_salt(lookup.frame, each_piece).hint("merge")
+        return _join(rows, copies, (*lookup.keys, SALT), how, null_safe).drop(SALT)
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_key", self.key).join(F.broadcast(self.frequent), "_key", "left")
+        return marked.fillna({"_pieces": 1}).select(*frame.columns, salt.alias(SALT))
+
+
 def materialize_compactly(frame: DataFrame) -> DataFrame:
     """Compute a frame once. If it turns out small, later steps take few tasks for it."""
     return Lookup.materialize(frame).frame
@@ -134,13 +178,15 @@ def attach(
         if lookup.fits_broadcast:
             joined = _join(joined, F.broadcast(lookup.frame), lookup.keys, how, null_safe)
         else:
-            joined = _salted_join(joined, lookup, _frequent_keys(sampled, lookup), how, null_safe)
+            salting = Salting.of(sampled, lookup)
+            joined = salting.join(salting.spread(joined), lookup, how, null_safe)
     return joined
 
 
 def attach_by_shuffle(facts: DataFrame, lookup: Lookup, how: str = "left") -> DataFrame:
     """Like :func:`attach`, for a lookup that is not worth a broadcast at any size."""
-    return _salted_join(facts, lookup, _frequent_keys(facts, lookup), how, null_safe=False)
+    salting = Salting.of(facts, lookup)
+    return salting.join(salting.spread(facts), lookup, how)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
@@ -177,36 +223,6 @@ def join_many(facts: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return attach(facts, Lookup.materialize(table, *keys), how="inner")
 
 
-def _frequent_keys(facts: DataFrame, lookup: Lookup) -> DataFrame:
-    """The keys that would overload a task, and the number of pieces to cut each into.
-
-    Each holds more than ``1 / total_pieces`` of the sample, so there are fewer than
-    ``total_pieces`` of them. Sampling affects only the balance of the join, never its rows.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total_pieces = math.ceil(partitions / _PIECE_SHARE)
-    sample = facts.select(_fingerprint(lookup).alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
-    stored = Lookup.materialize(sample)
-    pieces = F.ceil(F.count("*") / (stored.n_rows or 1) * total_pieces).cast("int")
-    return stored.frame.groupBy("_key").agg(pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-
-
-def _salted_join(
-    facts: DataFrame, lookup: Lookup, frequent: DataFrame, how: str, null_safe: bool
-) -> DataFrame:
-    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        keyed = frame.withColumn("_key", _fingerprint(lookup))
-        marked = keyed.join(F.broadcast(frequent), "_key", "left")
-        return marked.select(*frame.columns, salt.alias("_salt"))
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # Salting by input partition spreads even identical rows, and a retried task repeats it exactly.
-    spread = with_salt(facts, F.pmod(F.hash(F.spark_partition_id()), pieces))
-    copies = with_salt(lookup.frame, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    keys = (*lookup.keys, "_salt")
-    return _join(spread, copies.hint("merge"), keys, how, null_safe).drop("_salt")
-
-
 def _join(
     facts: DataFrame, table: DataFrame, keys: tuple[str, ...], how: str, null_safe: bool
 ) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from halfstar.defaults import SEED
 from halfstar.functions.vectors import elementwise, to_lists, to_matrix
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.bucketing import BucketedFacts
+from halfstar.operators.lookup import Lookup
 from halfstar.sources.storage import carry_over, materialize
 
 _SPARE_DIRECTIONS = 10
@@ -44,17 +45,17 @@ def singular_values(
     within the rounding error of the cells themselves are reported as 0.
     """
     # Ranges keep an ordinary user's cells in one task, and still split a very active user's.
-    cells = materialize(cells.repartitionByRange("user_id", "item_id"))
+    matrix = BucketedFacts(materialize(cells.repartitionByRange("user_id", "item_id")))
     width = count + _SPARE_DIRECTIONS
     # Per item: its entries of the basis, of the basis's image under A'A and of the next directions.
-    state = _random_start(cells, width, seed)
+    state = _random_start(matrix.frame, width, seed)
     if state.n_rows == 0:
         return []
 
     for step in range(1, max_iterations + 1):
         trial = state.select("vector")
-        by_user = Lookup.materialize(_multiply(cells, trial, "user_id", width), "user_id")
-        by_item = _multiply(cells, by_user, "item_id", width).withColumnRenamed("vector", "product")
+        by_user = Lookup.materialize(_multiply(matrix, trial, "user_id", width), "user_id")
+        by_item = _multiply(matrix, by_user, "item_id", width).withColumnRenamed("vector", "product")
         extended = materialize(
             state.frame.join(by_item, "item_id").select(
                 "item_id", F.concat("basis", "vector", "image", "product").alias("row")
@@ -66,7 +67,7 @@ def singular_values(
         converged = (residuals <= allowed)[:n_values].all()
         # The first estimates are too low to judge by.
         if (converged or step > 2) and squares[n_values - 1] < _RESOLVED * squares[0]:
-            return _graded_values(cells, n_values, tolerance, max_iterations, seed)
+            return _graded_values(matrix, n_values, tolerance, max_iterations, seed)
         if converged:
             return np.sqrt(squares[:n_values]).tolist()
         state = Lookup.materialize(_recombine(extended, recipes), "item_id")
@@ -75,7 +76,7 @@ def singular_values(
 
 
 def _graded_values(
-    cells: DataFrame, count: int, tolerance: float, max_iterations: int, seed: int
+    matrix: BucketedFacts, count: int, tolerance: float, max_iterations: int, seed: int
 ) -> list[float]:
     """Subspace iteration that makes the directions orthonormal after every single product.
 
@@ -88,11 +89,12 @@ def _graded_values(
         return Lookup.materialize(_recombine(rows, {"vector": _inverse(factor)}), *table.keys)
 
     noise = elementwise(f"xxhash64({seed}, {{i}}, item_id) / {2.0**63}", width).alias("vector")
-    items = Lookup.materialize(cells.select("item_id").distinct().select("*", noise), "item_id")
+    columns = matrix.frame.select("item_id").distinct()
+    items = Lookup.materialize(columns.select("*", noise), "item_id")
     for step in range(1, max_iterations + 1):
-        image = Lookup.materialize(_multiply(cells, items, "user_id", width), "user_id")
+        image = Lookup.materialize(_multiply(matrix, items, "user_id", width), "user_id")
         users = orthonormal(image, _triangle(image.frame.select("vector")))
-        back = Lookup.materialize(_multiply(cells, users, "item_id", width), "item_id")
+        back = Lookup.materialize(_multiply(matrix, users, "item_id", width), "item_id")
         both = items.frame.join(back.frame.withColumnRenamed("vector", "product"), "item_id")
         factor = _triangle(both.select(F.concat("vector", "product")))[:, width:]
 
@@ -149,9 +151,9 @@ def _random_start(cells: DataFrame, width: int, seed: int) -> Lookup:
     return Lookup.materialize(start, "item_id")
 
 
-def _multiply(cells: DataFrame, vectors: Lookup, into: str, width: int) -> DataFrame:
+def _multiply(matrix: BucketedFacts, vectors: Lookup, into: str, width: int) -> DataFrame:
     products = elementwise("sum(value * vector[{i}])", width)
-    return attach(cells, vectors, how="inner").groupBy(into).agg(products.alias("vector"))
+    return matrix.attach(vectors).groupBy(into).agg(products.alias("vector"))
 
 
 def _inner_products(table: DataFrame) -> np.ndarray:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -43,7 +44,7 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def data_folder():
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 to sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
