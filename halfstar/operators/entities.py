@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_usable
-from halfstar.operators.lookup import Lookup, attach, distinct_keys
+from halfstar.functions.reshape import as_rows
+from halfstar.operators.id_sets import IdSet, bitmaps, with_membership
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import with_position
 from halfstar.session import in_parallel
 
@@ -20,6 +22,11 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_usable())
 
 
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """The ids and the rating of each usable event, once. A redelivered event is an exact copy."""
+    return usable(feed).select("event_id", "user_id", "item_id", "rating").distinct()
+
+
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     """One table from per-user and per-item tables: a ``side`` column replaces the prefixes."""
 
@@ -32,21 +39,56 @@ def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
 
 def known_rows(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """The held-out rows whose user and item each occur in ``train``, together or not."""
-    return attach(held_out, *_seen_keys(train), how="left_semi")
+    flagged = _with_seen_flags(held_out, train)
+    return flagged.where(F.col("seen_user") & F.col("seen_item")).select(*held_out.columns)
 
 
 def cold_rows(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """The rows that :func:`known_rows` leaves out, with ``cold_user`` and ``cold_item`` flags."""
-    flags = [F.col(f"seen_{side}").isNull().alias(f"cold_{side}") for side in SIDES]
-    flagged = attach(held_out, *_seen_keys(train)).select(*held_out.columns, *flags)
+    flags = [(~F.col(f"seen_{side}")).alias(f"cold_{side}") for side in SIDES]
+    flagged = _with_seen_flags(held_out, train).select(*held_out.columns, *flags)
     return flagged.where(F.col("cold_user") | F.col("cold_item"))
 
 
-def _seen_keys(train: DataFrame) -> list[Lookup]:
-    def seen(side: str) -> Lookup:
-        return distinct_keys(train, f"{side}_id").select(F.lit(True).alias(f"seen_{side}"))
-
-    return in_parallel(train.sparkSession, *(partial(seen, side) for side in SIDES))
+def _with_seen_flags(held_out: DataFrame, train: DataFrame) -> DataFrame:
+    sets = (partial(IdSet.of, train, f"{side}_id") for side in SIDES)
+    users, items = in_parallel(train.sparkSession, *sets)
+    return with_membership(held_out, seen_user=users, seen_item=items)
+
+
+def turnover(ratings: DataFrame, period: Column) -> DataFrame:
+    """Exactly how many users and items come and go, per ``side`` and integer ``period`` with any.
+
+    Of a period's ``n_active`` ids, ``n_new`` occur for the first time, so that no earlier model can
+    know them, ``n_retained`` were active in the period just before, and ``n_last`` never occur
+    again. ``n_seen`` counts all ids up to then. Rows without a period or an id are skipped.
+    """
+    keys = as_rows({"side": side, "id": F.col(f"{side}_id")} for side in SIDES)
+    dated = ratings.select(period.alias("period"), keys).where(F.isnotnull("period"))
+    # A word has at most one row per period, and so has a side once the words are added up.
+    over_time = Window.partitionBy("side", "word").orderBy("period")
+    spans = {
+        "earlier": (Window.unboundedPreceding, -1),
+        "previous": (-1, -1),
+        "later": (1, Window.unboundedFollowing),
+    }
+    unions = {
+        name: F.zeroifnull(F.bit_or("bits").over(over_time.rangeBetween(*span)))
+        for name, span in spans.items()
+    }
+    sets = {
+        "n_active": "bits",
+        "n_new": "bits & ~earlier",
+        "n_retained": "bits & previous",
+        "n_last": "bits & ~later",
+    }
+    return (
+        bitmaps(dated, "id", "side", "period")
+        .withColumns(unions)
+        .groupBy("side", "period")
+        .agg(*(F.sum(F.bit_count(F.expr(bits))).alias(name) for name, bits in sets.items()))
+        .withColumn("n_seen", F.sum("n_new").over(Window.partitionBy("side").orderBy("period")))
+    )
 
 
 @dataclass(frozen=True)

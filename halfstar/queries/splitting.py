@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.defaults import VALIDATION_SHARE
 from halfstar.functions.ratings import is_finite_rating
+from halfstar.functions.times import utc_year
 from halfstar.operators import entities, splits
 from halfstar.plans.ingest import ingest_archive
 from halfstar.plans.study_sets import prepare_sets
+from halfstar.queries.shared_sql import YEAR
 from halfstar.sources.archive import Archive
 from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
@@ -63,3 +65,24 @@ SELECT * FROM (
         (item_id IN (SELECT item_id FROM ratings)) IS NOT TRUE AS cold_item
     FROM probe_ratings)
 WHERE cold_user OR cold_item"""
+
+
+def yearly_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count exactly each year's new, retained and departing users and movies."""
+    by_period = entities.turnover(Tables(spark, sf_dir).ratings, utc_year())
+    return by_period.withColumnRenamed("period", "year")
+
+
+YEARLY_TURNOVER_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT unnest(['user', 'item']) AS side, unnest([user_id, item_id]) AS id,
+        {YEAR} AS year
+    FROM ratings),
+visits AS (
+    SELECT *, lag(year) OVER own AS year_before, lead(year) OVER own AS year_after
+    FROM active WHERE id IS NOT NULL AND year IS NOT NULL
+    WINDOW own AS (PARTITION BY side, id ORDER BY year))
+SELECT side, year, count(*) AS n_active, count(*) - count(year_before) AS n_new,
+    count(*) FILTER (year_before = year - 1) AS n_retained, count(*) - count(year_after) AS n_last,
+    CAST(sum(n_new) OVER (PARTITION BY side ORDER BY year) AS BIGINT) AS n_seen
+FROM visits GROUP BY side, year"""
