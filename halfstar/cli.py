@@ -1,4 +1,4 @@
-"""Command line: list the queries, run one, or run a whole study."""
+"""Command line: list the queries, run one, run a whole study, or manage model versions."""
 
 import argparse
 import importlib
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
 from halfstar.defaults import SEED
+from halfstar.models.store import ModelStore
 from halfstar.plans.saved_models import MODEL_SETTING, TUNING_SETTING
 from halfstar.plans.study import run_study
 from halfstar.session import build_session
+from halfstar.sources.named_tables import TABLE_PREFIX_SETTING
 from halfstar.sources.storage import JOB_FOLDER_SETTING
 from halfstar.sources.tables import FILES_PER_BATCH_SETTING
 
@@ -22,9 +24,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 # Options of the query command that stand for session settings.
 _SETTING_OPTIONS = {
     "--job-folder": (JOB_FOLDER_SETTING, "keep tables here, and go on from earlier runs"),
-    "--model": (MODEL_SETTING, "folder of the factor model to use, or to train into"),
+    "--model": (MODEL_SETTING, "folder of the factor model, or of one of its versions"),
     "--tuning": (TUNING_SETTING, "folder of the settings to train with, or to tune into"),
     "--files-per-batch": (FILES_PER_BATCH_SETTING, "most files that a stream takes at once"),
+    "--table-prefix": (TABLE_PREFIX_SETTING, "how the names of catalog tables begin"),
 }
 
 
@@ -52,6 +55,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "study":
         scores = run_study(build_session(), options.source, options.output, options.seed)
         scores.orderBy("stage", scores["rmse"].desc()).show(truncate=False)
+    elif options.command == "versions":
+        store = ModelStore(build_session(), options.model)
+        if options.set_live:
+            store.set_live(options.set_live)
+        store.history().drop("recipe").show(len(store.versions()), truncate=False)
     elif options.output:
         named[options.name](_query_session(options), options.tables).write.parquet(options.output)
     else:
@@ -83,4 +91,8 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     study.add_argument("source", help="folder with the unpacked archive")
     study.add_argument("output", help="folder for every stage's tables")
     study.add_argument("--seed", type=int, default=SEED)
+
+    versions = commands.add_parser("versions", help="list a factor model's versions, or roll back")
+    versions.add_argument("model", help="folder of the factor model")
+    versions.add_argument("--set-live", metavar="NAME", help="the version that queries are to use")
     return parser

@@ -23,10 +23,14 @@ from halfstar.sources.storage import read_table, write_table
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A bias model whose user and item tables also hold ``user_factors`` and ``item_factors``."""
+    """A bias model whose user and item tables also hold ``user_factors`` and ``item_factors``.
+
+    ``losses`` is the course of its training, as in :class:`~halfstar.operators.als.Factorization`.
+    """
 
     biases: BiasModel
     settings: FactorSettings
+    losses: DataFrame
 
     @property
     def users(self) -> Lookup:
@@ -49,19 +53,20 @@ class FactorModel:
         return biased.withColumn("pred", F.col("base") + interaction)
 
     def save(self, folder: str) -> None:
-        """Write the mean, the effects, the vectors and the settings as Parquet tables."""
+        """Write the mean, the effects, the vectors, the settings and the losses as tables."""
         spark = self.users.frame.sparkSession
         in_parallel(
             spark,
             lambda: self.biases.save(folder),
             lambda: save_settings(spark, self.settings, folder),
+            lambda: write_table(self.losses, folder, "losses"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
         """Read a model written by :meth:`save`."""
         loaders = (partial(load, spark, folder) for load in (BiasModel.load, load_settings))
-        return cls(*in_parallel(spark, *loaders))
+        return cls(*in_parallel(spark, *loaders, lambda: read_table(spark, folder, "losses")))
 
 
 def save_settings(spark: SparkSession, settings: FactorSettings, folder: str) -> None:
@@ -87,17 +92,19 @@ def add_factors(
     ratings: DataFrame,
     settings: FactorSettings = FactorSettings(),
     row_key: str = "row_id",
+    memory: str | None = None,
 ) -> FactorModel:
     """Learn a vector for every user and item of a bias model fitted on ``ratings``.
 
     ``row_key`` names a unique integer column, by which a hot key's ratings are shared out.
+    ``memory`` is a folder for work on just these residuals, from which a stopped fit resumes.
     """
     one_fold = ratings.withColumn("fold", F.lit(0))
     with blocked_residuals(biases, one_fold, blocks_for(biases, settings.rank), row_key) as matrix:
-        vectors = matrix.factorize(settings)
+        fitted = matrix.factorize(settings, memory)
 
         def extend(side: str, table: Lookup) -> Lookup:
-            named = vectors[side].toDF(f"{side}_id", f"{side}_factors")
+            named = fitted.vectors[side].toDF(f"{side}_id", f"{side}_factors")
             return Lookup.materialize(table.frame.join(named, f"{side}_id"), f"{side}_id")
 
         users, items = in_parallel(
@@ -105,7 +112,8 @@ def add_factors(
             lambda: extend("user", biases.users),
             lambda: extend("item", biases.items),
         )
-    return FactorModel(replace(biases, users=users, items=items, slots=None), settings)
+    extended = replace(biases, users=users, items=items, slots=None)
+    return FactorModel(extended, settings, fitted.losses)
 
 
 def blocks_for(biases: BiasModel, numbers_per_key: int, concurrent_runs: int = 1) -> int:

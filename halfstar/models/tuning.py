@@ -1,10 +1,12 @@
 """Choosing the factor model's rank and penalty by cross-validation on the bias residuals."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ from halfstar.defaults import (
 from halfstar.functions.chance import seeded_hash
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import blocked_residuals, blocks_for, save_settings
-from halfstar.operators.als import FactorSettings
+from halfstar.operators.als import BlockedMatrix, FactorSettings
 from halfstar.session import in_parallel, small_frame
-from halfstar.sources.storage import write_table
+from halfstar.sources.storage import exists, read_text, replace_text, write_table
 
 _SCORES = (
     "rank INT, setting STRING, n_rows BIGINT, rmse_zero DOUBLE, cv_rmse DOUBLE, is_best BOOLEAN"
@@ -42,6 +44,13 @@ class Tuning:
         return write_table(self.scores.coalesce(1), folder, "scores")
 
 
+class _Squares(NamedTuple):
+    """A candidate's sum of squared held-out errors, and that of always predicting 0."""
+
+    held_out: float
+    of_zero: float
+
+
 def tune_factors(
     biases: BiasModel,
     ratings: DataFrame,
@@ -50,11 +59,15 @@ def tune_factors(
     folds: int = FOLDS,
     seed: int = SEED,
     row_key: str = "row_id",
+    memory: str | None = None,
 ) -> Tuning:
     """Cross-validate every rank with every penalty on the same random, repeatable folds.
 
     ``cv_rmse`` covers every row exactly once, predicting 0 where the other folds lack its user or
     item. ``rmse_zero``, the error of always predicting 0, is the score to beat.
+
+    ``memory`` is a folder for work on just these residuals. Each score is put there as soon as it
+    is known, so a search that was stopped, is repeated or has a wider grid fits only what is new.
     """
     spark = ratings.sparkSession
     candidates = [
@@ -66,21 +79,34 @@ def tune_factors(
     def blocks_needed(settings: FactorSettings) -> int:
         return blocks_for(biases, settings.rank * folds, len(candidates))
 
+    def record(settings: FactorSettings) -> str:
+        return f"{memory}/{settings.label}/{folds}-folds-{settings.iterations}-iterations.json"
+
+    def score(matrix: BlockedMatrix, settings: FactorSettings) -> tuple[FactorSettings, _Squares]:
+        found = _Squares(matrix.held_out_squares(settings, folds), matrix.sum_of_squares)
+        if memory:
+            replace_text(spark, record(settings), json.dumps(found._asdict()))
+        return settings, found
+
+    squares = {
+        settings: _Squares(**json.loads(read_text(spark, record(settings))))
+        for settings in candidates
+        if memory and exists(spark, record(settings))
+    }
     # Longer vectors may need smaller blocks. Candidates that agree on the size share them.
-    squares = []
-    for n_blocks, alike in groupby(candidates, blocks_needed):
+    unscored = [settings for settings in candidates if settings not in squares]
+    for n_blocks, alike in groupby(unscored, blocks_needed):
         with blocked_residuals(biases, dealt, n_blocks, row_key) as matrix:
-            trials = (partial(matrix.held_out_squares, settings, folds) for settings in alike)
-            squares += in_parallel(spark, *trials)
+            squares.update(in_parallel(spark, *(partial(score, matrix, new) for new in alike)))
 
     def root_mean(total: float) -> float | None:
         return math.sqrt(total / biases.n_rows) if biases.n_rows else None
 
-    best = candidates[squares.index(min(squares))]
-    baseline = (biases.n_rows, root_mean(matrix.sum_of_squares))
+    best = min(candidates, key=lambda settings: squares[settings].held_out)
+    baseline = (biases.n_rows, root_mean(squares[best].of_zero))
     scores = [
-        (trial.rank, trial.description, *baseline, root_mean(total), trial is best)
-        for trial, total in zip(candidates, squares, strict=True)
+        (each.rank, each.description, *baseline, root_mean(squares[each].held_out), each is best)
+        for each in candidates
     ]
     for_training = replace(best, iterations=TRAINING_ITERATIONS)
     return Tuning(small_frame(spark, scores, _SCORES), for_training)

@@ -13,7 +13,7 @@ however the cells are dealt. All folds of a cross-validation run on the same blo
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -27,42 +27,40 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.defaults import SEED, TRAINING_ITERATIONS
-from halfstar.functions.chance import seeded_hash
-from halfstar.functions.reshape import as_rows
-from halfstar.functions.vectors import to_lists
+from halfstar.functions.vectors import to_lists, to_matrix
 from halfstar.operators import als_blocks
 from halfstar.operators.als_blocks import NO_FOLD, RELAY, Block
-from halfstar.operators.entities import OTHER_SIDE, SIDES
+from halfstar.operators.als_placement import deal
+from halfstar.operators.entities import SIDES
+from halfstar.operators.lookup import Lookup, attach
 from halfstar.session import in_parallel
-from halfstar.sources.storage import materialize, materialize_with
+from halfstar.sources.storage import (
+    current_version,
+    materialize,
+    materialize_with,
+    read_table,
+    write_table,
+)
 
 # There is one block per core, within these bounds on a block's work and memory.
 _MIN_BLOCK_CELLS = 40_000
 _MAX_BLOCK_CELLS = 4_000_000
 _MAX_RECEIVED_NUMBERS = 64_000_000
 _TASKS_PER_CORE = 3
-# One key fills at most this share of a block, unless its cells are too few to be worth a relay.
-_KEY_SHARE = 1 / 4
-_MIN_SHARE_CELLS = 250_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 # A parcel holds vectors for one block. That of a split key has an id and goes to every block.
 _PARCELS = pa.schema({"block": "int32", "sender": "int32", "id": "int64", "vectors": "binary"})
-_VECTORS = pa.schema({"id": pa.int64(), "factors": pa.list_(pa.float64())})
-_SQUARES = pa.schema({"squares": "float64"})
+# A finding is a key's vector, under the name of its side, or a part of one of an iteration's sums.
+# Its block is negative. It rides along with the parcels, so that it takes no job of its own.
+_FINDINGS = pa.schema(
+    {"block": "int32", "kind": "string", "id": "int64", "numbers": pa.list_(pa.float64())}
+)
+_LOSS, _HELD_OUT = "loss", "held_out"
+_MESSAGES = pa.unify_schemas([_PARCELS, _FINDINGS])
 _MOMENTS = pa.schema({"relay": "int32", "split_id": "int64", "moments": "binary"})
 
 
-class _Report(NamedTuple):
-    """How the vectors of a half-step become rows."""
-
-    schema: pa.Schema
-    # From a block, the vectors solved for its keys and those it received: the unsplit keys' rows.
-    of_block: Callable[[Block, np.ndarray, np.ndarray], dict[str, Any]]
-    # From a split key's id, vectors and held-out squared errors: one row.
-    of_split_key: Callable[[int, np.ndarray, float], dict[str, Any]]
-
-
 @dataclass(frozen=True)
 class FactorSettings:
     """The vectors' length, the squared penalty per cell, the iterations and the seed."""
@@ -81,6 +79,22 @@ class FactorSettings:
         """What tuning varies besides the rank, as it is shown in reports."""
         return f"penalty={self.penalty}"
 
+    @property
+    def label(self) -> str:
+        """A folder name for what decides the course of a fit, however long it runs."""
+        return f"rank-{self.rank}-penalty-{float(self.penalty)}-seed-{self.seed}"
+
+
+class Factorization(NamedTuple):
+    """Per side, the ``vectors`` as ``(id, factors)``; and ``(iteration, n_rows, rmse, loss)``.
+
+    The loss is what the fit minimizes, so no iteration raises it: the mean over the cells of the
+    squared error plus the penalty times the squared lengths of both vectors.
+    """
+
+    vectors: dict[str, DataFrame]
+    losses: DataFrame
+
 
 class _Fits(NamedTuple):
     """Fits that advance together, each without one fold."""
@@ -89,100 +103,133 @@ class _Fits(NamedTuple):
     held_out: Sequence[int]
 
 
+class _HalfStep(NamedTuple):
+    """One side's turn in an iteration, and the kinds of findings that it is to report."""
+
+    fits: _Fits
+    iteration: int
+    side: str
+    wanted: Sequence[str]
+
+
 @dataclass(frozen=True)
 class BlockedMatrix:
-    """A sparse matrix as one packed row per side and block. See :func:`blocked_matrix`."""
+    """A sparse matrix as one packed row per side and block. See :func:`blocked_matrix`.
+
+    ``items_needed`` has the ``id`` of the vector that a user ``block`` expects at each ``place``.
+    """
 
     blocks: dict[str, DataFrame]
+    items_needed: DataFrame
     n_blocks: int
     sum_of_squares: float
     sides_with_split_keys: frozenset[str]
 
-    def factorize(self, settings: FactorSettings) -> dict[str, DataFrame]:
-        """Per side, ``(id, factors)`` fitted on all cells."""
+    def factorize(self, settings: FactorSettings, memory: str | None = None) -> Factorization:
+        """Fit vectors on all cells.
 
-        def of_block(block: Block, own: np.ndarray, _: np.ndarray) -> dict[str, Any]:
-            whole = ~block["is_split"]
-            return {"id": block["ids"][whole], "factors": to_lists(own[whole, 0].astype(float))}
-
-        fits = _Fits(settings, [NO_FOLD])
-        report = _Report(
-            _VECTORS, of_block, lambda key, own, _: {"id": key, "factors": own[0].tolist()}
-        )
-        inboxes = self._iterate(fits)
-        return {side: self._solve(side, inbox, fits, report) for side, inbox in inboxes.items()}
+        ``memory`` is a folder for work on just this matrix. Every few iterations, the item vectors
+        and the losses so far are stored there. A fit that finds some goes on from the last, also
+        with another number of blocks, and arrives where it would have without the stop.
+        """
+        fits, kind = _Fits(settings, [NO_FOLD]), F.col("kind")
+        folder = f"{memory}/{settings.label}" if memory else None
+        done, messages = self._resume(fits, folder)
+        for stop in (stop for stop in _stops(settings) if stop > done):
+            for iteration in range(done + 1, stop):
+                messages = self._iterate(messages, fits, iteration, _LOSS)
+            sides = SIDES if stop == settings.iterations else ["item"]
+            stored = materialize(self._iterate(messages, fits, stop, _LOSS, *sides))
+            findings = stored.where(kind.isNotNull()).select(_FINDINGS.names)
+            if folder and stop < settings.iterations:
+                write_table(findings, folder, f"iteration-{stop}")
+            done, messages = stop, stored.where(~kind.eqNullSafe("item"))
+        vectors = findings.select("kind", "id", F.col("numbers").alias("factors"))
+        by_side = {side: vectors.where(kind == side).drop("kind") for side in SIDES}
+        return Factorization(by_side, _losses(findings, settings.penalty))
 
     def held_out_squares(self, settings: FactorSettings, n_folds: int) -> float:
         """The sum of squared errors when every fold is predicted from a fit on the others.
 
         A key without cells in the other folds has a zero vector.
         """
-
-        def of_block(block: Block, own: np.ndarray, received: np.ndarray) -> dict[str, Any]:
-            return {"squares": [als_blocks.held_out_squares(block, own, received, range(n_folds))]}
-
         fits = _Fits(settings, range(n_folds))
-        report = _Report(_SQUARES, of_block, lambda _, __, squares: {"squares": squares})
-        sums = self._solve("item", self._iterate(fits)["item"], fits, report)
-        return sums.agg(F.sum("squares")).first()[0] or 0.0
-
-    def _iterate(self, fits: _Fits) -> dict[str, DataFrame]:
-        """The messages that each side receives for its last half-step."""
-        n_fits, rank, seed = len(fits.held_out), fits.settings.rank, fits.settings.seed
-
-        def start(row: pa.Table) -> pa.Table:
-            block = als_blocks.unpack(row["arrays"][0])
-            vectors = als_blocks.random_vectors(block["ids"], n_fits, rank, seed)
-            return pa.table(_parcels(block, vectors), _PARCELS)
-
-        def start_split_keys(row: pa.Table) -> pa.Table:
-            block = als_blocks.unpack(row["arrays"][0])
-            ids = block["split_partners"]
-            parcels = map(_relayed_parcel, ids, als_blocks.random_vectors(ids, n_fits, rank, seed))
-            to_itself = {"block": block["number"][0]}
-            return pa.Table.from_pylist([parcel | to_itself for parcel in parcels], _PARCELS)
-
-        def half_step(side: str, inbox: DataFrame) -> DataFrame:
-            parcels = self._solve(side, inbox, fits, _Report(_PARCELS, _parcels, _relayed_parcel))
-            if side not in self.sides_with_split_keys:
-                return parcels
-            everywhere = F.sequence(F.lit(0), F.lit(self.n_blocks - 1))
-            receivers = F.when(F.col("sender") == RELAY, everywhere).otherwise(F.array("block"))
-            return parcels.withColumn("block", F.explode(receivers))
-
-        to_users = self.blocks["item"].groupBy("block").applyInArrow(start, _spark(_PARCELS))
-        if "item" in self.sides_with_split_keys:
-            users = self.blocks["user"].groupBy("block")
-            to_users = materialize(
-                to_users.union(users.applyInArrow(start_split_keys, _spark(_PARCELS)))
-            )
-        for remaining in reversed(range(fits.settings.iterations - 1)):
-            to_users = half_step("item", half_step("user", to_users))
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                to_users = materialize(to_users)
-        return {"user": to_users, "item": half_step("user", to_users)}
-
-    def _solve(self, side: str, inbox: DataFrame, fits: _Fits, report: _Report) -> DataFrame:
-        """Solve for every key of a side, and have ``report`` turn the vectors into rows."""
-        needs_relay = side in self.sides_with_split_keys
+        messages = self._first_parcels(fits)
+        for iteration in range(1, settings.iterations):
+            messages = self._iterate(messages, fits, iteration)
+            if iteration in _stops(settings):
+                messages = materialize(messages)
+        scored = self._iterate(messages, fits, settings.iterations, _HELD_OUT)
+        return scored.agg(F.sum(F.col("numbers")[0])).first()[0] or 0.0
+
+    def _resume(self, fits: _Fits, folder: str | None) -> tuple[int, DataFrame]:
+        """The last iteration whose findings are stored, or 0, and the messages that follow it."""
+        spark = self.items_needed.sparkSession
+        for stop in reversed(_stops(fits.settings)[:-1]):
+            if folder and current_version(spark, folder, f"iteration-{stop}"):
+                findings = read_table(spark, folder, f"iteration-{stop}")
+                items, losses = (findings.where(F.col("kind") == kind) for kind in ("item", _LOSS))
+                parcels = self._first_parcels(fits, Lookup.measure(items["id", "numbers"], "id"))
+                return stop, parcels.unionByName(losses, allowMissingColumns=True)
+        return 0, self._first_parcels(fits)
+
+    def _first_parcels(self, fits: _Fits, stored: Lookup | None = None) -> DataFrame:
+        """For each user block, the stored vectors of its items, or else random ones."""
+        shape = len(fits.held_out), fits.settings.rank
+
+        def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if "numbers" in batch.schema.names:
+                    vectors = to_matrix(batch["numbers"]).astype(np.float32)
+                else:
+                    ids = batch["id"].to_numpy()
+                    vectors = als_blocks.random_vectors(ids, *shape, fits.settings.seed)
+                starts = np.flatnonzero(np.diff(batch["block"], prepend=-1))
+                receivers, places = batch["block"].take(starts), batch["place"].take(starts)
+                parcels = [part.tobytes() for part in np.split(vectors, starts[1:])]
+                rows = _messages(block=receivers, sender=receivers, id=places, vectors=parcels)
+                yield from rows.to_batches()
+
+        needed = self.items_needed
+        if stored is not None:
+            needed = attach(needed, stored).repartitionById(self.n_blocks, "block")
+            needed = needed.sortWithinPartitions("block", "place")
+        return needed.mapInArrow(wrap, _spark(_MESSAGES))
+
+    def _iterate(self, inbox: DataFrame, fits: _Fits, iteration: int, *wanted: str) -> DataFrame:
+        """Solve for the users and then the items. Sums are taken once both are new."""
+        of_users = [kind for kind in wanted if kind == "user"]
+        of_items = [kind for kind in wanted if kind != "user"]
+        to_items = self._solve(inbox, _HalfStep(fits, iteration, "user", of_users))
+        return self._solve(to_items, _HalfStep(fits, iteration, "item", of_items))
+
+    def _solve(self, inbox: DataFrame, step: _HalfStep) -> DataFrame:
+        """Solve for every key of a side, and return the messages for the other."""
+        fits, needs_relay = step.fits, step.side in self.sides_with_split_keys
 
         def solve(row: pa.Table, messages: pa.Table) -> pa.Table:
             if row.num_rows == 0:
-                return pa.table({})
-            block = als_blocks.unpack(row["arrays"][0])
-            received = _received(block, messages, fits)
-            own = als_blocks.solve(block, received, fits.held_out, fits.settings.penalty)
-            rows = pa.table(report.of_block(block, own, received), report.schema)
-            return _for_relays(rows, block, received, fits) if needs_relay else rows
+                rows, moments = messages.filter(messages["kind"].is_valid()), []
+            else:
+                block = als_blocks.unpack(row["arrays"][0])
+                received = _received(block, messages, fits)
+                own = als_blocks.solve(block, received, fits.held_out, fits.settings.penalty)
+                findings = _findings(step, block, own, received)
+                rows = pa.concat_tables([_parcels(block, own), *findings])
+                moments = als_blocks.partial_moments(block, received, fits.held_out)
+            return _for_relays(rows, moments) if needs_relay else rows
 
         delivered = inbox.repartitionById(self.n_blocks, "block").groupBy("block")
-        together = self.blocks[side].groupBy("block").cogroup(delivered)
+        together = self.blocks[step.side].groupBy("block").cogroup(delivered)
         if not needs_relay:
-            return together.applyInArrow(solve, _spark(report.schema))
+            return together.applyInArrow(solve, _spark(_MESSAGES))
+        everywhere = F.sequence(F.lit(0), F.lit(self.n_blocks - 1))
+        receivers = F.when(F.col("sender") == RELAY, everywhere).otherwise(F.array("block"))
         return (
-            together.applyInArrow(solve, _spark(report.schema, _MOMENTS))
+            together.applyInArrow(solve, _spark(_MESSAGES, _MOMENTS))
             .repartitionById(self.n_blocks, "relay")
-            .mapInArrow(partial(_relay, fits, report), _spark(report.schema))
+            .mapInArrow(partial(_relay, step), _spark(_MESSAGES))
+            .withColumn("block", F.explode(receivers))
         )
 
 
@@ -213,16 +260,23 @@ def blocked_matrix(
 
     def pack(pile: pa.Table) -> pa.Table:
         number = pile["pile"][0].as_py()
-        arrays, squares = als_blocks.pack(number % n_blocks, pile), np.square(pile["value"]).sum()
-        split_side = SIDES[number // n_blocks] if np.any(pile["is_split"]) else ""
-        columns = pile["pile"][:1], [arrays], [squares], [split_side]
-        return pa.table(list(columns), names=["pile", "arrays", "squares", "split_side"])
+        arrays, partners = als_blocks.pack(number % n_blocks, pile)
+        return pa.table(
+            {
+                "pile": pile["pile"][:1],
+                "arrays": [arrays],
+                "partners": to_lists(partners[None]),
+                "squares": [np.square(pile["value"]).sum()],
+                "split_side": [SIDES[number // n_blocks] if np.any(pile["is_split"]) else ""],
+            }
+        )
 
+    row = "pile INT, arrays ARRAY<BINARY>, partners ARRAY<LONG>, squares DOUBLE, split_side STRING"
     packed, overall = materialize_with(
-        _deal(cells, n_cells, n_blocks, row_key)
+        deal(cells, n_cells, n_blocks, row_key)
         .repartitionById(len(SIDES) * n_blocks, "pile")
         .groupBy("pile")
-        .applyInArrow(pack, "pile INT, arrays ARRAY<BINARY>, squares DOUBLE, split_side STRING"),
+        .applyInArrow(pack, row),
         squares=F.coalesce(F.sum("squares"), F.lit(0)) / len(SIDES),
         **{side: F.bool_or(F.col("split_side") == side) for side in SIDES},
     )
@@ -230,36 +284,15 @@ def blocked_matrix(
     blocks = dict(zip(SIDES, in_parallel(cells.sparkSession, *placements), strict=True))
     try:
         split_sides = frozenset(side for side in SIDES if overall[side])
-        yield BlockedMatrix(blocks, n_blocks, overall["squares"], split_sides)
+        items_needed = packed.where(F.col("pile") < n_blocks).select(
+            F.col("pile").alias("block"), F.posexplode("partners").alias("place", "id")
+        )
+        yield BlockedMatrix(blocks, items_needed, n_blocks, overall["squares"], split_sides)
     finally:
         for cached in blocks.values():
             cached.unpersist()
 
 
-def _deal(cells: DataFrame, n_cells: int, n_blocks: int, row_key: str) -> DataFrame:
-    """Every cell twice, seen from its user and from its item, with the ``pile`` it goes to.
-
-    The first ``n_blocks`` piles are the user blocks, and the others the item blocks.
-    """
-    share_cells = max(_MIN_SHARE_CELLS, n_cells / n_blocks * _KEY_SHARE)
-    for side in SIDES:
-        share = F.pmod(seeded_hash(row_key, side, SEED), F.ceil(F.col(f"{side}_n") / share_cells))
-        block = F.pmod(F.hash(f"{side}_id") + share, F.lit(n_blocks))
-        cells = cells.withColumn(f"{side}_block", block.cast("int"))
-    from_each_side = as_rows(
-        {
-            "pile": F.col(f"{side}_block") + SIDES.index(side) * n_blocks,
-            "id": F.col(f"{side}_id").cast("bigint"),
-            "is_split": F.col(f"{side}_n") > share_cells,
-            "partner_is_split": F.col(f"{other}_n") > share_cells,
-            "partner_block": F.col(f"{other}_block"),
-            "partner_id": F.col(f"{other}_id").cast("bigint"),
-        }
-        for side, other in OTHER_SIDE.items()
-    )
-    return cells.select(from_each_side, "value", F.col("fold").cast("tinyint"))
-
-
 def _put_in_place(packed: DataFrame, side: str, n_blocks: int) -> DataFrame:
     """One side's blocks, each cached in the partition of its number."""
     cached = (
@@ -274,16 +307,52 @@ def _put_in_place(packed: DataFrame, side: str, n_blocks: int) -> DataFrame:
     return cached
 
 
-def _parcels(block: Block, vectors: np.ndarray, *_: object) -> dict[str, Any]:
+def _stops(settings: FactorSettings) -> list[int]:
+    """The iterations after which the messages are checkpointed. The last is one of them."""
+    every = _ITERATIONS_PER_CHECKPOINT
+    return [*range(every, settings.iterations, every), settings.iterations]
+
+
+def _messages(**columns: Any) -> pa.Table:
+    """Messages whose other columns are null."""
+    vacant = {own.name: pa.nulls(len(columns["block"]), own.type) for own in _MESSAGES}
+    return pa.table(vacant | columns, _MESSAGES)
+
+
+def _parcels(block: Block, vectors: np.ndarray) -> pa.Table:
     """For each block of the other side that has partners in this block, their vectors."""
     receivers, starts = np.unique(block["receivers"], return_index=True)
     parcels = [vectors[keys].tobytes() for keys in np.split(block["outgoing"], starts)[1:]]
-    sender = block["number"].repeat(len(parcels))
-    return {"block": receivers, "sender": sender, "id": [None] * len(parcels), "vectors": parcels}
-
-
-def _relayed_parcel(key: int, vectors: np.ndarray, *_: object) -> dict[str, Any]:
-    return {"sender": RELAY, "id": key, "vectors": vectors.tobytes()}
+    return _messages(block=receivers, sender=block["number"].repeat(len(parcels)), vectors=parcels)
+
+
+def _findings(
+    step: _HalfStep, block: Block, own: np.ndarray, received: np.ndarray
+) -> Iterator[pa.Table]:
+    """The wanted findings about a block's unsplit keys."""
+    for kind in step.wanted:
+        ids, whole = [step.iteration], ~block["is_split"]
+        if kind == _LOSS:
+            numbers = [als_blocks.loss_terms(block, own, received)]
+        elif kind == _HELD_OUT:
+            numbers = [[als_blocks.held_out_squares(block, own, received, step.fits.held_out)]]
+        else:
+            ids, numbers = block["ids"][whole], own[whole, 0]
+        nowhere, lists = ~block["number"].repeat(len(ids)), to_lists(np.array(numbers, float))
+        yield _messages(block=nowhere, kind=pa.repeat(kind, len(ids)), id=ids, numbers=lists)
+
+
+def _losses(findings: DataFrame, penalty: float) -> DataFrame:
+    n_rows, squares, sizes = (F.sum(F.col("numbers")[term]) for term in range(3))
+    return (
+        findings.where(F.col("kind") == _LOSS)
+        .groupBy(F.col("id").cast("int").alias("iteration"))
+        .agg(
+            n_rows.cast("bigint").alias("n_rows"),
+            F.sqrt(squares / n_rows).alias("rmse"),
+            ((squares + penalty * sizes) / n_rows).alias("loss"),
+        )
+    )
 
 
 def _received(block: Block, messages: pa.Table, fits: _Fits) -> np.ndarray:
@@ -295,29 +364,33 @@ def _received(block: Block, messages: pa.Table, fits: _Fits) -> np.ndarray:
     return np.frombuffer(joined, np.float32).reshape(-1, len(fits.held_out), fits.settings.rank)
 
 
-def _for_relays(rows: pa.Table, block: Block, received: np.ndarray, fits: _Fits) -> pa.Table:
-    """A block's finished rows, which any relay passes on, and its split keys' moments."""
-    moments = [
+def _for_relays(rows: pa.Table, moments: Iterable[tuple[int, np.ndarray]]) -> pa.Table:
+    """Finished messages, which any relay passes on, and the split keys' moments."""
+    shares = [
         {"relay": hash((key,)) % RELAY, "split_id": key, "moments": sums.tobytes()}
-        for key, sums in als_blocks.partial_moments(block, received, fits.held_out)
+        for key, sums in moments
     ]
-    finished = rows.append_column("relay", pa.array(block["number"].repeat(rows.num_rows)))
-    parts = finished, pa.Table.from_pylist(moments, _MOMENTS)
+    parts = rows.append_column("relay", rows["block"]), pa.Table.from_pylist(shares, _MOMENTS)
     return pa.concat_tables(parts, promote_options="default")
 
 
-def _relay(
-    fits: _Fits, report: _Report, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
+def _relay(step: _HalfStep, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals, (settings, held_out) = defaultdict(float), step.fits
     for batch in batches:
-        yield batch.filter(batch["split_id"].is_null()).select(report.schema.names)
+        yield batch.filter(batch["split_id"].is_null()).select(_MESSAGES.names)
         for part in batch.select(_MOMENTS.names).drop_null().to_pylist():
             totals[part["split_id"]] += np.frombuffer(part["moments"])
     for key, sums in totals.items():
-        moments = sums.reshape(len(fits.held_out), 2, fits.settings.rank + 2, -1)
-        row = report.of_split_key(key, *als_blocks.solve_moments(moments, fits.settings.penalty))
-        yield pa.RecordBatch.from_pylist([row], report.schema)
+        moments = sums.reshape(len(held_out), 2, settings.rank + 2, -1)
+        own, squares, loss = als_blocks.solve_moments(moments, settings.penalty)
+        findings = {
+            step.side: {"id": key, "numbers": own[0].tolist()},
+            _LOSS: {"id": step.iteration, "numbers": loss},
+            _HELD_OUT: {"id": step.iteration, "numbers": [squares]},
+        }
+        rows = [{"block": ~(key % RELAY), "kind": kind, **findings[kind]} for kind in step.wanted]
+        parcel = {"sender": RELAY, "id": key, "vectors": own.tobytes()}
+        yield pa.RecordBatch.from_pylist([parcel, *rows], _MESSAGES)
 
 
 def _spark(*schemas: pa.Schema) -> StructType:

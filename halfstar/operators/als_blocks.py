@@ -30,8 +30,8 @@ _CELLS_PER_STEP = 2**13
 Block = dict[str, np.ndarray]
 
 
-def pack(number: int, cells: pa.Table) -> list[bytes]:
-    """The arrays, as bytes, of a block of cells.
+def pack(number: int, cells: pa.Table) -> tuple[list[bytes], np.ndarray]:
+    """The arrays, as bytes, of a block of cells, and the ids of the vectors that it receives.
 
     A cell has ``id``, ``is_split``, ``partner_id``, ``partner_is_split``, ``partner_block``,
     ``value`` and ``fold``. Vectors travel between two blocks in the order of their ids. Both ends
@@ -43,7 +43,7 @@ def pack(number: int, cells: pa.Table) -> list[bytes]:
     is_split, is_relayed = (np.asarray(cells[name]) for name in ("is_split", "partner_is_split"))
     split_partners = partner_ids[np.unique(partner[is_relayed])]
     sender = np.where(is_relayed, RELAY, other_block)
-    _, partner = np.unique(sender * len(partner_ids) + partner, return_inverse=True)
+    incoming, partner = np.unique(sender * len(partner_ids) + partner, return_inverse=True)
     routes = np.sort((other_block * len(ids) + owner)[~is_split])
     receivers, outgoing = np.divmod(routes[np.diff(routes, prepend=-1) > 0], len(ids))
 
@@ -73,7 +73,8 @@ def pack(number: int, cells: pa.Table) -> list[bytes]:
         "outgoing": place[outgoing],
         "split_partners": split_partners,
     }
-    return [block[name].astype(kind).tobytes() for name, kind in _ARRAYS.items()]
+    arrays = [block[name].astype(kind).tobytes() for name, kind in _ARRAYS.items()]
+    return arrays, partner_ids[incoming % len(partner_ids)]
 
 
 def unpack(packed: pa.ListScalar) -> Block:
@@ -139,13 +140,29 @@ def partial_moments(
         yield int(block["ids"][key]), moments
 
 
-def solve_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """From all of a key's moments: its vector in each fit, and its held-out squared errors."""
-    learned, held_out = moments[:, 0], moments[:, 1, :-1, :-1]
+def solve_moments(moments: np.ndarray, penalty: float) -> tuple[np.ndarray, float, list[float]]:
+    """From all of a key's moments: its vector in each fit, and its part in the two sums below."""
+    learned = moments[:, 0]
     penalties = penalty * np.maximum(learned[:, -1, -1], 1)
     solved = _solve_penalized(learned[:, :-2, :-2].copy(), learned[:, :-2, -2:-1], penalties)
     errors = np.append(solved[:, :, 0], np.full((len(solved), 1), -1.0), axis=1)
-    return solved[:, :, 0].astype(np.float32), np.einsum("fi,fij,fj->", errors, held_out, errors)
+    squares = np.einsum("fi,fpij,fj->pf", errors, moments[:, :, :-1, :-1], errors)
+    n_cells = learned[0, -1, -1]
+    sizes = np.trace(learned[0, :-2, :-2]) + n_cells * np.square(solved[0]).sum()
+    return solved[:, :, 0].astype(np.float32), squares[1].sum(), [n_cells, squares[0, 0], sizes]
+
+
+def loss_terms(block: Block, own: np.ndarray, received: np.ndarray) -> np.ndarray:
+    """The first fit's sums over the unsplit keys' cells: of 1, squared errors, squared lengths."""
+    own, received, terms = own[:, 0], received[:, 0], np.zeros(3)
+    own_sizes, sizes = (np.square(side).sum(axis=1, dtype=float) for side in (own, received))
+    for keys, cells, length in _steps(block["lengths"]):
+        picks = block["partners"][cells].reshape(-1, length)
+        counts = ((picks != _PADDING) & ~block["is_split"][keys, None]).ravel()
+        errors = block["targets"][cells] - (received.take(picks, 0) @ own[keys, :, None]).ravel()
+        both_sizes = (sizes[picks] + own_sizes[keys, None]).ravel()
+        terms += counts.sum(), np.square(errors[counts], dtype=float).sum(), both_sizes @ counts
+    return terms
 
 
 def held_out_squares(

@@ -6,28 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import BiasModel, as_double
-from halfstar.models.factors import FactorModel
-from halfstar.models.updates import fold_in_users
-from halfstar.operators.entities import usable
+from halfstar.operators.entities import distinct_events, usable
 from halfstar.sources.incremental import AppendTable, UpsertTable
-from halfstar.sources.storage import add_to_table, materialize, materialize_with, write_table
+from halfstar.sources.named_tables import publish_table
+from halfstar.sources.storage import materialize, materialize_with
 
 
 def store_predictions(model: BiasModel, requests: DataFrame, output: str) -> DataFrame:
-    """Write ``predictions``: one per request, null where the user or the item is unfitted."""
+    """Publish ``predictions``: one per request, null where the user or the item is unfitted."""
     pairs = requests.select("request_id", "user_id", "item_id").distinct()
-    return write_table(model.predict(pairs).select(*pairs.columns, "pred"), output, "predictions")
-
-
-def admit_new_users(model_folder: str, events: DataFrame) -> DataFrame:
-    """Add the events' unfitted users to the saved factor model, and return them with their errors.
-
-    Existing entries are not rewritten. Users added by an earlier run are no longer new.
-    """
-    model = FactorModel.load(events.sparkSession, model_folder)
-    newcomers = materialize(fold_in_users(model, _distinct_ratings(events)))
-    add_to_table(newcomers.select(*model.users.frame.columns), model_folder, "users")
-    return newcomers
+    return publish_table(model.predict(pairs).select(*pairs.columns, "pred"), output, "predictions")
 
 
 def arrival_batches(events: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -59,7 +47,7 @@ class RunningItemEffects:
         if batch < self._totals.next_batch():
             return
         seen = AppendTable(self.spark, f"{self.folder}/seen", "event_id BIGINT", ["event_id"])
-        fresh = materialize(seen.not_yet_stored(_distinct_ratings(events), batch))
+        fresh = materialize(seen.not_yet_stored(distinct_events(events), batch))
         seen.append(fresh, batch)
         self._totals.add(_per_item(fresh).withColumn("n_new", F.col("n")), batch)
 
@@ -76,10 +64,5 @@ class RunningItemEffects:
         return UpsertTable(self.spark, f"{self.folder}/item_totals", schema, ["item_id"])
 
 
-def _distinct_ratings(events: DataFrame) -> DataFrame:
-    """The usable events, once each. A redelivered event is an exact copy."""
-    return usable(events).select("event_id", "user_id", "item_id", "rating").distinct()
-
-
 def _per_item(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))

@@ -1,12 +1,13 @@
 """Finding the models and settings that earlier runs saved, so that jobs can share them."""
 
 from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from halfstar.models.bias import BiasModel
-from halfstar.models.factors import FactorModel, fit_factor_model, load_settings
+from halfstar.models.factors import FactorModel, load_settings
+from halfstar.models.store import ModelStore, Version
+from halfstar.models.training import Training
 from halfstar.operators.als import FactorSettings
 from halfstar.operators.entities import usable
 from halfstar.sources.storage import (
@@ -22,32 +23,23 @@ from halfstar.sources.tables import Tables
 MODEL_SETTING = "spark.halfstar.model"
 TUNING_SETTING = "spark.halfstar.tuning"
 
-_Model = TypeVar("_Model", BiasModel, FactorModel)
 
+class ForeignModelError(ValueError):
+    """A saved model was not fitted on the ratings at hand."""
 
-def publish(spark: SparkSession, model: BiasModel | FactorModel, folder: str) -> str:
-    """Save a new version of the folder's ``model``, which readers get only once it is whole."""
+
+def save_whole(spark: SparkSession, folder: str, save: Callable[[str], None]) -> str:
+    """Have ``save`` write the folder's next ``model``, which readers get only once it is whole."""
     path = next_version(spark, folder, "model")
-    model.save(path)
+    save(path)
     mark_complete(spark, path)
     return path
 
 
-def saved_path(spark: SparkSession, folder: str, fit: Callable[[], BiasModel | FactorModel]) -> str:
-    """Where the folder's current model is. One is fitted and published only if there is none.
-
-    The folder may also be a finished model itself, such as that of a study.
-    """
-    if is_complete(spark, folder):
-        return folder
-    return current_version(spark, folder, "model") or publish(spark, fit(), folder)
-
-
-def saved_once(
-    spark: SparkSession, folder: str, kind: type[_Model], fit: Callable[[], _Model]
-) -> _Model:
-    """The model at :func:`saved_path`."""
-    return kind.load(spark, saved_path(spark, folder, fit))
+def saved_once(spark: SparkSession, folder: str, fit: Callable[[], BiasModel]) -> BiasModel:
+    """The bias model that a job keeps for life. It is fitted and saved only at the first start."""
+    path = current_version(spark, folder, "model") or save_whole(spark, folder, fit().save)
+    return BiasModel.load(spark, path)
 
 
 def tuning_folder(spark: SparkSession) -> str:
@@ -60,20 +52,62 @@ def model_folder(spark: SparkSession) -> str:
     return spark.conf.get(MODEL_SETTING, None) or job_folder(spark, "factor-model")
 
 
-def train(tables: Tables) -> FactorModel:
-    """Fit a factor model on the log, with the tuned settings if there are any.
+def training_on(tables: Tables) -> Training:
+    """Training on the log, which shares its work with all others in the job folder."""
+    return Training(usable(tables.ratings), tables.movies, job_folder(tables.spark, "fits"))
 
-    A tuning folder that was named explicitly must hold settings.
-    """
-    spark, settings = tables.spark, FactorSettings()
+
+def tuned_settings(spark: SparkSession) -> FactorSettings:
+    """The tuned settings if there are any. A tuning folder that was named must hold some."""
     if named := spark.conf.get(TUNING_SETTING, None):
-        settings = load_settings(spark, named)
-    elif spark.conf.get(JOB_FOLDER_SETTING, None):
+        return load_settings(spark, named)
+    if spark.conf.get(JOB_FOLDER_SETTING, None):
         if current_version(spark, tuning_folder(spark), "settings"):
-            settings = load_settings(spark, tuning_folder(spark))
-    return fit_factor_model(usable(tables.ratings), tables.movies, settings)
+            return load_settings(spark, tuning_folder(spark))
+    return FactorSettings()
+
+
+def train_live_model(tables: Tables) -> FactorModel:
+    """Put a model of the log as it is now into service in :func:`model_folder`.
+
+    Earlier versions stay. One with the same input and settings is used again.
+    """
+    store, _ = _open_store(tables.spark)
+    version = training_on(tables).save_in(store, tuned_settings(tables.spark))
+    store.set_live(version.name)
+    return store.load(version.name)
+
+
+def chosen_version(tables: Tables) -> tuple[ModelStore, Version]:
+    """The version that :func:`model_folder` names or has in service, trained first if need be."""
+    (store, version), training = _open_store(tables.spark), training_on(tables)
+    if version is None:
+        version = training.save_in(store, tuned_settings(tables.spark))
+        store.set_live(version.name)
+    elif not tables.spark.conf.get(MODEL_SETTING, None):
+        check_input(store, version, training)
+    return store, version
 
 
 def factor_model(tables: Tables) -> FactorModel:
-    """The factor model of :func:`model_folder`, trained first if need be."""
-    return saved_once(tables.spark, model_folder(tables.spark), FactorModel, lambda: train(tables))
+    """The model of :func:`chosen_version`."""
+    store, version = chosen_version(tables)
+    return store.load(version.name)
+
+
+def check_input(store: ModelStore, version: Version, training: Training) -> None:
+    """Refuse a version that goes back to other ratings or genres than those at hand."""
+    if version.training_input != training.fingerprint:
+        raise ForeignModelError(
+            f"{store.path(version.name)} was fitted on other ratings or genres. Train a new model, "
+            f"choose another job folder, or name this model in --model ({MODEL_SETTING})"
+        )
+
+
+def _open_store(spark: SparkSession) -> tuple[ModelStore, Version | None]:
+    """A finished model outside any store, such as a study's, is copied into the job folder's."""
+    folder = model_folder(spark)
+    if not is_complete(spark, folder):
+        return ModelStore.locate(spark, folder)
+    store = ModelStore(spark, job_folder(spark, "factor-model"))
+    return store, store.add_copy("imported", FactorModel.load(spark, folder))

@@ -1,27 +1,32 @@
 """Queries that tune, train and judge the factor model, up to the whole study."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.models.bias import fit_genre_model
+from halfstar.models.blend import Blend, blend_errors
+from halfstar.models.cold_start import GenreEstimator, fit_genre_estimator, judge_estimates
 from halfstar.models.evaluation import gain_by_segment, ranking_quality
-from halfstar.models.tuning import tune_factors
+from halfstar.models.store import ModelStore
 from halfstar.operators.entities import stack_sides, usable
 from halfstar.operators.spectrum import singular_values
-from halfstar.plans.maintenance import admit_new_users
+from halfstar.plans.lifecycle import Releases, admit_new_users, learn_from_stream
 from halfstar.plans.modelling import rank_models, validate
 from halfstar.plans.saved_models import (
+    chosen_version,
     factor_model,
-    model_folder,
-    publish,
-    saved_path,
-    train,
+    save_whole,
+    train_live_model,
+    training_on,
     tuning_folder,
 )
 from halfstar.plans.service import ModelService, retrain_and_compare
 from halfstar.plans.stages import Stages
 from halfstar.plans.study import run_study
-from halfstar.session import small_frame
-from halfstar.sources.storage import job_folder
+from halfstar.queries.shared_sql import EVENTS, GENRE_MODEL, USABLE
+from halfstar.session import in_parallel, small_frame
+from halfstar.sources.named_tables import catalog_name
+from halfstar.sources.storage import job_folder, read_table, write_table
 from halfstar.sources.tables import Tables
 
 
@@ -35,22 +40,23 @@ def residual_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mf_tune(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose the factor model's rank and penalty by cross-validation, and store the winner."""
-    tables = Tables(spark, sf_dir)
-    ratings = usable(tables.ratings)
-    tuning = tune_factors(fit_genre_model(ratings, tables.movies), ratings)
-    return tuning.save(tuning_folder(spark))
+    return training_on(Tables(spark, sf_dir)).tune().save(tuning_folder(spark))
 
 
 def mf_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Factorize the bias residuals into one vector per user and per movie, and save the model."""
-    model = train(Tables(spark, sf_dir))
-    publish(spark, model, model_folder(spark))
+    model = train_live_model(Tables(spark, sf_dir))
     return stack_sides(
         model.users.select("user_n", "user_factors").frame,
         model.items.select("item_n", "item_factors").frame,
     )
 
 
+def mf_training_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show the saved factor model's training error and loss after each iteration."""
+    return factor_model(Tables(spark, sf_dir)).losses.orderBy("iteration")
+
+
 def mf_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each held-out rating as the bias prediction plus the learned interaction."""
     tables = Tables(spark, sf_dir)
@@ -63,15 +69,62 @@ def mf_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mf_fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add users who joined after training to the saved model, without retraining it."""
+    """Save a version of the model that also knows the users who joined after its training."""
     tables = Tables(spark, sf_dir)
-    saved = saved_path(spark, model_folder(spark), lambda: train(tables))
-    newcomers = admit_new_users(saved, tables.read("rating_feed"))
-    return newcomers.withColumnsRenamed(
+    store, parent = chosen_version(tables)
+    folded = admit_new_users(store, parent, tables.read("rating_feed"))
+    return read_table(spark, store.path(folded.name), "newcomers").withColumnsRenamed(
         {"user_n": "n", "user_effect": "effect", "user_factors": "factors"}
     )
 
 
+def mf_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Serve a trained, a folded-in and a streamed model in turn, roll back, and compare the three.
+
+    The catalog table ``live_predictions`` always has the live version's scores of later ratings.
+    """
+    tables = Tables(spark, sf_dir)
+    source, chosen = chosen_version(tables)
+    original = source.lineage(chosen.name)[0]
+    store = ModelStore(spark, job_folder(spark, "model-history"))
+    later = usable(tables.read("later_ratings"))
+    releases = Releases(store, later, catalog_name(spark, "live_predictions"))
+
+    trained = store.add_trained(
+        "trained", original.training_input, original.recipe, lambda: source.load(original.name)
+    )
+    releases.put_live(trained.name)
+    folded = admit_new_users(store, trained, tables.read("rating_feed"))
+    releases.put_live(folded.name)
+    feed, progress = tables.stream("rating_feed"), f"{store.folder}/streams"
+    streamed, _ = learn_from_stream(store, folded, feed, tables.movies, progress)
+    releases.put_live(streamed.name)
+
+    releases.put_live(trained.name)
+    return releases.measure([trained, folded, streamed])
+
+
+# The columns of mf_version_history that don't depend on what the vectors have learned.
+VERSION_SIZES_SQL = f"""
+WITH {GENRE_MODEL}, {EVENTS},
+versions(number, version, parent) AS (
+    VALUES (1, 'trained', NULL), (2, 'folded', 'trained'), (3, 'streamed', 'folded')),
+learned AS (
+    SELECT 1 AS first_by, user_id, item_id FROM train
+    UNION ALL SELECT if(user_n IS NULL AND item_n IS NOT NULL, 2, 3), user_id, item_id
+    FROM events LEFT JOIN by_user USING (user_id) LEFT JOIN by_item USING (item_id) WHERE {USABLE}),
+scored AS (
+    SELECT greatest(u.first_by, i.first_by) AS first_by FROM later_ratings
+    JOIN (SELECT user_id, min(first_by) AS first_by FROM learned GROUP BY ALL) u USING (user_id)
+    JOIN (SELECT item_id, min(first_by) AS first_by FROM learned GROUP BY ALL) i USING (item_id)
+    WHERE {USABLE})
+SELECT version, parent, number = 1 AS is_live, count(*) FILTER (first_by = number) AS n_added,
+    count(first_by) AS n_rows, count(DISTINCT user_id) AS n_users,
+    count(DISTINCT item_id) AS n_items,
+    (SELECT count(*) FROM scored WHERE scored.first_by <= number) AS n_scored
+FROM versions LEFT JOIN learned ON first_by <= number GROUP BY number, version, parent"""
+
+
 def final_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the saved factor model to untouched ratings and judge its error against the target."""
     tables = Tables(spark, sf_dir)
@@ -96,12 +149,38 @@ def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
     return retrain_and_compare(factor_model(tables), tables, job_folder(spark, "promotion"))
 
 
+def cold_start_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimate every movie's effect and vector from its genres, and test those estimates."""
+    tables, folder = Tables(spark, sf_dir), job_folder(spark, "cold-start")
+    model = factor_model(tables)
+    fitted = fit_genre_estimator(model, tables.movies)
+
+    def save(path: str) -> None:
+        in_parallel(spark, lambda: model.save(path), lambda: fitted.save(path))
+
+    estimator = GenreEstimator.load(spark, save_whole(spark, folder, save))
+    estimates = write_table(estimator.estimate(tables.movies), folder, "estimates")
+    return judge_estimates(model, estimates, usable(tables.probe_ratings))
+
+
+def blend_predictors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weigh the eight predictors on held-out ratings, and score those and later ones by the sum."""
+    tables, folder = Tables(spark, sf_dir), job_folder(spark, "blend")
+    probes, later = usable(tables.probe_ratings), usable(tables.read("later_ratings"))
+    fitted = Blend.around(factor_model(tables), usable(tables.ratings)).weighted_for(probes)
+    blend = Blend.load(spark, save_whole(spark, folder, fitted.save))
+
+    both = probes.withColumn("stage", F.lit("probe")).union(later.select("*", F.lit("later")))
+    scored = write_table(blend.predict(both), folder, "predictions")
+    write_table(blend_errors(scored, "stage"), folder, "errors")
+    return scored.select("stage", "row_id", "user_id", "item_id", "rating", "pred_factors", "pred")
+
+
 def model_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tune and train the factor model, then rank all eight predictors by error, worst first."""
     tables = Tables(spark, sf_dir)
     stages = Stages(spark, job_folder(spark, "leaderboard"))
-    train, test = usable(tables.ratings), usable(tables.probe_ratings)
-    leaderboard, _ = rank_models(train, test, tables.movies, stages)
+    leaderboard, _ = rank_models(training_on(tables), usable(tables.probe_ratings), stages)
     return leaderboard
 
 

@@ -5,10 +5,10 @@ A stream's model is saved beside its tables, and a restarted job keeps it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.bias import BiasModel, fit_biases, fit_genre_model, fit_regularized
-from halfstar.models.factors import FactorModel
+from halfstar.models.bias import fit_biases, fit_genre_model, fit_regularized
 from halfstar.operators.entities import usable
-from halfstar.plans.saved_models import factor_model, saved_once
+from halfstar.plans.lifecycle import learn_from_stream
+from halfstar.plans.saved_models import chosen_version, saved_once
 from halfstar.queries.shared_sql import (
     EVENTS,
     GENRE_MODEL,
@@ -22,7 +22,7 @@ from halfstar.queries.shared_sql import (
 from halfstar.sources.storage import job_folder
 from halfstar.sources.tables import Tables
 from halfstar.streaming.ingest import ingest_lines, merge_latest_ratings
-from halfstar.streaming.learning import LiveFactorModel, track_user_effects
+from halfstar.streaming.learning import track_user_effects
 from halfstar.streaming.monitors import (
     track_daily_error,
     track_hourly_activity,
@@ -91,7 +91,7 @@ def stream_daily_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the stored bias model's error on incoming ratings, day by day, against the target."""
     tables = Tables(spark, sf_dir)
     log, folder = usable(tables.ratings), job_folder(spark, "daily-error")
-    model = saved_once(spark, folder, BiasModel, lambda: fit_genre_model(log, tables.movies))
+    model = saved_once(spark, folder, lambda: fit_genre_model(log, tables.movies))
     return track_daily_error(model, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -109,7 +109,7 @@ def stream_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer a stream of prediction requests from the stored regularized model."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "answers")
-    model = saved_once(spark, folder, BiasModel, lambda: fit_regularized(usable(tables.ratings)))
+    model = saved_once(spark, folder, lambda: fit_regularized(usable(tables.ratings)))
     return answer_requests(model, tables.stream("score_requests"), folder).catch_up()
 
 
@@ -125,7 +125,7 @@ def stream_request_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match each prediction request with the ratings that follow it within a day."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "outcomes")
-    model = saved_once(spark, folder, BiasModel, lambda: fit_regularized(usable(tables.ratings)))
+    model = saved_once(spark, folder, lambda: fit_regularized(usable(tables.ratings)))
     requests, feed = tables.stream("score_requests"), tables.stream("rating_feed")
     return match_outcomes(model, requests, feed, folder).catch_up()
 
@@ -144,7 +144,7 @@ def stream_user_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each active user's bias current, with the mean and the movie effects held fixed."""
     tables = Tables(spark, sf_dir)
     folder = job_folder(spark, "user-effects")
-    model = saved_once(spark, folder, BiasModel, lambda: fit_biases(usable(tables.ratings)))
+    model = saved_once(spark, folder, lambda: fit_biases(usable(tables.ratings)))
     return track_user_effects(model, tables.stream("rating_feed"), folder).catch_up()
 
 
@@ -158,7 +158,6 @@ WHERE {USABLE} GROUP BY user_id HAVING count(event_id) > 0"""
 def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the saved factor model current from the feed, for old and new users and movies."""
     tables = Tables(spark, sf_dir)
-    folder = job_folder(spark, "live-factor-model")
-    trained = saved_once(spark, folder, FactorModel, lambda: factor_model(tables))
-    live = LiveFactorModel(trained, folder)
-    return live.follow(tables.stream("rating_feed"), tables.movies).catch_up()
+    feed, folder = tables.stream("rating_feed"), job_folder(spark, "live-factor-model")
+    _, entries = learn_from_stream(*chosen_version(tables), feed, tables.movies, folder)
+    return entries

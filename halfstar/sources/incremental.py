@@ -1,16 +1,15 @@
 """Parquet tables that grow batch by batch, and ignore a batch that is replayed.
 
-Each batch goes to a folder of its own, which readers see only once an entry of the table's log
-lists it. A job that stops halfway can therefore run the batch again, and writing costs as much as
-the batch is large, not the table. Batch numbers must rise, and a table must have a single writer.
+A table is partitioned as ``batch=B/run=R/bucket=K``. One pointer file names the run that finished
+each batch, so the files of a run that stopped halfway are never read. Reads for earlier batches or
+for given keys are filters on the partition columns, which Spark prunes.
 
-Recent parts are merged so that a table never has more than ``max_parts``. Merged folders are no
-longer read and may be expired. A large part is divided into buckets by key, and a read for given
-keys opens only their buckets.
+Every ``compact_every`` batches, one job rewrites the older ones as a single batch. Folders that the
+pointer no longer names may be expired. Batch numbers must rise, and a table must have one writer.
 """
 
 import json
-from bisect import bisect_left
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -22,139 +21,133 @@ from pyspark.sql.types import StructType
 from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.operators.ordering import top_k
 from halfstar.session import small_frame
-from halfstar.sources.storage import (
-    current_version,
-    exists,
-    literal,
-    materialize_with,
-    read_text,
-    write_table,
-    write_text,
-)
+from halfstar.sources.storage import exists, literal, materialize_with, read_text, replace_text
 
 ROWS_PER_BUCKET = 2_000_000
 
 _START = -1
-# A part is rewritten when the parts after it have grown to this share of its size.
-_REWRITE_SHARE = 0.2
+_POINTER = "_current.json"
 
 
-class _Part(NamedTuple):
-    """A folder, relative to the table, with the rows of some batches up to ``batch``."""
-
-    batch: int
-    folder: str
-    n_rows: int
+class _Batch(NamedTuple):
+    number: int
+    run: str
     n_buckets: int
 
 
 @dataclass(frozen=True)
-class _PartedTable:
+class _BatchedTable:
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    max_parts: int = field(default=20, kw_only=True)
+    compact_every: int = field(default=100, kw_only=True)
 
     def next_batch(self) -> int:
         """The number after that of the last batch applied."""
-        return max((part.batch for part in self._live_parts()), default=_START) + 1
+        return max((batch.number for batch in self._batches()), default=_START) + 1
+
+    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Fill a new table. For one that exists, ``first_rows`` is not even called."""
+        if not self._batches():
+            self._commit(first_rows(), _START)
+
+    def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
+        """The rows, optionally only for some keys, or as they were before the latest batch."""
+        return self._scan(self._batches(), before, matching).drop("batch")
+
+    def compact(self) -> None:
+        """Rewrite all batches as one, except the last, which a restarted job may still replay."""
+        batches = self._batches()
+        if len(older := batches[:-1]) > 1:
+            merged = self._write(self._condense(self._scan(older)), older[-1].number)
+            self._point_at([merged, batches[-1]])
 
     def _condense(self, versions: DataFrame) -> DataFrame:
-        """The rows that are worth keeping."""
+        """The rows that are still in force."""
         return versions
 
-    def _commit(self, rows: DataFrame, batch: int) -> None:
-        parts = self._live_parts()
-        if parts and parts[-1].batch >= batch:
+    def _commit(self, rows: DataFrame, batch: int, keeps_older: bool = True) -> None:
+        older = self._batches()
+        if older and older[-1].number >= batch:
             return
-        n_kept = len(parts) if len(parts) < self.max_parts else _first_to_merge(parts)
-        kind = "snapshot" if n_kept == 0 else "changes" if n_kept == len(parts) else "digest"
-        stamped = _conform(rows, self.schema).withColumn("batch", F.lit(batch).cast("bigint"))
-        versions, size = materialize_with(
-            self._condense(stamped.unionByName(self._versions(parts[n_kept:]))), n=F.count("*")
-        )
-
-        # With powers of two, a key's bucket in a larger part tells that in every smaller one.
+        fields = StructType.fromDDL(self.schema)
+        stamped = rows.select(*(F.col(own.name).cast(own.dataType) for own in fields))
+        written = self._write(self._condense(stamped.withColumn("batch", F.lit(batch))), batch)
+        self._point_at([*older, written] if keeps_older else [written])
+        if len(older) > self.compact_every:
+            self.compact()
+
+    def _write(self, rows: DataFrame, batch: int) -> _Batch:
+        stored, size = materialize_with(rows.drop("batch"), n=F.count("*"))
         n_buckets = 2 ** (size["n"] // ROWS_PER_BUCKET).bit_length() if self.keys else 1
-        if n_buckets > 1:
-            versions = versions.withColumn("bucket", self._bucket(n_buckets))
-        layout = ["bucket"] if n_buckets > 1 else []
-        write_table(versions.hint("rebalance", *layout), self.path, f"{kind}={batch}", *layout)
-        folder = current_version(self.spark, self.path, f"{kind}={batch}").removeprefix(self.path)
-        live = [*parts[:n_kept], _Part(batch, folder, size["n"], n_buckets)]
-        write_text(self.spark, self._log_entry(self._log_length()), json.dumps(live))
-
-    def _versions(self, parts: Sequence[_Part], matching: Lookup | None = None) -> DataFrame:
-        """The parts' rows with their ``batch``, optionally only those of some keys."""
-        folders = [f"{self.path}{part.folder}" for part in parts]
-        if matching is not None and (finest := max([1, *(part.n_buckets for part in parts)])) > 1:
-            touched = matching.frame.select(self._bucket(finest)).distinct().collect()
-            folders = [own for part in parts for own in self._buckets(part, touched)]
+        run = uuid.uuid4().hex
+        placed = stored.withColumn("bucket", self._bucket(n_buckets))
+        together = placed.hint("rebalance", *(["bucket"] if n_buckets > 1 else []))
+        together.write.parquet(f"{self.path}/batch={batch}/run={run}", partitionBy="bucket")
+        return _Batch(batch, run, n_buckets)
+
+    def _scan(
+        self, batches: Sequence[_Batch], before: int | None = None, matching: Lookup | None = None
+    ) -> DataFrame:
+        """The stored rows with their ``batch``, optionally only of earlier batches or some keys."""
         schema = f"{self.schema}, batch BIGINT"
-        if not folders:
+        if not batches:
             return small_frame(self.spark, [], schema)
-        # The option keeps Spark from taking the folder names for partition columns.
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*map(literal, folders))
-        return rows if matching is None else attach(rows, matching.select(), how="left_semi")
-
-    def _buckets(self, part: _Part, touched: Sequence[tuple[int]]) -> list[str]:
-        folder = f"{self.path}{part.folder}"
-        if part.n_buckets == 1:
-            return [folder]
-        wanted = {f"{folder}/bucket={bucket % part.n_buckets}" for (bucket,) in touched}
-        return [bucket for bucket in sorted(wanted) if exists(self.spark, bucket)]
+        folders = (literal(f"{self.path}/batch={batch}/run={run}") for batch, run, _ in batches)
+        reader = self.spark.read.schema(f"{schema}, run STRING, bucket BIGINT")
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        if matching is not None:
+            if (sizes := {batch.n_buckets for batch in batches}) != {1}:
+                touched = matching.frame.select(F.explode(F.array(*map(self._bucket, sizes))))
+                rows = rows.where(F.col("bucket").isin(touched.distinct().toArrow()[0].to_pylist()))
+            rows = attach(rows, matching.select(), how="left_semi")
+        return rows.drop("run", "bucket")
 
     def _bucket(self, n_buckets: int) -> Column:
+        """Buckets are numbered from their count on, so those of batches of other sizes differ."""
+        if n_buckets == 1:
+            return F.lit(1)
         fields = StructType.fromDDL(self.schema)
         keys = (F.col(key).cast(fields[key].dataType) for key in self.keys)
-        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+        return n_buckets + F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
 
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        for entry in reversed(range(self._log_length())):
-            listed = json.loads(read_text(self.spark, self._log_entry(entry)))
-            parts = [_Part(*fields) for fields in listed]
-            if before is None or parts[-1].batch < before:
-                return parts
-        return []
+    def _batches(self) -> list[_Batch]:
+        if not exists(self.spark, pointer := f"{self.path}/{_POINTER}"):
+            return []
+        return [_Batch(*batch) for batch in json.loads(read_text(self.spark, pointer))]
 
-    def _log_length(self) -> int:
-        """Entries are numbered without gaps, so bisection finds the end without any listing."""
+    def _point_at(self, batches: Sequence[_Batch]) -> None:
+        replace_text(self.spark, f"{self.path}/{_POINTER}", json.dumps(batches))
 
-        def is_free(entry: int) -> bool:
-            return not exists(self.spark, self._log_entry(entry))
 
-        beyond = 0
-        while not is_free(beyond):
-            beyond = 2 * beyond + 1
-        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_free)
+class SnapshotTable(_BatchedTable):
+    """A table whose rows are all replaced by every batch."""
 
-    def _log_entry(self, entry: int) -> str:
-        return f"{self.path}/log/{entry}.json"
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Make a batch's rows the only ones, unless that batch is already stored."""
+        self._commit(rows, batch, keeps_older=False)
 
 
-class AppendTable(_PartedTable):
+class AppendTable(_BatchedTable):
     """A table to which rows are only ever added. Its ``keys``, if any, need not be unique."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless that batch is already stored."""
         self._commit(rows, batch)
 
-    def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The stored rows, optionally only those of earlier batches or of some keys."""
-        return self._versions(self._live_parts(before), matching).drop("batch")
-
     def not_yet_stored(self, rows: DataFrame, batch: int) -> DataFrame:
         """Of rows with unique keys, those that no earlier batch has brought."""
-        if not self._live_parts(batch):
+        if not self._batches():
             return rows
         arrived = Lookup.materialize(rows, *self.keys)
         return arrived.frame.join(self.read(batch, arrived), list(self.keys), "left_anti")
 
 
 @dataclass(frozen=True)
-class UpsertTable(_PartedTable):
+class UpsertTable(_BatchedTable):
     """A table with one row per non-null key, stored as a snapshot and the changes since.
 
     Of a key's versions, the greatest in the ``precedence`` columns wins, and then the latest.
@@ -162,11 +155,6 @@ class UpsertTable(_PartedTable):
 
     precedence: Sequence[str] = ()
 
-    def start_from(self, first_rows: Callable[[], DataFrame]) -> None:
-        """Fill a new table. For one that exists, ``first_rows`` is not even called."""
-        if not self._live_parts():
-            self._commit(first_rows(), _START)
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch's rows, unless that batch has been applied."""
         self._commit(rows, batch)
@@ -182,35 +170,24 @@ class UpsertTable(_PartedTable):
         self.upsert(totals.withColumns(dict(derived or {})), batch)
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The current rows, optionally as they were before a batch or only for some keys.
+        """The rows, optionally only for some keys, or as they were before the latest batch.
 
         While the changed keys are few enough to broadcast, the snapshot's other rows pass through
         without a shuffle.
         """
-        parts = self._live_parts(before)
-        if len(parts) < 2:
-            return self._versions(parts, matching).drop("batch")
+        batches = self._batches()
+        versions = self._scan(batches, before, matching)
+        if len(batches) < 2:
+            return versions.drop("batch")
         if matching is None:
-            snapshot, changes = self._versions(parts[:1]), self._versions(parts[1:])
+            is_change = F.col("batch") > batches[0].number
+            snapshot, changes = versions.where(~is_change), versions.where(is_change)
             if (changed := distinct_keys(changes, *self.keys)).fits_broadcast:
                 rivals = changes.union(attach(snapshot, changed, how="left_semi"))
                 winners = self._condense(rivals if self.precedence else changes)
                 return attach(snapshot, changed, how="left_anti").union(winners).drop("batch")
-        return self._condense(self._versions(parts, matching)).drop("batch")
+        return self._condense(versions).drop("batch")
 
     def _condense(self, versions: DataFrame) -> DataFrame:
         order = [F.expr(rule).desc_nulls_last() for rule in (*self.precedence, "batch")]
         return top_k(versions, self.keys, order, 1).drop("position")
-
-
-def _first_to_merge(parts: Sequence[_Part]) -> int:
-    """The oldest part that is no longer large beside those after it, or else the last."""
-    for index, part in enumerate(parts):
-        if sum(later.n_rows for later in parts[index + 1 :]) >= _REWRITE_SHARE * part.n_rows:
-            return index
-    return len(parts) - 1
-
-
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

@@ -10,6 +10,7 @@ never as patterns.
 """
 
 import logging
+import os
 import re
 import tempfile
 import uuid
@@ -26,7 +27,8 @@ JOB_FOLDER_SETTING = "spark.halfstar.jobFolder"
 _LOG = logging.getLogger(__name__)
 _STEPS_PER_TABLE = 6
 _COMPLETE = "_SUCCESS"
-_ADDED = "added"
+# File systems on which a rename can take the place of a file in one step.
+_RENAMING_SCHEMES = ("hdfs", "viewfs")
 _VERSION = re.compile(rf"/v([0-9]+)(/{_COMPLETE})?$")
 
 
@@ -101,13 +103,10 @@ def write_table(frame: DataFrame, folder: str, name: str, *partition_by: str) ->
     return spark.read.schema(frame.schema).parquet(literal(path))
 
 
-def add_to_table(frame: DataFrame, folder: str, name: str) -> None:
-    """Add rows to a table's current version. Readers see either all of them or none."""
-    write_table(frame, f"{current_version(frame.sparkSession, folder, name)}-parts", _ADDED)
-
-
 def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
     """Write several independent tables at once, each under its keyword."""
+    if not frames:
+        return {}
     spark = next(iter(frames.values())).sparkSession
     writes = [partial(write_table, frame, folder, name) for name, frame in frames.items()]
     return dict(zip(frames, in_parallel(spark, *writes), strict=True))
@@ -118,9 +117,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = current_version(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"{folder} has no complete table {name}")
-    markers = _matching(spark, f"{literal(path)}-parts/{_ADDED}/v*/{_COMPLETE}")
-    parts = [path, *(marker.removesuffix(_COMPLETE) for marker in markers)]
-    return spark.read.parquet(*map(literal, parts))
+    return spark.read.parquet(literal(path))
 
 
 def current_version(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -139,16 +136,26 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. It appears with all its content or not at all."""
-    file_system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if exists(spark, path) or not file_system.rename(draft, _resolve(spark, path)[1]):
-        raise FileExistsError(path)
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file, such as a pointer. Readers get the old or the new, whole."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    scheme = file_system.getUri().getScheme()
+    if scheme == "file":
+        # Otherwise a second file with a checksum would have to change at the same moment.
+        plain = file_system.getRawFileSystem()
+        _write_file(plain, draft, text)
+        os.replace(*(plain.pathToFile(each).getPath() for each in (draft, location)))
+    elif scheme in _RENAMING_SCHEMES:
+        _write_file(file_system, draft, text)
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
+    else:
+        # An object store shows an upload only once it is complete.
+        _write_file(file_system, location, text)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -173,6 +180,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with wildcards."""
+    file_system, location = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location)]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote the folder ran to its end."""
     return exists(spark, f"{folder}/{_COMPLETE}")
@@ -186,13 +199,16 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def _version_numbers(spark: SparkSession, table: str, marker: str = "") -> list[int]:
     """The numbers of a table's versions, optionally only of those that have a marker file."""
-    paths = _matching(spark, f"{literal(table)}/v*/{marker}")
+    paths = matching_paths(spark, f"{literal(table)}/v*/{marker}")
     return [int(version[1]) for version in map(_VERSION.search, paths) if version]
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _resolve(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(location)]
+def _write_file(file_system: Any, location: Any, text: str) -> None:
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

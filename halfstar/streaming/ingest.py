@@ -6,35 +6,34 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import is_usable
 from halfstar.operators.entities import usable
 from halfstar.session import in_parallel
-from halfstar.sources.archive import LOADED, loaded_lines, parse_rating_lines, rejected_lines
+from halfstar.sources.archive import (
+    LOADED,
+    RATING_FIELDS,
+    loaded_lines,
+    parse_rating_lines,
+    rejected_lines,
+)
 from halfstar.sources.incremental import AppendTable, UpsertTable
 from halfstar.sources.tables import RATING_COLUMNS, SCHEMAS
-from halfstar.streaming.job import StreamJob
+from halfstar.streaming.job import FileSinkJob, StreamJob
 
 
-def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
+def ingest_lines(lines: DataFrame, folder: str) -> FileSinkJob:
     """Parse a stream of ``(line_no, line)`` into the tables ``ratings`` and ``quarantine``.
 
     The result accounts for every line: its status and, if it was loaded, its four values.
     """
-    spark = lines.sparkSession
-    ratings = AppendTable(spark, f"{folder}/ratings", f"line_no BIGINT, {RATING_COLUMNS}")
-    quarantine = AppendTable(
-        spark, f"{folder}/quarantine", "line_no BIGINT, status STRING, line STRING"
-    )
-
-    def store(parsed: DataFrame, batch: int) -> None:
-        in_parallel(
-            spark,
-            lambda: ratings.append(loaded_lines(parsed), batch),
-            lambda: quarantine.append(rejected_lines(parsed, "rating_lines"), batch),
-        )
+    parsed = parse_rating_lines(lines)
+    streams = {
+        "ratings": loaded_lines(parsed).select("line_no", *RATING_FIELDS),
+        "quarantine": rejected_lines(parsed, "rating_lines").drop("source"),
+    }
 
-    def result() -> DataFrame:
-        loaded = ratings.read().withColumn("status", F.lit(LOADED))
-        return quarantine.read().drop("line").unionByName(loaded, allowMissingColumns=True)
+    def all_lines(ratings: DataFrame, quarantine: DataFrame) -> DataFrame:
+        loaded = ratings.withColumn("status", F.lit(LOADED))
+        return quarantine.drop("line").unionByName(loaded, allowMissingColumns=True)
 
-    return StreamJob(parse_rating_lines(lines), folder, store, result)
+    return FileSinkJob(streams, folder, all_lines)
 
 
 def merge_latest_ratings(log: DataFrame, feed: DataFrame, folder: str) -> StreamJob:

@@ -1,6 +1,6 @@
 """What all streaming jobs share: exactly-once input, checkpoints and the two ways to run."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.operators.entities import usable
+from halfstar.sources.storage import literal
 
 # State grows with the number of events, so by default it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -63,6 +64,48 @@ class StreamJob:
             rows.unpersist()
 
 
+@dataclass(frozen=True)
+class FileSinkJob:
+    """Stateless streams that Spark's own file sink appends to Parquet tables in ``folder``.
+
+    Read through Spark, such a table has every row once, also after a stop. ``combine`` makes the
+    job's result from the tables, which it takes by name.
+    """
+
+    streams: Mapping[str, DataFrame]
+    folder: str
+    combine: Callable[..., DataFrame]
+
+    def result(self) -> DataFrame:
+        """What the tables add up to so far."""
+        tables = {
+            name: rows.sparkSession.read.schema(rows.schema).parquet(literal(self._path(name)))
+            for name, rows in self.streams.items()
+        }
+        return self.combine(**tables)
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived so far, then stop and return the result."""
+        for query in self._start(availableNow=True):
+            query.awaitTermination()
+        return self.result()
+
+    def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
+        """Keep running in the background, with one query per table."""
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        return [
+            rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint/{name}")
+            .trigger(**trigger)
+            .start(self._path(name), format="parquet")
+            for name, rows in self.streams.items()
+        ]
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+
 def first_deliveries(stream: DataFrame, key: str, *columns: str) -> DataFrame:
     """The key and the given columns of each event once, however late its copies arrive.
 

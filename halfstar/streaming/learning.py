@@ -12,7 +12,8 @@ from halfstar.models.updates import evidence_per_rating, update_effects, update_
 from halfstar.operators.entities import SIDES, stack_sides
 from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.session import in_parallel
-from halfstar.sources.incremental import UpsertTable
+from halfstar.sources.incremental import AppendTable, UpsertTable
+from halfstar.sources.storage import materialize
 from halfstar.streaming.job import StreamJob, new_ratings
 
 
@@ -61,11 +62,17 @@ def track_user_effects(model: BiasModel, feed: DataFrame, folder: str) -> Stream
 class LiveFactorModel:
     """A trained factor model plus the tables in ``folder`` that hold its current users and items.
 
-    The mean and the genre effects stay as trained.
+    The mean and the genre effects stay as trained. ``known_events`` has the ``event_id`` of any
+    events that the model has already learned.
     """
 
     trained: FactorModel
     folder: str
+    known_events: Lookup | None = None
+
+    def events(self) -> DataFrame:
+        """The events that the stream has taught the model so far, once each."""
+        return self._events.read()
 
     def current(self) -> FactorModel:
         """The model with every update so far, ready to predict."""
@@ -103,6 +110,9 @@ class LiveFactorModel:
     ) -> None:
         """Fit in the order of training: item effects, user effects, user vectors, item vectors."""
         biases, settings = self.trained.biases, self.trained.settings
+        if self.known_events and self.known_events.n_rows:
+            known = self.known_events.narrowed_to(events)
+            events = materialize(attach(events, known, how="left_anti"))
 
         def with_new_effects(side: str, rows: DataFrame, earlier_terms: list[str]) -> DataFrame:
             # Reading the state before the batch makes a replay arrive at the same entries.
@@ -121,7 +131,7 @@ class LiveFactorModel:
             entries[side] = update_vectors(entries[side], rows, side, settings, evidence[side])
 
         upserts = [partial(self._table(side).upsert, entries[side].frame, batch) for side in SIDES]
-        in_parallel(events.sparkSession, *upserts)
+        in_parallel(events.sparkSession, *upserts, lambda: self._events.append(events, batch))
 
     def _with_genre_effects(self, items: DataFrame, movies: DataFrame) -> Lookup:
         """Give new items the trained effect of their genres, or 0 if those are new as well."""
@@ -132,6 +142,11 @@ class LiveFactorModel:
         )
         return Lookup.materialize(completed.select(*items.columns), "item_id")
 
+    @property
+    def _events(self) -> AppendTable:
+        schema = "event_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE"
+        return AppendTable(self.trained.users.frame.sparkSession, f"{self.folder}/events", schema)
+
     def _table(self, side: str) -> UpsertTable:
         schema = (
             f"{side}_id BIGINT, {side}_n BIGINT, {side}_n_new BIGINT, "

@@ -10,8 +10,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.operators.ordering import with_position
 from halfstar.operators.rankings import best_first
 from halfstar.operators.tallies import item_tallies, mean_rating, roll_up, tally_aggregates
-from halfstar.sources.incremental import UpsertTable
-from halfstar.sources.storage import current_version, read_table, write_table
+from halfstar.sources.incremental import SnapshotTable, UpsertTable
 from halfstar.streaming.job import StreamJob, first_deliveries, new_ratings
 
 _MICROSECONDS = 1_000_000
@@ -51,26 +50,29 @@ def track_title_ranking(
     totals = UpsertTable(
         spark, f"{folder}/totals", "title STRING, n BIGINT, n_new BIGINT, total DOUBLE", ["title"]
     )
+    ranking = SnapshotTable(
+        spark,
+        f"{folder}/ranking",
+        "position INT, title STRING, n BIGINT, n_new BIGINT, avg_rating DOUBLE",
+    )
 
     def per_title(ratings: DataFrame) -> DataFrame:
         items = item_tallies(ratings.where(is_finite_rating()), movies)
         return roll_up(items.where(F.col("title").isNotNull()), "title").drop("n_rated")
 
-    def write_ranking() -> None:
+    def ranked() -> DataFrame:
         listed = totals.read().where(F.col("n") > more_than)
         means = listed.selectExpr("title", "n", "n_new", "total / n AS avg_rating")
-        ranked, _ = with_position(means, best_first())
-        write_table(ranked.select(F.col("position").cast("int"), *means.columns), folder, "ranking")
+        return with_position(means, best_first())[0]
 
     def store(events: DataFrame, batch: int) -> None:
         totals.add(per_title(events).withColumn("n_new", F.col("n")), batch)
-        write_ranking()
+        ranking.replace(ranked(), batch)
 
     totals.start_from(lambda: per_title(log).withColumn("n_new", F.lit(0)))
-    if current_version(spark, folder, "ranking") is None:
-        write_ranking()
+    ranking.start_from(ranked)
     events = first_deliveries(feed, "event_id", "item_id", "rating")
-    return StreamJob(events, folder, store, lambda: read_table(spark, folder, "ranking"))
+    return StreamJob(events, folder, store, ranking.read)
 
 
 def track_daily_error(

@@ -40,7 +40,8 @@ def match_outcomes(
 
     Time is cut into periods of ``max_wait``, and a request waits in its own period and the next.
     Either side may arrive however late, so both are kept, in tables divided by period. A batch is
-    joined only to the periods that it touches, and a busy pair is spread over many tasks.
+    joined only to the periods that it touches, and a busy pair is spread over many tasks. Old
+    requests never meet old ratings again.
     """
     spark, keys = requests.sparkSession, (*_PAIR, "period")
     common = "user_id BIGINT, item_id BIGINT, period BIGINT"
@@ -58,22 +59,25 @@ def match_outcomes(
     )
 
     def store(arrivals: DataFrame, batch: int) -> None:
-        def side(table: AppendTable, key: str) -> DataFrame:
+        def side(table: AppendTable, key: str) -> tuple[DataFrame, DataFrame]:
             """The side's new rows, and its old ones that the other side's new rows may match."""
             new, others = arrivals.where(F.isnotnull(key)), arrivals.where(F.isnull(key))
-            old = table.read(batch, matching=distinct_keys(others, *keys))
+            old = materialize(table.read(batch, matching=distinct_keys(others, *keys)))
             table.append(new, batch)
-            flagged = new.select(*old.columns, F.lit(True).alias(f"new_{key}"))
-            return materialize(flagged.unionByName(old, allowMissingColumns=True))
+            return new.select(*old.columns), old
 
-        sides = in_parallel(
+        (new_requests, old_requests), (new_events, old_events) = in_parallel(
             spark, lambda: side(waiting, "request_id"), lambda: side(rated, "event_id")
         )
+        pairs = in_parallel(
+            spark,
+            lambda: join_in_tiles(new_requests, new_events.union(old_events), *keys),
+            lambda: join_in_tiles(old_requests, new_events, *keys),
+        )
         matches = materialize(
-            join_in_tiles(*sides, *keys)
+            DataFrame.union(*pairs)
             .withColumn("wait_seconds", F.col("ts") - F.col("asked_at"))
             .where(F.col("wait_seconds").between(0, max_wait))
-            .where("new_request_id OR new_event_id")
         )
         outcomes.append(model.narrowed_to(matches).predict(matches, "zero"), batch)
 

@@ -1,14 +1,19 @@
 """Blocked alternating least squares against a plain version that solves one key at a time."""
 
 from contextlib import ExitStack
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from halfstar.operators import als, als_blocks
-from tests.comparison import assert_rows
+from halfstar.models.bias import fit_biases
+from halfstar.operators import als, als_blocks, als_placement
+from halfstar.operators.entities import usable
+from halfstar.sources.tables import Tables
+from tests.comparison import assert_rows, rows_of
 from tests.samples import HIGHEST, LOWEST
 
 SETTINGS = als.FactorSettings(rank=4, penalty=0.1, iterations=3)
@@ -33,11 +38,11 @@ def in_blocks(spark, cells, n_blocks):
     return als.blocked_matrix(frame, len(cells), n_blocks, "row_id")
 
 
-def plain_als(cells):
+def plain_als(cells, iterations=SETTINGS.iterations):
     ids = cells["item_id"].unique()
     start = als_blocks.random_vectors(ids, 1, SETTINGS.rank, SETTINGS.seed)
     vectors = {"user": {}, "item": dict(zip(ids, start[:, 0], strict=True))}
-    for side, other in [("user", "item"), ("item", "user")] * SETTINGS.iterations:
+    for side, other in [("user", "item"), ("item", "user")] * iterations:
         for key, rows in cells.groupby(f"{side}_id"):
             x = np.array([vectors[other][partner] for partner in rows[f"{other}_id"]])
             gram = x.T @ x + SETTINGS.penalty * len(x) * np.eye(SETTINGS.rank)
@@ -45,26 +50,84 @@ def plain_als(cells):
     return vectors
 
 
-@pytest.fixture(
-    scope="module", params=[(1, False), (5, False), (40, False), (1, True), (5, True), (40, True)]
-)
+@pytest.fixture(scope="module", params=[*product([1, 5, 40], ["whole", "split"]), (20, "wide")])
 def matrix(request, spark, cells):
-    """The cells in a number of blocks, with hot keys whole or split."""
-    n_blocks, split = request.param
+    """The cells in a number of blocks, with hot keys whole, split or placed by their partners."""
+    n_blocks, hot_keys = request.param
+    split = hot_keys != "whole"
     with ExitStack() as stack:
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(als, "_MIN_SHARE_CELLS", 1 if split else len(cells))
+            patch.setattr(als_placement, "_MIN_SHARE_CELLS", 1 if split else len(cells))
+            if hot_keys == "wide":
+                patch.setattr(als_placement, "_WIDE_CELLS_PER_BLOCK", 1)
+                patch.setattr(als_placement, "_MIN_SHARE_CELLS", 100)
             blocked = stack.enter_context(in_blocks(spark, cells, n_blocks))
         assert blocked.sides_with_split_keys == ({"user", "item"} if split else set())
         yield blocked
 
 
 def test_the_vectors_do_not_depend_on_blocks_or_splits(cells, matrix):
-    expected = plain_als(cells)
-    for side, found in matrix.factorize(SETTINGS).items():
+    expected, fitted = plain_als(cells), matrix.factorize(SETTINGS)
+    for side, found in fitted.vectors.items():
         rows = [(int(key), vector.tolist()) for key, vector in expected[side].items()]
         assert_rows(found, rows, tolerance=1e-4)
 
+    losses = []
+    for iteration in range(1, SETTINGS.iterations + 1):
+        users, items = (
+            np.array([vectors[key] for key in cells[f"{side}_id"]])
+            for side, vectors in plain_als(cells, iteration).items()
+        )
+        squares = np.mean((cells["value"] - np.sum(users * items, axis=1)) ** 2)
+        sizes = np.mean(np.sum(users**2 + items**2, axis=1))
+        losses.append((iteration, len(cells), squares**0.5, squares + SETTINGS.penalty * sizes))
+    assert_rows(fitted.losses, losses, tolerance=1e-4)
+
+
+@pytest.mark.parametrize(("n_blocks_later", "tolerance"), [(3, 0), (2, 1e-3)])
+def test_a_fit_stopped_halfway_resumes_to_the_same_vectors(
+    spark, cells, tmp_path, monkeypatch, n_blocks_later, tolerance
+):
+    settings, started, iterate = replace(SETTINGS, iterations=6), [], als.BlockedMatrix._iterate
+
+    def stop_once(matrix, inbox, fits, iteration, *wanted):
+        started.append(iteration)
+        if started == [1, 2, 3, 4, 5, 6] * 2:
+            raise InterruptedError
+        return iterate(matrix, inbox, fits, iteration, *wanted)
+
+    monkeypatch.setattr(als, "_ITERATIONS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(als.BlockedMatrix, "_iterate", stop_once)
+    with in_blocks(spark, cells, 3) as matrix:
+        straight = matrix.factorize(settings)
+        with pytest.raises(InterruptedError):
+            matrix.factorize(settings, str(tmp_path))
+    if n_blocks_later != 3:
+        monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 1)
+    with in_blocks(spark, cells, n_blocks_later) as matrix:
+        resumed = matrix.factorize(settings, str(tmp_path))
+
+    assert started[12:] == [5, 6]
+    for side, vectors in straight.vectors.items():
+        assert_rows(resumed.vectors[side], rows_of(vectors), tolerance)
+    assert_rows(resumed.losses, rows_of(straight.losses), tolerance=1e-5)
+
+
+def test_placing_wide_keys_by_their_partners_sends_fewer_vectors(spark, medium_folder, monkeypatch):
+    """The sizes from which keys are split and wide are scaled down with the data."""
+    log = usable(Tables(spark, medium_folder).ratings)
+    cells = fit_biases(log).with_effects(log).selectExpr("*", "rating AS value", "0 AS fold")
+    monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 250)
+
+    def copies_and_largest_pile():
+        dealt = als_placement.deal(cells, log.count(), 141, "row_id").toPandas()
+        return len(dealt.drop_duplicates(["pile", "partner_id"])), dealt.pile.value_counts().max()
+
+    by_hash = copies_and_largest_pile()
+    monkeypatch.setattr(als_placement, "_WIDE_CELLS_PER_BLOCK", 2)
+    by_degree = copies_and_largest_pile()
+    assert by_degree[0] < 0.9 * by_hash[0] and by_degree[1] < 1.05 * by_hash[1]
+
 
 def test_folds_are_scored_by_separate_fits(cells, matrix):
     expected, zero = 0.0, np.zeros(SETTINGS.rank)
@@ -78,7 +141,7 @@ def test_folds_are_scored_by_separate_fits(cells, matrix):
 
 
 def test_hot_keys_are_shared_out_evenly_and_the_cache_is_released(spark, cells, monkeypatch):
-    monkeypatch.setattr(als, "_MIN_SHARE_CELLS", 1)
+    monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 1)
     with in_blocks(spark, cells, 10) as matrix:
         for blocks in matrix.blocks.values():
             packed = map(als_blocks.unpack, blocks.toArrow()["arrays"])

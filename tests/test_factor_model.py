@@ -8,12 +8,14 @@ from halfstar.models import factors, tuning
 from halfstar.models.bias import fit_genre_model
 from halfstar.models.factors import FactorModel, add_factors, load_settings
 from halfstar.models.recommend import recommend_by_factors, similar_items
-from halfstar.operators import als
+from halfstar.models.store import ModelStore
+from halfstar.operators import als, als_placement
 from halfstar.operators.entities import usable
-from halfstar.plans.maintenance import admit_new_users
+from halfstar.plans.lifecycle import admit_new_users
 from halfstar.queries import factorization
 from halfstar.queries.effects import SHRUNKEN_EFFECTS_SQL
 from halfstar.queries.shared_sql import GENRE_MODEL
+from halfstar.sources.storage import read_table
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.samples import movies_frame
 
@@ -77,7 +79,7 @@ def test_a_reloaded_model_predicts_the_same(spark, model, probes, tmp_path):
 
 def test_splitting_hot_keys_changes_no_prediction(biases, model, log, probes, monkeypatch):
     monkeypatch.setattr(factors, "block_count", lambda *_: 8)
-    monkeypatch.setattr(als, "_MIN_SHARE_CELLS", 150)
+    monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 150)
     split = add_factors(biases, log).predict(probes, "drop").select("row_id", "pred")
     whole = model.predict(probes, "drop").select("row_id", "pred")
     assert_rows(split, rows_of(whole), tolerance=1e-4)
@@ -113,6 +115,32 @@ def test_tuning_picks_the_lowest_error_and_saves_it_for_training(spark, biases,
     assert load_settings(spark, str(tmp_path)) == als.FactorSettings(10, 0.1, iterations=20)
 
 
+def test_a_stopped_or_widened_search_fits_no_candidate_twice(biases, log, tmp_path, monkeypatch):
+    fitted, failing = [], {3}
+
+    def counting(matrix, settings, n_folds, score=als.BlockedMatrix.held_out_squares):
+        if settings.rank in failing:
+            raise InterruptedError
+        fitted.append(settings.rank)
+        return score(matrix, settings, n_folds)
+
+    def search(*ranks, memory=str(tmp_path), **options):
+        return tuning.tune_factors(biases, log, ranks, [0.1], memory=memory, **options).scores
+
+    monkeypatch.setattr(tuning, "TUNING_ITERATIONS", 2)
+    monkeypatch.setattr(als.BlockedMatrix, "held_out_squares", counting)
+    with pytest.raises(InterruptedError):
+        search(1, 2, 3)
+    failing.clear()
+    resumed = search(1, 2, 3, 4)
+    assert sorted(fitted) == [1, 2, 3, 4]
+    assert_rows(search(1, 2, 3, 4), rows_of(resumed), tolerance=0)
+    search(1, seed=2)
+    search(1, folds=3)
+    assert fitted[4:] == [1, 1]
+    assert_rows(search(1, 2, 3, 4, memory=None), rows_of(resumed))
+
+
 def test_cross_validation_sees_no_gain_in_pure_noise(spark):
     noise = spark.range(1500).selectExpr(
         "id AS row_id",
@@ -170,10 +198,14 @@ def test_new_users_are_added_once_and_nothing_else_changes(
         errors = [np.sqrt(np.mean(error**2)) for error in (resid, resid - x @ vector)]
         expected.append((user, len(x), left_over.mean(), vector.tolist(), *errors))
 
-    model.save(str(tmp_path))
-    assert_rows(admit_new_users(str(tmp_path), feed), expected)
-    assert_rows(admit_new_users(str(tmp_path), feed), [])
-    extended = FactorModel.load(spark, str(tmp_path))
+    store = ModelStore(spark, str(tmp_path))
+    trained = store.add_copy("trained", model)
+    folded = admit_new_users(store, trained, feed)
+    assert_rows(read_table(spark, store.path(folded.name), "newcomers"), expected)
+    assert admit_new_users(store, trained, feed) == folded
+    assert admit_new_users(store, folded, feed).n_added == 0
+    assert_rows(store.load(trained.name).users.frame, users.values(), tolerance=0)
+    extended = store.load(folded.name)
     assert_rows(extended.users.frame, [*users.values(), *(row[:4] for row in expected)])
     assert_rows(extended.items.frame, items.values(), tolerance=0)
 

@@ -6,14 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models import training
 from halfstar.models.factors import FactorModel, fit_factor_model
 from halfstar.models.recommend import recommend_by_factors, similar_items
-from halfstar.operators.als import FactorSettings
+from halfstar.operators.als import BlockedMatrix, FactorSettings
+from halfstar.operators.entities import SIDES, usable
 from halfstar.plans import service
 from halfstar.plans.modelling import FACTOR_MODEL
-from halfstar.queries import factorization, recommendations
+from halfstar.plans.saved_models import factor_model
+from halfstar.queries import factorization, recommendations, streams
 from halfstar.queries.evaluation import BIAS_MODEL_COMPARISON_SQL
 from halfstar.queries.shared_sql import EVENTS, GENRE_MODEL, USABLE
+from halfstar.session import in_parallel
 from halfstar.sources.storage import JOB_FOLDER_SETTING, read_table
 from halfstar.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of, run_sql
@@ -66,11 +70,11 @@ def test_tuning_tries_every_rank_twice_and_its_winner_beats_zero(candidates, one
 def test_one_tuned_model_serves_all_queries(spark, run, job, candidates, predictions):
     assert run(recommendations.mf_recommend).count() > 0
     assert run(recommendations.mf_similar_items).count() > 0
-    settings = FactorModel.load(spark, f"{job}/factor-model/model/v1").settings
+    settings = FactorModel.load(spark, f"{job}/factor-model/versions/trained").settings
     assert [(row.rank, row.setting) for row in candidates if row.is_best] == [
         (settings.rank, settings.description)
     ]
-    assert [path.name for path in Path(job, "factor-model", "model").iterdir()] == ["v1"]
+    assert [path.name for path in Path(job, "factor-model", "versions").iterdir()] == ["trained"]
 
 
 def test_the_validation_counts_and_judges_the_predictions(spark, run, job, predictions, one_row):
@@ -83,7 +87,44 @@ def test_the_validation_counts_and_judges_the_predictions(spark, run, job, predi
     assert read_table(spark, f"{job}/validation", "predictions").count() == n_scored
 
 
-def test_the_leaderboard_ranks_the_tuned_and_the_bias_models(run, small_folder, predictions):
+def test_the_training_curve_falls_to_the_error_of_the_saved_model(run, small, predictions):
+    curve = run(factorization.mf_training_curve).toPandas()
+    model = run(lambda session, folder: factor_model(Tables(session, folder)))
+    fitted = model.predict(usable(small.ratings)).toPandas()
+    assert curve.iteration.tolist() == list(range(1, 21)) and set(curve.n_rows) == {len(fitted)}
+    assert curve.loss.is_monotonic_decreasing
+    assert curve.rmse.iloc[-1] == pytest.approx(error(fitted, "pred"), rel=1e-5)
+
+
+def test_a_fold_in_changes_the_rows_of_no_query_in_the_job_folder(spark, run, predictions, one_row):
+    sharing = [
+        streams.stream_factor_updates,
+        factorization.mf_predict,
+        factorization.final_validation,
+        factorization.mf_ranking_quality,
+        factorization.mf_rmse_by_segment,
+        factorization.retrain_and_promote,
+        recommendations.mf_recommend,
+        recommendations.mf_similar_items,
+    ]
+
+    def results():
+        return in_parallel(spark, *(lambda query=query: run(query).toArrow() for query in sharing))
+
+    before, newcomers = results(), rows_of(run(factorization.mf_fold_in_users))
+    for found, expected in zip(after := results(), before, strict=True):
+        assert_rows(found, rows_of(expected))
+    assert newcomers
+    assert_rows(run(factorization.mf_fold_in_users), newcomers, tolerance=0)
+    both = f"WITH {EVENTS} SELECT count(*) FROM (FROM ratings UNION ALL BY NAME FROM events)"
+    [n_rows] = one_row(f"{both} WHERE {USABLE}")
+    assert_rows(after[0].group_by("side").aggregate([("n", "sum")]), [(s, n_rows) for s in SIDES])
+
+
+def test_the_leaderboard_ranks_all_models_without_tuning_again(
+    run, small_folder, predictions, monkeypatch
+):
+    monkeypatch.delattr(BlockedMatrix, "held_out_squares")
     sql = f"SELECT model, n_scored, rmse FROM ({BIAS_MODEL_COMPARISON_SQL})"
     scores = [*rows_of(run_sql(sql, small_folder))]
     scores.append((FACTOR_MODEL, len(predictions), error(predictions, "pred")))
@@ -116,7 +157,7 @@ def test_a_service_answers_all_tasks_from_one_model_and_reruns_without_training(
     spreads = served.groupBy("user_id", "item_id").agg(F.max("pred") - F.min("pred"))
     assert max(row[-1] or 0 for row in spreads.collect()) < 1e-12
 
-    monkeypatch.delattr(service, "fit_genre_model")
+    monkeypatch.delattr(training, "fit_genre_model")
     assert_rows(service.ModelService(small, f"{job}/service").answer_requests(), rows_of(requests))
     assert_rows(run(factorization.mf_tune_train_serve), rows_of(served), tolerance=0)
 

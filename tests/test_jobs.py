@@ -120,7 +120,7 @@ def test_a_stream_run_again_takes_only_new_files_and_keeps_its_model(spark, tmp_
     write_rows(tables / "ratings.parquet" / "more.parquet", "ratings", [(1, 2, 2, 1.0, 0)])
     write_rows(tables / "score_requests.parquet" / "more.parquet", "score_requests", [(2, 1, 1, 0)])
     assert_rows(run("second"), [(1, 4.0), (2, 4.0)])
-    assert read_table(spark, f"{tmp_path}/job/answers/answers", "changes=1").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/job/answers/answers/batch=1").count() == 1
 
 
 def test_an_unconverged_fit_is_reported_and_refused(spark, small_folder, tmp_path, monkeypatch):

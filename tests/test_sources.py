@@ -1,5 +1,5 @@
 import gzip
-import json
+import re
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import distinct_keys
 from halfstar.session import small_frame
 from halfstar.sources import archive, incremental, storage
-from halfstar.sources.incremental import AppendTable, UpsertTable
-from tests.comparison import assert_rows
+from halfstar.sources.incremental import AppendTable, SnapshotTable, UpsertTable
+from tests.comparison import assert_rows, rows_of
 
 SCHEMA = "id BIGINT, version BIGINT, value STRING"
 
@@ -20,6 +20,10 @@ def failing_rows(spark):
     return spark.range(5, 7).where("assert_true(id < 6) IS NULL")
 
 
+def batches_listed(table):
+    return {Path(file).parents[2].name for file in table.read().inputFiles()}
+
+
 def test_rating_files_are_read_whatever_their_line_ends_or_compression(spark, tmp_path):
     # The damaged lines are made up for the test.
     (tmp_path / "a.dat").write_bytes(b'1::2::3.5::4\r\n\r\n  \r\n5::x::"4"::6::extra\r\n')
@@ -80,16 +84,11 @@ def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
     assert_rows(growing.read(), [(0,)])
 
 
-def test_added_rows_appear_together_and_go_with_their_version(spark, tmp_path):
-    storage.write_table(spark.range(1), str(tmp_path), "table")
-    files = set((tmp_path / "table" / "v1").iterdir())
-    with pytest.raises(PySparkException):
-        storage.add_to_table(failing_rows(spark), str(tmp_path), "table")
-    storage.add_to_table(spark.range(1, 2), str(tmp_path), "table")
-    assert_rows(storage.read_table(spark, str(tmp_path), "table"), [(0,), (1,)])
-    assert set((tmp_path / "table" / "v1").iterdir()) == files
-    storage.write_table(spark.range(9, 10), str(tmp_path), "table")
-    assert_rows(storage.read_table(spark, str(tmp_path), "table"), [(9,)])
+def test_a_pointer_is_replaced_in_one_step_and_leaves_no_draft(spark, tmp_path):
+    for text in ("first", "zweite Änderung"):
+        storage.replace_text(spark, f"file:{tmp_path}/a b/pointer", text)
+        assert storage.read_text(spark, f"{tmp_path}/a b/pointer") == text
+    assert [file.name for file in (tmp_path / "a b").iterdir()] == ["pointer"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -154,7 +153,7 @@ def test_an_append_table_ignores_replayed_and_unfinished_batches(spark, tmp_path
 
 
 def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], max_parts=2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], ["version"], compact_every=2)
     table.start_from(lambda: small_frame(spark, [(1, 5, "start"), (1, 4, "older")], SCHEMA))
     batches = [[(1, 3, "late"), (2, None, "new")], [(2, 0, "newer")], [(1, 5, "tie")]]
     for batch, rows in enumerate(batches):
@@ -162,24 +161,24 @@ def test_an_upsert_table_keeps_the_winning_version_across_snapshots(spark, tmp_p
     table.upsert(small_frame(spark, [(3, 9, "replayed")], SCHEMA), 0)
 
     assert_rows(table.read(), [(1, 5, "tie"), (2, 0, "newer")])
-    assert_rows(table.read(before=1), [(1, 5, "start"), (2, None, "new")])
+    assert_rows(table.read(before=2), [(1, 5, "start"), (2, 0, "newer")])
     assert_rows(table.read(matching=distinct_keys(spark.range(2, 4), "id")), [(2, 0, "newer")])
-    folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
-    assert folders_read == {"snapshot=1", "changes=2"}
+    assert batches_listed(table) == {"batch=1", "batch=2"}
 
 
-def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], max_parts=3)
-    large = spark.range(5000).selectExpr("id", "0 AS version", "md5(string(id)) AS value")
-    table.start_from(lambda: large)
-    for batch in range(6):
-        table.upsert(small_frame(spark, [(batch % 5, batch + 1, "changed")], SCHEMA), batch)
+def test_compaction_changes_no_row_deletes_no_file_and_still_allows_a_replay(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.compact()
+    table.start_from(lambda: spark.range(50).selectExpr("id", "0 AS version", "'old' AS value"))
+    for batch in range(3):
+        table.upsert(small_frame(spark, [(batch % 2, batch + 1, "changed")], SCHEMA), batch)
+    now, before, files = rows_of(table.read()), rows_of(table.read(2)), set(tmp_path.rglob("*"))
 
-    assert table.read().count() == 5000
-    changed = table.read().where("value = 'changed'").drop("value")
-    assert_rows(changed, [(0, 6), (1, 2), (2, 3), (3, 4), (4, 5)])
-    folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
-    assert folders_read == {"snapshot=-1", "digest=4", "changes=5"}
+    table.compact()
+    assert batches_listed(table) == {"batch=1", "batch=2"} and set(tmp_path.rglob("*")) > files
+    assert_rows(table.read(), now)
+    assert_rows(table.read(before=2), before)
+    assert set(now) - set(before) == {(0, 3, "changed")} and len(now) == 50
 
 
 def test_adding_a_batch_twice_counts_it_once(spark, tmp_path):
@@ -190,16 +189,19 @@ def test_adding_a_batch_twice_counts_it_once(spark, tmp_path):
     assert_rows(table.read(), [(0, 3, 6), (1, 6, 12)])
 
 
-def test_a_few_keys_are_read_from_their_buckets_alone(spark, tmp_path, monkeypatch):
+def test_spark_prunes_the_buckets_of_other_keys(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 100)
     table = UpsertTable(spark, str(tmp_path), "id BIGINT, n BIGINT", ["id"])
     table.start_from(lambda: spark.range(3000).withColumn("n", F.lit(1)))
     table.add(spark.range(300).withColumn("n", F.lit(1)), 0)
 
     wanted = small_frame(spark, [(5,), (2000,)], "id INT")
-    found = table.read(matching=distinct_keys(wanted, "id"))
+    found = table.read(before=1, matching=distinct_keys(wanted, "id"))
+    found.explain("formatted")
     assert_rows(found, [(5, 2), (2000, 1)])
-    assert len(found.inputFiles()) <= 4 and len(table.read().inputFiles()) == 32 + 4
+    pruning = r"PartitionFilters: .*\(batch#\w+ < 1\).*bucket#\w+ IN \(([0-9,]+)\)"
+    buckets_read = re.search(pruning, capsys.readouterr().out)[1].split(",")
+    assert len(buckets_read) <= 4 and len(table.read().inputFiles()) == 32 + 4
 
 
 @pytest.mark.parametrize("precedence", [[], ["version"]])
@@ -214,8 +216,8 @@ def test_a_read_does_not_shuffle_the_snapshot(spark, tmp_path, monkeypatch, prec
     assert sum(call.args[0].count() for call in ranking.call_args_list) <= 3
 
 
-def test_an_append_table_merges_its_parts_and_loses_no_row(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id BIGINT", ["id"], max_parts=3)
+def test_an_append_table_is_compacted_and_loses_no_row(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id BIGINT", ["id"], compact_every=2)
     for batch in range(8):
         table.append(table.not_yet_stored(spark.range(2 * batch + 2), batch), batch)
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
@@ -223,13 +225,10 @@ def test_an_append_table_merges_its_parts_and_loses_no_row(spark, tmp_path):
     assert table.read(before=7).count() == 14
 
 
-def test_the_live_parts_are_found_in_a_few_steps_after_many_batches(spark, tmp_path, monkeypatch):
-    # The log is made up for the test.
-    (tmp_path / "log").mkdir()
-    for batch in range(700):
-        (tmp_path / "log" / f"{batch}.json").write_text(json.dumps([[batch, "/part", 1, 1]]))
-    probe = MagicMock(wraps=storage.exists)
-    monkeypatch.setattr(incremental, "exists", probe)
-    monkeypatch.delattr(storage, "_matching")
-    assert AppendTable(spark, str(tmp_path), "id BIGINT").next_batch() == 700
-    assert probe.call_count < 25
+def test_a_batch_lists_no_folder_that_is_out_of_force(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(storage, "matching_paths")
+    table = SnapshotTable(spark, str(tmp_path), "id BIGINT")
+    for batch in (0, 1, 2, 1):
+        table.replace(spark.range(batch), batch)
+    assert_rows(table.read(), [(0,), (1,)])
+    assert table.next_batch() == 3 and batches_listed(table) == {"batch=2"}
