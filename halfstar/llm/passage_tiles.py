@@ -3,21 +3,22 @@
 Words can be in a match only if most shingles around them occur in another text. One count of the
 shingles therefore settles the stretches that merely hold boilerplate, at a linear cost. Those that
 could still gain a word ask their whole bucket, in tiles of bounded size. A partner is skipped only
-if it cannot add a word, so the result is that of comparing all pairs.
+if it cannot add a word, so the result is that of comparing all pairs of its stretches.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import named, shuffle_partitions
+from halfstar.llm.passage_matching import similar_ranges
 from halfstar.llm.words import Ragged, ranges, run_starts, slices
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.sources.storage import materialize_as_table
@@ -31,12 +32,10 @@ _SIDE = 1024
 _PARTNER_STEPS = (0, 32, 256)
 _SLICE_WORDS = 2**16
 
-Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Screen:
-    """Bounds on what a match can cover, given only which shingles a partner holds."""
+    """What makes a match, and bounds on what one can cover if a partner holds certain shingles."""
 
     shingle_words: int
     min_words: int
@@ -73,6 +72,19 @@ class Screen:
         spans = merged(firsts, lasts + self.shingle_words)
         return spans[spans[:, 1] - spans[:, 0] >= self.min_words]
 
+    def matching_spans(self, own: np.ndarray, other: np.ndarray) -> Iterator[np.ndarray]:
+        """The word spans of one sequence of shingles that match another, and then the reverse."""
+        for firsts, lasts in similar_ranges(own, other, self.width, self.similarity):
+            yield self.spans(firsts, lasts)
+
+    def widened(self, first: str, last: str) -> dict[str, Column]:
+        """The ends of a stretch, moved out by the words in which similar passages may differ.
+
+        Otherwise a match near either end could be taken for too short.
+        """
+        margin = math.ceil((1 - self.similarity) * self.min_words)
+        return {first: F.greatest(F.col(first) - margin, F.lit(0)), last: F.col(last) + margin}
+
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The union of half-open intervals, as rows of start and end."""
@@ -83,21 +95,15 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def crowded_regions(shared: DataFrame, screen: Screen) -> DataFrame:
-    """The ``stretches`` of buckets with more than one pair, gathered where they overlap.
-
-    Each is widened by the words in which similar passages may differ, so that a match near its
-    ends is not taken for too short.
-    """
+    """The ``stretches`` of buckets with more than one pair, widened and gathered by overlap."""
     crowded = shared.groupBy("key").count().where(F.col("count") > 2).select("key")
-    margin = math.ceil((1 - screen.similarity) * screen.min_words)
-    first, last = F.greatest(F.col("first") - margin, F.lit(0)), F.col("last") + margin
     along = Window.partitionBy("text_no").orderBy("first", "last")
     reach = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1)) + screen.min_words
     opening = F.when(reach.isNull() | (F.col("first") > reach), F.col("first"))
     stretch = F.struct("key", "region", "first", "last")
     return materialize_as_table(
         attach(shared, Lookup.materialize(crowded, "key"), how="left_semi")
-        .withColumns({"first": first, "last": last})
+        .withColumns(screen.widened("first", "last"))
         .withColumn("opening", opening)
         .withColumn("region", F.max("opening").over(along))
         .groupBy("text_no", "region")
@@ -106,18 +112,12 @@ def crowded_regions(shared: DataFrame, screen: Screen) -> DataFrame:
 
 
 def remaining_spans(
-    regions: DataFrame,
-    excerpts: DataFrame,
-    shingles: DataFrame,
-    known: DataFrame,
-    screen: Screen,
-    compare: Comparison,
+    regions: DataFrame, excerpts: DataFrame, shingles: DataFrame, known: DataFrame, screen: Screen
 ) -> DataFrame:
     """The spans that the other members of its bucket add to each stretch of the ``regions``.
 
     ``excerpts`` has the regions' ``words``, ``shingles`` the spans of their shingles that occur in
-    several texts, and ``known`` each text's ``earliest`` and ``later`` spans so far. ``compare``
-    gives the word spans of one sequence of shingles that match another.
+    several texts, and ``known`` each text's ``earliest`` and ``later`` spans so far.
     """
     stretches = regions.groupBy("text_no").agg(
         F.flatten(F.collect_list("stretches")).alias("stretches"),
@@ -135,7 +135,7 @@ def remaining_spans(
         .withColumns({name: F.coalesce(name, F.array()) for name in ("earliest", "later")})
         .mapInArrow(partial(_possible_members, screen), _MEMBER)
     )
-    return _tiles(members, excerpts).mapInArrow(partial(_search, screen, compare), SPAN)
+    return _tiles(members, excerpts).mapInArrow(partial(_search, screen), SPAN)
 
 
 def _possible_members(
@@ -205,20 +205,18 @@ def _tiles(members: DataFrame, excerpts: DataFrame) -> DataFrame:
     )
 
 
-def _search(
-    screen: Screen, compare: Comparison, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search(screen: Screen, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["seats"].value_lengths().to_numpy(), _SIDE):
-            if spans := list(_Seats(batch["seats"][rows], screen, compare).spans()):
+            if spans := list(_Seats(batch["seats"][rows], screen).spans()):
                 yield pa.RecordBatch.from_pylist(spans)
 
 
 class _Seats:
     """The stretches of some tiles, ordered by tile and text, with an index of their shingles."""
 
-    def __init__(self, tiles: pa.ListArray, screen: Screen, compare: Comparison) -> None:
-        self.screen, self.compare = screen, compare
+    def __init__(self, tiles: pa.ListArray, screen: Screen) -> None:
+        self.screen = screen
         counts, seats = tiles.value_lengths().to_numpy(), tiles.flatten()
         tile, bounds = np.repeat(np.arange(len(tiles)), counts), _totals_before(counts)
         ranks = tile * len(seats) + np.unique(seats.field("text_no"), return_inverse=True)[1]
@@ -267,7 +265,8 @@ class _Seats:
             partners, reach = self._reach(seat, low, high, is_open)
             while (gains := reach[:, is_open].sum(axis=1)).any():
                 best = gains.argmax()
-                for span in self.compare(self.shingles[seat], self.shingles[partners[best]]):
+                pair = self.shingles[seat], self.shingles[partners[best]]
+                for span in next(self.screen.matching_spans(*pair)):
                     is_open[slice(*span)] = False
                     yield span
                 gains[best] = 0

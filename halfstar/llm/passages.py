@@ -12,7 +12,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +47,8 @@ def remove_repeated_passages(
 
     Every row is returned, with its original ``n_words``, the word spans that are ``repeated`` in
     any other row and those that were ``removed``, and their sizes ``n_repeated`` and ``n_removed``.
-    A text with nothing to remove, also a null one, stays as it is.
+    These replace any input columns of the same names. A text with nothing to remove, also a null
+    or empty one, stays as it is. Texts of any length are searched whole, and no rows give no rows.
     """
     spark, texts = docs.sparkSession, DistinctTexts.of(docs)
     sign = partial(_sign, signing, min_words)
@@ -66,7 +66,7 @@ def remove_repeated_passages(
     screen = Screen(signing.shingle_words, min_words, similarity)
     pairs, suspects, regions = in_parallel(
         spark,
-        partial(_candidate_pairs, shared),
+        partial(_candidate_pairs, shared, screen),
         partial(_shared_in_all, shared, signing.bands),
         partial(crowded_regions, shared, screen),
     )
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     tables = [pairs, leaders, suspects, regions]
     own, leading, suspected, crowded = _excerpts(texts, tables, min_words)
     leading = leading.renamed(**{name: f"leader_{name}" for name in leading.frame.columns})
-    verify = partial(_verify, signing.shingle_words, min_words, similarity)
+    verify = partial(_verify, screen)
     near, verbatim, shingles = in_parallel(
         spark,
         lambda: materialize(attach(pairs, leading, own).mapInArrow(verify, SPAN)),
@@ -82,8 +82,7 @@ def remove_repeated_passages(
         lambda: _verbatim_spans(crowded.frame, signing.shingle_words),
     )
     spans = materialize(_condensed(near.unionByName(verbatim), min_words))
-    compare = partial(_matching_spans, screen)
-    rest = remaining_spans(regions, crowded.frame, shingles, _span_lists(spans), screen, compare)
+    rest = remaining_spans(regions, crowded.frame, shingles, _span_lists(spans), screen)
     return _cut_rows(texts, spans.unionByName(_condensed(rest, min_words)), min_words)
 
 
@@ -108,14 +107,16 @@ def _unpacked(column: str, prefix: str) -> list[Column]:
     return [first.alias(f"{prefix}first"), last.alias(f"{prefix}last")]
 
 
-def _candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Stretches with their leaders, those that lie close together in both texts merged."""
+def _candidate_pairs(shared: DataFrame, screen: Screen) -> DataFrame:
+    """Widened stretches with their leaders, those that lie close together in both texts merged."""
     tiles = [F.floor(F.col(first) / _TILE_WORDS) for first in ("first", "leader_first")]
     ends = {"first": F.min, "last": F.max, "leader_first": F.min, "leader_last": F.max}
     return materialize(
         shared.where(F.col("text_no") != F.col("leader_text_no"))
         .groupBy("text_no", "leader_text_no", *tiles)
         .agg(*(outermost(end).alias(end) for end, outermost in ends.items()))
+        .withColumns(screen.widened("first", "last"))
+        .withColumns(screen.widened("leader_first", "leader_last"))
         .select("text_no", "leader_text_no", *ends)
     )
 
@@ -167,88 +168,25 @@ def _cut_excerpts(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator
             yield stretches[rows].append_column("words", excerpts.to_arrow())
 
 
-def _verify(
-    shingle_words: int, min_words: int, similarity: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    width = min_words - shingle_words + 1
+def _verify(screen: Screen, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _word_slices(batches):
         own, leading = (
-            Ragged.from_arrow(part[name]).shingles(shingle_words)
+            Ragged.from_arrow(part[name]).shingles(screen.shingle_words)
             for name in ("words", "leader_words")
         )
         spans = []
         for row, pair in enumerate(part.drop_columns(["words", "leader_words"]).to_pylist()):
-            matches = _similar_passages(own[row], leading[row], width, similarity)
-            for prefix, (firsts, lasts) in zip(("", "leader_"), matches, strict=False):
+            matches = screen.matching_spans(own[row], leading[row])
+            for prefix, found in zip(("", "leader_"), matches, strict=True):
                 text_no, offset = pair[f"{prefix}text_no"], pair[f"{prefix}first"]
                 spans += [
                     {"text_no": text_no, "start": start, "end": end, "is_later": not prefix}
-                    for start, end in offset + merged(firsts, lasts + shingle_words)
-                    if end - start >= min_words
+                    for start, end in offset + found
                 ]
         if spans:
             yield pa.RecordBatch.from_pylist(spans)
 
 
-def _matching_spans(screen: Screen, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    matches = _similar_passages(own, other, screen.width, screen.similarity)
-    return screen.spans(*matches[0]) if matches else np.empty((0, 2), np.int64)
-
-
-def _similar_passages(
-    own: np.ndarray, other: np.ndarray, width: int, similarity: float
-) -> list[np.ndarray]:
-    """For each of two shingle sequences, the first and last shared shingle of similar passages.
-
-    A passage is compared with the one that puts its middle shared shingle in the same place.
-    """
-    order = np.argsort(other, kind="stable")
-    counterparts = order[np.searchsorted(other[order], own) % len(other)]
-    shared = np.flatnonzero(other[counterparts] == own)
-    if len(shared) < similarity * width:
-        return []
-    starts = np.arange(len(own) - width + 1)
-    low, high = np.searchsorted(shared, (starts, starts + width))
-    dense = high - low >= similarity * width
-    starts, low, high = starts[dense], low[dense], high[dense]
-    anchors = shared[(low + high) // 2]
-    partners = (starts + counterparts[anchors] - anchors).clip(0, len(other) - width)
-
-    places = counterparts[shared]
-    if all(map(_rises, (places, other[order], np.sort(own)))):
-        # No shingle recurs and none has moved, so what two passages share is a range of `shared`.
-        other_low, other_high = np.searchsorted(places, (partners, partners + width))
-        common = np.minimum(high, other_high) - np.maximum(low, other_low)
-        union = 2 * width - common
-    else:
-        common, union = _set_sizes(own, other, starts, partners, width)
-    is_similar = common >= similarity * union
-    reach = np.stack((shared[low], shared[high - 1]))[:, is_similar]
-    shift = (counterparts[anchors] - anchors)[is_similar]
-    return [reach, (reach + shift).clip(0, len(other) - 1)]
-
-
-def _rises(values: np.ndarray) -> bool:
-    return bool((values[1:] > values[:-1]).all())
-
-
-def _set_sizes(
-    own: np.ndarray, other: np.ndarray, starts: np.ndarray, partners: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of passages, the number of distinct shingles in both and in either."""
-    common, union = np.empty((2, len(starts)), np.int64)
-    for rows in slices(np.full(len(starts), width), _SLICE_WORDS):
-        left = sliding_window_view(own, width)[starts[rows]]
-        right = sliding_window_view(other, width)[partners[rows]]
-        union[rows] = _n_distinct(np.hstack((left, right)))
-        common[rows] = _n_distinct(left) + _n_distinct(right) - union[rows]
-    return common, union
-
-
-def _n_distinct(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
-
-
 def _verbatim_spans(excerpts: DataFrame, min_words: int) -> DataFrame:
     passages = [
         part.mapInArrow(partial(_wordings, min_words), "key BIGINT, text_no BIGINT, start BIGINT")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from halfstar.llm import passages
+from halfstar.llm import passage_matching
 
 WIDTH = 20
 
@@ -15,19 +15,44 @@ def changed_copy(shingles, chance):
     return shingles
 
 
+def covered_by_all_pairs(own, other, similarity):
+    covered, partners = set(), [set(other[i : i + WIDTH]) for i in range(len(other) - WIDTH + 1)]
+    for start in range(len(own) - WIDTH + 1):
+        passage = set(own[start : start + WIDTH])
+        for partner in partners:
+            if len(passage & partner) >= similarity * len(passage | partner):
+                shared = [i for i in range(start, start + WIDTH) if own[i] in partner]
+                covered.update(range(shared[0], shared[-1] + 1))
+    return covered
+
+
+def covered_by(ranges):
+    return {place for first, last in ranges.T for place in range(first, last + 1)}
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 1.0])
-def test_counting_shared_shingles_as_ranges_equals_comparing_sets(monkeypatch, similarity):
+def test_the_ranges_are_those_of_comparing_all_passages(monkeypatch, similarity):
+    monkeypatch.setattr(passage_matching, "_OWN_AT_ONCE", 30)
+    monkeypatch.setattr(passage_matching, "_OTHERS_AT_ONCE", 25)
     chance = np.random.default_rng(0)
-    originals = chance.integers(2**63, size=(300, 90), dtype=np.uint64)
-    originals[:40, 50:60] = originals[:40, 35:45]
+    originals = chance.integers(2**63, size=(200, 90), dtype=np.uint64)
+    originals[:30, 50:60] = originals[:30, 35:45]
+    originals[30:50, :17] = originals[30:50, 17:34]
+    originals[50:70, 20:80] = np.tile(originals[50:70, :6], 10)
     pairs = [(changed_copy(own, chance), changed_copy(own, chance)) for own in originals]
-    pairs += [(own, np.roll(other, 30)) for own, other in pairs[20:80]]
-
-    def found():
-        matches = (passages._similar_passages(*pair, WIDTH, similarity) for pair in pairs)
-        return [[side.tolist() for side in match] for match in matches]
-
-    by_ranges = found()
-    monkeypatch.setattr(passages, "_rises", lambda values: False)
-    assert by_ranges == found()
-    assert sum(bool(match and match[0][0]) for match in by_ranges) > 200
+    pairs += [(own, np.roll(other, 30)) for own, other in pairs[20:100:2]]
+
+    n_matched = 0
+    for own, other in pairs:
+        found = passage_matching.similar_ranges(own, other, WIDTH, similarity)
+        sides = own.tolist(), other.tolist()
+        expected = [covered_by_all_pairs(*pair, similarity) for pair in (sides, sides[::-1])]
+        assert list(map(covered_by, found)) == expected
+        n_matched += bool(expected[0])
+    assert n_matched > 150
+
+
+def test_a_long_refrain_is_matched_whole():
+    refrain = np.arange(200_000, dtype=np.uint64) % 7
+    own, other = passage_matching.similar_ranges(refrain, refrain[3:], WIDTH, 0.8)
+    assert (own.shape[1], other.shape[1]) == (200_000 - 19, 200_000 - 22)

@@ -21,10 +21,10 @@ def places(spans):
     return {place for start, end in spans for place in range(start, end)}
 
 
-def by_brute_force(texts):
+def by_brute_force(texts, need_signature=True):
     """Each text's repeated and removed words, from all pairs of 50-word passages at 0.8.
 
-    Texts without any common signature are no candidates.
+    By default, texts without any common signature are no candidates.
     """
     signed = Signing().stretches(split_words(pa.array(map(" ".join, texts))), 50)
     keys = [set(signed["key"][signed["text"] == text]) for text in range(len(texts))]
@@ -32,7 +32,9 @@ def by_brute_force(texts):
     windows = [[set(own[i : i + 46]) for i in range(len(own) - 45)] for own in shingles]
     found = [(set(), set()) for _ in texts]
     for own, other in permutations(range(len(texts)), 2):
-        if keys[own].isdisjoint(keys[other]):
+        if need_signature and keys[own].isdisjoint(keys[other]):
+            continue
+        if set(shingles[own]).isdisjoint(shingles[other]):
             continue
         words = set()
         for start, left in enumerate(windows[own]):
@@ -154,3 +156,29 @@ def test_a_repeat_of_a_repeat_is_found_in_any_tile(shuffling_spark, monkeypatch)
     expected = by_brute_force(texts)
     assert sum(len(removed) == 60 for _, removed in expected[5::6]) >= 19
     assert found_words(shuffling_spark, texts) == expected
+
+
+def test_a_text_that_repeats_itself_is_matched_at_every_occurrence(spark):
+    texts = []
+    for seed in range(20):
+        first, second, refrain = prose(seed, 60), prose(100 + seed, 60), prose(200 + seed, 20)
+        texts += [first[:40] + first, changed(first, 47)]
+        texts += [prose(300 + seed, 40) + second, changed(second, 47)]
+        song = [word for verse in range(3) for word in prose(1000 + 9 * seed + verse, 30) + refrain]
+        texts += [song, changed(song, 25, 70, 115)]
+    expected = by_brute_force(texts)
+    assert sum(len(removed) >= 60 for _, removed in expected) >= 58
+    assert found_words(spark, texts) == expected
+
+
+def test_nine_in_ten_near_repeats_are_found_among_all_pairs(spark):
+    texts = []
+    for seed in range(120):
+        passage = prose(seed, 50 + seed)
+        variant = edited(passage, 1 / 45, seed)
+        texts += [prose(1000 + seed, 30) + passage, variant + prose(2000 + seed, seed % 40)]
+    expected, found = by_brute_force(texts, need_signature=False), found_words(spark, texts)
+    for kind in (0, 1):
+        pairs = [(own[kind], true[kind]) for own, true in zip(found, expected, strict=True)]
+        assert all(own <= true for own, true in pairs) and sum(bool(t) for _, t in pairs) > 80
+        assert np.mean([len(own) / len(true) for own, true in pairs if true]) >= 0.9
