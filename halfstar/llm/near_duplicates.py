@@ -6,7 +6,7 @@ listed. Each text is first aligned with the shortest texts of a few of its bucke
 near copies however many there are. Then only the links between groups are left to find.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from halfstar.llm.alignment import is_similar
 from halfstar.llm.bucket_tiles import DETAILS_TYPE, links_between_groups, text_details
 from halfstar.llm.copies import DistinctTexts, bulky_lookup, only_needed, shared_keys
 from halfstar.llm.frames import named, unwrap
-from halfstar.llm.order_minhash import SKETCH_TYPE, OrderMinHash
+from halfstar.llm.order_minhash import SKETCH_TYPE, STANDARD_SKETCHES, OrderMinHash, sketch_texts
 from halfstar.llm.words import text_udf
 from halfstar.operators.graph import connected_components
 from halfstar.operators.lookup import Lookup, attach, materialize_compactly
@@ -28,14 +28,15 @@ _FIRST_PARTNERS = 3
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: float = 0.8, sketching: OrderMinHash = OrderMinHash()
+    docs: DataFrame, similarity: float = 0.8, sketching: Sequence[OrderMinHash] = STANDARD_SKETCHES
 ) -> DataFrame:
     """Add to every row its ``group_id``, the ``group_size`` in rows, and whether to ``keep`` it.
 
     Similarity is one minus the edit distance in words over the longer text's number of words.
     Words lie between white space, and the case of A to Z doesn't count. A group is named by its
     smallest ``doc_id``, null counting as the largest, and exactly one row with that id is kept,
-    even if it is repeated. Null, empty and blank texts form one group.
+    even if it is repeated. Null, empty and blank texts form one group. Texts of any length are
+    aligned whole. The three columns replace any of the same names, and no rows give no rows.
     """
     texts = DistinctTexts.of(docs)
     buckets = [_buckets(part, sketching) for part in (texts, texts.sample())]
@@ -54,8 +55,8 @@ def group_near_duplicates(
     return _grouped_rows(texts, labels)
 
 
-def _buckets(texts: DistinctTexts, sketching: OrderMinHash) -> DataFrame:
-    sketches = texts.each(sketch=text_udf(sketching, SKETCH_TYPE)("text"))
+def _buckets(texts: DistinctTexts, sketching: Sequence[OrderMinHash]) -> DataFrame:
+    sketches = texts.each(sketch=text_udf(partial(sketch_texts, sketching), SKETCH_TYPE)("text"))
     # Plain explode would make Spark add a filter that computes each sketch a second time.
     return sketches.select("text_no", "sketch.n_words", F.explode_outer("sketch.keys").alias("key"))
 

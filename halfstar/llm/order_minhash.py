@@ -1,5 +1,6 @@
 """Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019): sketches for edit similarity."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +17,18 @@ class OrderMinHash:
 
     A k-mer is labelled with the number of its earlier occurrences, so repetition counts as well.
     Texts whose k-mers have Jaccard similarity J and keep their order agree in one sketch with a
-    probability of about ``J ** picks``. With the defaults, a pair with every tenth word replaced at
-    random is nearly always found, and one with every fifth about nine times in ten.
+    probability of about ``J ** picks``. Each end of a text gets ``padding`` blank words, so that
+    its first and last words lie in as many k-mers as the others.
     """
 
     kmer_words: int = 5
     picks: int = 2
-    n_sketches: int = 64
+    n_sketches: int = 16
+    padding: int = 0
     seed: int = 0
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of words, and one key per sketch."""
-        words = split_words(texts)
+    def keys(self, words: Ragged) -> np.ndarray:
+        """A row for each text, with one key per sketch."""
         kmers = self._labelled_kmers(words)
         firsts, lasts = kmers.bounds[:-1], kmers.bounds[1:] - 1
         low_bits = np.uint64(2**32 - 1)
@@ -46,14 +47,14 @@ class OrderMinHash:
                 ranked[pick[:, sketch]] = np.iinfo(np.uint64).max
         for pick in np.sort(picked, axis=0):
             keys = chain(keys, kmers.values[pick])
-        lists = Ragged.of_sizes(keys.ravel(), np.full(len(words), self.n_sketches)).to_arrow()
-        return pa.StructArray.from_arrays([words.sizes, lists], ["n_words", "keys"])
+        return keys
 
     def _labelled_kmers(self, words: Ragged) -> Ragged:
-        """A text that is shorter than a k-mer is padded to one."""
-        missing = np.maximum(self.kmer_words - words.sizes, 0)
-        padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)
-        kmers = Ragged.of_sizes(padded, words.sizes + missing).shingles(self.kmer_words)
+        """A text that is shorter than a k-mer is filled up to one."""
+        behind = np.maximum(self.kmer_words - self.padding - words.sizes, self.padding)
+        blanks = np.append(words.bounds[:-1].repeat(self.padding), words.bounds[1:].repeat(behind))
+        sizes = self.padding + words.sizes + behind
+        kmers = Ragged.of_sizes(np.insert(words.values, blanks, 0), sizes).shingles(self.kmer_words)
 
         per_text = kmers.values ^ scramble(kmers.owners)
         order = np.argsort(per_text, kind="stable")
@@ -61,3 +62,17 @@ class OrderMinHash:
         earlier = np.empty(len(order), np.int64)
         earlier[order] = np.arange(len(order)) - starts.repeat(np.diff(starts, append=len(order)))
         return Ragged(chain(kmers.values, earlier), kmers.bounds)
+
+
+# An edit destroys five k-mers of five words, so evenly spread edits can leave none although four
+# words in five are the same. They always leave three in five k-mers of two words. Unrelated texts
+# share more of those, which a third pick makes up for.
+STANDARD_SKETCHES = (OrderMinHash(), OrderMinHash(2, picks=3, n_sketches=48, padding=1, seed=1))
+
+
+def sketch_texts(families: Sequence[OrderMinHash], texts: pa.Array) -> pa.Array:
+    """Each text's number of words, and its keys in all the families."""
+    words = split_words(texts)
+    keys = np.hstack([family.keys(words) for family in families])
+    lists = Ragged.of_sizes(keys.ravel(), np.full(*keys.shape)).to_arrow()
+    return pa.StructArray.from_arrays([words.sizes, lists], ["n_words", "keys"])
