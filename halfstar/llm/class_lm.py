@@ -19,10 +19,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.exchange import Clustering, cluster_units
+from halfstar.llm.exchange import Clustering, Streams, cluster_units
 from halfstar.llm.frames import named, unwrap, wrap
 from halfstar.llm.words import (
     BY_WHITESPACE,
@@ -35,75 +35,89 @@ from halfstar.llm.words import (
     text_udf,
 )
 from halfstar.operators.lookup import Lookup, attach_by_shuffle
+from halfstar.operators.ordering import with_position
 from halfstar.sources.storage import materialize, materialize_as_table
 
 N_POOLS = 2**10
+# The units are the pools, then the end token, then the clustered words by falling frequency.
+END = N_POOLS
+FIRST_WORD = END + 1
 UNSEEN_COUNT = 0.5
+RESIDENT_WORDS = 2**20
 
-# Words with more than this share of all tokens, so fewer than its inverse, are sent to every task.
-# So are all that are clustered one by one. The others are looked up by a join.
-_RESIDENT_SHARE = 2**-22
-_SUMS_TYPE = "STRUCT<n: BIGINT, known: BIGINT, base: DOUBLE, model: DOUBLE, others: ARRAY<BIGINT>>"
+# A text's sums if all words outside the lexicon were unseen, and those other words.
+_SUMS = "n BIGINT, known BIGINT, base DOUBLE, emissions DOUBLE, steps DOUBLE, others ARRAY<BIGINT>"
+# A unit or class for each token, and the places of the other words among them.
+_LABELS = "labels ARRAY<BIGINT>, places ARRAY<INT>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words, most frequent first. Units are the first of them, the pools, the end."""
+    """The most frequent of the clustered words, in the order of their units. Every task has it."""
 
     words: pd.Index
     counts: np.ndarray
-    n_clustered: int
-
-    @property
-    def end(self) -> int:
-        """The unit of the end token, which is the last."""
-        return self.n_clustered + N_POOLS
 
     def look_up(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, Ragged]:
-        """The words of the texts, their places in the lexicon or -1, and the tokens' units."""
+        """The words of the texts, their places in the lexicon or -1, and the tokens' units.
+
+        A word outside the lexicon gets the unit of its pool.
+        """
         words = word_keys(texts)
         places = self.words.get_indexer(words.values)
-        is_clustered = (places >= 0) & (places < self.n_clustered)
-        units = np.where(is_clustered, places, self.n_clustered + (words.values & (N_POOLS - 1)))
-        ended = np.insert(units, words.bounds[1:], self.end)
+        units = np.where(places >= 0, FIRST_WORD + places, words.values & (N_POOLS - 1))
+        ended = np.insert(units, words.bounds[1:], END)
         return words, places, Ragged.of_sizes(ended, words.sizes + 1)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``rare_words`` has the count ``n`` of every ``word`` outside the lexicon."""
+    """A fitted model.
+
+    ``other_words`` has the count ``n`` of every ``word`` outside the lexicon. If that is one of the
+    ``n_clustered`` words with a class of their own, its ``label`` is that class.
+    """
 
     lexicon: Lexicon
-    rare_words: Lookup
+    other_words: Lookup
     clustering: Clustering
     unseen_counts: np.ndarray
+    n_clustered: int
     n_texts: int
     n_tokens: int
 
     @property
     def n_distinct(self) -> int:
         """The number of distinct training tokens."""
-        return len(self.lexicon.words) + self.rare_words.n_rows + bool(self.n_texts)
+        return len(self.lexicon.words) + self.other_words.n_rows + bool(self.n_texts)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Replace each row's ``text`` by its scores. Every row is scored, repeated or not.
+        """Replace each row's whole ``text`` by its scores. Every row is scored, repeated or not.
 
         ``n_tokens`` counts the tokens, so is 1 for a null or empty text, and ``n_known`` those
         seen in training. ``score`` is the text's log10 probability and ``perplexity`` its inverse
-        per token. ``base_score`` is that of an add-one unigram model, for comparison.
+        per token. ``base_score`` is that of an add-one unigram model, for comparison. These replace
+        any input columns of the same names. No rows give no rows.
         """
-        classes = self.clustering.classes
-        kernel = partial(_sum_tokens, self.lexicon, classes, self.log_steps(), self.n_texts)
-        summed = wrap(docs, sums=text_udf(kernel, _SUMS_TYPE)("text"))
-        rows = materialize(
-            summed.withColumn("row", F.col("row").withField("text", F.lit("")))
-            .select("row", "sums.*")
-            .withColumn("row_no", F.monotonically_increasing_id())
+        log_steps, relabels = self.log_steps(), self.n_clustered > len(self.lexicon.words)
+        known_to_all = self.lexicon, self.clustering.resident, log_steps, self.n_texts
+        fields = f"{_SUMS}, {_LABELS}" if relabels else _SUMS
+        sums = text_udf(partial(_sum_tokens, *known_to_all, relabels), fields)("text")
+        summed = wrap(docs, sums=sums).withColumn("row", F.col("row").withField("text", F.lit("")))
+        complete = _with_other_words(
+            summed.select("row", "sums.*"),
+            self.other_words,
+            more_known=F.count("*"),
+            more_base=F.sum(F.log10(F.col("n") + 1)),
+            more_emissions=F.sum(F.log10(F.col("n") / UNSEEN_COUNT)),
         )
-        complete = rows.drop("others").join(self._rare_sums(rows), "row_no", "left")
-        known, base, model = (
-            F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("known", "base", "model")
+        if relabels:
+            resum = F.arrow_udf(lambda *parts: _sum_steps(log_steps, _patched(*parts)), "double")
+            complete = complete.withColumn("steps", resum("labels", "patches"))
+        known, base, emissions = (
+            F.col(name) + F.zeroifnull(f"more_{name}") for name in ("known", "base", "emissions")
         )
+        model = emissions + F.col("steps")
         return unwrap(
             complete,
             n_tokens=F.col("n"),
@@ -113,24 +127,14 @@ class ClassModel:
             perplexity=F.pow(10.0, -model / F.col("n")),
         ).drop("text")
 
-    def _rare_sums(self, rows: DataFrame) -> DataFrame:
-        """What each row gains from the words that it took for unseen, but that are merely rare."""
-        words = rows.select("row_no", F.explode("others").alias("word"))
-        gains = named(
-            rare_known=F.count("*"),
-            rare_base=F.sum(F.log10(F.col("n") + 1)),
-            rare_model=F.sum(F.log10(F.col("n") / UNSEEN_COUNT)),
-        )
-        return attach_by_shuffle(words, self.rare_words, "inner").groupBy("row_no").agg(*gains)
-
     def log_steps(self) -> np.ndarray:
         """For each pair of classes, log10 of the transition's probability over the second's size.
 
         Adding log10 of a word's count then gives that of the word's probability.
         """
-        classes, counts = self.clustering.classes, self.clustering.transitions
+        classes, counts = self.clustering.resident, self.clustering.transitions
         added = [*self.unseen_counts, not self.n_texts]
-        sizes = counts.sum(0) + np.bincount(classes[-len(added) :], added, len(counts))
+        sizes = counts.sum(0) + np.bincount(classes[:FIRST_WORD], added, len(counts))
         smoothed = counts + len(counts) * sizes / sizes.sum()
         per_count = smoothed / smoothed.sum(axis=1, keepdims=True) / np.maximum(sizes, 1)
         return np.log10(np.where(sizes > 0, per_count, 1))
@@ -141,11 +145,13 @@ def fit_class_model(
     n_classes: int = 64,
     min_count: int = 20,
     sweeps: int = 8,
+    resident_words: int = RESIDENT_WORDS,
 ) -> ClassModel:
     """Fit a model to the whole ``text`` of every row. Repeated rows count each time.
 
-    Every word that occurs at least ``min_count`` times gets its class individually.
-    Without rows, all unseen words and the end are equally likely.
+    Every word that occurs at least ``min_count`` times gets its class individually. At most
+    ``resident_words`` of them are collected and sent to the tasks. All others are joined, with the
+    same result. Without rows, all unseen words and the end are equally likely.
     """
     texts = docs.select("text")
     vocabulary = materialize_as_table(
@@ -159,31 +165,51 @@ def fit_class_model(
         .toArrow()
         .to_pandas()
     )
-    n_texts, n_words = texts.count(), int(pools.n.sum())
-    is_resident = (F.col("n") >= min_count) | (F.col("n") > n_words * _RESIDENT_SHARE)
-    frequent = vocabulary.where(is_resident).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
-    counts = frequent["n"].to_numpy()
-    lexicon = Lexicon(
-        pd.Index(frequent["word"].to_numpy()), counts, int(np.count_nonzero(counts >= min_count))
-    )
-    n_tokens = n_words + n_texts
+    n_texts, is_clustered = texts.count(), F.col("n") >= min_count
+    n_tokens = int(pools.n.sum()) + n_texts
+    ranked, n_clustered = with_position(vocabulary.where(is_clustered), [F.desc("n"), "word"])
+    head = ranked.where(F.col("position") <= resident_words).toArrow().sort_by("position")
+    lexicon = Lexicon(pd.Index(head["word"].to_numpy()), head["n"].to_numpy())
+    unit = (F.col("position") - 1 + FIRST_WORD).alias("unit")
+    tail = ranked.where(F.col("position") > resident_words).select("word", "n", unit)
+
+    rows, read = texts, partial(_resident_units, lexicon)
+    if n_clustered > len(head):
+        encoded = texts.mapInArrow(partial(_encode, lexicon), f"others ARRAY<BIGINT>, {_LABELS}")
+        tail_units = Lookup(tail, ("word",), n_clustered - len(head)).renamed(unit="label")
+        rows, read = _with_other_words(encoded, tail_units), _patched_units
+    streams = Streams(rows, read, FIRST_WORD + n_clustered, FIRST_WORD + len(head), n_tokens)
+    clustering = cluster_units(streams, n_classes, sweeps)
+
+    classed = tail.join(clustering.classes, "unit").selectExpr("word", "n", "class AS label")
+    pooled = vocabulary.where(~is_clustered)
+    others = materialize(classed).unionByName(pooled, allowMissingColumns=True)
     return ClassModel(
         lexicon,
-        rare_words=Lookup(
-            vocabulary.where(~is_resident),
-            ("word",),
-            int(pools.words.sum()) - len(counts),
-        ),
-        clustering=cluster_units(
-            texts, partial(_unit_stream, lexicon), lexicon.end + 1, n_tokens, n_classes, sweeps
-        ),
+        other_words=Lookup(others, ("word",), int(pools.words.sum()) - len(head)),
+        clustering=clustering,
         unseen_counts=np.bincount(pools.pool, pools.once, N_POOLS) + 1.0,
+        n_clustered=n_clustered,
         n_texts=n_texts,
         n_tokens=n_tokens,
     )
 
 
+def _with_other_words(rows: DataFrame, entries: Lookup, **sums: Column) -> DataFrame:
+    """Replace each row's ``others`` by sums over their entries.
+
+    Rows with ``labels`` also get ``patches``, for the words that have a label of their own.
+    """
+    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    lists = {"word": F.col("others")}
+    if "labels" in rows.columns:
+        lists["place"] = F.col("places")
+        sums["patches"] = F.collect_list(F.when(F.isnotnull("label"), F.struct("place", "label")))
+    words = rows.select("row_no", *named(**lists)).select("row_no", F.inline(F.arrays_zip(*lists)))
+    found = attach_by_shuffle(words, entries, "inner").groupBy("row_no").agg(*named(**sums))
+    return rows.drop("others", "places").join(found, "row_no", "left")
+
+
 def word_keys(texts: pa.Array) -> Ragged:
     """Each word's hash, with the word's pool in the lowest bits."""
     words = split_words(texts)
@@ -200,29 +226,62 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "n": counts})
 
 
-def _unit_stream(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
-    return lexicon.look_up(texts)[2].values
+def _resident_units(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (lexicon.look_up(part["text"])[2].values for part in text_slices(batches))
+
+
+def _encode(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        words, places, units = lexicon.look_up(part["text"])
+        others, at = _picked(words, places < 0)
+        yield pa.record_batch({"others": others, "labels": units.to_arrow(), "places": at})
+
+
+def _picked(words: Ragged, is_picked: np.ndarray) -> list[pa.Array]:
+    """Some of each text's words, and their places in it."""
+    picked, sizes = np.flatnonzero(is_picked), words.sums(is_picked).astype(np.int64)
+    places = (picked - words.bounds[:-1].repeat(sizes)).astype(np.int32)
+    return [Ragged.of_sizes(values, sizes).to_arrow() for values in (words.values[picked], places)]
+
+
+def _patched_units(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (_patched(batch["labels"], batch["patches"]).values for batch in batches)
+
+
+def _patched(labels: pa.Array, patches: pa.Array) -> Ragged:
+    stream, changes = Ragged.from_arrow(labels), patches.flatten()
+    starts = stream.bounds[:-1].repeat(patches.value_lengths().fill_null(0))
+    values = stream.values.copy()
+    values[starts + changes.field("place").to_numpy()] = changes.field("label").to_numpy()
+    return Ragged(values, stream.bounds)
+
+
+def _sum_steps(log_steps: np.ndarray, classes: Ragged) -> pa.Array:
+    return pa.array(classes.sums(log_steps[np.roll(classes.values, 1), classes.values]))
 
 
 def _sum_tokens(
-    lexicon: Lexicon, classes: np.ndarray, log_steps: np.ndarray, n_ends: int, texts: pa.Array
+    lexicon: Lexicon,
+    resident_classes: np.ndarray,
+    log_steps: np.ndarray,
+    n_ends: int,
+    with_labels: bool,
+    texts: pa.Array,
 ) -> pa.Array:
-    """Each text's sums if all words outside the lexicon were unseen, and those other words."""
     words, places, units = lexicon.look_up(texts)
     is_known, counts = places >= 0, np.zeros(len(places))
     counts[is_known] = lexicon.counts[places[is_known]]
-    others = Ragged.of_sizes(words.values[~is_known], words.sums(~is_known))
-    stream = classes[units.values]
-    model = (
-        units.sums(log_steps[np.roll(stream, 1), stream])
-        + words.sums(np.log10(np.maximum(counts, 1)))
-        + others.sizes * np.log10(UNSEEN_COUNT)
-    )
+    others, at = _picked(words, ~is_known)
+    classes = Ragged(resident_classes[units.values].astype(np.int64), units.bounds)
+    emissions = np.log10(np.where(is_known, counts, UNSEEN_COUNT))
     columns = {
         "n": units.sizes,
-        "known": words.sizes - others.sizes + bool(n_ends),
+        "known": words.sums(is_known).astype(np.int64) + bool(n_ends),
         "base": words.sums(np.log10(counts + 1)) + np.log10(n_ends + 1),
-        "model": model + np.log10(max(n_ends, 1)),
-        "others": others.to_arrow(),
+        "emissions": words.sums(emissions) + np.log10(max(n_ends, 1)),
+        "steps": _sum_steps(log_steps, classes),
+        "others": others,
     }
+    if with_labels:
+        columns |= {"labels": classes.to_arrow(), "places": at}
     return pa.record_batch(columns).to_struct_array()

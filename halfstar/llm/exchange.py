@@ -1,8 +1,9 @@
 """Exchange clustering (Kneser and Ney, 1993) of the units of a token stream, for a class model.
 
-Bigram counts are stored once, in sparse blocks of units. In each sweep, every task finds for some
-of its units the class in which the corpus would be likeliest. Only one class per unit and the
-counts of class pairs are collected.
+Bigram counts are stored once, in sparse blocks of units, and the units' classes are a table. In
+each sweep, every task finds for some of its units the class in which the corpus would be likeliest.
+The classes of a bounded number of frequent units go to all tasks, and those of the others are
+joined to the blocks that need them. Besides those few, only counts of class pairs are collected.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,78 +20,121 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.frames import shuffle_partitions
-from halfstar.llm.words import in_groups, run_starts, tallies, text_slices
-from halfstar.sources.storage import materialize
+from halfstar.llm.words import chain, in_groups, run_starts, tallies
+from halfstar.operators.lookup import Lookup, attach
+from halfstar.sources.storage import materialize, materialize_as_table
 
 _BLOCK = "block BIGINT, counts BINARY"
 _CELLS_PER_BLOCK = 2**22
 _CELLS_PER_MERGE = 2**20
+_UNITS_PER_STEP = 32
+
+
+@dataclass(frozen=True)
+class Streams:
+    """Texts as sequences of ``n_units`` units, ``n_tokens`` in all, each ending with the same unit.
+
+    ``read`` turns batches of ``rows`` into arrays of whole texts. The first ``n_resident`` units
+    are those whose classes every task gets.
+    """
+
+    rows: DataFrame
+    read: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
+    n_units: int
+    n_resident: int
+    n_tokens: int
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each unit's class, and how often each class is followed by each other."""
+    """A table of each ``unit``'s ``class``, and how often each class is followed by each other.
+
+    ``resident`` repeats the classes of the resident units.
+    """
 
-    classes: np.ndarray
+    classes: DataFrame
+    resident: np.ndarray
     transitions: np.ndarray
 
-    @property
-    def log_likelihood(self) -> float:
-        """That of the corpus under the class bigram model, up to a constant."""
-        return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=0)).sum()
-
-
-def cluster_units(
-    texts: DataFrame,
-    to_units: Callable[[pa.Array], np.ndarray],
-    n_units: int,
-    n_tokens: int,
-    n_classes: int,
-    sweeps: int,
-) -> Clustering:
-    """Cluster the units by all bigrams of ``text``.
-
-    ``to_units`` turns texts into one stream in which each ends with the same unit. Units move at
-    the same time, so only a share of them does in a sweep. A sweep that lowers the likelihood is
-    undone, and halves that share. ``n_tokens``, the length of the stream, sizes the blocks.
+
+def log_likelihood(transitions: np.ndarray) -> float:
+    """That of a corpus with these counts under the class bigram model, up to a constant."""
+    return _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=0)).sum()
+
+
+def cluster_units(streams: Streams, n_classes: int, sweeps: int) -> Clustering:
+    """Cluster the units by all their bigrams. Which units are resident doesn't affect the result.
+
+    Units move at the same time, so only a share of them does in a sweep. A sweep that lowers the
+    likelihood is undone, and halves that share.
     """
-    n_cells = 2 * max(min(n_units**2, n_tokens), n_units * n_classes)
-    n_blocks = max(math.ceil(n_cells / _CELLS_PER_BLOCK), shuffle_partitions(texts))
-    layout = _Layout(n_units, min(n_blocks, n_units))
+    spark, n_units = streams.rows.sparkSession, streams.n_units
+    n_cells = 2 * max(min(n_units**2, streams.n_tokens), n_units * n_classes)
+    n_blocks = max(math.ceil(n_cells / _CELLS_PER_BLOCK), shuffle_partitions(streams.rows))
+    layout = _Layout(n_units, min(n_blocks, n_units), n_classes)
     blocks = materialize(
-        texts.mapInArrow(partial(_count_bigrams, layout, to_units), _BLOCK)
+        streams.rows.mapInArrow(partial(_count_bigrams, layout, streams.read), _BLOCK)
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(_merge_counts, _BLOCK)
-    ).coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-
-    def assess(classes: np.ndarray) -> Clustering:
-        count = partial(_count_transitions, layout, classes, n_classes)
-        cells = blocks.mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell")
+    ).coalesce(spark.sparkContext.defaultParallelism)
+    needs = None
+    if n_units > streams.n_resident:
+        list_needs = partial(_units_needed, layout, streams.n_resident)
+        needs = materialize(blocks.mapInArrow(list_needs, "block BIGINT, unit BIGINT"))
+
+    def assess(assignment: DataFrame) -> tuple[Clustering, DataFrame]:
+        classes = materialize_as_table(assignment)
+        head = classes.where(F.col("unit") < streams.n_resident).toArrow().sort_by("unit")
+        resident, informed = head["class"].to_numpy(), _with_classes(blocks, needs, classes)
+        count = partial(_count_transitions, layout, resident)
+        cells = informed.mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell")
         totals = cells.agg(F.sum("n").alias("n")).toArrow()
         flat = np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), n_classes**2)
-        return Clustering(classes, flat.reshape(n_classes, n_classes).astype(np.float64))
+        return Clustering(classes, resident, flat.reshape(n_classes, -1).astype(float)), informed
 
-    best, share = assess(np.arange(n_units) % n_classes), 0.5
+    in_turn = spark.range(n_units).selectExpr("id AS unit", f"int(id % {n_classes}) AS class")
+    (best, informed), share = assess(in_turn), 0.5
     for sweep in range(sweeps):
-        moving = np.random.default_rng(sweep).random(n_units) < share
-        choose = partial(_choose_classes, layout, best, moving)
-        moves = blocks.mapInArrow(choose, "unit BIGINT, class BIGINT").toArrow()
-        classes = best.classes.copy()
-        classes[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-        if (trial := assess(classes)).log_likelihood >= best.log_likelihood:
-            best = trial
+        choose = partial(_choose_classes, layout, best.resident, best.transitions, sweep, share)
+        trial = assess(informed.mapInArrow(choose, "unit BIGINT, class INT"))
+        if log_likelihood(trial[0].transitions) >= log_likelihood(best.transitions):
+            best, informed = trial
         else:
             share /= 2
     return best
 
 
+def _with_classes(blocks: DataFrame, needs: DataFrame | None, classes: DataFrame) -> DataFrame:
+    """Give each block the non-resident ``units`` that it ``needs``, in order, with ``classes``."""
+    if needs is None:
+        return blocks
+    entries = F.sort_array(F.collect_list(F.struct("unit", "class"))).alias("entries")
+    lists = (
+        attach(needs, Lookup.measure(classes, "unit"))
+        .groupBy("block")
+        .agg(entries)
+        .selectExpr("block", "entries.unit AS units", "entries.class AS classes")
+    )
+    return attach(blocks, Lookup.materialize(lists, "block"))
+
+
+class _Contexts(NamedTuple):
+    """Units with their classes, their counts by side and class, and how often each is doubled."""
+
+    units: np.ndarray
+    homes: np.ndarray
+    by_class: np.ndarray
+    doubled: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Units are dealt to blocks in turn. Each has a cell for every neighbour on either side."""
 
     n_units: int
     n_blocks: int
+    n_classes: int
 
     @property
     def block_cells(self) -> int:
@@ -102,28 +147,38 @@ class _Layout:
         both = np.concatenate((own + np.roll(stream, -1), own + self.n_units + np.roll(stream, 1)))
         return both.astype(np.min_scalar_type(self.n_blocks * self.block_cells))
 
-    def contexts(
-        self, batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per block: its units, their counts by side and class, and how often each is doubled."""
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            cells, counts = _expand(row["counts"].as_py())
-            units = np.arange(row["block"].as_py(), self.n_units, self.n_blocks)
-            sides = cells // self.n_units
-            neighbours = cells - sides * self.n_units
-            by_class = np.bincount(
-                sides * n_classes + classes[neighbours], counts, len(units) * 2 * n_classes
-            )
-            is_own = neighbours == units[sides >> 1]
-            doubled = np.bincount(sides[is_own] >> 1, counts[is_own], len(units)) / 2
-            yield units, by_class.reshape(-1, 2, n_classes), doubled
+    def units_of(self, block: pa.StructScalar) -> np.ndarray:
+        return np.arange(block["block"].as_py(), self.n_units, self.n_blocks)
+
+    def contexts(self, block: pa.StructScalar, resident: np.ndarray) -> _Contexts:
+        """Those of a block's units."""
+        units, (cells, counts) = self.units_of(block), _expand(block["counts"].as_py())
+        sides = cells // self.n_units
+        neighbours = cells - sides * self.n_units
+        places = sides * self.n_classes + _classes_of(neighbours, block, resident)
+        by_class = np.bincount(places, counts, len(units) * 2 * self.n_classes)
+        is_own = neighbours == units[sides >> 1]
+        doubled = np.bincount(sides[is_own] >> 1, counts[is_own], len(units)) / 2
+        homes = _classes_of(units, block, resident)
+        return _Contexts(units, homes, by_class.reshape(len(units), 2, -1), doubled)
+
+
+def _classes_of(units: np.ndarray, block: pa.StructScalar, resident: np.ndarray) -> np.ndarray:
+    classes, others = resident.take(units, mode="clip"), np.flatnonzero(units >= len(resident))
+    if len(others):
+        known, joined = (block[name].values.to_numpy() for name in ("units", "classes"))
+        classes[others] = joined[np.searchsorted(known, units[others])]
+    return classes
+
+
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
 
 
 def _count_bigrams(
-    layout: _Layout, to_units: Callable[[pa.Array], np.ndarray], batches: Iterable[pa.RecordBatch]
+    layout: _Layout, read: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    streams = (layout.cells(to_units(part["text"])) for part in text_slices(batches))
-    for cells, counts in tallies(streams):
+    for cells, counts in tallies(map(layout.cells, read(batches))):
         firsts = np.arange(layout.n_blocks + 1) * layout.block_cells
         bounds = np.searchsorted(cells, firsts.astype(cells.dtype))
         blocks = np.flatnonzero(np.diff(bounds))
@@ -133,7 +188,7 @@ def _count_bigrams(
 
 
 def _merge_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    rows = (row.as_py() for row in _each_row(batches))
     for block, parts in groupby(rows, lambda row: row["block"]):
         cells = counts = np.empty(0, np.int64)
         expanded = (_expand(part["counts"]) for part in parts)
@@ -155,45 +210,72 @@ def _expand(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(gaps), counts
 
 
+def _units_needed(
+    layout: _Layout, n_resident: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _each_row(batches):
+        neighbours = _expand(block["counts"].as_py())[0] % layout.n_units
+        units = np.append(neighbours, layout.units_of(block))
+        needed = pa.array(units[units >= n_resident]).unique()
+        yield pa.record_batch({"block": pa.repeat(block["block"], len(needed)), "unit": needed})
+
+
 def _count_transitions(
-    layout: _Layout, classes: np.ndarray, n_classes: int, batches: Iterable[pa.RecordBatch]
+    layout: _Layout, resident: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    transitions = np.zeros((n_classes, n_classes), np.int64)
-    for units, contexts, _ in layout.contexts(batches, classes, n_classes):
-        np.add.at(transitions, classes[units], contexts[:, 0].astype(np.int64))
+    transitions = np.zeros((layout.n_classes, layout.n_classes), np.int64)
+    for block in _each_row(batches):
+        contexts = layout.contexts(block, resident)
+        np.add.at(transitions, contexts.homes, contexts.by_class[:, 0].astype(np.int64))
     yield pa.record_batch({"cell": np.arange(transitions.size), "n": transitions.ravel()})
 
 
 def _choose_classes(
-    layout: _Layout, current: Clustering, moving: np.ndarray, batches: Iterable[pa.RecordBatch]
+    layout: _Layout,
+    resident: np.ndarray,
+    transitions: np.ndarray,
+    sweep: int,
+    share: float,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    n_classes = len(current.transitions)
-    for units, contexts, doubled in layout.contexts(batches, current.classes, n_classes):
-        rows = np.flatnonzero(moving[units] & contexts.any(axis=(1, 2)))
-        chosen = [move_gains(current, units[i], contexts[i], doubled[i]).argmax() for i in rows]
-        yield pa.record_batch({"unit": units[rows], "class": np.array(chosen, np.int64)})
-
-
-def move_gains(current: Clustering, unit: int, context: np.ndarray, doubled: float) -> np.ndarray:
-    """The log-likelihood, up to a constant, with the unit in each class and all others in place.
-
-    ``context`` counts by class the units that follow it, then those that precede it.
+    for block in _each_row(batches):
+        units, classes, by_class, doubled = layout.contexts(block, resident)
+        lots = chain(units.astype(np.uint64), np.array(sweep)) / 2.0**64
+        moving = np.flatnonzero((lots < share) & by_class.any(axis=(1, 2)))
+        for first in range(0, len(moving), _UNITS_PER_STEP):
+            rows = moving[first : first + _UNITS_PER_STEP]
+            gains = move_gains(transitions, classes[rows], by_class[rows], doubled[rows])
+            classes[rows] = gains.argmax(axis=1)
+        yield pa.record_batch({"unit": units, "class": classes})
+
+
+def move_gains(
+    transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """Per unit, the log-likelihood up to a constant with it in each class and all others in place.
+
+    Each unit must occur. Its context counts by class what follows it, then what precedes it.
     """
-    home, frequency = current.classes[unit], context[0].sum()
-    after, before = context - doubled * (np.arange(context.shape[1]) == home)
-    rest = current.transitions.copy()
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= doubled
-    sizes = current.transitions.sum(axis=0)
-    sizes[home] -= frequency
-
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+
+    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
         return _x_log_x(counts + added) - _x_log_x(counts)
 
-    between = growth(rest, after) + growth(rest.T, before)
-    within = growth(rest.diagonal(), after + before + doubled)
-    return between.sum(axis=1) - between.diagonal() + within - 2 * growth(sizes, frequency)
+    is_home = np.arange(len(transitions)) == homes[:, None]
+    others = contexts - (doubled[:, None] * is_home)[:, None]
+    # Only the classes that a unit really has as neighbours change any count between two classes.
+    unit, side, neighbour = np.nonzero(contexts)
+    entry, added = np.arange(len(unit)), others[unit, side, neighbour]
+    rest = np.stack((transitions.T, transitions))[side, neighbour]
+    rest[entry, homes[unit]] -= added
+    at_home = np.flatnonzero(neighbour == homes[unit])
+    rest[at_home] -= contexts[unit[at_home], 1 - side[at_home]]
+    between = growth(rest, added[:, None])
+    between[entry, neighbour] = 0
+
+    inner, frequencies = others.sum(axis=1) + doubled[:, None], contexts[:, :1].sum(axis=2)
+    within = growth(transitions.diagonal() - inner * is_home, inner)
+    resized = growth(transitions.sum(axis=0) - frequencies * is_home, frequencies)
+    return np.add.reduceat(between, run_starts(unit)) + within - 2 * resized
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

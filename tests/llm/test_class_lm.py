@@ -1,14 +1,18 @@
 import math
 import random
+import zlib
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm import class_lm, queries
-from halfstar.llm.exchange import Clustering, move_gains
+from halfstar.llm.exchange import log_likelihood, move_gains
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_columns_survive, documents, with_clashing_columns
 
 PARTS_OF_SPEECH = [["the", "a", "my"], ["cat", "dog", "fox", "owl"], ["runs", "sleeps", "hides"]]
@@ -19,23 +23,28 @@ def tokens(text):
 
 
 def class_of(model, text):
-    return model.clustering.classes[model.lexicon.look_up(pa.array([text]))[2].values]
+    return model.clustering.resident[model.lexicon.look_up(pa.array([text]))[2].values]
 
 
 def test_move_gains_are_the_changes_in_likelihood():
     chance = np.random.default_rng(0)
     stream, classes = chance.integers(9, size=400), chance.integers(4, size=9)
 
-    def clustering(classes):
-        transitions = np.zeros((4, 4))
-        np.add.at(transitions, (classes[np.roll(stream, 1)], classes[stream]), 1)
-        return Clustering(classes, transitions)
+    def transitions(classes):
+        counts = np.zeros((4, 4))
+        np.add.at(counts, (classes[np.roll(stream, 1)], classes[stream]), 1)
+        return counts
 
-    neighbours = [np.roll(stream, shift)[stream == 5] for shift in (-1, 1)]
-    context = np.array([np.bincount(classes[side], minlength=4) for side in neighbours], float)
-    gains = move_gains(clustering(classes), 5, context, (neighbours[0] == 5).sum())
-    moved = [clustering(np.where(np.arange(9) == 5, to, classes)).log_likelihood for to in range(4)]
-    assert gains - gains[0] == pytest.approx(np.array(moved) - moved[0])
+    stream[stream == 8] = 7
+    stream[:2] = 8
+    contexts = np.zeros((9, 2, 4))
+    for side, shift in enumerate((-1, 1)):
+        np.add.at(contexts, (stream, side, classes[np.roll(stream, shift)]), 1)
+    doubled = np.bincount(stream, stream == np.roll(stream, 1))
+    for unit, gains in enumerate(move_gains(transitions(classes), classes, contexts, doubled)):
+        trials = (np.where(np.arange(9) == unit, to, classes) for to in range(4))
+        moved = np.array([log_likelihood(transitions(trial)) for trial in trials])
+        assert gains - gains[0] == pytest.approx(moved - moved[0])
 
 
 def test_exchange_separates_parts_of_speech(spark):
@@ -50,11 +59,10 @@ def test_exchange_separates_parts_of_speech(spark):
     assert scores[0] > scores[1] + 3 and scores[1] > scores[2]
 
 
-def test_every_word_that_reaches_the_count_is_clustered_on_its_own(spark, monkeypatch):
-    monkeypatch.setattr(class_lm, "_RESIDENT_SHARE", 0.01)
+def test_every_word_that_reaches_the_count_is_clustered_on_its_own(spark):
     texts = [" ".join(f"w{i}" for i in range(50_000))] * 20 + ["rare " * 19]
     model = class_lm.fit_class_model(documents(spark, enumerate(texts)), 4, sweeps=1)
-    assert (model.lexicon.n_clustered, model.rare_words.n_rows) == (50_000, 1)
+    assert (model.n_clustered, model.other_words.n_rows) == (50_000, 1)
 
     transitions = np.zeros((4, 4))
     for stream in (class_of(model, text) for text in texts):
@@ -62,20 +70,33 @@ def test_every_word_that_reaches_the_count_is_clustered_on_its_own(spark, monkey
     assert (model.clustering.transitions == transitions).all()
 
 
-@pytest.mark.parametrize("resident_share", [0, 0.01])
-def test_scores_equal_a_token_by_token_sum(shuffling_spark, monkeypatch, resident_share):
-    monkeypatch.setattr(class_lm, "_RESIDENT_SHARE", resident_share)
+@pytest.mark.parametrize(("session", "resident_words"), [("spark", 0), ("shuffling_spark", 3)])
+def test_a_tiny_lexicon_gives_the_same_classes_and_scores(request, session, resident_words):
+    chance = random.Random(2)
+    texts = [" ".join(f"w{int(chance.paretovariate(0.4))}" for _ in range(80)) for _ in range(90)]
+    docs = documents(request.getfixturevalue(session), enumerate([*ODD_TEXTS, *texts]))
+    fit = partial(class_lm.fit_class_model, docs.where("doc_id < 80"), 8, min_count=3, sweeps=3)
+    whole, joined = fit(), fit(resident_words=resident_words)
+    assert len(joined.lexicon.words) == resident_words and joined.n_clustered > 100
+    assert len(joined.clustering.resident) == class_lm.FIRST_WORD + resident_words
+    assert_rows(joined.clustering.classes, rows_of(whole.clustering.classes))
+    assert_rows(joined.score(docs), rows_of(whole.score(docs)), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("min_count", [1, 20])
+def test_scores_equal_a_token_by_token_sum(shuffling_spark, min_count):
     chance = random.Random(1)
     texts = [" ".join(f"w{int(chance.paretovariate(0.5))}" for _ in range(40)) for _ in range(60)]
     training = [*ODD_TEXTS, *texts[:40], texts[0]]
-    model = class_lm.fit_class_model(documents(shuffling_spark, enumerate(training)), 8, sweeps=2)
+    docs = documents(shuffling_spark, enumerate(training))
+    model = class_lm.fit_class_model(docs, 8, min_count, sweeps=2)
 
     counts = Counter(token for text in training for token in tokens(text))
     n, transitions = counts.total(), np.zeros((8, 8))
     for stream in (class_of(model, text or "") for text in training):
         np.add.at(transitions, (np.roll(stream, 1), stream), 1)
     sizes = transitions.sum(axis=0)
-    np.add.at(sizes, model.clustering.classes[model.lexicon.n_clustered : -1], model.unseen_counts)
+    np.add.at(sizes, model.clustering.resident[: class_lm.N_POOLS], model.unseen_counts)
     steps = (transitions + 8 * sizes / sizes.sum()) / (transitions.sum(axis=1)[:, None] + 8)
 
     everything = [*training, *texts[40:]]
@@ -97,6 +118,17 @@ def test_scores_equal_a_token_by_token_sum(shuffling_spark, monkeypatch, residen
         )
 
 
-def test_the_model_beats_unigrams_on_held_out_documents(spark, medium_folder):
-    held_out = queries.language_model_scores(spark, medium_folder).where("held_out").toPandas()
+def test_the_query_counts_six_sevenths_and_beats_unigrams_on_the_rest(spark, medium_folder):
+    table = pq.read_table(f"{medium_folder}/documents.parquet", columns=["doc_id", "text"])
+    docs = [(key, zlib.crc32(b"%d" % key) % 7 == 2, tokens(text)) for key, text in rows_of(table)]
+    counts = Counter(token for _, is_held_out, own in docs if not is_held_out for token in own)
+    n, expected = counts.total(), []
+    for key, is_held_out, own in docs:
+        seen = np.array([counts[token] for token in own])
+        base = np.log10((seen + 1) / (n + len(counts) + 1)).sum()
+        expected.append((key, is_held_out, len(own), int(np.count_nonzero(seen)), n, base))
+
+    scored = queries.language_model_scores(spark, medium_folder).toArrow()
+    assert_rows(scored.drop_columns(["score", "perplexity"]), expected, tolerance=1e-6)
+    held_out = scored.to_pandas().query("held_out")
     assert (held_out.score > held_out.base_score).mean() > 0.9
