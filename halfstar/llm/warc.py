@@ -88,7 +88,8 @@ def write_archives(
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, qualified(pages.sparkSession, folder), date, file_bytes)
     marked = attach(rows, Lookup.materialize(originals, "digest"))
-    return write_table(marked.mapInArrow(write, "path STRING, n_records BIGINT"), folder, MANIFEST)
+    files = marked.mapInArrow(write, "path STRING, n_records BIGINT, max_record_bytes BIGINT")
+    return write_table(files, folder, MANIFEST)
 
 
 def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 2**28) -> DataFrame:
@@ -96,17 +97,18 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 2**2
 
     A row has the record's ``path`` and ``offset``, its ``record_type``, its header ``fields`` by
     lower-case name, and its ``payload`` with ``payload_bytes`` and hex SHA-256 ``payload_digest``.
-    A damaged record, or one that expands beyond ``max_record_bytes``, has only its place and an
-    ``error``. The records after it are still read.
+    A damaged record has only its place and an ``error``, and the records after it are still read.
+    So has one that expands beyond ``max_record_bytes``, unless the manifest says that its file
+    holds records of that size. Whatever :func:`write_archives` wrote can thus be read.
     """
+    limit = F.lit(max_record_bytes)
     if exists(spark, f"{folder}/{MANIFEST}"):
-        files = read_table(spark, folder, MANIFEST)
+        files, limit = read_table(spark, folder, MANIFEST), F.greatest("max_record_bytes", limit)
     else:
         listing = spark.read.format("binaryFile")
         files = listing.load(folder, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    paths, found = materialize_with(files.select("path"), n=F.count("*"))
-    read = partial(_read_files, max_record_bytes)
-    return paths.repartition(max(found["n"], 1)).mapInArrow(read, from_arrow_schema(_RECORD))
+    paths, found = materialize_with(files.select("path", limit.alias("max_bytes")), n=F.count("*"))
+    return paths.repartition(max(found["n"], 1)).mapInArrow(_read_files, from_arrow_schema(_RECORD))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -137,16 +139,17 @@ def _write_files(
     pages = (page.as_py() for batch in batches for page in batch.to_struct_array())
     groups = in_groups((_page_record(date, **page) for page in pages), len, _GROUP_BYTES)
     for first_group in groups:
-        path, n_records = new_task_file(folder, SUFFIX), 0
+        path, n_records, largest = new_task_file(folder, SUFFIX), 0, 0
         leading_frame, compressor = start_file(first_group)
         with open_output(path) as file:
             file.write(leading_frame)
             for group in chain([first_group], groups):
                 file.write(b"".join(map(compressor.compress, group)))
-                n_records += len(group)
+                n_records, largest = n_records + len(group), max(largest, *map(len, group))
                 if file.tell() >= file_bytes:
                     break
-        yield pa.record_batch({"path": [path], "n_records": [n_records]})
+        entry = {"path": path, "n_records": n_records, "max_record_bytes": largest}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
 def _page_record(
@@ -170,9 +173,9 @@ def _page_record(
     return format_record(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload))
 
 
-def _read_files(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    paths = (path for batch in batches for path in batch["path"].to_pylist())
-    rows = (row for path in paths for row in _file_rows(path, max_bytes))
+def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = (row for file in files for row in _file_rows(**file))
     groups = in_groups(rows, lambda row: _ROW_BYTES + row.get("payload_bytes", 0), _GROUP_BYTES)
     return (pa.RecordBatch.from_pylist(group, _RECORD) for group in groups)
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import shutil
 
 import pytest
 import zstandard
@@ -61,6 +62,16 @@ def test_equal_large_payloads_revisit_the_smallest_id(spark, tmp_path):
     ]
 
 
+def test_the_size_limit_guards_only_against_archives_from_elsewhere(spark, tmp_path):
+    pages = small_frame(spark, [(1, None, "x" * 300_000), (2, None, "small")], PAGES).coalesce(1)
+    [file] = write_archives(pages, str(tmp_path / "own")).collect()
+    (tmp_path / "foreign").mkdir()
+    shutil.copy(file.path.removeprefix("file:"), tmp_path / "foreign")
+    for folder, large in (("own", 300_000), ("foreign", None)):
+        records = read_archives(spark, str(tmp_path / folder), max_record_bytes=200_000)
+        assert rows_of(records.orderBy("offset").select("payload_bytes")) == [(large,), (5,)]
+
+
 def test_foreign_archives_are_listed_and_damage_is_reported_in_place(spark, tmp_path):
     frame = zstandard.compress(RECORD)
     (tmp_path / "crawl").mkdir()
