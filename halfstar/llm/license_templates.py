@@ -1,10 +1,13 @@
 """Licence texts and notices to look for, under their SPDX identifiers."""
 
 from dataclasses import dataclass
+from importlib import resources
 from itertools import product
 
 # From the freest terms to the strictest.
 KINDS = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
+# This formula also stands above most free licences, so it counts only where none is granted.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ _SINGLE_LICENSES = (
     ("BSD-2-Clause", "permissive", "the BSD 2-Clause License", "BSD 2"),
     ("BSD-3-Clause", "permissive", "the BSD 3-Clause License", "BSD 3"),
     ("BSL-1.0", "permissive", "the Boost Software License, Version 1.0", "Boost"),
+    ("MPL-1.1", "copyleft", "the Mozilla Public License, Version 1.1", "Mozilla 1"),
     ("MPL-2.0", "copyleft", "the Mozilla Public License, Version 2.0", "Mozilla 2"),
     ("EPL-2.0", "copyleft", "the Eclipse Public License, Version 2.0", "Eclipse 2"),
     ("ODbL-1.0", "copyleft", "the Open Database License", "Open Database"),
@@ -47,7 +51,8 @@ _SINGLE_LICENSES = (
 
 # Abbreviation, full name and versions of the GNU licences.
 _GNU_LICENSES = (
-    ("GPL", "General Public License", ("2", "3")),
+    ("GPL", "General Public License", ("1", "2", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
     ("LGPL", "Lesser General Public License", ("2.1", "3")),
     ("AGPL", "Affero General Public License", ("3",)),
     ("GFDL", "Free Documentation License", ("1.2", "1.3")),
@@ -68,7 +73,16 @@ _CC_KINDS = {
     "BY-NC-SA": "restricted",
     "BY-NC-ND": "restricted",
 }
-_CC_VERSIONS = ("2.0", "3.0", "4.0")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# The licences whose whole published text lies in the folder `license_texts`, by kind.
+_WHOLE_TEXTS = {
+    "public-domain": "CC0-1.0",
+    "permissive": "Apache-2.0 Artistic-1.0-Perl",
+    "copyleft": (
+        "GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0"
+    ),
+}
 
 # The published texts and file headers of common licences, without their copyright lines.
 _MIT = """
@@ -123,6 +137,10 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
+_OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License.
+"""
 _UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
 
@@ -134,9 +152,15 @@ def standard_templates() -> list[Template]:
         Template("BSD-3-Clause", "permissive", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
         Template("Apache-2.0", "permissive", _APACHE_HEADER, "Apache"),
         Template("MPL-2.0", "copyleft", _MOZILLA_HEADER, "Mozilla"),
+        Template("MPL-1.1", "copyleft", _OLD_MOZILLA_HEADER, "Mozilla 1"),
         Template("Unlicense", "public-domain", _UNLICENSE_OPENING, "unencumbered"),
-        Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."),
+        Template(ALL_RIGHTS_RESERVED, "proprietary", "All rights reserved."),
     ]
+    folder = resources.files(__package__) / "license_texts"
+    for kind, licenses in _WHOLE_TEXTS.items():
+        for spdx in licenses.split():
+            templates.append(Template(spdx, kind, (folder / f"{spdx}.txt").read_text("utf-8")))
+
     named = list(_SINGLE_LICENSES)
     for short, name, versions in _GNU_LICENSES:
         for version in versions:
@@ -149,6 +173,8 @@ def standard_templates() -> list[Template]:
         spelled = " ".join(_CC_CONDITIONS[condition] for condition in code.split("-"))
         spdx, terms = f"CC-{code}-{version}", f"{spelled} {version}"
         named += [(spdx, kind, spdx, spdx), (spdx, kind, f"a Creative Commons {terms}", terms)]
+        link = f"creativecommons.org/licenses/{code}/{version}"
+        templates.append(Template(spdx, kind, link, link))
 
     for (spdx, kind, name, key_words), opening in product(named, _OPENINGS):
         templates.append(Template(spdx, kind, f"{opening} {name}", f"under {key_words}"))

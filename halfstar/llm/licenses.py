@@ -7,6 +7,7 @@ The scan needs no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,11 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from halfstar.llm.frames import unwrap, wrap
-from halfstar.llm.license_templates import KINDS, Template, standard_templates
-from halfstar.llm.words import BY_PUNCTUATION, Ragged, slices, split_words, text_udf
-
-# Spellings that count as the same word.
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
+from halfstar.llm.license_templates import ALL_RIGHTS_RESERVED, KINDS, Template, standard_templates
+from halfstar.llm.words import BY_PUNCTUATION, Ragged, split_words, text_udf
+
+# Spellings of one or more words that count as one usual word, and words that don't count at all.
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "licences": "licenses",
+    "https": "http",
+    "non commercial": "noncommercial",
+    "noderivs": "noderivatives",
+    "no derivs": "noderivatives",
+    "no derivatives": "noderivatives",
+    "no derivative works": "noderivatives",
+    "share alike": "sharealike",
+}
+_ARTICLES = "a an the"
 # No-break space, copyright and registered signs; typographic spaces, dashes, quotes and bullets.
 _TYPOGRAPHY = r"[\x{00A0}\x{00A9}\x{00AE}\x{2000}-\x{2029}]"
 _SPANS_AT_ONCE = 2**18
@@ -45,21 +58,32 @@ def scan_licenses(
     """Add to every row its ``matches``, their distinct ``licenses`` and the strictest ``kind``.
 
     A match has a ``license``, its ``kind``, the ``dice`` coefficient, and the words from ``start``
-    up to ``end``. Case, punctuation, line breaks and British spelling don't count. Of overlapping
-    matches, the one with the highest product of coefficient and shared bigrams stays; ties go to
-    the earlier template. A text without a match, also a null one, has empty lists and a null kind.
+    up to ``end``. Case, punctuation, articles and common variants of spelling don't count. Of
+    overlapping matches, the one with the highest product of coefficient and shared bigrams stays;
+    ties go to the earlier template. "All rights reserved" decides the kind only if it stands alone.
+
+    A text without a match, also a null one, has empty lists and a null kind. Texts of any length
+    are scanned whole. The three columns replace any of the same names, and no rows give no rows.
     """
     scanner = _Scanner(standard_templates() if templates is None else templates, threshold)
     scan = text_udf(scanner, from_arrow_type(_MATCHES).simpleString())
-    kinds_found = F.array_intersect(F.lit(list(reversed(KINDS))), "matches.kind")
+    granted = F.filter("matches", lambda match: match.license != ALL_RIGHTS_RESERVED)
+    strictest_first = F.array_intersect(F.lit(list(reversed(KINDS))), granted.kind)
     return unwrap(
         wrap(docs, matches=scan("text")),
         licenses=F.sort_array(F.array_distinct("matches.license")),
-        kind=F.get(kinds_found, 0),
+        kind=F.get(F.concat(strictest_first, "matches.kind"), 0),
         matches=F.col("matches"),
     )
 
 
+@dataclass(frozen=True)
+class _Normalized(Ragged):
+    """The words that count, with the ``places`` that they have among all words of their text."""
+
+    places: np.ndarray
+
+
 class _Span(NamedTuple):
     """The words from ``start`` up to ``end`` of a batch, as a match for a template."""
 
@@ -75,8 +99,9 @@ class _Scanner:
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         self._templates, self._threshold = list(templates), threshold
-        variants, usual = (pa.array([" ".join(side)]) for side in zip(*_SPELLINGS.items()))
-        self._spellings = np.column_stack([split_words(side).values for side in (variants, usual)])
+        self._variants, self._usual, self._articles = (
+            split_words(pa.array(words)) for words in (*zip(*_SPELLINGS.items()), [_ARTICLES])
+        )
         self._key_words = self._words(pa.array([each.key_words for each in templates], pa.string()))
         bigrams = self._words(pa.array([each.text for each in templates], pa.string())).shingles(2)
 
@@ -100,16 +125,24 @@ class _Scanner:
             if self._has_key_words(span.template, words.values[span.start : span.end]):
                 is_taken[span.start : span.end] = True
                 text = np.searchsorted(words.bounds, span.start, "right") - 1
-                template, first = self._templates[span.template], words.bounds[text]
-                place = span.start - first, span.end - first
+                template = self._templates[span.template]
+                place = words.places[span.start], words.places[span.end - 1] + 1
                 matches[text].append((template.license, template.kind, span.dice, *place))
         return pa.array([sorted(own, key=lambda match: match[-1]) for own in matches], _MATCHES)
 
-    def _words(self, texts: pa.Array) -> Ragged:
+    def _words(self, texts: pa.Array) -> _Normalized:
         words = split_words(pc.replace_substring_regex(texts, _TYPOGRAPHY, " "), BY_PUNCTUATION)
-        for variant, usual in self._spellings:
-            words.values[words.values == variant] = usual
-        return words
+        values, owners = words.values, words.owners
+        counts = ~np.isin(values, self._articles.values)
+        for number, usual in enumerate(self._usual.values):
+            variant = self._variants[number]
+            spots = np.flatnonzero(values == variant[0])[:, None] + np.arange(len(variant))
+            spots = spots[spots[:, -1] < words.bounds[owners[spots[:, 0]] + 1]]
+            spots = spots[(values[spots] == variant).all(axis=1)]
+            values[spots[:, 0]], counts[spots[:, 1:]] = usual, False
+        kept = np.flatnonzero(counts)
+        places = kept - words.bounds[owners[kept]]
+        return _Normalized(values[kept], np.searchsorted(kept, words.bounds), places)
 
     def _has_key_words(self, template: int, words: np.ndarray) -> bool:
         return set(self._key_words[template].tolist()).issubset(words.tolist())
@@ -151,14 +184,17 @@ class _Scanner:
         rivals = np.empty_like(order)
         rivals[order] = np.where((back >= 0) & (bigrams[earlier] == bigrams[order]), earlier, -1)
 
-        reach = min(len(places), self._most[template])
-        for rows in slices(np.full(len(places), reach), _SPANS_AT_ONCE):
-            firsts = np.arange(rows.start, rows.stop)[:, None]
-            is_inside = firsts + np.arange(reach) < len(places)
-            lasts = (firsts + np.arange(reach)).clip(max=len(places) - 1)
-            shared = np.cumsum(is_inside & (rivals[lasts] < firsts), axis=1)
-            dice = 2 * shared / (places[lasts] - places[firsts] + 1 + self._sizes[template])
+        # A start needs enough bigrams within the longest span. Their number also bounds its merit.
+        n_near = np.searchsorted(places, places + self._most[template]) - np.arange(len(places))
+        starts, reach = np.flatnonzero(n_near >= self._fewest[template]), n_near.max()
+        while len(starts):
+            firsts, starts = np.split(starts, [_SPANS_AT_ONCE // reach + 1])
+            lasts = firsts[:, None] + np.arange(reach)
+            is_inside, lasts = lasts < len(places), lasts.clip(max=len(places) - 1)
+            shared = np.cumsum(is_inside & (rivals[lasts] < firsts[:, None]), axis=1)
+            dice = 2 * shared / (places[lasts] - places[firsts, None] + 1 + self._sizes[template])
             for row in np.flatnonzero(dice.max(axis=1) >= self._threshold):
                 best = row, dice[row].argmax()
-                start, end = places[firsts[row, 0]], places[lasts[best]] + 2
-                yield _Span(dice[best] * shared[best], template, start, end, dice[best])
+                merit, end = dice[best] * shared[best], places[lasts[best]] + 2
+                starts = starts[(n_near[starts] > merit) | (places[starts] >= end)]
+                yield _Span(merit, template, places[firsts[row]], end, dice[best])

@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from halfstar.llm.license_templates import Template, standard_templates
+from halfstar.llm.license_templates import ALL_RIGHTS_RESERVED, Template, standard_templates
 from halfstar.llm.licenses import scan_licenses
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -15,6 +15,12 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
+LIBRARY_HEADER = """
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Library General Public License as published by the Free Software Foundation; either version 2 of the
+License, or (at your option) any later version.
+"""
+
 
 def scan(spark, texts, **options):
     return scan_licenses(documents(spark, enumerate(texts)), **options).orderBy("doc_id").collect()
@@ -24,13 +30,14 @@ def test_every_template_is_told_from_all_others_within_prose(spark):
     templates = standard_templates()
     found = scan(spark, [[*prose(1, 9), each.text, *prose(2, 9)] for each in templates])
     assert [(row.licenses, row.kind) for row in found] == [([t.license], t.kind) for t in templates]
-    assert {(match.dice, match.start) for row in found for match in row.matches} == {(1.0, 9)}
+    starts = [9 + (template.text.split()[0] == "The") for template in templates]
+    assert [(m.dice, m.start) for row in found for m in row.matches] == [(1, at) for at in starts]
 
 
 def test_the_best_match_is_the_best_of_all_spans(spark):
     chance = random.Random(0)
-    wording = chance.choices("abcd", k=12)
-    texts = [chance.choices("abcde", k=40) for _ in range(150)]
+    wording = chance.choices("bcde", k=12)
+    texts = [chance.choices("bcdef", k=40) for _ in range(150)]
 
     def dice(words):
         shared = Counter(pairwise(words)) & Counter(pairwise(wording))
@@ -62,7 +69,42 @@ def test_wordings_may_vary_but_names_and_versions_may_not(spark):
     }
     found = scan(spark, expected)
     assert {row.text: row.licenses for row in found} == expected
-    assert found[3].kind == "proprietary"
+    assert found[3].kind == "copyleft"
+
+
+def test_notices_as_people_write_them_get_their_licence_and_kind(spark):
+    commons = "This work is licensed under {} Creative Commons Attribution{} License.".format
+    expected = {
+        commons("the", "-ShareAlike 4.0 International"): ("CC-BY-SA-4.0", "copyleft"),
+        commons("a", "-NonCommercial-NoDerivs 3.0 Unported"): ("CC-BY-NC-ND-3.0", "restricted"),
+        commons("", "-Non-Commercial-Share Alike 2.5"): ("CC-BY-NC-SA-2.5", "restricted"),
+        commons("a", "-No Derivative Works 3.0 United States"): ("CC-BY-ND-3.0", "restricted"),
+        commons("a", " 4.0 International"): ("CC-BY-4.0", "permissive"),
+        "See https://creativecommons.org/licenses/by-nc/4.0/.": ("CC-BY-NC-4.0", "restricted"),
+        "Released under MIT license": ("MIT", "permissive"),
+        LIBRARY_HEADER: ("LGPL-2.0", "copyleft"),
+        "Copyright 2020 Example Ltd. All rights reserved.": (ALL_RIGHTS_RESERVED, "proprietary"),
+    }
+    assert {row.text: (*row.licenses, row.kind) for row in scan(spark, expected)} == expected
+
+
+def test_whole_licences_are_known_with_other_names_small_changes_or_no_appendix(spark):
+    whole = [template for template in standard_templates() if len(template.text.split()) > 150]
+    assert {"BSD-3-Clause", "CC0-1.0", "LGPL-2.0", "LGPL-3.0"} < {each.license for each in whole}
+    variants = [
+        lambda text: "All rights reserved.\n" + text.replace("COPYRIGHT HOLDER", "REGENT"),
+        lambda text: text.partition("END OF TERMS AND CONDITIONS")[0].replace("\n", "\n# "),
+        lambda text: " ".join(edited(text.split(), 0.03, 1)),
+    ]
+    found = scan(spark, [vary(template.text) for vary in variants for template in whole])
+    for template, row in zip(whole * len(variants), found, strict=True):
+        granted = set(row.licenses) - {ALL_RIGHTS_RESERVED}
+        assert (granted, row.kind) == ({template.license}, template.kind)
+
+
+def test_of_equally_good_templates_the_earlier_wins(spark):
+    twins = [Template(name, "permissive", "free for any use") for name in ("Z", "Y")]
+    assert scan(spark, ["Free for any use."], templates=twins)[0].licenses == ["Z"]
 
 
 def test_odd_rows(spark):
