@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -156,6 +156,12 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged.from_arrow(pa.concat_arrays(parts))
 
 
+def _once_per_run(encode: Callable[[pa.Array], Ragged], texts: pa.Array) -> Ragged:
+    """The copies that a mix makes of a document follow each other, and share one encoding."""
+    is_new = np.append(True, pc.not_equal(texts[1:], texts[:-1]))
+    return encode(texts.filter(is_new)).take(is_new.cumsum() - 1)
+
+
 def _write_file(
     folder: str,
     definition: str,
@@ -175,7 +181,7 @@ def _write_file(
     with open_output(path) as file:
         writer = TokenWriter(file, bits, block_ids)
         for part in text_slices(batches, _SLICE_BYTES):
-            ids = encode(part["text"])
+            ids = _once_per_run(encode, part["text"])
             ended = np.insert(ids.values, ids.bounds[1:], encoding.end_id)
             writer.append(part["doc_id"], Ragged.of_sizes(ended, ids.sizes + 1))
             pa.default_memory_pool().release_unused()

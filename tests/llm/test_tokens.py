@@ -1,14 +1,17 @@
 import os
+import zlib
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from halfstar.llm import tokens
+from halfstar.llm import queries, tokens
 from halfstar.llm.token_format import TokenReader, TokenWriter, bits_for, pack, unpack
-from halfstar.llm.words import Ragged
+from halfstar.llm.words import Ragged, split_words
+from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -83,3 +86,20 @@ def test_documents_come_back_in_id_order(spark, tmp_path, name, by_word):
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids))
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         start += len(ids)
+
+
+def test_copies_that_follow_each_other_are_encoded_once():
+    encode = MagicMock(side_effect=split_words)
+    ids = tokens._once_per_run(encode, pa.array(["a b", "a b", "", "c", "c", "c", "a b"]))
+    assert encode.call_args.args[0].to_pylist() == ["a b", "", "c", "a b"]
+    assert ids.sizes.tolist() == [2, 2, 0, 1, 1, 1, 2]
+
+
+def test_the_query_reports_the_place_and_checksum_of_each_document(spark, small_folder):
+    tokenizer, start, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), 0, []
+    docs = spark.read.parquet(f"{small_folder}/documents.parquet")["doc_id", "text"]
+    for doc_id, text in sorted(docs.collect()):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert_rows(queries.pack_tokens(spark, small_folder), expected)
