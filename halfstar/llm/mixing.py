@@ -7,7 +7,7 @@ convex dual. Tilts stay in a DataFrame, so there may be any number of sources.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -58,7 +58,7 @@ def share_budget(sources: DataFrame, budget: float, max_rate: float) -> DataFram
 def plan_mix(
     docs: DataFrame,
     size: Column,
-    targets: DataFrame,
+    targets: DataFrame | Callable[[DataFrame], DataFrame],
     max_rate: float,
     moments: Sequence[Moment] = (),
     seed: int = 0,
@@ -66,9 +66,12 @@ def plan_mix(
     """Add each document's ``rate``, its whole number of ``copies`` and its source's ``target``.
 
     ``size`` is a document's number of tokens (null: 0), and ``targets`` has one row of ``source``
-    and ``target`` tokens per source. Null is a source like any other. A source without a target
-    or without tokens gets no copies, and one whose target is out of reach gets ``max_rate``.
-    Moments that can't be met raise a ``ValueError``.
+    and ``target`` tokens per source. Targets that depend on the sizes can be given as a function of
+    the table of each document's ``source`` and ``size``, so that those are worked out only once.
+
+    Null is a source like any other. A source without a target or without tokens gets no copies, and
+    one whose target is out of reach gets ``max_rate``. Moments that can't be met raise a
+    ``ValueError``. The three columns replace any of the same names, and no rows give no rows.
 
     Rates are rounded up or down so that a source misses its target by at most half a document. The
     draw depends only on ``doc_id`` and the seed. Rows that share an id, or have none, all count,
@@ -88,7 +91,8 @@ def plan_mix(
     slim = materialize_compactly(rows.drop("row"))
     tokens = F.sum("size").alias("tokens")
     cells = materialize_compactly(slim.groupBy("source", *features).agg(tokens))
-    sources, rate = _Dual(cells, list(features), max_rate).minimize(targets)
+    wanted = targets if isinstance(targets, DataFrame) else targets(slim.select("source", "size"))
+    sources, rate = _Dual(cells, list(features), max_rate).minimize(wanted)
 
     whole = F.floor(rate)
     quotas = (

@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, repeats counted."""
     docs = read_corpus_table(spark, folder, "documents")
     sized = materialize(docs.select("doc_id", "source", BY_WHITESPACE.count("text").alias("size")))
-    sources = Lookup.measure(source_targets(sized, F.col("size")), "source")
+    sources = Lookup.measure(source_targets(sized), "source")
     planned = mixing.plan_mix(sized, F.col("size"), sources.frame, MAX_REPEATS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return attach(planned, sources.select("source_size"), null_safe=True, skewed_like=sized).select(
@@ -53,13 +53,13 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def source_targets(docs: DataFrame, size: Column) -> DataFrame:
-    """The words wanted of each source.
+def source_targets(sized: DataFrame) -> DataFrame:
+    """The words wanted of each source, given each document's ``source`` and ``size``.
 
     In the order of their names, null last, sources weigh 5, 2, 1, 5 and so on. They share one and
     a half times the corpus, and none gives more than twice its own size.
     """
-    sizes = materialize_compactly(docs.groupBy("source").agg(F.sum(size).alias("source_size")))
+    sizes = materialize_compactly(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources, _ = with_position(sizes, [F.asc_nulls_last("source")])
     turn = ((F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int")
     weighted = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
@@ -103,7 +103,7 @@ FROM linked
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest quantized inner product."""
     vectors = read_corpus_table(spark, folder, "embeddings").select(
-        "vec_id", search.quantize("embedding", VECTOR_SCALE).alias("vector")
+        "vec_id", quantize("embedding", VECTOR_SCALE).alias("vector")
     )
     asking = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return search.top_inner_products(asking, vectors, N_NEIGHBORS)

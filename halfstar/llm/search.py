@@ -14,13 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.words import Ragged, ranges
+from halfstar.llm.integer_vectors import (
+    HIGHEST,
+    LOWEST,
+    as_scores,
+    checked,
+    for_exact_products,
+    is_complete,
+    matrices,
+)
 from halfstar.operators.ordering import top_k, with_position
 from halfstar.session import small_frame
 from halfstar.sources.storage import carry_over, materialize, materialize_with
 
 _MATCH = "query_id BIGINT, vec_id BIGINT, score BIGINT"
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _WAVE_GROWTH = 4
 _BUCKET_SIZE = 256
 # From this cosine threshold on, a few coordinates rule out enough to beat a matrix product.
@@ -30,16 +37,6 @@ _FOCUS_COORDINATES = 4
 _SLACK = 1e-7
 
 
-def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for those that are not finite or too large."""
-
-    def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < float(_HIGHEST), F.floor(scaled))
-
-    return F.transform(vector, component)
-
-
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -49,13 +46,13 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` vectors with other ids that have the highest inner product.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. The result
-    has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
+    Both inputs have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. The
+    result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
 
     Rows with a null id, vector or component take no part. An id that occurs more than once counts
-    once, with its greatest vector. Short vectors are padded with zeros. Scores are exact, except
-    that those beyond 64 bits stop at the nearest that fits. A task holds ``shard_size`` vectors
-    and about ``block_size`` queries, however many of them are equal.
+    once, with its greatest vector. Short vectors are padded with zeros. Scores are exact, and
+    the job fails if one that it would return doesn't fit 64 bits. No rows on either side give no
+    rows. A task holds ``shard_size`` vectors and about ``block_size`` queries, equal or not.
     """
     stock, n_vectors = with_position(_measured(vectors), [F.desc("length"), "vec_id"])
     stock = stock.withColumn("shard", F.expr(f"(position - 1) div {shard_size}"))
@@ -85,14 +82,15 @@ def top_inner_products(
         known = found.unionByName(best.drop("position"))
         best = materialize(top_k(known, ["query_id"], [F.desc("score"), "vec_id"], k))
         best, active = carry_over(best, wave), carry_over(active, wave)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    score = checked("score").alias("score")
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", score)
 
 
 def _measured(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return (
-        vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-        .where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
+        vectors.select(F.col("vec_id").cast("bigint"), "vector")
+        .where(F.col("vec_id").isNotNull() & is_complete("vector"))
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
         .withColumn("length", F.sqrt(squares))
@@ -104,7 +102,7 @@ def _within_reach(
 ) -> tuple[DataFrame, int]:
     """The queries whose bar a vector of this length could still meet, and their number."""
     bars = best.where(F.col("position") == k).select("query_id", F.col("score").alias("bar"))
-    barred = queries.drop("bar").join(bars, "query_id", "left").fillna({"bar": _LOWEST})
+    barred = queries.drop("bar").join(bars, "query_id", "left").fillna({"bar": LOWEST})
     hopeful = barred.where(F.col("length") * longest * (1 + _SLACK) >= F.col("bar"))
     stored, size = materialize_with(hopeful, n=F.count("*"))
     return stored, size["n"]
@@ -119,7 +117,7 @@ class _Leaders:
 
     def __init__(self, bars: np.ndarray, k: int):
         self.scores = np.repeat(bars[:, None], k, axis=1)
-        self.ids = np.full_like(self.scores, _HIGHEST)
+        self.ids = np.full_like(self.scores, HIGHEST)
         self.vacant = np.ones_like(self.scores, bool)
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -141,7 +139,7 @@ class _Leaders:
 
 def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("position")
-    queries, vectors = _matrices(block, shard)
+    queries, vectors = matrices(block, shard)
     query_ids, query_lengths = block["query_id"].to_numpy(), block["length"].to_numpy()
     vec_ids, lengths = shard["vec_id"].to_numpy(), shard["length"].to_numpy()
     # Integer vectors shorter than 1 are zero, and any direction bounds them.
@@ -208,19 +206,5 @@ def _feasible(queries: np.ndarray, vectors: np.ndarray, thresholds: np.ndarray)
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact inner products: in doubles while no sum can need more than their 53 bits."""
-    largest = math.prod(float(np.abs(side).max(initial=0)) for side in (queries, vectors))
-    if largest * queries.shape[1] < 2**53:
-        return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
-    exact = queries.astype(object) @ vectors.T.astype(object)
-    return exact.clip(_LOWEST, _HIGHEST).astype(np.int64)
-
-
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The vectors of each table as rows, padded with zeros to one width."""
-    sides = [Ragged.from_arrow(table["vector"].combine_chunks()) for table in tables]
-    width = max(side.sizes.max(initial=0) for side in sides)
-    matrices = [np.zeros((len(side), width), np.int64) for side in sides]
-    for matrix, side in zip(matrices, sides, strict=True):
-        matrix.put(ranges(np.arange(len(side)) * width, side.sizes), side.values)
-    return matrices
+    queries, vectors = for_exact_products(queries, vectors)
+    return as_scores(queries @ vectors.T)

@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.llm import search
+from halfstar.llm.integer_vectors import quantize
 from halfstar.session import small_frame
 from tests.comparison import assert_rows
 from tests.llm.corpus import with_clashing_columns
@@ -13,7 +15,7 @@ VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 def brute_force(vectors, query_ids, k):
     for query in query_ids:
         scores = {
-            other: max(min(sum(a * b for a, b in zip(vectors[query], vector)), 2**63 - 1), -(2**63))
+            other: sum(int(a) * int(b) for a, b in zip(vectors[query], vector))
             for other, vector in vectors.items()
             if other != query
         }
@@ -51,7 +53,7 @@ def test_high_thresholds_prune_most_of_a_bucket_and_lose_nothing():
 
 def test_odd_vectors(spark):
     usable = {1: [3, 4], 2: [0, 0], 3: [], 4: [-5]}
-    usable |= {5: [2**40, 2**31 + 1], 6: [2**40, 1], 7: [1, 2**31]}
+    usable |= {5: [2**40, 2**31 + 1], 6: [2**22, 1], 7: [1, 2**31]}
     unusable = [(8, None), (9, [1, None]), (None, [9, 9]), (1, [3, 4]), (1, [2, 9])]
     stock = small_frame(spark, [*usable.items(), *unusable], VECTORS)
     stock = with_clashing_columns(stock, "length")
@@ -60,4 +62,13 @@ def test_odd_vectors(spark):
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     vector = F.lit([0.5, -0.0001, float("nan"), float("-inf"), 1e30])
-    assert spark.range(1).select(search.quantize(vector, 1024)).first()[0] == [512, -1, *[None] * 3]
+    quantized = spark.range(1).select(quantize(vector, 1024)).first()[0]
+    assert quantized == [512, -1, None, None, 1024 * 1e30]
+
+
+def test_a_huge_vector_takes_part_and_a_huge_score_is_an_error(spark):
+    vectors = {1: [1.0, 1.0, 3.0], 2: [1e30, -1e30, 5.0], 3: [-1e30, 0.0, 0.0], 4: [0.0, 0.0, 1.0]}
+    stock = small_frame(spark, vectors.items(), "vec_id BIGINT, vector ARRAY<DOUBLE>")
+    assert_rows(search.top_inner_products(stock.limit(1), stock, 2), [(1, 1, 2, 15), (1, 2, 4, 3)])
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        search.top_inner_products(stock.limit(1), stock, 3).collect()
