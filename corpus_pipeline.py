@@ -67,7 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     repeated rows counts towards its source's size.
     """
     size = BY_WHITESPACE.count("text")
-    planned = plan_mix(docs, size, queries.source_targets(docs, size), queries.MAX_REPEATS)
+    planned = plan_mix(docs, size, queries.source_targets, queries.MAX_REPEATS)
     return repeat_rows(planned).select(_DOCUMENT)
 
 
