@@ -113,23 +113,18 @@ def _best_in_windows(
 ) -> DataFrame:
     """The best matches in each of the anchors' ``windows``, with their ``position``."""
     k = mining.n_positives if same_label else mining.n_negatives
-    pool = F.xxhash64("label") if same_label else F.lit(0)
-    anchors, candidates = (side.withColumn("pool", pool) for side in (anchors, candidates))
-    n_blocks, n_shards = (
-        side.groupBy("pool").agg(F.ceil(F.count("*") / size).alias(name))
-        for side, size, name in (
-            (anchors, mining.block_size, "n_blocks"),
-            (candidates, mining.shard_size, "n_shards"),
-        )
-    )
-    sizes = Lookup.materialize(n_blocks.join(n_shards, "pool"), "pool")
+    anchors, candidates = (_by_label if same_label else _in_one_pool)(anchors, candidates)
+    counts = {
+        "block": F.ceil(F.col("n_anchors") / mining.block_size),
+        "shard": F.ceil(F.col("n_candidates") / mining.shard_size),
+    }
 
     def in_tiles(side: DataFrame, key: str, one: str, every: str) -> DataFrame:
         # Anchors are candidates too, and only aliases let Spark tell the two sides' columns apart.
-        return attach(side, sizes, how="inner").select(
+        return side.select(
             *(F.col(name).alias(name) for name in side.columns),
-            F.pmod(F.xxhash64(key), f"n_{one}s").alias(one),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
+            F.pmod(F.xxhash64(key), counts[one]).alias(one),
+            F.explode(F.sequence(F.lit(0), counts[every] - 1)).alias(every),
         )
 
     found = (
@@ -143,6 +138,20 @@ def _best_in_windows(
     return top_k(found, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k)
 
 
+def _by_label(anchors: DataFrame, candidates: DataFrame) -> list[DataFrame]:
+    """Both sides with a ``pool`` for each label that has anchors, and with that pool's sizes."""
+    sides = [side.withColumn("pool", F.xxhash64("label")) for side in (anchors, candidates)]
+    counts = named(n_anchors=F.count_if("is_anchor"), n_candidates=F.count("*"))
+    sizes = Lookup.materialize(sides[1].groupBy("pool").agg(*counts).where("n_anchors > 0"), "pool")
+    return [attach(side, sizes, how="inner") for side in sides]
+
+
+def _in_one_pool(anchors: DataFrame, candidates: DataFrame) -> list[DataFrame]:
+    sizes = {"pool": 0, "n_anchors": anchors.count() or 1, "n_candidates": candidates.count() or 1}
+    columns = {name: F.lit(value) for name, value in sizes.items()}
+    return [side.withColumns(columns) for side in (anchors, candidates)]
+
+
 def _search_tile(k: int, same_label: bool, block: pa.Table, shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("vec_id")
     anchors, vectors = for_exact_products(*matrices(block, shard))
