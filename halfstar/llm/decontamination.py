@@ -58,7 +58,8 @@ def mark_contamination(
     ``items`` has ``item_id`` and ``text``. Words are runs of letters, digits and non-ASCII
     characters, and the case of A to Z doesn't count. Null and empty texts match nothing. Repeated
     documents are all marked. An item's id is listed once; an item with a null id hits words but
-    is not listed.
+    is not listed. Texts of any length are searched whole. The three columns replace any of the same
+    names. No documents give no rows, and no items give no hits.
     """
     windows = materialize_compactly(
         items.select("item_id", "text").mapInArrow(

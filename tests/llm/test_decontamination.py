@@ -47,11 +47,11 @@ def brute_force(text, items, matching):
 def test_marks_equal_those_of_comparing_all_windows(request, matching, session):
     spark, chance = request.getfixturevalue(session), random.Random(0)
     wordings = [prose(size, size) for size in (1, 3, 5, 7, 10, 11, 28, 60)]
-    wordings += [["la", "di"] * 8, chance.choices("ab", k=25)]
+    wordings += [["la", "di"] * 8, ["again"] * 12, chance.choices("ab", k=25)]
     items = [(i, " ".join(words)) for i, words in enumerate(wordings)]
     items += [items[4], (90, items[4][1]), (91, None), (92, "?!"), (None, "Ärger İstanbul")]
 
-    texts = [*ODD_TEXTS[:-1], " ".join(["di", "la"] * 5), " ".join(chance.choices("ab", k=400))]
+    texts = [*ODD_TEXTS, " ".join(["di", "la"] * 5), " ".join(chance.choices("ab", k=400))]
     for seed, words in enumerate(wordings):
         before, after = prose(100 + seed, 15), prose(200 + seed, 15)
         variants = words, words[1:], before + words[:-1], before + edited(words, 0.04, seed) + after

@@ -1,3 +1,4 @@
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import queries
-from halfstar.llm.quality import Training, fit_quality_model, predict
+from halfstar.llm.quality import Training, _gradient, fit_quality_model, predict
 from halfstar.llm.tables import read_corpus_table
 from halfstar.llm.text_features import FIRST_WORD, extract_features
 from halfstar.session import small_frame
@@ -23,6 +24,21 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs():
     assert predict(parameters, features)[0] == pytest.approx([1 / (1 + np.exp(-log_odds))])
 
 
+def test_the_gradient_equals_the_slope_of_the_loss():
+    features = extract_features(pa.array(["Some words", "more"]), pa.array([[5], [-7]]), 64)
+    parameters, labels = np.random.default_rng(0).normal(0, 0.1, (FIRST_WORD + 64, 3)), np.eye(2)[0]
+
+    def loss_with(feature, column, change):
+        changed = parameters.copy()
+        changed[feature, column] += change
+        return -np.log(np.abs(predict(changed, features)[0] - 1 + labels)).mean()
+
+    used, gradient = _gradient(parameters, features, labels)
+    for (row, column), slope in np.ndenumerate(gradient):
+        rise = loss_with(used[row], column, 1e-6) - loss_with(used[row], column, -1e-6)
+        assert slope == pytest.approx(rise / 2e-6, abs=1e-6)
+
+
 def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can(spark):
     docs = spark.range(400).selectExpr(
         "id AS doc_id", "if(id % 2 = 0, 'apple', 'melon') AS text", "id % 4 < 2 AS is_recipe"
@@ -39,6 +55,8 @@ def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can
 def test_held_out_documents_are_classified_well(spark, medium_folder):
     labels = read_corpus_table(spark, medium_folder, "labels")
     scored = queries.quality_scores(spark, medium_folder).join(labels, "doc_id").toPandas()
+    assert scored.held_out.tolist() == [zlib.crc32(b"%d" % key) % 5 == 0 for key in scored.doc_id]
+    assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
     recall = (scored.predicted == scored.quality)[scored.held_out].groupby(scored.quality).mean()
     assert recall[1] >= 0.99 and recall[0] >= 0.8
 

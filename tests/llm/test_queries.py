@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from halfstar.llm import queries
@@ -116,3 +117,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert good == Counter([0, *range(60), 200, 201, 202])
     assert distinct == Counter([*range(60), 202]) and clean == Counter(range(60))
     assert mixed == packed == Counter([*range(60), *range(0, 60, 2)])
+
+
+def test_each_stage_has_a_defined_result_on_odd_rows_and_on_none(spark, tmp_path):
+    rows = [(i, text, None, None) for i, text in enumerate(ODD_TEXTS)]
+    rows += [rows[3], (None, "one", None, None), (None, "no id", None, None)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(None, "two words"), (1, None)])
+    docs = with_clashing_columns(read_corpus_table(spark, folder, "documents"))
+
+    def ids_kept(docs):
+        stages = [
+            lambda spark, folder, stage=stage: stage(spark, docs, folder)
+            for _, stage in corpus_pipeline.STAGES
+        ]
+        return [Counter(kept["doc_id"].to_pylist()) for kept in run_all(spark, stages, folder)]
+
+    everything = Counter(row[0] for row in rows)
+    good, distinct, clean, mixed, packed = ids_kept(docs)
+    assert good == packed == everything
+    assert distinct == Counter([0, *range(3, 10), None])
+    assert clean == everything - Counter([4])
+    assert everything <= mixed <= everything + everything
+    assert ids_kept(docs.limit(0)) == [Counter()] * 5
+
+
+@pytest.mark.parametrize(("score", "n_kept"), [(0.3, 20), (0.29999, 0)])
+def test_a_score_right_at_the_threshold_stays(spark, folders, monkeypatch, score, n_kept):
+    monkeypatch.setattr(queries, "quality_score", lambda *_: F.lit(score))
+    docs = read_corpus_table(spark, folders["odd"], "documents")
+    assert corpus_pipeline.keep_good_quality(spark, docs, folders["odd"]).count() == n_kept
