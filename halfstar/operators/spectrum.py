@@ -55,7 +55,7 @@ def singular_values(
     for step in range(1, max_iterations + 1):
         trial = state.select("vector")
         by_user = Lookup.materialize(_multiply(matrix, trial, "user_id", width), "user_id")
-        by_item = _multiply(matrix, by_user, "item_id", width).withColumnRenamed("vector", "product")
+        by_item = _multiply(matrix, by_user, "item_id", width).toDF("item_id", "product")
         extended = materialize(
             state.frame.join(by_item, "item_id").select(
                 "item_id", F.concat("basis", "vector", "image", "product").alias("row")
