@@ -36,8 +36,6 @@ BENCHMARK_MATCHING = Matching(window_words=10, containment=1.0, verbatim=True)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 MINING_SCALE = 256
-RELABEL_STRIDE = 7
-N_LABELS = 10
 N_SHARDS = 24
 
 
@@ -308,22 +306,19 @@ FROM counted
 
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """For every hundredth embedding and its five positives, ten negatives that come close to each.
+    """The :func:`mined_triplets` of the labelled embeddings."""
+    return mined_triplets(read_corpus_table(spark, folder, "embeddings", "label"))
 
-    Every seventh row counts under the label after its own.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
-    label = F.when(vec_id % RELABEL_STRIDE == 0, (label + 1) % N_LABELS).otherwise(label)
-    rows = read_corpus_table(spark, folder, "embeddings", "label").select(
-        vec_id, label.alias("label"), quantize("embedding", MINING_SCALE).alias("vector")
-    )
-    return mine_hard_negatives(rows, vec_id % QUERY_STRIDE == 0)
+
+def mined_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding and its five positives, ten negatives that come close."""
+    rows = embeddings.select("vec_id", "label", quantize("embedding", MINING_SCALE).alias("vector"))
+    return mine_hard_negatives(rows, F.col("vec_id") % QUERY_STRIDE == 0)
 
 
 HARD_NEGATIVES_SQL = """
 WITH vectors AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
-           [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
 ), scored AS (

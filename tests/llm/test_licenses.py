@@ -73,6 +73,7 @@ def test_wordings_may_vary_but_names_and_versions_may_not(spark):
 
 
 def test_notices_as_people_write_them_get_their_licence_and_kind(spark):
+    # The notices are made up for the test, after the usual wordings.
     commons = "This work is licensed under {} Creative Commons Attribution{} License.".format
     expected = {
         commons("the", "-ShareAlike 4.0 International"): ("CC-BY-SA-4.0", "copyleft"),
@@ -91,6 +92,7 @@ def test_notices_as_people_write_them_get_their_licence_and_kind(spark):
 def test_whole_licences_are_known_with_other_names_small_changes_or_no_appendix(spark):
     whole = [template for template in standard_templates() if len(template.text.split()) > 150]
     assert {"BSD-3-Clause", "CC0-1.0", "LGPL-2.0", "LGPL-3.0"} < {each.license for each in whole}
+    # These alterations of the published texts are made up for the test.
     variants = [
         lambda text: "All rights reserved.\n" + text.replace("COPYRIGHT HOLDER", "REGENT"),
         lambda text: text.partition("END OF TERMS AND CONDITIONS")[0].replace("\n", "\n# "),
