@@ -1,8 +1,8 @@
 """Factor models as versions that never change, each with a record of where it came from.
 
-A version is a folder with the whole model, the ids of the events that it learned, and a record.
-The record is written last, so a version exists either completely or not at all. Learning more makes
-a child version. The only thing that changes is the pointer to the live version, so going back to an
+A version is a folder with the whole model, the events that it learned, and a record. The record
+is written last, so a version exists either completely or not at all. Learning more makes a new
+child version. The only thing that changes is the pointer to the live version, so going back to an
 earlier model takes neither a fit nor a deletion. A store must have a single writer.
 """
 
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.factors import FactorModel
+from halfstar.operators.entities import EVENT_COLUMNS
 from halfstar.operators.lookup import Lookup
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.fingerprints import digest, fingerprint
@@ -109,11 +110,11 @@ class ModelStore:
         return FactorModel.load(self.spark, self.path(self.version(name).name))
 
     def learned_events(self, name: str) -> Lookup:
-        """The ``event_id`` of every event that a version or one of its ancestors took in."""
+        """Every event that a version or one of its ancestors took in, once."""
         updates = self.lineage(name)[1:]
         tables = (read_table(self.spark, self.path(update.name), _EVENTS) for update in updates)
-        ids = reduce(DataFrame.union, tables, small_frame(self.spark, [], "event_id BIGINT"))
-        return Lookup(ids, ("event_id",), sum(update.n_added for update in updates))
+        events = reduce(DataFrame.unionByName, tables, small_frame(self.spark, [], EVENT_COLUMNS))
+        return Lookup(events, ("event_id",), sum(update.n_added for update in updates))
 
     @property
     def live(self) -> Version | None:
@@ -154,8 +155,7 @@ class ModelStore:
             return found
         model = learn()
         biases = replace(model.biases, n_rows=parent.n_rows + events.count())
-        tables = {name: report() for name, report in reports.items()}
-        tables[_EVENTS] = events.select("event_id")
+        tables = {_EVENTS: events} | {name: report() for name, report in reports.items()}
         child = replace(model, biases=biases)
         return self._add(step, parent, parent.training_input, recipe, child, tables)
 

@@ -15,6 +15,8 @@ from halfstar.session import in_parallel
 
 SIDES = ("user", "item")
 OTHER_SIDE = {"user": "item", "item": "user"}
+# What a model learns from an event.
+EVENT_COLUMNS = "event_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE"
 
 
 def usable(ratings: DataFrame) -> DataFrame:

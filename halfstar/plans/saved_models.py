@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel, load_settings
@@ -95,6 +95,12 @@ def factor_model(tables: Tables) -> FactorModel:
     return store.load(version.name)
 
 
+def rated_pairs(tables: Tables, store: ModelStore, version: Version) -> DataFrame:
+    """``(user_id, item_id)`` of the log's ratings and of the events that a version has learned."""
+    events = store.learned_events(version.name).frame
+    return usable(tables.ratings)["user_id", "item_id"].union(events["user_id", "item_id"])
+
+
 def check_input(store: ModelStore, version: Version, training: Training) -> None:
     """Refuse a version that goes back to other ratings or genres than those at hand."""
     if version.training_input != training.fingerprint:

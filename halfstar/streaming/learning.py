@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.models.bias import BiasModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.updates import evidence_per_rating, update_effects, update_vectors
-from halfstar.operators.entities import SIDES, stack_sides
+from halfstar.operators.entities import EVENT_COLUMNS, SIDES, stack_sides
 from halfstar.operators.lookup import Lookup, attach, distinct_keys
 from halfstar.session import in_parallel
 from halfstar.sources.incremental import AppendTable, UpsertTable
@@ -111,7 +111,7 @@ class LiveFactorModel:
         """Fit in the order of training: item effects, user effects, user vectors, item vectors."""
         biases, settings = self.trained.biases, self.trained.settings
         if self.known_events and self.known_events.n_rows:
-            known = self.known_events.narrowed_to(events)
+            known = self.known_events.select().narrowed_to(events)
             events = materialize(attach(events, known, how="left_anti"))
 
         def with_new_effects(side: str, rows: DataFrame, earlier_terms: list[str]) -> DataFrame:
@@ -144,8 +144,8 @@ class LiveFactorModel:
 
     @property
     def _events(self) -> AppendTable:
-        schema = "event_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE"
-        return AppendTable(self.trained.users.frame.sparkSession, f"{self.folder}/events", schema)
+        spark = self.trained.users.frame.sparkSession
+        return AppendTable(spark, f"{self.folder}/events", EVENT_COLUMNS)
 
     def _table(self, side: str) -> UpsertTable:
         schema = (

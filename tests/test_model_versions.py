@@ -13,7 +13,7 @@ from halfstar.models.training import Training
 from halfstar.operators.als import FactorSettings
 from halfstar.operators.entities import distinct_events, usable
 from halfstar.plans import lifecycle, saved_models
-from halfstar.queries import factorization
+from halfstar.queries import factorization, recommendations
 from halfstar.session import small_frame
 from halfstar.sources.fingerprints import fingerprint
 from halfstar.sources.named_tables import TABLE_PREFIX_SETTING
@@ -126,6 +126,15 @@ def test_a_rollback_serves_the_old_rows_again_and_refuses_altered_files(spark, s
     assert_rows(spark.table("rolled_back"), before, tolerance=0)
 
 
+def test_a_named_version_recommends_nothing_that_its_newcomers_have_rated(spark, store, awkward):
+    folded = lifecycle.admit_new_users(store, store.live, awkward.read("rating_feed"))
+    session = session_with(spark, {saved_models.MODEL_SETTING: store.path(folded.name)})
+    recommendations.mf_recommend(session, awkward.folder)
+    offered = set(rows_of(session.table("halfstar_recommendations")["user_id", "item_id"]))
+    rated = set(rows_of(store.learned_events(folded.name).frame["user_id", "item_id"]))
+    assert offered.isdisjoint(rated) and not dict(offered).keys().isdisjoint(dict(rated))
+
+
 def test_the_command_line_lists_versions_and_rolls_back(store, model, capsys):
     store.add_copy("copied", model)
     cli.main(["versions", store.folder, "--set-live", "copied"])
