@@ -4,8 +4,13 @@ Bigram counts are stored once, in sparse blocks of units, and the units' classes
 each sweep, every task finds for some of its units the class in which the corpus would be likeliest.
 The classes of a bounded number of frequent units go to all tasks, and those of the others are
 joined to the blocks that need them. Besides those few, only counts of class pairs are collected.
+
+A frequent unit may stand next to nearly every other. So a resident unit keeps only its resident
+neighbours, and the blocks of the others tell it how often it meets each class.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -71,7 +76,7 @@ def cluster_units(streams: Streams, n_classes: int, sweeps: int) -> Clustering:
     spark, n_units = streams.rows.sparkSession, streams.n_units
     n_cells = 2 * max(min(n_units**2, streams.n_tokens), n_units * n_classes)
     n_blocks = max(math.ceil(n_cells / _CELLS_PER_BLOCK), shuffle_partitions(streams.rows))
-    layout = _Layout(n_units, min(n_blocks, n_units), n_classes)
+    layout = _Layout(n_units, min(n_blocks, n_units), n_classes, streams.n_resident)
     blocks = materialize(
         streams.rows.mapInArrow(partial(_count_bigrams, layout, streams.read), _BLOCK)
         .repartition("block")
@@ -80,13 +85,14 @@ def cluster_units(streams: Streams, n_classes: int, sweeps: int) -> Clustering:
     ).coalesce(spark.sparkContext.defaultParallelism)
     needs = None
     if n_units > streams.n_resident:
-        list_needs = partial(_units_needed, layout, streams.n_resident)
+        list_needs = partial(_units_needed, layout)
         needs = materialize(blocks.mapInArrow(list_needs, "block BIGINT, unit BIGINT"))
 
     def assess(assignment: DataFrame) -> tuple[Clustering, DataFrame]:
         classes = materialize_as_table(assignment)
         head = classes.where(F.col("unit") < streams.n_resident).toArrow().sort_by("unit")
-        resident, informed = head["class"].to_numpy(), _with_classes(blocks, needs, classes)
+        resident = head["class"].to_numpy()
+        informed = blocks if needs is None else _inform(layout, blocks, needs, classes)
         count = partial(_count_transitions, layout, resident)
         cells = informed.mapInArrow(count, "cell BIGINT, n BIGINT").groupBy("cell")
         totals = cells.agg(F.sum("n").alias("n")).toArrow()
@@ -105,17 +111,18 @@ def cluster_units(streams: Streams, n_classes: int, sweeps: int) -> Clustering:
     return best
 
 
-def _with_classes(blocks: DataFrame, needs: DataFrame | None, classes: DataFrame) -> DataFrame:
-    """Give each block the non-resident ``units`` that it ``needs``, in order, with ``classes``."""
-    if needs is None:
-        return blocks
-    entries = F.sort_array(F.collect_list(F.struct("unit", "class"))).alias("entries")
-    lists = (
-        attach(needs, Lookup.measure(classes, "unit"))
-        .groupBy("block")
-        .agg(entries)
-        .selectExpr("block", "entries.unit AS units", "entries.class AS classes")
-    )
+def _inform(layout: _Layout, blocks: DataFrame, needs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each block the classes that it ``needs``, and then the other blocks' reports to it."""
+    classed = _with_lists(blocks, attach(needs, Lookup.measure(classes, "unit")))
+    reports = classed.mapInArrow(partial(_reports, layout), "block BIGINT, place BIGINT, n BIGINT")
+    return _with_lists(classed, reports.groupBy("block", "place").agg(F.sum("n").alias("n")))
+
+
+def _with_lists(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each further column of a block's entries as a list, in the order of the first."""
+    names = entries.columns[1:]
+    in_order = F.sort_array(F.collect_list(F.struct(*names))).alias("entries")
+    lists = entries.groupBy("block").agg(in_order).select("block", *(f"entries.{n}" for n in names))
     return attach(blocks, Lookup.materialize(lists, "block"))
 
 
@@ -130,21 +137,25 @@ class _Contexts(NamedTuple):
 
 @dataclass(frozen=True)
 class _Layout:
-    """Units are dealt to blocks in turn. Each has a cell for every neighbour on either side."""
+    """Units are dealt to blocks in turn. Each has a cell for a neighbour on either side."""
 
     n_units: int
     n_blocks: int
     n_classes: int
+    n_resident: int
 
     @property
     def block_cells(self) -> int:
         return math.ceil(self.n_units / self.n_blocks) * 2 * self.n_units
 
     def cells(self, stream: np.ndarray) -> np.ndarray:
-        """The two cells of each bigram: one with its first unit, one with its second."""
+        """The two cells of each bigram: one with its first unit, one with its second, if kept."""
         rows, blocks = np.divmod(stream, self.n_blocks)
         own = blocks * self.block_cells + rows * 2 * self.n_units
         both = np.concatenate((own + np.roll(stream, -1), own + self.n_units + np.roll(stream, 1)))
+        if self.n_units > self.n_resident:
+            is_resident = stream < self.n_resident
+            both = both[np.concatenate([~is_resident | np.roll(is_resident, by) for by in (-1, 1)])]
         return both.astype(np.min_scalar_type(self.n_blocks * self.block_cells))
 
     def units_of(self, block: pa.StructScalar) -> np.ndarray:
@@ -157,6 +168,8 @@ class _Layout:
         neighbours = cells - sides * self.n_units
         places = sides * self.n_classes + _classes_of(neighbours, block, resident)
         by_class = np.bincount(places, counts, len(units) * 2 * self.n_classes)
+        if "place" in block and block["place"].is_valid:
+            by_class[_listed(block, "place")] += _listed(block, "n")
         is_own = neighbours == units[sides >> 1]
         doubled = np.bincount(sides[is_own] >> 1, counts[is_own], len(units)) / 2
         homes = _classes_of(units, block, resident)
@@ -166,11 +179,18 @@ class _Layout:
 def _classes_of(units: np.ndarray, block: pa.StructScalar, resident: np.ndarray) -> np.ndarray:
     classes, others = resident.take(units, mode="clip"), np.flatnonzero(units >= len(resident))
     if len(others):
-        known, joined = (block[name].values.to_numpy() for name in ("units", "classes"))
-        classes[others] = joined[np.searchsorted(known, units[others])]
+        classes[others] = _joined_classes(units[others], block)
     return classes
 
 
+def _joined_classes(units: np.ndarray, block: pa.StructScalar) -> np.ndarray:
+    return _listed(block, "class")[np.searchsorted(_listed(block, "unit"), units)]
+
+
+def _listed(block: pa.StructScalar, name: str) -> np.ndarray:
+    return block[name].values.to_numpy()
+
+
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 
@@ -210,16 +230,27 @@ def _expand(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(gaps), counts
 
 
-def _units_needed(
-    layout: _Layout, n_resident: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _units_needed(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_row(batches):
         neighbours = _expand(block["counts"].as_py())[0] % layout.n_units
         units = np.append(neighbours, layout.units_of(block))
-        needed = pa.array(units[units >= n_resident]).unique()
+        needed = pa.array(units[units >= layout.n_resident]).unique()
         yield pa.record_batch({"block": pa.repeat(block["block"], len(needed)), "unit": needed})
 
 
+def _reports(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the non-resident units add to each ``place`` of their resident neighbours' contexts."""
+    for block in _each_row(batches):
+        cells, counts = _expand(block["counts"].as_py())
+        sides, neighbours = np.divmod(cells, layout.n_units)
+        units = layout.units_of(block)[sides >> 1]
+        if (mixed := (units >= layout.n_resident) & (neighbours < layout.n_resident)).any():
+            rows, blocks = np.divmod(neighbours[mixed], layout.n_blocks)
+            other_sides = 2 * rows + 1 - sides[mixed] % 2
+            places = other_sides * layout.n_classes + _joined_classes(units[mixed], block)
+            yield pa.record_batch({"block": blocks, "place": places, "n": counts[mixed]})
+
+
 def _count_transitions(
     layout: _Layout, resident: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
