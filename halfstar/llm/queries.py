@@ -245,7 +245,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five cleaning filters remove from each language in every order, and at what cost.
 
     A text fails A if it has under 200 words, B if under half of them are distinct, C if over 3% of
-    it are capitals, D if it has one of six symbols, and E if an earlier document has the same.
+    it are capitals, D if it has one of six symbols, and E if an earlier document has the same. A
+    null text is empty, so it fails A, and E as well unless it is the first.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)

@@ -33,8 +33,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     arrangement is equally likely. The same input partitions, settings and seed give the same one.
     The input is stored first, so that a task which is run again deals the same rows the same way.
 
-    What a row holds plays no part. Nulls, very long texts, equal texts and repeated rows all get a
-    slot each, and are spread like any others. All columns pass through, except that ``shard`` and
+    What a row holds plays no part. Null, empty, very long and equal texts and repeated rows all get
+    a slot each, and are spread like any others. All columns pass through, except that ``shard`` and
     ``slot`` replace any of those names. With fewer rows than shards, the last shards stay empty,
     and no rows give no rows.
     """
