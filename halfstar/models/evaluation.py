@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import RATING_STEP, SEED, TOP_K
-from halfstar.functions.ratings import clip_to_scale, rmse
+from halfstar.functions.ratings import clip_to_scale, rmse, root_mean_square
 from halfstar.functions.reshape import as_rows
 from halfstar.functions.text import release_year
 from halfstar.functions.times import calendar_columns, utc_year
+from halfstar.functions.vectors import dot, elementwise
 from halfstar.models.bias import TIME_TERMS, BiasModel, group_effects
 from halfstar.models.factors import FactorModel
 from halfstar.operators.bootstrap import resampled_sums
-from halfstar.operators.entities import SIDES
+from halfstar.operators.entities import SIDES, stack_sides
 from halfstar.operators.lookup import Lookup, attach
 from halfstar.operators.ordering import top_k
 from halfstar.sources.storage import materialize, materialize_with
@@ -94,9 +95,42 @@ def gain_by_segment(model: FactorModel, test: DataFrame) -> DataFrame:
     )
 
 
+def drift(old: FactorModel, new: FactorModel) -> DataFrame:
+    """How far a model's users and items have moved in one of its descendants, per ``side``.
+
+    A ``band`` is the number of digits of a key's count of ratings in the old model; new keys have 0
+    and start from zero. Of its ``n_keys``, ``n_updated`` learned ``n_ratings`` further ratings.
+    ``effect_shift`` and ``vector_shift`` are the root mean square distances that those have moved.
+    """
+    before, after = (
+        stack_sides(model.users.frame, model.items.frame.drop("genres_effect"))
+        for model in (old, new)
+    )
+    before = before.withColumnsRenamed({name: f"old_{name}" for name in ("n", "effect", "factors")})
+    rank, n_more = new.settings.rank, F.col("n") - F.zeroifnull("old_n")
+    shifts = {
+        "effect_shift": F.col("effect") - F.zeroifnull("old_effect"),
+        "vector_shift": F.sqrt(dot("step", "step", rank)),
+    }
+    return (
+        after.join(before, ["side", "id"], "left")
+        .withColumn("step", elementwise("factors[{i}] - zeroifnull(old_factors[{i}])", rank))
+        .groupBy("side", _digits("old_n").alias("band"))
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.count_if(n_more > 0).alias("n_updated"),
+            F.sum(n_more).alias("n_ratings"),
+            *(root_mean_square(F.when(n_more > 0, by)).alias(name) for name, by in shifts.items()),
+        )
+    )
+
+
+def _digits(count: str) -> Column:
+    return F.zeroifnull(F.length(F.col(count).cast("string")))
+
+
 def _bands() -> list[Column]:
-    digits = (F.length(F.col(f"{side}_n").cast("string")) for side in SIDES)
-    return [F.zeroifnull(n).alias(f"{side}_band") for side, n in zip(SIDES, digits, strict=True)]
+    return [_digits(f"{side}_n").alias(f"{side}_band") for side in SIDES]
 
 
 def calibration(scored: DataFrame) -> DataFrame:

@@ -47,10 +47,11 @@ def store_in_buckets(rows: DataFrame, *keys: str) -> DataFrame:
 
     There is one bucket, and one file, per shuffle partition.
     """
-    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    spark, mark = rows.sparkSession, uuid.uuid4().hex
+    name, path = f"buckets_{mark}", qualified(spark, f"{shared_folder(spark)}/step-{mark}")
     n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, "parquet", path=qualified(spark, f"{shared_folder(spark)}/{name}"))
+    writer.saveAsTable(name, "parquet", path=path)
     # Spark learns of buckets only from its catalog, but a frame that has been made remembers them.
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -68,16 +68,13 @@ def turnover(ratings: DataFrame, period: Column) -> DataFrame:
     keys = as_rows({"side": side, "id": F.col(f"{side}_id")} for side in SIDES)
     dated = ratings.select(period.alias("period"), keys).where(F.isnotnull("period"))
     # A word has at most one row per period, and so has a side once the words are added up.
-    over_time = Window.partitionBy("side", "word").orderBy("period")
+    per_word = Window.partitionBy("side", "word")
     spans = {
-        "earlier": (Window.unboundedPreceding, -1),
-        "previous": (-1, -1),
-        "later": (1, Window.unboundedFollowing),
-    }
-    unions = {
-        name: F.zeroifnull(F.bit_or("bits").over(over_time.rangeBetween(*span)))
-        for name, span in spans.items()
+        "earlier": per_word.orderBy("period").rangeBetween(Window.unboundedPreceding, -1),
+        "previous": per_word.orderBy("period").rangeBetween(-1, -1),
+        "later": per_word.orderBy(F.desc("period")).rangeBetween(Window.unboundedPreceding, -1),
     }
+    unions = {name: F.zeroifnull(F.bit_or("bits").over(span)) for name, span in spans.items()}
     sets = {
         "n_active": "bits",
         "n_new": "bits & ~earlier",

@@ -6,6 +6,7 @@ A stream's model is saved beside its tables, and a restarted job keeps it.
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.bias import fit_biases, fit_genre_model, fit_regularized
+from halfstar.models.evaluation import drift
 from halfstar.operators.entities import usable
 from halfstar.plans.lifecycle import learn_from_stream
 from halfstar.plans.saved_models import chosen_version, saved_once
@@ -161,3 +162,26 @@ def stream_factor_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     feed, folder = tables.stream("rating_feed"), job_folder(spark, "live-factor-model")
     _, entries = learn_from_stream(*chosen_version(tables), feed, tables.movies, folder)
     return entries
+
+
+def mf_update_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how far the feed moves the factor model's users and movies, before it goes live."""
+    tables = Tables(spark, sf_dir)
+    feed, folder = tables.stream("rating_feed"), job_folder(spark, "live-factor-model")
+    store, parent = chosen_version(tables)
+    child, _ = learn_from_stream(store, parent, feed, tables.movies, folder)
+    return drift(store.load(parent.name), store.load(child.name))
+
+
+# The columns of mf_update_drift that depend neither on the vectors nor on the batching.
+DRIFT_COUNTS_SQL = f"""
+WITH {EVENTS},
+per_key AS (
+    SELECT side, count(row_id) AS n_old, count(event_id) AS n_more FROM (
+        SELECT unnest(['user', 'item']) AS side, unnest([user_id, item_id]) AS id, row_id, event_id
+        FROM (FROM ratings UNION ALL BY NAME FROM events) WHERE {USABLE})
+    GROUP BY side, id)
+SELECT side, CAST(if(n_old = 0, 0, length(CAST(n_old AS VARCHAR))) AS INT) AS band,
+    count(*) AS n_keys, count(*) FILTER (n_more > 0) AS n_updated,
+    CAST(sum(n_more) AS BIGINT) AS n_ratings
+FROM per_key GROUP BY ALL"""

@@ -10,11 +10,11 @@ never as patterns.
 """
 
 import logging
-import os
 import re
 import tempfile
 import uuid
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -139,14 +139,16 @@ def literal(path: str) -> str:
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small file, such as a pointer. Readers get the old or the new, whole."""
     file_system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    scheme = file_system.getUri().getScheme()
+    scheme, suffix = file_system.getUri().getScheme(), f".{uuid.uuid4().hex}.draft"
     if scheme == "file":
-        # Otherwise a second file with a checksum would have to change at the same moment.
-        plain = file_system.getRawFileSystem()
-        _write_file(plain, draft, text)
-        os.replace(*(plain.pathToFile(each).getPath() for each in (draft, location)))
+        # Hadoop would add a file with a checksum, which can't change at the same moment.
+        file = Path(file_system.makeQualified(location).toUri().getPath())
+        file.parent.mkdir(parents=True, exist_ok=True)
+        draft = Path(f"{file}{suffix}")
+        draft.write_text(text, encoding="utf-8")
+        draft.replace(file)
     elif scheme in _RENAMING_SCHEMES:
+        draft = location.suffix(suffix)
         _write_file(file_system, draft, text)
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

@@ -1,5 +1,6 @@
 """The factor queries as a team runs them: one after the other, in one job folder."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from halfstar.queries.shared_sql import EVENTS, GENRE_MODEL, USABLE
 from halfstar.session import in_parallel
 from halfstar.sources.storage import JOB_FOLDER_SETTING, read_table
 from halfstar.sources.tables import Tables
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.samples import movies_frame
 
 COUNT_AND_ERROR = f"WITH {GENRE_MODEL} SELECT count(*), sqrt(avg((rating - pred) ^ 2))"
@@ -121,6 +122,21 @@ def test_a_fold_in_changes_the_rows_of_no_query_in_the_job_folder(spark, run, pr
     assert_rows(after[0].group_by("side").aggregate([("n", "sum")]), [(s, n_rows) for s in SIDES])
 
 
+def test_the_drift_is_the_distance_between_a_version_and_its_child(run, small_folder, predictions):
+    drift = run(streams.mf_update_drift)
+    counts = drift.drop("effect_shift", "vector_shift")
+    assert_matches_sql(counts, streams.DRIFT_COUNTS_SQL, small_folder)
+
+    trained = run(lambda session, folder: factor_model(Tables(session, folder)))
+    old, steps = {user: entry for user, *entry in rows_of(trained.users.frame)}, defaultdict(list)
+    for row in run(streams.stream_factor_updates).where("side = 'user' AND n_new > 0").collect():
+        n, effect, factors = old.get(row.id, ("", 0, 0))
+        distance = np.linalg.norm(np.subtract(row.factors, factors))
+        steps[len(str(n))].append((row.effect - effect, distance))
+    expected = [(band, *np.sqrt(np.square(own).mean(axis=0))) for band, own in steps.items()]
+    assert_rows(drift.where("side = 'user'")["band", "effect_shift", "vector_shift"], expected)
+
+
 def test_the_leaderboard_ranks_all_models_without_tuning_again(
     run, small_folder, predictions, monkeypatch
 ):

@@ -91,6 +91,14 @@ def test_a_pointer_is_replaced_in_one_step_and_leaves_no_draft(spark, tmp_path):
     assert [file.name for file in (tmp_path / "a b").iterdir()] == ["pointer"]
 
 
+def test_a_batched_table_works_on_a_mounted_hadoop_file_system(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    table = AppendTable(spark, "viewfs://test/data/table", "id BIGINT")
+    for batch in (0, 1, 1):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = None
