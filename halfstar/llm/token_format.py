@@ -34,6 +34,8 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
     """The lowest ``bits`` bits of each id, one id after the other, the lowest bit first."""
     if int(ids.max(initial=0)) >> bits:
         raise ValueError(f"the id {ids.max()} does not fit in {bits} bits")
+    if bits in (8, 16, 32):
+        return ids.astype(f"<u{bits // 8}").tobytes()
     wide = np.unpackbits(ids.astype("<u4").view(np.uint8), bitorder="little")
     return np.packbits(wide.reshape(-1, 32)[:, :bits], bitorder="little").tobytes()
 

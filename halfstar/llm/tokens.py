@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from halfstar.llm.files import MANIFEST, new_task_file, open_input, open_output
 from halfstar.llm.frames import named
 from halfstar.llm.token_format import TokenReader, TokenWriter, bits_for
-from halfstar.llm.words import Ragged, slices, text_slices
+from halfstar.llm.words import Ragged, hash_strings, slices, text_slices
 from halfstar.sources.storage import materialize, qualified, read_table, write_table
 
 _SLICE_BYTES = 2**21
@@ -94,15 +94,21 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _WordEncoder:
-    """Encodes texts word by word, remembering the ids of a bounded stock of words."""
+    """Encodes texts word by word, remembering the ids of a bounded stock of words.
+
+    The stock is searched by the words' hashes, and every find is confirmed by the word itself.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._forget()
+        self._words = pa.array([""])
+        self._ids = _encode(tokenizer, self._words)
+        self._hashes, self._places = hash_strings(self._words), np.zeros(1, np.int32)
+        self._is_reused = np.ones(1, bool)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            self._forget_unused()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         places = self._learn(coded.dictionary)
@@ -111,21 +117,37 @@ class _WordEncoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode those of the distinct words that are new. Returns every word's place."""
-        places = np.full(len(words), -1)
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places[asked[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-
-        new_words, old = words.take(new), self._ids
+        hashes = hash_strings(words)
+        order = hashes.argsort()
+        words, hashes = words.take(order), hashes[order]
+        slots = self._hashes.searchsorted(hashes)
+        places = self._places.take(slots, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words))
+        self._is_reused[places[~is_new]] = True
+
+        new_words, old = words.filter(is_new), self._ids
+        places[is_new] = len(old) + np.arange(len(new_words))
         ids = self._encode_words(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = Ragged(
             np.concatenate((old.values, ids.values)),
             np.concatenate((old.bounds, ids.bounds[1:] + old.bounds[-1])),
         )
-        return places
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+        self._is_reused = np.pad(self._is_reused, (0, len(new_words)))
+        as_given = np.empty_like(places)
+        as_given[order] = places
+        return as_given
+
+    def _forget_unused(self) -> None:
+        """Keep the first word, and those that have come up again since the last time."""
+        self._is_reused[0] = True
+        kept, stays = np.flatnonzero(self._is_reused), self._is_reused[self._places]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._hashes = self._hashes[stays]
+        self._places = self._is_reused.cumsum(dtype=np.int32)[self._places[stays]] - 1
+        self._is_reused = np.zeros(len(kept), bool)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """A call per word is slow, so words are encoded in long lines, with a marker after each.
@@ -142,10 +164,6 @@ class _WordEncoder:
             return _encode(self._tokenizer, words)
         return Ragged.of_sizes(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = _encode(self._tokenizer, self._words)
-
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     id_lists = pa.list_(pa.uint32())

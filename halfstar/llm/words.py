@@ -130,6 +130,13 @@ def split_words(texts: pa.Array, alphabet: Alphabet = BY_WHITESPACE) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, text)
 
 
+def hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """The hash of each whole string, exactly as it is. There must be no nulls."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    return _hash_words(data.to_pybytes() + bytes(_LANE_BYTES), bounds[:-1], np.diff(bounds))
+
+
 def _hash_words(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash all words together, eight bytes at a time. The few very long ones go one by one."""
     lanes = np.ndarray(len(data) - _LANE_BYTES + 1, "<u8", data, strides=(1,))

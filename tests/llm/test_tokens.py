@@ -68,6 +68,15 @@ def test_encoding_by_word_survives_forgetting(monkeypatch):
         assert encode(pa.array([text]))[0].tolist() == expected
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encode = tokens._WordEncoder(tokenizer)
+    for text in ("one two three", "three four One"):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(pa.array([text]))[0].tolist() == expected
+
+
 @pytest.mark.parametrize(
     ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
