@@ -6,10 +6,11 @@ sets. The result is that of comparing every passage of one sequence with every o
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
-from halfstar.llm.words import Ragged
+from halfstar.llm.words import scramble
 
 _OWN_AT_ONCE = 128
 _OTHERS_AT_ONCE = 4096
@@ -24,13 +25,13 @@ def similar_ranges(
     A range runs from the first shingle that two such passages share to the last. Each result has a
     row of first places and a row of last ones.
     """
-    order = np.argsort(other)
-    counterparts = order[np.searchsorted(other[order], own) % len(other)]
-    shared = np.flatnonzero(other[counterparts] == own)
+    sides = _Passages(own, width), _Passages(other, width)
+    counterparts = sides[1].find(own)
+    shared = np.flatnonzero(counterparts >= 0)
     places = counterparts[shared]
-    if not all(map(_rises, (places, other[order], np.sort(own)))):
-        sides = _Passages(own, width), _Passages(other, width)
-        yield from (_ranges_by_sets(*pair, similarity) for pair in (sides, sides[::-1]))
+    if sides[0].repeats.size or sides[1].repeats.size or (places[1:] < places[:-1]).any():
+        yield (found := _ranges_by_sets(*sides, similarity))
+        yield _ranges_by_sets(*sides[::-1], similarity) if found.size else found
         return
 
     # No shingle recurs and none has moved. So two passages are similar just if they share a run of
@@ -42,40 +43,57 @@ def similar_ranges(
     yield from (here[:, fits], there[:, fits])
 
 
-def _rises(values: np.ndarray) -> bool:
-    return bool((values[1:] > values[:-1]).all())
-
-
 class _Passages:
-    """A sequence's passages. Those with the same wording are of one kind, and compared once."""
+    """A sequence's passages. Those with the same wording are of one kind, and compared once.
+
+    ``repeats`` has a column for each shingle that occurred before: the last such place and its own.
+    """
 
     def __init__(self, shingles: np.ndarray, width: int):
         self.shingles, self.width = shingles, width
-        wordings = Ragged(shingles, np.array([0, len(shingles)])).shingles(width).values
-        _, self.starts, self.kinds = np.unique(wordings, return_index=True, return_inverse=True)
-
-        # A shingle is a repeat in the passages that hold its previous occurrence as well.
-        order = np.argsort(shingles, kind="stable")
-        is_near = (np.diff(shingles[order]) == 0) & (np.diff(order) < width)
-        entering, leaving = np.maximum(order[1:][is_near] - width + 1, 0), order[:-1][is_near] + 1
-        ups, downs = (np.bincount(starts, minlength=len(order)) for starts in (entering, leaving))
-        self.n_distinct = width - np.cumsum(ups - downs)[self.starts]
+        self._order = shingles.argsort()
+        self._sorted = shingles[self._order]
+        again = np.flatnonzero(self._sorted[1:] == self._sorted[:-1])
+        self.repeats = shingles.argsort(kind="stable")[[again, again + 1]] if len(again) else again
+
+    def find(self, shingles: np.ndarray) -> np.ndarray:
+        """A place at which each of the shingles occurs, or -1."""
+        nearest = self._sorted.searchsorted(shingles) % len(self._sorted)
+        return np.where(self._sorted[nearest] == shingles, self._order[nearest], -1)
+
+    @cached_property
+    def kinds(self) -> np.ndarray:
+        """For each passage, the start of the first with its wording."""
+        weights = scramble(np.arange(1, self.width + 1)) | np.uint64(1)
+        wordings = np.correlate(self.shingles, weights)
+        _, firsts, numbers = np.unique(wordings, return_index=True, return_inverse=True)
+        return firsts[numbers]
+
+    @cached_property
+    def n_distinct(self) -> np.ndarray:
+        """Each passage's number of distinct shingles."""
+        before, again = self.repeats.reshape(2, -1)
+        holding_both = np.minimum(np.maximum(again - self.width + 1, 0), before + 1), before + 1
+        ups, downs = (np.bincount(ends, minlength=len(self.shingles)) for ends in holding_both)
+        return self.width - (ups - downs).cumsum()[: len(self.shingles) - self.width + 1]
 
     def mostly_within(self, is_held: np.ndarray, similarity: float) -> np.ndarray:
         """The kinds with enough of the marked shingles to be similar to a passage made of them."""
         before = np.concatenate(([0], is_held.cumsum()))
-        n_held = before[self.starts + self.width] - before[self.starts]
-        return np.flatnonzero(n_held >= similarity * self.n_distinct - _ROUNDING)
+        n_held = before[self.width :] - before[: -self.width]
+        starts = np.flatnonzero(n_held >= similarity * self.n_distinct - _ROUNDING)
+        return starts[self.kinds[starts] == starts] if len(starts) else starts
 
-    def windows(self, per_shingle: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """For each of the kinds, the given values of its shingles."""
-        return per_shingle[self.starts[kinds, None] + np.arange(self.width)]
+    def windows(self, per_shingle: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each of some passages, the given values of its shingles."""
+        return per_shingle[starts[:, None] + np.arange(self.width)]
 
 
 def _ranges_by_sets(own: _Passages, other: _Passages, similarity: float) -> np.ndarray:
-    ends = np.full((2, len(own.starts)), -1)
-    hopeful = own.mostly_within(np.isin(own.shingles, other.shingles), similarity)
-    hopeful = hopeful[np.argsort(own.starts[hopeful])]
+    hopeful = own.mostly_within(other.find(own.shingles) >= 0, similarity)
+    if not len(hopeful):
+        return np.empty((2, 0), np.int64)
+    ends = np.full((2, len(own.kinds)), -1)
     for first in range(0, len(hopeful), _OWN_AT_ONCE):
         kinds = hopeful[first : first + _OWN_AT_ONCE]
         is_shared = _shared_with_similar(own, kinds, other, similarity)

@@ -69,6 +69,8 @@ class Screen:
 
     def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         """The word spans that ranges of shingles make up, without those that are too short."""
+        if not len(firsts):
+            return np.empty((0, 2), np.int64)
         spans = merged(firsts, lasts + self.shingle_words)
         return spans[spans[:, 1] - spans[:, 0] >= self.min_words]
 
