@@ -135,14 +135,12 @@ class BlockedMatrix:
         fits, kind = _Fits(settings, [NO_FOLD]), F.col("kind")
         folder = f"{memory}/{settings.label}" if memory else None
         done, messages = self._resume(fits, folder)
-        for stop in (stop for stop in _stops(settings) if stop > done):
-            for iteration in range(done + 1, stop):
-                messages = self._iterate(messages, fits, iteration, _LOSS)
-            sides = SIDES if stop == settings.iterations else ["item"]
-            stored = materialize(self._iterate(messages, fits, stop, _LOSS, *sides))
+        spark, saving = messages.sparkSession, []
+        for stop in [stop for stop in _stops(settings) if stop > done]:
+            # The findings of one stretch are written while the next is under way.
+            stored, *_ = in_parallel(spark, partial(self._run, messages, fits, done, stop), *saving)
             findings = stored.where(kind.isNotNull()).select(_FINDINGS.names)
-            if folder and stop < settings.iterations:
-                write_table(findings, folder, f"iteration-{stop}")
+            saving = [partial(write_table, findings, folder, f"iteration-{stop}")] if folder else []
             done, messages = stop, stored.where(~kind.eqNullSafe("item"))
         vectors = findings.select("kind", "id", F.col("numbers").alias("factors"))
         by_side = {side: vectors.where(kind == side).drop("kind") for side in SIDES}
@@ -162,6 +160,13 @@ class BlockedMatrix:
         scored = self._iterate(messages, fits, settings.iterations, _HELD_OUT)
         return scored.agg(F.sum(F.col("numbers")[0])).first()[0] or 0.0
 
+    def _run(self, messages: DataFrame, fits: _Fits, done: int, stop: int) -> DataFrame:
+        """The checkpointed messages after iteration ``stop``, with the losses and the vectors."""
+        for iteration in range(done + 1, stop):
+            messages = self._iterate(messages, fits, iteration, _LOSS)
+        sides = SIDES if stop == fits.settings.iterations else ["item"]
+        return materialize(self._iterate(messages, fits, stop, _LOSS, *sides))
+
     def _resume(self, fits: _Fits, folder: str | None) -> tuple[int, DataFrame]:
         """The last iteration whose findings are stored, or 0, and the messages that follow it."""
         spark = self.items_needed.sparkSession
