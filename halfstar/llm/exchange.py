@@ -77,8 +77,11 @@ def cluster_units(streams: Streams, n_classes: int, sweeps: int) -> Clustering:
     n_cells = 2 * max(min(n_units**2, streams.n_tokens), n_units * n_classes)
     n_blocks = max(math.ceil(n_cells / _CELLS_PER_BLOCK), shuffle_partitions(streams.rows))
     layout = _Layout(n_units, min(n_blocks, n_units), n_classes, streams.n_resident)
+    # A block without any bigram still has to pass on the classes of its units.
+    no_counts = F.lit(_compress(*np.empty((2, 0), np.int64)))
     blocks = materialize(
         streams.rows.mapInArrow(partial(_count_bigrams, layout, streams.read), _BLOCK)
+        .union(spark.range(layout.n_blocks, numPartitions=1).select("id", no_counts))
         .repartition("block")
         .sortWithinPartitions("block")
         .mapInArrow(_merge_counts, _BLOCK)
