@@ -99,7 +99,7 @@ def test_a_lineage_learns_each_event_once_and_no_ancestor_changes(store, awkward
 
     assert [version.name for version in line] == ["trained", "folded", "streamed", "streamed-2"]
     assert all(version.n_added and version.training_input == "some input" for version in line)
-    events = distinct_events(awkward.read("rating_feed")).select("event_id")
+    events = distinct_events(awkward.read("rating_feed"))
     assert_rows(store.learned_events("streamed-2").frame, rows_of(events))
     last, n_rows = store.load("streamed-2"), line[0].n_rows + events.count()
     assert_rows(last.users.frame.agg(F.sum("user_n")), [(n_rows,)])
