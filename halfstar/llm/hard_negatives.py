@@ -7,6 +7,10 @@ of other labels within it.
 Candidates are dealt into shards and anchors into blocks. A task runs the threshold algorithm for
 one block on one shard, and passes on only each window's best. Positives are sought in the same way,
 in one unbounded window, and only in the shards of the anchor's own label.
+
+Of S shards, about sqrt(S) are searched first. A window's k-th score in those becomes its lower end
+in all others, which therefore stop sooner and pass on only rows that can still win. So a window
+puts some 2 k sqrt(S) rows into the shuffle instead of k S, and the result stays exact.
 """
 
 from dataclasses import dataclass
@@ -79,7 +83,9 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, mining: Mining = Min
     )
     anchors = candidates.where("is_anchor").withColumnRenamed("vec_id", "anchor_id")
 
-    asking = anchors.withColumn("windows", F.array(F.struct(F.lit(0).alias("number"))))
+    no_end = F.lit(None).cast("bigint")
+    unbounded = F.struct(*named(number=F.lit(0), low=no_end, high=no_end))
+    asking = anchors.withColumn("windows", F.array(unbounded))
     positives = materialize(
         _best_in_windows(asking, candidates, mining, same_label=True).select(
             "anchor_id",
@@ -127,15 +133,33 @@ def _best_in_windows(
             F.explode(F.sequence(F.lit(0), counts[every] - 1)).alias(every),
         )
 
-    found = (
-        in_tiles(anchors, "anchor_id", "block", "shard")
-        .groupBy(*_TILE)
-        .cogroup(in_tiles(candidates, "vec_id", "shard", "block").groupBy(*_TILE))
-        .applyInArrow(
-            partial(_search_tile, k, same_label), ", ".join(f"{name} BIGINT" for name in _MATCH)
-        )
-    )
-    return top_k(found, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k)
+    def search(asking: DataFrame, is_searched: Column) -> DataFrame:
+        blocks = in_tiles(asking, "anchor_id", "block", "shard").where(is_searched)
+        shards = in_tiles(candidates, "vec_id", "shard", "block").where(is_searched)
+        tiles = blocks.groupBy(*_TILE).cogroup(shards.groupBy(*_TILE))
+        schema = ", ".join(f"{name} BIGINT" for name in _MATCH)
+        return tiles.applyInArrow(partial(_search_tile, k, same_label), schema)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k(found, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k)
+
+    is_early = F.col("shard") < F.sqrt(counts["shard"])
+    leaders = materialize(best(search(anchors, is_early)))
+    narrowed = _with_lower_ends(anchors, leaders.where(F.col("position") == k))
+    return best(search(narrowed, ~is_early).union(leaders.select(*_MATCH)))
+
+
+def _with_lower_ends(anchors: DataFrame, last_places: DataFrame) -> DataFrame:
+    """Let each full window begin at its last score, with which a smaller id could still enter."""
+    entries = F.collect_list(F.struct(F.col("window").cast("int"), "score"))
+    ends = last_places.groupBy("anchor_id").agg(F.map_from_entries(entries).alias("ends"))
+
+    def narrow(window: Column) -> Column:
+        last_score = F.try_element_at("ends", window["number"])
+        return window.withField("low", F.coalesce(last_score, window["low"]))
+
+    known = anchors.join(ends, "anchor_id", "left")
+    return known.withColumn("windows", F.transform("windows", narrow)).drop("ends")
 
 
 def _by_label(anchors: DataFrame, candidates: DataFrame) -> list[DataFrame]:
@@ -159,7 +183,7 @@ def _search_tile(k: int, same_label: bool, block: pa.Table, shard: pa.Table) ->
 
     found = [np.empty((len(_MATCH), 0), np.int64)]
     for vector, anchor in zip(anchors, block.drop_columns("vector").to_pylist(), strict=True):
-        windows = {ends.pop("number"): Window(k, **ends) for ends in anchor["windows"]}
+        windows = {ends.pop("number"): Window.between(k, **ends) for ends in anchor["windows"]}
         is_eligible = ((labels == anchor["label"]) == same_label) & (ids != anchor["anchor_id"])
         lists.fill(list(windows.values()), vector, is_eligible)
         for number, best in windows.items():

@@ -15,12 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.chance import seeded_hash
-from halfstar.llm.frames import shuffle_partitions, unwrap, wrap
-from halfstar.sources.storage import materialize_as_table, write_table
+from halfstar.llm.frames import named, shuffle_partitions, unwrap, wrap
+from halfstar.sources.storage import materialize_as_table, read_table, write_table
 
 # monotonically_increasing_id has a row's partition in its upper bits and its place in these.
 _PLACE_BITS = 33
@@ -59,10 +59,31 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 def write_shards(rows: DataFrame, folder: str, n_shards: int, seed: int = 0) -> DataFrame:
     """Store :func:`shuffle_into_shards` as the table ``shards``, with a subfolder per shard.
 
-    Read in the order of their names, a shard's files have its rows in the order of their slots.
+    Each file holds a run of one shard's slots, in order. The table ``manifest`` is written last and
+    lists them: ``shard``, ``file`` (relative to ``folder``), ``n_bytes``, ``first_slot`` and
+    ``n_rows``. Go by that and not by the files' names, which sort wrongly from 100,000 tasks on.
     """
     placed = shuffle_into_shards(rows, n_shards, seed).sortWithinPartitions("shard", "slot")
-    return write_table(placed, folder, "shards", "shard")
+    stored = write_table(placed, folder, "shards", "shard")
+    about = stored.metadataColumn("_metadata")
+    # Table, version, shard and file name.
+    file = F.substring_index(about["file_path"], "/", -4)
+    files = stored.groupBy("shard", *named(file=file, n_bytes=about["file_size"]))
+    runs = files.agg(*named(first_slot=F.min("slot"), n_rows=F.count("*")))
+    write_table(runs, folder, "manifest")
+    return stored
+
+
+def reading_plan(spark: SparkSession, folder: str, from_slot: int = 0) -> DataFrame:
+    """What is left of :func:`write_shards` for trainers that have read up to ``from_slot``.
+
+    These are the manifest's rows in the order of reading, each with the number of rows to ``skip``
+    at the start of its file. A shard that is used up or empty has none.
+    """
+    manifest = read_table(spark, folder, "manifest")
+    left = manifest.where(F.col("first_slot") + F.col("n_rows") > from_slot)
+    skip = F.greatest(from_slot - F.col("first_slot"), F.lit(0))
+    return left.withColumn("skip", skip).orderBy("shard", "first_slot")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ every candidate that it meets. The entries it has reached bound the score of all
 threshold lies strictly below a window's k-th score, no other candidate can enter it, even by a tie.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -30,6 +32,11 @@ class Window:
     rows: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     scores: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
+    @classmethod
+    def between(cls, k: int, low: int | None, high: int | None) -> Window:
+        """An empty window, which is open at an end that is None."""
+        return cls(k, -math.inf if low is None else low, math.inf if high is None else high)
+
     @property
     def bar(self) -> float:
         """The least score with which a candidate could still enter."""

@@ -4,8 +4,15 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-
-from halfstar.llm.sharding import Exchange, hypergeometric, shuffle_into_shards, write_shards
+from pyspark.sql import functions as F
+
+from halfstar.llm.sharding import (
+    Exchange,
+    hypergeometric,
+    reading_plan,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_columns_survive, documents, with_clashing_columns
 
@@ -87,3 +94,18 @@ def test_a_trainer_can_read_a_shard_file_by_file(spark, tmp_path):
     assert len(files) > 1 and slots == list(range(51))
     with pytest.raises(ValueError, match="at least one shard"):
         write_shards(spark.range(1), str(tmp_path), 0)
+
+
+def test_trainers_resume_at_any_slot_of_the_latest_shuffle(spark, tmp_path):
+    folder, rows = tmp_path / "epoch [1] 100%", spark.range(101).withColumn("_metadata", F.lit(1))
+    write_shards(rows.limit(0), str(folder), 2)
+    assert reading_plan(spark, str(folder)).count() == 0
+
+    stored = sorted(rows_of(write_shards(rows, str(folder), 2)["shard", "slot", "id"]))
+    for from_slot in (0, 12, 30, 50, 51):
+        read = []
+        for entry in reading_plan(spark, str(folder), from_slot).collect():
+            assert (folder / entry.file).stat().st_size == entry.n_bytes
+            rest = pq.ParquetFile(folder / entry.file).read(["slot", "id"]).slice(entry.skip)
+            read += [(entry.shard, *row) for row in rows_of(rest)]
+        assert read == [row for row in stored if row[1] >= from_slot]
