@@ -4,6 +4,9 @@ A version is a folder with the whole model, the events that it learned, and a re
 is written last, so a version exists either completely or not at all. Learning more makes a new
 child version. The only thing that changes is the pointer to the live version, so going back to an
 earlier model takes neither a fit nor a deletion. A store must have a single writer.
+
+Spark reads whatever files a folder has, so a lost one would quietly turn known users into unknown
+ones. The record therefore seals the version's files, and every use of the version checks the seal.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from halfstar.models.factors import FactorModel
 from halfstar.operators.entities import EVENT_COLUMNS
 from halfstar.operators.lookup import Lookup
 from halfstar.session import in_parallel, small_frame
-from halfstar.sources.fingerprints import digest, fingerprint
+from halfstar.sources.fingerprints import digest, fingerprint, seal
 from halfstar.sources.storage import (
     exists,
     literal,
@@ -36,10 +39,15 @@ _LIVE = "live.txt"
 _EVENTS = "events"
 _HISTORY = (
     "number INT, version STRING, step STRING, parent STRING, training_input STRING, "
-    "recipe STRING, n_added BIGINT, n_rows BIGINT, is_live BOOLEAN"
+    "recipe STRING, n_added BIGINT, n_rows BIGINT, seal STRING, is_live BOOLEAN, "
+    "is_intact BOOLEAN"
 )
 
 
+class ChangedModelError(RuntimeError):
+    """A version is no longer what it was when it was saved."""
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """The record of a version.
@@ -48,6 +56,7 @@ class Version:
     ``training_input`` is the fingerprint of what its oldest ancestor was fitted on, if known.
     ``recipe`` stands for everything that decided the version, so a step that is run again on the
     same input finds it. ``n_added`` counts the ratings it learned itself, and ``n_rows`` all.
+    ``seal`` stands for its files; a record without one is taken on trust.
     """
 
     number: int
@@ -58,6 +67,7 @@ class Version:
     recipe: str
     n_added: int
     n_rows: int
+    seal: str | None = None
 
 
 @dataclass(frozen=True)
@@ -93,9 +103,9 @@ class ModelStore:
         return sorted(map(self._record, matching_paths(self.spark, pattern)))
 
     def history(self) -> DataFrame:
-        """All records as a table, with ``is_live``."""
+        """All records as a table, with ``is_live`` and ``is_intact``."""
         live = self.live
-        rows = [(*astuple(version), version == live) for version in self.versions()]
+        rows = [(*astuple(each), each == live, self._is_intact(each)) for each in self.versions()]
         return small_frame(self.spark, rows, _HISTORY)
 
     def lineage(self, name: str) -> list[Version]:
@@ -107,12 +117,26 @@ class ModelStore:
 
     def load(self, name: str) -> FactorModel:
         """The model of the named version."""
-        return FactorModel.load(self.spark, self.path(self.version(name).name))
+        self.verify(name)
+        return FactorModel.load(self.spark, self.path(name))
+
+    def table(self, name: str, table: str) -> DataFrame:
+        """One table of the named version, such as a report that was stored with it."""
+        self.verify(name)
+        return read_table(self.spark, self.path(name), table)
+
+    def verify(self, name: str) -> None:
+        """Refuse a version that doesn't have just the files that it was saved with."""
+        if not self._is_intact(self.version(name)):
+            raise ChangedModelError(
+                f"the files of {self.path(name)} have changed since it was saved. "
+                "Restore them, make it anew, or put another version into service"
+            )
 
     def learned_events(self, name: str) -> Lookup:
         """Every event that a version or one of its ancestors took in, once."""
         updates = self.lineage(name)[1:]
-        tables = (read_table(self.spark, self.path(update.name), _EVENTS) for update in updates)
+        tables = (self.table(update.name, _EVENTS) for update in updates)
         events = reduce(DataFrame.unionByName, tables, small_frame(self.spark, [], EVENT_COLUMNS))
         return Lookup(events, ("event_id",), sum(update.n_added for update in updates))
 
@@ -123,8 +147,9 @@ class ModelStore:
         return self.version(read_text(self.spark, pointer)) if exists(self.spark, pointer) else None
 
     def set_live(self, name: str) -> None:
-        """Put any version into service, a new one or an old one."""
-        replace_text(self.spark, f"{self.folder}/{_LIVE}", self.version(name).name)
+        """Put any intact version into service, a new one or an old one."""
+        self.verify(name)
+        replace_text(self.spark, f"{self.folder}/{_LIVE}", name)
 
     def add_trained(
         self, step: str, training_input: str | None, how: object, fit: Callable[[], FactorModel]
@@ -151,7 +176,7 @@ class ModelStore:
         ``learn`` is called only if there is none yet. ``reports`` are stored with it as tables.
         """
         recipe = digest(step, parent.recipe, fingerprint(events))
-        if found := self._made_by(recipe):
+        if found := self._made_by(recipe, parent.name):
             return found
         model = learn()
         biases = replace(model.biases, n_rows=parent.n_rows + events.count())
@@ -159,8 +184,13 @@ class ModelStore:
         child = replace(model, biases=biases)
         return self._add(step, parent, parent.training_input, recipe, child, tables)
 
-    def _made_by(self, recipe: str) -> Version | None:
-        return next((version for version in self.versions() if version.recipe == recipe), None)
+    def _made_by(self, recipe: str, parent: str | None = None) -> Version | None:
+        """A damaged version doesn't count, so running its step again makes a sound one."""
+        alike = (each for each in self.versions() if (each.recipe, each.parent) == (recipe, parent))
+        return next(filter(self._is_intact, alike), None)
+
+    def _is_intact(self, version: Version) -> bool:
+        return version.seal is None or version.seal == seal(self.spark, self.path(version.name))
 
     def _add(
         self,
@@ -187,8 +217,9 @@ class ModelStore:
             raise FileExistsError(f"another step has made the version {version.name}")
         path = self.path(version.name)
         in_parallel(self.spark, lambda: model.save(path), lambda: write_tables(path, **tables))
-        replace_text(self.spark, f"{path}/{_RECORD}", json.dumps(asdict(version), indent=2))
-        return version
+        sealed = replace(version, seal=seal(self.spark, path))
+        replace_text(self.spark, f"{path}/{_RECORD}", json.dumps(asdict(sealed), indent=2))
+        return sealed
 
     def _record(self, path: str) -> Version:
         return Version(**json.loads(read_text(self.spark, path)))

@@ -26,7 +26,7 @@ from halfstar.plans.study import run_study
 from halfstar.queries.shared_sql import EVENTS, GENRE_MODEL, USABLE
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.named_tables import catalog_name
-from halfstar.sources.storage import job_folder, read_table, write_table
+from halfstar.sources.storage import job_folder, write_table
 from halfstar.sources.tables import Tables
 
 
@@ -73,7 +73,7 @@ def mf_fold_in_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     store, parent = chosen_version(tables)
     folded = admit_new_users(store, parent, tables.read("rating_feed"))
-    return read_table(spark, store.path(folded.name), "newcomers").withColumnsRenamed(
+    return store.table(folded.name, "newcomers").withColumnsRenamed(
         {"user_n": "n", "user_effect": "effect", "user_factors": "factors"}
     )
 

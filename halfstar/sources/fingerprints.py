@@ -3,10 +3,11 @@
 import hashlib
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import in_parallel
+from halfstar.sources.storage import table_files
 
 
 def digest(*values: object) -> str:
@@ -22,6 +23,15 @@ def fingerprint(*tables: DataFrame) -> str:
     return digest(*in_parallel(tables[0].sparkSession, *(partial(_sums, own) for own in tables)))
 
 
+def seal(spark: SparkSession, folder: str) -> str:
+    """A name for the stored tables of a folder, from the names and sizes of their files alone.
+
+    Every write makes new file names. So the seal changes when a table is replaced, or a file is
+    added, lost or cut short, but not when the folder is copied elsewhere. No row is read.
+    """
+    return digest(sorted(table_files(spark, folder).items()))
+
+
 def _sums(table: DataFrame) -> tuple[int, int]:
     # The hash skips nulls, so their places have to be hashed as well.
     row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))

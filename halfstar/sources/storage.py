@@ -131,6 +131,19 @@ def next_version(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}/v{max(_version_numbers(spark, f'{folder}/{name}'), default=0) + 1}"
 
 
+def table_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file that readers of the folder's tables get, by its relative path."""
+    markers = matching_paths(spark, f"{literal(folder)}/*/v*/{_COMPLETE}")
+    sizes = {}
+    for name in {marker.split("/")[-3] for marker in markers if _VERSION.search(marker)}:
+        version = current_version(spark, folder, name)
+        file_system, location = _resolve(spark, version)
+        for file in file_system.listStatus(location):
+            if not (file_name := file.getPath().getName()).startswith(("_", ".")):
+                sizes[f"{version.removeprefix(folder)[1:]}/{file_name}"] = file.getLen()
+    return sizes
+
+
 def literal(path: str) -> str:
     """The pattern that matches just this path. Spark's readers take every path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

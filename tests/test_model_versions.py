@@ -1,5 +1,6 @@
 """Saved factor models: versions that never change, their lineage, and serving and rolling back."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar import cli
 from halfstar.models.factors import FactorModel
-from halfstar.models.store import ModelStore
+from halfstar.models.store import ChangedModelError, ModelStore
 from halfstar.models.training import Training
 from halfstar.operators.als import FactorSettings
 from halfstar.operators.entities import distinct_events, usable
@@ -120,12 +121,46 @@ def test_a_rollback_serves_the_old_rows_again_and_refuses_altered_files(spark, s
 
     users = read_table(spark, store.path("folded"), "users")
     write_table(users.withColumn("user_effect", F.lit(0.0)), store.path("folded"), "users")
-    with pytest.raises(lifecycle.ChangedModelError, match="folded"):
+    with pytest.raises(ChangedModelError, match="folded"):
         releases.put_live("folded")
     assert store.live.name == "trained"
     assert_rows(spark.table("rolled_back"), before, tolerance=0)
 
 
+def test_a_rollback_is_refused_if_intact_files_now_give_other_scores(store, awkward, monkeypatch):
+    releases = lifecycle.Releases(store, usable(awkward.probe_ratings), "rescored")
+    releases.put_live("trained")
+    monkeypatch.setattr("halfstar.models.factors.dot", lambda *_: F.lit(1.0))
+    with pytest.raises(ChangedModelError, match="rows differently"):
+        releases.put_live("trained")
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        Path.unlink,
+        lambda file: file.write_bytes(b""),
+        lambda file: shutil.copy(file, file.with_name("stray.parquet")),
+        lambda file: shutil.copytree(file.parent, file.parent.with_name("v2")),
+    ],
+    ids=["lost", "emptied", "doubled", "replaced"],
+)
+def test_a_version_with_other_files_is_refused_and_can_be_made_anew(store, model, damage):
+    damage(next(Path(store.path("trained"), "users", "v1").glob("*.parquet")))
+    for use in (store.load, store.set_live):
+        with pytest.raises(ChangedModelError, match="changed since it was saved"):
+            use("trained")
+    store.set_live(store.add_trained("trained", "some input", QUICK, lambda: model).name)
+    history = store.history()["version", "is_live", "is_intact"]
+    assert_rows(history, [("trained", False, False), ("trained-2", True, True)])
+
+
+def test_a_store_stays_intact_when_copied_without_checksum_files(store, model, tmp_path):
+    copy = shutil.copytree(store.folder, tmp_path / "backup", ignore=shutil.ignore_patterns(".*"))
+    restored = ModelStore(store.spark, f"{copy.as_uri()}/").load("trained")
+    assert_rows(restored.users.frame, rows_of(model.users.frame), tolerance=0)
+
+
 def test_a_named_version_recommends_nothing_that_its_newcomers_have_rated(spark, store, awkward):
     folded = lifecycle.admit_new_users(store, store.live, awkward.read("rating_feed"))
     session = session_with(spark, {saved_models.MODEL_SETTING: store.path(folded.name)})
