@@ -130,6 +130,33 @@ def test_an_unconverged_fit_is_reported_and_refused(spark, small_folder, tmp_pat
     assert read_table(spark, f"{tmp_path}/joint-fit", "convergence").first().converged is False
 
 
+def write_text_archive(folder, rating_lines):
+    folder.mkdir(exist_ok=True)
+    (folder / RATING_FILE).write_text("\n".join(line for _, line in rating_lines))
+    (folder / MOVIE_FILE).write_text("1::Invented (2001)::Drama")
+
+
+@pytest.mark.parametrize("deliver", [write_folder, write_text_archive])
+def test_a_study_resumes_only_from_the_same_lines_wherever_they_are(
+    spark, tmp_path, monkeypatch, deliver
+):
+    monkeypatch.setattr(study, "prepare_sets", interrupt)
+    source, moved, output = tmp_path / "archive [new]", tmp_path / "moved", f"{tmp_path}/study"
+
+    def run(folder, outcome, message=None):
+        with pytest.raises(outcome, match=message):
+            study.run_study(spark, str(folder), output)
+
+    deliver(source, rating_lines=[(1, "1::1::4::0")])
+    run(source, InterruptedError)
+    source.rename(moved)
+    run(moved, InterruptedError)
+    run(source, InterruptedError)
+    deliver(source, rating_lines=[(1, "1::1::5::0")])
+    run(source, ValueError, "another output folder")
+    assert_rows(read_table(spark, output, "ingest/ratings").select("rating"), [(4.0,)])
+
+
 class TestStudy:
     """One study of raw text files, stopped before its validation and then resumed."""
 
