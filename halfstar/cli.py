@@ -1,4 +1,4 @@
-"""Command line: list the queries, run one, run a whole study, or manage model versions."""
+"""Command line: run queries and studies, manage model versions, and read published tables."""
 
 import argparse
 import importlib
@@ -15,7 +15,7 @@ from halfstar.models.store import ModelStore
 from halfstar.plans.saved_models import MODEL_SETTING, TUNING_SETTING
 from halfstar.plans.study import run_study
 from halfstar.session import build_session
-from halfstar.sources.named_tables import TABLE_PREFIX_SETTING
+from halfstar.sources.named_tables import TABLE_PREFIX_SETTING, restore_tables
 from halfstar.sources.storage import JOB_FOLDER_SETTING
 from halfstar.sources.tables import FILES_PER_BATCH_SETTING
 
@@ -59,7 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         store = ModelStore(build_session(), options.model)
         if options.set_live:
             store.set_live(options.set_live)
-        store.history().drop("recipe").show(len(store.versions()), truncate=False)
+        store.history().drop("recipe", "seal").show(len(store.versions()), truncate=False)
+    elif options.command == "sql":
+        spark = build_session()
+        restore_tables(spark, options.job_folder)
+        spark.sql(options.statement).show(options.rows, truncate=60)
     elif options.output:
         named[options.name](_query_session(options), options.tables).write.parquet(options.output)
     else:
@@ -95,4 +99,9 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     versions = commands.add_parser("versions", help="list a factor model's versions, or roll back")
     versions.add_argument("model", help="folder of the factor model")
     versions.add_argument("--set-live", metavar="NAME", help="the version that queries are to use")
+
+    sql = commands.add_parser("sql", help="run Spark SQL on the tables that a job has published")
+    sql.add_argument("job_folder", help="the --job-folder of earlier queries")
+    sql.add_argument("statement", nargs="?", default="SHOW TABLES")
+    sql.add_argument("--rows", type=int, default=30, help="number of rows to show")
     return parser

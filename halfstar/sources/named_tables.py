@@ -3,13 +3,25 @@
 A name is an external table that points at one complete version of the files. Replacing the rows
 writes a new version and then moves the pointer, so readers never see a part of the new rows or a
 mix with the old ones. As the table is external, no catalog operation touches a file.
+
+Without a metastore, Spark forgets its tables when the application ends. So a job folder notes where
+each of its names points, and :func:`restore_tables` gives them to any later application.
 """
 
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources.storage import current_version, literal, qualified, read_table, write_table
+from halfstar.sources.storage import (
+    JOB_FOLDER_SETTING,
+    current_version,
+    literal,
+    matching_paths,
+    qualified,
+    read_text,
+    replace_text,
+    write_table,
+)
 
 TABLE_PREFIX_SETTING = "spark.halfstar.tablePrefix"
 DEFAULT_TABLE_PREFIX = "halfstar_"
@@ -18,6 +30,7 @@ DEFAULT_TABLE_PREFIX = "halfstar_"
 _OWN_TABLE = "Maintained by halfstar"
 # Sessions of one application share the catalog.
 _CATALOG_LOCK = threading.Lock()
+_POINTERS = "catalog"
 
 
 def catalog_name(spark: SparkSession, name: str) -> str:
@@ -35,11 +48,34 @@ def publish_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
 def register_table(spark: SparkSession, folder: str, name: str, as_table: str) -> None:
     """Make the catalog's table ``as_table`` show the current version of a stored table.
 
-    An application without a lasting metastore calls this to get an earlier run's table back. As
-    with any Spark table, another session that has read it sees the change after ``REFRESH TABLE``.
+    As with any Spark table, a session that has read it sees the change after ``REFRESH TABLE``.
     """
-    schema = read_table(spark, folder, name).schema
-    location = literal(qualified(spark, current_version(spark, folder, name)))
+    version = current_version(spark, folder, name)
+    if version is None:
+        raise FileNotFoundError(f"{folder} has no complete table {name}")
+    _point(spark, as_table, version)
+    if job := spark.conf.get(JOB_FOLDER_SETTING, None):
+        root, files = qualified(spark, job) + "/", qualified(spark, version)
+        if files.startswith(root):
+            pointer = as_table.removeprefix(catalog_name(spark, ""))
+            replace_text(spark, f"{root}{_POINTERS}/{pointer}.txt", files.removeprefix(root))
+
+
+def restore_tables(spark: SparkSession, job: str) -> list[str]:
+    """Put the tables that a job folder last published into this catalog, and return their names.
+
+    The names get this session's prefix, and the folder may have moved. Nothing is written to it.
+    """
+    names = []
+    for pointer in sorted(matching_paths(spark, f"{literal(job)}/{_POINTERS}/*.txt")):
+        names.append(catalog_name(spark, pointer.rpartition("/")[2].removesuffix(".txt")))
+        _point(spark, names[-1], f"{job}/{read_text(spark, pointer)}")
+    return names
+
+
+def _point(spark: SparkSession, as_table: str, version: str) -> None:
+    location = literal(qualified(spark, version))
+    schema = spark.read.parquet(location).schema
     with _CATALOG_LOCK:
         if spark.catalog.tableExists(as_table):
             table = spark.catalog.getTable(as_table)

@@ -1,8 +1,14 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from halfstar import cli
 from halfstar.queries import effects
-from halfstar.sources.named_tables import TABLE_PREFIX_SETTING, publish_table, register_table
+from halfstar.sources.named_tables import (
+    TABLE_PREFIX_SETTING,
+    publish_table,
+    register_table,
+    restore_tables,
+)
 from halfstar.sources.storage import JOB_FOLDER_SETTING, write_table
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -39,3 +45,20 @@ def test_the_table_of_another_job_is_left_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="another job's table"):
         register_table(spark, str(tmp_path), "ours", "theirs")
     assert spark.table("theirs").count() == 2
+
+
+def test_a_later_application_gets_what_a_moved_job_folder_last_published(spark, tmp_path, capsys):
+    job, moved = tmp_path / "job [1]", tmp_path / "it's [a] 100% new place"
+    writer = spark.newSession()
+    writer.conf.set(JOB_FOLDER_SETTING, f"{job}/")
+    writer.conf.set(TABLE_PREFIX_SETTING, "gone_")
+    assert restore_tables(spark, str(job)) == []
+    for size in (3, 421):
+        publish_table(writer.range(size), f"{job}/scoring", "scores")
+    write_table(writer.range(7), f"{job}/scoring", "scores")
+    publish_table(writer.range(1), f"{job} and more", "elsewhere")
+    job.rename(moved)
+
+    cli.main(["sql", str(moved), "SELECT count(*) FROM halfstar_scores"])
+    assert "421" in capsys.readouterr().out
+    assert restore_tables(spark, str(moved)) == ["halfstar_scores"]
