@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.defaults import PENALTY
 from halfstar.functions.times import calendar_columns
 from halfstar.operators.entities import OTHER_SIDE
-from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.lookup import Lookup, attach, attach_counted
 from halfstar.session import in_parallel, small_frame
 from halfstar.sources.storage import materialize, materialize_with, read_table, write_tables
 
@@ -42,6 +42,10 @@ class Totals:
         """A row's rating minus the mean."""
         return F.col("rating") - as_double(self.mu)
 
+    def beside(self, ratings: DataFrame) -> DataFrame:
+        """The ratings that were added up, each with the totals of its key."""
+        return attach_counted(ratings, self.table, f"{self.side}_n", self.n_rows)
+
     def effects(self, lam: float = 0.0) -> Lookup:
         """The side's effects when it is fitted first."""
         n = F.col(f"{self.side}_n")
@@ -105,6 +109,12 @@ class BiasModel:
             scored = scored.fillna(0.0, [f"{name}_effect" for name in self.terms])
         return scored.withColumn("pred", self.prediction())
 
+    def fitted_values(self, ratings: DataFrame) -> DataFrame:
+        """:meth:`predict` for the very ratings of the fit, whose frequent keys the model knows."""
+        rows = attach_counted(ratings, self.items, "item_n", self.n_rows)
+        rows = attach_counted(rows, self.users, "user_n", self.n_rows)
+        return rows.withColumn("pred", self.prediction())
+
     def residuals(self, ratings: DataFrame) -> DataFrame:
         """The ratings of fitted users and items, with ``resid``: rating minus prediction."""
         resid = (F.col("rating") - F.col("pred")).alias("resid")
@@ -169,7 +179,7 @@ def fit_biases(ratings: DataFrame, first: Side = "item", lam: float = 0.0) -> Bi
     second = OTHER_SIDE[first]
     totals = fit_totals(ratings, first)
     effects = {first: totals.effects(lam)}
-    residuals = attach(ratings, effects[first], how="inner").withColumn(
+    residuals = attach_counted(ratings, effects[first], f"{first}_n", totals.n_rows).withColumn(
         "resid", totals.centered - F.col(f"{first}_effect")
     )
     fitted = Lookup.materialize(group_effects(residuals, f"{second}_id", lam=lam), f"{second}_id")
@@ -193,7 +203,7 @@ def fit_genre_model(ratings: DataFrame, movies: DataFrame, lam: float = 0.0) ->
     item_n, centered = F.count("*"), F.col("rating") - as_double(model.mu)
     item_effect = F.sum(centered) / (item_n + lam)
     items = materialize(
-        attach(ratings, model.users, how="inner")
+        attach_counted(ratings, model.users, "user_n", model.n_rows)
         .groupBy("item_id")
         .agg(
             item_n.alias("item_n"),

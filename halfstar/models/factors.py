@@ -127,6 +127,5 @@ def blocked_residuals(
     biases: BiasModel, ratings: DataFrame, n_blocks: int, row_key: str
 ) -> AbstractContextManager[BlockedMatrix]:
     """The residuals of ratings with a ``fold``, dealt into blocks."""
-    scored = replace(biases, slots=None).predict(ratings, "drop")
-    cells = scored.withColumn("value", F.col("rating") - F.col("pred"))
+    cells = biases.fitted_values(ratings).withColumn("value", F.col("rating") - F.col("pred"))
     return blocked_matrix(cells, biases.n_rows, n_blocks, row_key)

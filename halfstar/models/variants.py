@@ -46,9 +46,7 @@ def compare_fit_orders(
         genre_effects.append(F.sum(F.col("left_overs")[index]) / (F.sum("item_n") + lam))
 
     users = Lookup.materialize(
-        attach(train, totals.table, how="inner")
-        .groupBy("user_id")
-        .agg(F.array(*user_effects).alias("user_effects")),
+        totals.beside(train).groupBy("user_id").agg(F.array(*user_effects).alias("user_effects")),
         "user_id",
     )
     items = Lookup.materialize(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.sources.storage import materialize_with
+from halfstar.sources.storage import materialize, materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -118,19 +118,21 @@ class Salting(NamedTuple):
 
     @classmethod
     def of(cls, facts: DataFrame, lookup: Lookup) -> Salting:
-        """Find the frequent keys in a sample, which affects only the balance, never the rows.
-
-        Each holds more than ``1 / total_pieces`` of the sample, so there are fewer than
-        ``total_pieces`` of them.
-        """
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        total_pieces, key = math.ceil(partitions / _PIECE_SHARE), _fingerprint(lookup)
+        """Find the frequent keys in a sample, which affects only the balance, never the rows."""
+        key = _fingerprint(lookup)
         sample = facts.select(key.alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
         stored = Lookup.materialize(sample)
-        pieces = F.ceil(F.count("*") / (stored.n_rows or 1) * total_pieces).cast("int")
+        pieces = _pieces_for(facts, F.count("*") / (stored.n_rows or 1))
         counted = stored.frame.groupBy("_key").agg(pieces.alias("_pieces"))
         return cls(key, counted.where(F.col("_pieces") > 1))
 
+    @classmethod
+    def by_counts(cls, lookup: Lookup, count: str, n_facts: int) -> Salting:
+        """Read the frequent keys off a lookup whose column ``count`` adds up to ``n_facts``."""
+        key, pieces = _fingerprint(lookup), _pieces_for(lookup.frame, F.col(count) / (n_facts or 1))
+        frequent = lookup.frame.where(pieces > 1).groupBy(key.alias("_key"))
+        return cls(key, materialize(frequent.agg(F.max(pieces).alias("_pieces"))))
+
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give every row the number of its piece.
 
@@ -183,6 +185,17 @@ def attach(
     return joined
 
 
+def attach_counted(facts: DataFrame, lookup: Lookup, count: str, n_facts: int) -> DataFrame:
+    """An inner :func:`attach` of a table that was aggregated from these very ``n_facts`` facts.
+
+    Its column ``count`` already tells the frequent keys, so the facts are not read to find them.
+    """
+    if lookup.fits_broadcast:
+        return attach(facts, lookup, how="inner")
+    salting = Salting.by_counts(lookup, count, n_facts)
+    return salting.join(salting.spread(facts), lookup, "inner")
+
+
 def attach_by_shuffle(facts: DataFrame, lookup: Lookup, how: str = "left") -> DataFrame:
     """Like :func:`attach`, for a lookup that is not worth a broadcast at any size."""
     salting = Salting.of(facts, lookup)
@@ -234,6 +247,15 @@ def _join(
     return facts.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _pieces_for(frame: DataFrame, share: Column) -> Column:
+    """Into how many pieces a key with this share of all rows is cut, in the frame's session.
+
+    As the shares add up to 1, fewer than ``1 / _PIECE_SHARE`` keys per partition get several.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.ceil(share * math.ceil(partitions / _PIECE_SHARE)).cast("int")
+
+
 def _fingerprint(lookup: Lookup) -> Column:
     """One non-null number per key, so that null and composite keys can be frequent too."""
     schema = lookup.frame.schema

@@ -1,8 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models.factors import fit_factor_model
 from halfstar.operators import lookup
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach
+from halfstar.operators.als import FactorSettings
+from halfstar.operators.entities import usable
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach, attach_counted
+from halfstar.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of
 
 
@@ -43,6 +47,40 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
     assert max(n for _, n, _ in rows_of(per_task)) < 60_000 / 8
 
 
+def test_counts_spread_a_hot_key_without_a_sample(spark, monkeypatch):
+    monkeypatch.delattr(lookup.Salting, "of")
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    facts = skewed_facts(session, 7)
+    counts = Lookup.materialize(facts.groupBy("key").agg(F.count("*").alias("n")), "key")
+    joined = attach_counted(facts, counts, "n", 60_000)
+    assert_rows(joined.groupBy("key").count(), rows_of(counts.frame.dropna()))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n"))
+    assert max(n for _, n, _ in rows_of(per_task)) < 60_000 / 8
+
+
+def test_a_fit_reads_the_ratings_no_more_often_when_nothing_is_broadcast(
+    spark, shuffling_spark, awkward_folder
+):
+    def fit(session):
+        tables, n_read = Tables(session, awkward_folder), spark.sparkContext.accumulator(0)
+
+        def counting(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        ratings = usable(tables.ratings).mapInArrow(counting, tables.ratings.schema)
+        model = fit_factor_model(ratings, tables.movies, FactorSettings(rank=2, iterations=1))
+        return model.users.frame, n_read.value / model.biases.n_rows
+
+    (users, n_scans), (shuffled_users, n_shuffled_scans) = fit(spark), fit(shuffling_spark)
+    assert_rows(shuffled_users, rows_of(users), tolerance=1e-5)
+    assert n_shuffled_scans == n_scans == 4
+
+
 def test_keys_of_a_narrower_type_still_match(shuffling_spark):
     facts = skewed_facts(shuffling_spark, 7).coalesce(4).select(F.col("key").cast("int"))
     joined = attach(facts, labels(shuffling_spark), how="inner")
