@@ -13,6 +13,7 @@ from halfstar.models.bias import fit_biases
 from halfstar.operators import als, als_blocks, als_placement
 from halfstar.operators.entities import usable
 from halfstar.sources.tables import Tables
+from tests import disk
 from tests.comparison import assert_rows, rows_of
 from tests.samples import HIGHEST, LOWEST
 
@@ -140,6 +141,24 @@ def test_folds_are_scored_by_separate_fits(cells, matrix):
     assert matrix.sum_of_squares == pytest.approx((cells["value"] ** 2).sum(), rel=1e-12)
 
 
+def test_a_large_matrix_is_scored_fold_by_fold_and_leaves_no_files(spark, cells, monkeypatch):
+    runs, start = [], als.BlockedMatrix._first_parcels
+
+    def recording(matrix, fits):
+        runs.append(list(fits.held_out))
+        return start(matrix, fits)
+
+    with in_blocks(spark, cells, 2) as matrix:
+        together = matrix.held_out_squares(SETTINGS, N_FOLDS)
+        monkeypatch.setattr(als, "_MAX_CELLS_FOR_JOINT_FOLDS", len(cells) - 1)
+        monkeypatch.setattr(als, "_MAX_SHUFFLE_BYTES", 1)
+        monkeypatch.setattr(als.BlockedMatrix, "_first_parcels", recording)
+        shuffles, checkpoints = disk.shuffles(spark), disk.checkpoints(spark)
+        assert matrix.held_out_squares(SETTINGS, N_FOLDS) == pytest.approx(together, rel=1e-12)
+        assert disk.shuffles(spark) <= shuffles and disk.checkpoints(spark) <= checkpoints
+    assert sorted(runs) == [[0], [1], [2]]
+
+
 def test_hot_keys_are_shared_out_evenly_and_the_cache_is_released(spark, cells, monkeypatch):
     monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 1)
     with in_blocks(spark, cells, 10) as matrix:
