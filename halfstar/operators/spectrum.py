@@ -1,14 +1,15 @@
 """The largest singular values of a sparse user-by-item matrix.
 
 MLlib's SVD keeps vectors with one entry per item on a single machine. Here they are a table with
-one row per item: a block Davidson iteration multiplies it by the matrix with joins and sums, and
+one row per item: a block Davidson iteration multiplies it by the matrix in blocks of users, and
 only the small matrices of inner products between its columns are collected.
 
 Inner products square the values, and so lose those that are tiny beside the largest. If such values
 are asked for, a subspace iteration that works with QR factors instead takes over.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from halfstar.defaults import SEED
 from halfstar.functions.vectors import elementwise, to_lists, to_matrix
 from halfstar.operators.bucketing import BucketedFacts
+from halfstar.operators.gram import multiply, times_by_joins, user_blocks
 from halfstar.operators.lookup import Lookup
-from halfstar.sources.storage import carry_over, materialize
+from halfstar.sources.storage import Checkpoints, carry_over, materialize, materialize_with
 
 _SPARE_DIRECTIONS = 10
 _MERGING_TASKS = 8
@@ -47,31 +49,51 @@ def singular_values(
     # Ranges keep an ordinary user's cells in one task, and still split a very active user's.
     matrix = BucketedFacts(materialize(cells.repartitionByRange("user_id", "item_id")))
     width = count + _SPARE_DIRECTIONS
-    # Per item: its entries of the basis, of the basis's image under A'A and of the next directions.
-    state = _random_start(matrix.frame, width, seed)
-    if state.n_rows == 0:
+    start = _random_start(matrix.frame, width, seed)
+    if start.n_rows == 0:
         return []
 
-    for step in range(1, max_iterations + 1):
-        trial = state.select("vector")
-        by_user = Lookup.materialize(_multiply(matrix, trial, "user_id", width), "user_id")
-        by_item = _multiply(matrix, by_user, "item_id", width).toDF("item_id", "product")
-        extended = materialize(
-            state.frame.join(by_item, "item_id").select(
-                "item_id", F.concat("basis", "vector", "image", "product").alias("row")
+    users, size = materialize_with(
+        matrix.frame.groupBy("user_id").agg(F.count("*").alias("user_n")),
+        n_users=F.count("*"),
+        n_cells=F.sum("user_n"),
+    )
+    n_values = min(count, start.n_rows, size["n_users"])
+    with user_blocks(matrix.frame, size["n_cells"], users) as blocks:
+        times = blocks.times if blocks else partial(times_by_joins, matrix)
+        values = _davidson_values(times, start, width, n_values, tolerance, max_iterations)
+    return values or _graded_values(matrix, n_values, tolerance, max_iterations, seed)
+
+
+def _davidson_values(
+    times: Callable[[Lookup, int], DataFrame],
+    start: Lookup,
+    width: int,
+    count: int,
+    tolerance: float,
+    max_iterations: int,
+) -> list[float] | None:
+    """The values from products with A'A, or None if the last is too small to be resolved so."""
+    # Per item: its entries of the basis, of the basis's image under A'A and of the next directions.
+    state = start.frame
+    with Checkpoints() as states, Checkpoints() as products:
+        for step in range(1, max_iterations + 1):
+            trial = start.with_frame(state).select("vector")
+            by_item = products.advance(times(trial, width).toDF("item_id", "product"))
+            extended = states.advance(
+                state.join(by_item, "item_id").select(
+                    "item_id", F.concat("basis", "vector", "image", "product").alias("row")
+                )
             )
-        )
-        squares, residuals, recipes = _best_approximations(_inner_products(extended), width)
-        n_values = min(count, state.n_rows, by_user.n_rows)
-        allowed = 2 * tolerance * squares + _NOISE * squares[0]
-        converged = (residuals <= allowed)[:n_values].all()
-        # The first estimates are too low to judge by.
-        if (converged or step > 2) and squares[n_values - 1] < _RESOLVED * squares[0]:
-            return _graded_values(matrix, n_values, tolerance, max_iterations, seed)
-        if converged:
-            return np.sqrt(squares[:n_values]).tolist()
-        state = Lookup.materialize(_recombine(extended, recipes), "item_id")
-        state = state.with_frame(carry_over(state.frame, step))
+            squares, residuals, recipes = _best_approximations(_inner_products(extended), width)
+            allowed = 2 * tolerance * squares + _NOISE * squares[0]
+            converged = (residuals <= allowed)[:count].all()
+            # The first estimates are too low to judge by.
+            if (converged or step > 2) and squares[count - 1] < _RESOLVED * squares[0]:
+                return None
+            if converged:
+                return np.sqrt(squares[:count]).tolist()
+            state = carry_over(states.advance(_recombine(extended, recipes)), step)
     raise RuntimeError(f"singular values did not converge in {max_iterations} iterations")
 
 
@@ -92,9 +114,9 @@ def _graded_values(
     columns = matrix.frame.select("item_id").distinct()
     items = Lookup.materialize(columns.select("*", noise), "item_id")
     for step in range(1, max_iterations + 1):
-        image = Lookup.materialize(_multiply(matrix, items, "user_id", width), "user_id")
+        image = Lookup.materialize(multiply(matrix, items, "user_id", width), "user_id")
         users = orthonormal(image, _triangle(image.frame.select("vector")))
-        back = Lookup.materialize(_multiply(matrix, users, "item_id", width), "item_id")
+        back = Lookup.materialize(multiply(matrix, users, "item_id", width), "item_id")
         both = items.frame.join(back.frame.withColumnRenamed("vector", "product"), "item_id")
         factor = _triangle(both.select(F.concat("vector", "product")))[:, width:]
 
@@ -151,11 +173,6 @@ def _random_start(cells: DataFrame, width: int, seed: int) -> Lookup:
     return Lookup.materialize(start, "item_id")
 
 
-def _multiply(matrix: BucketedFacts, vectors: Lookup, into: str, width: int) -> DataFrame:
-    products = elementwise("sum(value * vector[{i}])", width)
-    return matrix.attach(vectors).groupBy(into).agg(products.alias("vector"))
-
-
 def _inner_products(table: DataFrame) -> np.ndarray:
     """The inner products between the columns of the matrix whose rows are ``row``."""
 
