@@ -114,6 +114,26 @@ def test_a_fit_stopped_halfway_resumes_to_the_same_vectors(
     assert_rows(resumed.losses, rows_of(straight.losses), tolerance=1e-5)
 
 
+def test_a_large_fit_keeps_the_files_of_only_one_iteration(spark, cells, monkeypatch):
+    settings, kept, iterate = replace(SETTINGS, iterations=4), [], als.BlockedMatrix._iterate
+
+    def watching(*arguments):
+        new_files = disk.shuffles(spark) - shuffles, disk.checkpoints(spark) - checkpoints
+        kept.append(tuple(map(len, new_files)))
+        return iterate(*arguments)
+
+    with in_blocks(spark, cells, 2) as matrix:
+        at_once = matrix.factorize(settings)
+        monkeypatch.setattr(als, "_MAX_SHUFFLE_BYTES", 1)
+        monkeypatch.setattr(als.BlockedMatrix, "_iterate", watching)
+        shuffles, checkpoints = disk.shuffles(spark), disk.checkpoints(spark)
+        stepwise = matrix.factorize(settings)
+    assert kept == [(0, 0), (0, 1), (0, 1), (0, 1)]
+    for side, vectors in at_once.vectors.items():
+        assert_rows(stepwise.vectors[side], rows_of(vectors), tolerance=0)
+    assert_rows(stepwise.losses, rows_of(at_once.losses))
+
+
 def test_placing_wide_keys_by_their_partners_sends_fewer_vectors(spark, medium_folder, monkeypatch):
     """The sizes from which keys are split and wide are scaled down with the data."""
     log = usable(Tables(spark, medium_folder).ratings)
