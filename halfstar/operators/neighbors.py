@@ -4,7 +4,8 @@ The similarities are the sparse product of the matrix with itself. A self-join o
 shuffle one row for each pair of items that a user rated. Instead the items are dealt into blocks,
 and each unordered pair of blocks is a tile. A tile receives just two slices of a user's entries,
 multiplies them row by row (Gustavson, 1978), and passes on each item's best few. With T tiles an
-entry is copied at most about ``sqrt(2 T)`` times, however active its user is.
+entry is copied at most about ``sqrt(2 T)`` times, however active its user is. Most slices have an
+entry or two, so those of a whole bundle of users travel to a tile in one row.
 
 An item with more work than a block should have gets a block of its own. Its tiles are cut into
 shares by user, and Spark adds up their partial sums.
@@ -27,10 +28,15 @@ from halfstar.sources.storage import materialize, materialize_with
 PRODUCTS_PER_TILE = 8_000_000
 
 _TILES_PER_CORE = 2
+_ENTRIES_PER_BUNDLE = 250_000
 _PRODUCTS_PER_STEP = 2**20
 # Similarities are ranked at this precision, so that the order of summation decides no tie.
 _DECIMALS = 9
 _TILE = ("low_block", "high_block", "share")
+_SLICES = (
+    "low_block BIGINT, high_block BIGINT, share BIGINT, is_whole BOOLEAN, bundle INT, "
+    "block BIGINT, sizes ARRAY<INT>, item_ids ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
+)
 _SUMS = "item_id BIGINT, neighbor_id BIGINT, n_shared BIGINT, similarity DOUBLE"
 
 
@@ -80,6 +86,7 @@ def deal_into_tiles(entries: DataFrame, products_per_tile: int) -> tuple[DataFra
     degrees, totals = materialize_with(
         entries.groupBy("user_id").agg(F.count("*").alias("degree")),
         users=F.count("*"),
+        entries=F.zeroifnull(F.sum("degree")),
         products=F.zeroifnull(F.sum(F.col("degree") ** 2)),
     )
     cores = entries.sparkSession.sparkContext.defaultParallelism
@@ -96,38 +103,56 @@ def deal_into_tiles(entries: DataFrame, products_per_tile: int) -> tuple[DataFra
         .withColumn("own_block", n_blocks + F.monotonically_increasing_id())
     )
     block = F.coalesce("own_block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)))
-    packed = F.collect_list(F.struct("item_id", "weight"))
-    slices = materialize(
+    n_bundles = max(math.ceil(totals["entries"] / _ENTRIES_PER_BUNDLE), cores)
+    copies = (
         attach(entries, Lookup.materialize(heavy_items, "item_id"))
         .fillna({"n_shares": 1})
-        .groupBy("user_id", block.alias("block"), "n_shares")
-        .agg(packed["item_id"].alias("item_ids"), packed["weight"].alias("weights"))
-    )
-
-    blocks_used = slices.groupBy("user_id").agg(
-        F.collect_list(F.struct("block", "n_shares")).alias("used")
-    )
-    lists = blocks_used.selectExpr("user_id", "used.block AS others", "used.n_shares AS shares")
-    n_shares = F.greatest("n_shares", "other.shares")
-    copies = (
-        attach(slices, Lookup.materialize(lists, "user_id"))
-        # The slices of one user may have met in the join. They are copied in different tasks.
-        .repartition("user_id", "block")
-        .withColumn("other", F.explode(F.arrays_zip("others", "shares")))
-        .select(
-            F.least("block", "other.others").alias("low_block"),
-            F.greatest("block", "other.others").alias("high_block"),
-            F.pmod(F.xxhash64("user_id"), n_shares).alias("share"),
-            (n_shares == 1).alias("is_whole"),
-            *("user_id", "block", "item_ids", "weights"),
-        )
+        .select(*entries.columns, block.alias("block"), "n_shares")
+        .withColumn("bundle", F.pmod(F.hash("user_id"), F.lit(n_bundles)))
+        .repartitionById(n_bundles, "bundle")
+        .groupBy("bundle")
+        .applyInArrow(_copy_to_tiles, _SLICES)
     )
     return copies, n_tiles
 
 
+def _copy_to_tiles(bundle: pa.Table) -> pa.Table:
+    """One row per tile and block, with the slices of the bundle's users who have both blocks."""
+    bundle = bundle.sort_by([("block", "ascending"), ("user_id", "ascending")])
+    names = "block", "n_shares", "item_id", "weight"
+    own, own_shares, item_ids, weights = (bundle[name].to_numpy() for name in names)
+    user_ids, users = np.unique(bundle["user_id"], return_inverse=True)
+    lots, rows = (pd.util.hash_array(user_ids) >> 1).astype(np.int64), []
+    for other, first in zip(*np.unique(own, return_index=True), strict=True):
+        picked = np.flatnonzero(np.isin(users, users[own == other], kind="table"))
+        n_shares = np.maximum(own_shares[picked], own_shares[first])
+        shares = lots[users[picked]] % n_shares
+        order = np.lexsort((shares, own[picked]))
+        picked, n_shares, shares = picked[order], n_shares[order], shares[order]
+
+        opens_row = (np.diff(own[picked], prepend=-1) != 0) | (np.diff(shares, prepend=-1) != 0)
+        starts = np.flatnonzero(opens_row)
+        slices = np.flatnonzero(opens_row | (np.diff(users[picked], prepend=-1) != 0))
+        bounds, blocks = np.append(starts, len(picked)), own[picked[starts]]
+        sizes = np.diff(slices, append=len(picked)).astype(np.int32)
+        columns = {
+            "low_block": np.minimum(blocks, other),
+            "high_block": np.maximum(blocks, other),
+            "share": shares[starts],
+            "is_whole": n_shares[starts] == 1,
+            "bundle": pa.repeat(bundle["bundle"][0], len(starts)),
+            "block": blocks,
+            "sizes": pa.ListArray.from_arrays(slices.searchsorted(bounds), sizes),
+            "item_ids": pa.ListArray.from_arrays(bounds, item_ids[picked].astype(np.int64)),
+            "weights": pa.ListArray.from_arrays(bounds, weights[picked]),
+        }
+        rows.append(pa.table(columns))
+    return pa.concat_tables(rows)
+
+
 def _multiply(tile: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """The dot products between the items of a tile's two blocks, as seen from either."""
-    tile = tile.sort_by([("block", "ascending"), ("user_id", "ascending")])
+    tile = tile.sort_by([("block", "ascending"), ("bundle", "ascending")])
     is_whole, is_diagonal = tile["is_whole"][0].as_py(), tile["block"][0] == tile["block"][-1]
     # Off the diagonal, every user has one slice in each half.
     halves = (tile, tile) if is_diagonal else (tile[: len(tile) // 2], tile[len(tile) // 2 :])
@@ -148,7 +173,7 @@ def _row_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray,
     right_ids, right_weights, sizes = _flat(right)
     left_items, rows = np.unique(left_ids, return_inverse=True)
     right_items, columns = np.unique(right_ids, return_inverse=True)
-    users, starts = np.repeat(np.arange(len(left)), left_sizes), np.cumsum(sizes) - sizes
+    users, starts = np.repeat(np.arange(len(sizes)), left_sizes), np.cumsum(sizes) - sizes
 
     work = np.bincount(rows, sizes[users])
     order = np.argsort(rows, kind="stable")
@@ -165,8 +190,8 @@ def _row_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray,
 
 
 def _flat(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, weights = (slices[name].combine_chunks() for name in ("item_ids", "weights"))
-    return ids.flatten().to_numpy(), weights.flatten().to_numpy(), ids.value_lengths().to_numpy()
+    lists = (slices[name].combine_chunks() for name in ("item_ids", "weights", "sizes"))
+    return tuple(column.flatten().to_numpy() for column in lists)
 
 
 def _among_best(items: np.ndarray, similarity: np.ndarray, k: int) -> np.ndarray:
