@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import is_finite_rating
 from halfstar.functions.text import single_genres
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ordering import in_small_ranges
 from halfstar.operators.tallies import tally
 
 
@@ -34,9 +35,10 @@ def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             (F.sum("total") / F.sum("n")).alias("avg_rating"),
         )
     )
+    listed = attach(rated.select("user_id", "item_id"), lists, how="inner")
     # A distinct count shuffles by genre and user together, so a common genre is no hot key.
     audience = (
-        attach(rated.select("user_id", "item_id"), lists, how="inner")
+        in_small_ranges(listed, ratings.count(), "user_id", "item_id")
         .select(genre, "user_id")
         .groupBy("genre")
         .agg(F.count_distinct("user_id").alias("n_users"))

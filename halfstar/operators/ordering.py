@@ -13,6 +13,20 @@ from halfstar.sources.storage import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_COUNTER_MASK = 2**33 - 1
+_ROWS_PER_RANGE = 250_000
+
+
+def in_small_ranges(frame: DataFrame, n_rows: int, key: str, within: str) -> DataFrame:
+    """Prepare about ``n_rows`` rows for an aggregation that has many or wide groups per ``key``.
+
+    A task holds the partial result of every group among its rows, and shuffles it. Ranges of a
+    fixed size bound that number, and keep an ordinary key in one task, so that its groups are sent
+    once. A hot key is still split, by ``within``.
+    """
+    if n_rows <= _ROWS_PER_RANGE:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartitionByRange(max(cores, math.ceil(n_rows / _ROWS_PER_RANGE)), key, within)
 
 
 def top_k(
