@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.operators import ordering
-from halfstar.queries import titles
+from halfstar.queries import evaluation, titles
 from tests.comparison import assert_matches_sql
 
 
@@ -25,3 +25,9 @@ def test_the_audiences_of_genres_are_counted_in_small_ranges(spark, small_folder
     found = titles.single_genre_stats(spark, small_folder)
     assert_matches_sql(found, titles.SINGLE_GENRE_STATS_SQL, small_folder)
     assert ranges["user_id"] > 50
+
+
+def test_the_folds_item_effects_are_summed_in_small_ranges(spark, small_folder, ranges):
+    found = evaluation.lambda_cross_validation(spark, small_folder)
+    assert_matches_sql(found, evaluation.LAMBDA_CROSS_VALIDATION_SQL, small_folder)
+    assert ranges["item_id"] > 50
