@@ -12,6 +12,7 @@ from halfstar.functions.reshape import as_rows
 from halfstar.models.bias import fit_regularized, fit_totals
 from halfstar.operators.genres import genre_lists
 from halfstar.operators.lookup import Lookup, attach
+from halfstar.operators.ordering import in_small_ranges
 from halfstar.session import in_parallel
 from halfstar.sources.storage import materialize
 
@@ -96,9 +97,10 @@ def compare_single_genre_models(
     items = Lookup.materialize(attach(model.items.frame, lists), "item_id")
     resid = (F.col("rating") - model.prediction()).alias("resid")
 
+    fitted = attach(train, model.users, items, how="inner").withColumn("resid", resid)
     tastes = Lookup.materialize(
-        attach(train, model.users, items, how="inner")
-        .select("user_id", resid, F.explode("genre_list").alias("genre"))
+        in_small_ranges(fitted, model.n_rows, "user_id", "item_id")
+        .select("user_id", "resid", F.explode("genre_list").alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.sum("resid").alias("left_over")),
         "user_id",

@@ -31,3 +31,9 @@ def test_the_folds_item_effects_are_summed_in_small_ranges(spark, small_folder,
     found = evaluation.lambda_cross_validation(spark, small_folder)
     assert_matches_sql(found, evaluation.LAMBDA_CROSS_VALIDATION_SQL, small_folder)
     assert ranges["item_id"] > 50
+
+
+def test_tastes_for_genres_are_summed_in_small_ranges(spark, small_folder, ranges):
+    found = evaluation.single_genre_model(spark, small_folder)
+    assert_matches_sql(found, evaluation.SINGLE_GENRE_MODEL_SQL, small_folder)
+    assert ranges["user_id"] > 50
