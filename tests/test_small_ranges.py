@@ -37,3 +37,9 @@ def test_tastes_for_genres_are_summed_in_small_ranges(spark, small_folder, range
     found = evaluation.single_genre_model(spark, small_folder)
     assert_matches_sql(found, evaluation.SINGLE_GENRE_MODEL_SQL, small_folder)
     assert ranges["user_id"] > 50
+
+
+def test_the_item_effects_of_all_penalties_are_summed_in_small_ranges(spark, small_folder, ranges):
+    found = evaluation.bias_model_comparison(spark, small_folder)
+    assert_matches_sql(found, evaluation.BIAS_MODEL_COMPARISON_SQL, small_folder)
+    assert ranges["item_id"] > 50
