@@ -189,6 +189,14 @@ def test_hot_keys_are_shared_out_evenly_and_the_cache_is_released(spark, cells,
     assert not any(blocks.is_cached for blocks in matrix.blocks.values())
 
 
+def test_the_stored_blocks_are_removed_after_their_use(spark, cells):
+    checkpoints = disk.checkpoints(spark)
+    with in_blocks(spark, cells, 2) as matrix:
+        matrix.held_out_squares(replace(SETTINGS, iterations=1), N_FOLDS)
+        assert len(disk.checkpoints(spark) - checkpoints) == 1
+    assert disk.checkpoints(spark) <= checkpoints
+
+
 def test_blocks_stay_small_as_the_data_grows():
     assert als.block_count(8, 0, 0, 10) == 1
     assert als.block_count(8, 10**7, 10**5, 150) == 8
