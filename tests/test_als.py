@@ -197,6 +197,24 @@ def test_the_stored_blocks_are_removed_after_their_use(spark, cells):
     assert disk.checkpoints(spark) <= checkpoints
 
 
+def test_only_the_moments_of_split_keys_are_shuffled_to_the_relays(spark, cells, monkeypatch):
+    relay, (n_rows, n_moments) = als._relay, (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(step, batches):
+        batches = list(batches)
+        n_rows.add(sum(map(len, batches)))
+        n_moments.add(sum(len(batch["moments"].drop_null()) for batch in batches))
+        return relay(step, batches)
+
+    monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 1)
+    monkeypatch.setattr(als, "_relay", counting)
+    with in_blocks(spark, cells, 3) as matrix:
+        shuffles, checkpoints = disk.shuffles(spark), disk.checkpoints(spark)
+        matrix.held_out_squares(SETTINGS, N_FOLDS)
+        assert disk.shuffles(spark) <= shuffles and disk.checkpoints(spark) <= checkpoints
+    assert n_rows.value == n_moments.value > 0
+
+
 def test_blocks_stay_small_as_the_data_grows():
     assert als.block_count(8, 0, 0, 10) == 1
     assert als.block_count(8, 10**7, 10**5, 150) == 8
