@@ -215,6 +215,16 @@ def test_only_the_moments_of_split_keys_are_shuffled_to_the_relays(spark, cells,
     assert n_rows.value == n_moments.value > 0
 
 
+def test_a_long_fit_leaves_only_the_checkpoint_of_its_result(spark, cells, tmp_path, monkeypatch):
+    monkeypatch.setattr(als, "_ITERATIONS_PER_CHECKPOINT", 1)
+    with in_blocks(spark, cells, 2) as matrix:
+        checkpoints = disk.checkpoints(spark)
+        fitted = matrix.factorize(SETTINGS, str(tmp_path))
+        assert len(disk.checkpoints(spark) - checkpoints) == 1
+    assert fitted.losses.count() == SETTINGS.iterations
+    assert fitted.vectors["user"].count() == cells["user_id"].nunique()
+
+
 def test_blocks_stay_small_as_the_data_grows():
     assert als.block_count(8, 0, 0, 10) == 1
     assert als.block_count(8, 10**7, 10**5, 150) == 8
