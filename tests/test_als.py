@@ -225,6 +225,17 @@ def test_a_long_fit_leaves_only_the_checkpoint_of_its_result(spark, cells, tmp_p
     assert fitted.vectors["user"].count() == cells["user_id"].nunique()
 
 
+def test_cells_of_any_id_survive_being_bundled_in_many_parts(spark, cells, monkeypatch):
+    monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 1)
+    monkeypatch.setattr(als, "_CELLS_BUNDLED_AT_ONCE", 500)
+    frame = spark.createDataFrame(pa.table(cells))
+    dealt = als_placement.deal(frame, len(cells), 3, "row_id").toArrow()
+    bundles = pa.Table.from_batches(als._bundles(dealt.to_batches(70))).sort_by("pile")
+    found = als_blocks.unbundle(bundles["cells"])
+    assert len(bundles) == 4 * 6
+    assert found == dealt.sort_by("pile").select(found.schema.names).cast(found.schema)
+
+
 def test_blocks_stay_small_as_the_data_grows():
     assert als.block_count(8, 0, 0, 10) == 1
     assert als.block_count(8, 10**7, 10**5, 150) == 8

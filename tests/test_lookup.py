@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.factors import fit_factor_model
-from halfstar.operators import lookup
+from halfstar.models.bias import fit_biases
+from halfstar.models.factors import blocked_residuals, fit_factor_model
+from halfstar.operators import als_placement, lookup
 from halfstar.operators.als import FactorSettings
 from halfstar.operators.entities import usable
 from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, attach, attach_counted
@@ -81,6 +82,23 @@ def test_a_fit_reads_the_ratings_no_more_often_when_nothing_is_broadcast(
     assert n_shuffled_scans == n_scans == 4
 
 
+def test_placing_popular_keys_reads_the_ratings_only_once(shuffling_spark, monkeypatch):
+    n_read = shuffling_spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    keys = "id AS row_id", "id % 301 AS user_id", "if(id % 2 = 0, 0, id % 50) AS item_id"
+    ratings = shuffling_spark.range(900).selectExpr(*keys, "double(id % 5) AS rating", "0 AS fold")
+    biases = fit_biases(ratings)
+    monkeypatch.setattr(als_placement, "_MIN_SHARE_CELLS", 100)
+    monkeypatch.setattr(als_placement, "_WIDE_CELLS_PER_BLOCK", 5)
+    with blocked_residuals(biases, ratings.mapInArrow(counting, ratings.schema), 16, "row_id"):
+        assert n_read.value == 900
+
+
 def test_keys_of_a_narrower_type_still_match(shuffling_spark):
     facts = skewed_facts(shuffling_spark, 7).coalesce(4).select(F.col("key").cast("int"))
     joined = attach(facts, labels(shuffling_spark), how="inner")
