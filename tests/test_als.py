@@ -236,6 +236,19 @@ def test_cells_of_any_id_survive_being_bundled_in_many_parts(spark, cells, monke
     assert found == dealt.sort_by("pile").select(found.schema.names).cast(found.schema)
 
 
+def test_parcels_stay_small_without_changing_the_vectors(spark, cells, monkeypatch):
+    monkeypatch.setattr(als, "_MAX_PARCEL_BYTES", 50)
+    with in_blocks(spark, cells, 2) as matrix:
+        block = als_blocks.unpack(matrix.blocks["user"].toArrow()["arrays"][0])
+    vectors = als_blocks.random_vectors(block["ids"], 1, SETTINGS.rank, SETTINGS.seed)
+    parcels, fits = als._parcels(block, vectors)[::-1], als._Fits(SETTINGS, [0])
+    assert max(map(len, parcels["vectors"].to_pylist())) <= 50
+    for receiver in range(2):
+        delivered = parcels.filter(parcels["block"].to_numpy() == receiver)
+        expected = vectors[block["outgoing"][block["receivers"] == receiver]]
+        assert np.array_equal(als._received(block, delivered, fits), expected)
+
+
 def test_blocks_stay_small_as_the_data_grows():
     assert als.block_count(8, 0, 0, 10) == 1
     assert als.block_count(8, 10**7, 10**5, 150) == 8
