@@ -3,18 +3,23 @@
 The aim is the minimum of ``sum((rating - mu - u - m)^2) + lam * (sum(u^2) + sum(m^2))``. The best
 user effects follow from the item effects, which leaves a linear system in the item effects alone.
 Refitting the two sides in turn solves it slowly when keys have many ratings; conjugate gradients
-take the same two scans per step and far fewer steps. No step shuffles the ratings.
+take the same two scans per step and far fewer steps. No step shuffles the ratings. A large log
+is kept in blocks of users, so that no step shuffles anything per user either.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.defaults import PENALTY
-from halfstar.models.bias import BiasModel, fit_totals
+from halfstar.models.bias import BiasModel, Totals, as_double, fit_totals
 from halfstar.operators.bucketing import BucketedFacts
+from halfstar.operators.gram import Block, UserBlocks, user_blocks
 from halfstar.operators.lookup import Lookup
 from halfstar.session import small_frame
 from halfstar.sources.storage import carry_over, materialize_with, write_table
@@ -39,6 +44,69 @@ class JointFit:
         write_table(report, folder, "convergence")
 
 
+@dataclass(frozen=True)
+class _Scans:
+    """The passes over the ratings, each of which is a ``value`` in ``blocks`` or in ``facts``."""
+
+    totals: Totals
+    lam: float
+    blocks: UserBlocks | None
+    facts: BucketedFacts | None
+
+    def start(self) -> DataFrame:
+        """``(item_id, item_n, gap, margin)`` while all item effects are 0."""
+        lam, parts = self.lam, []
+        if self.blocks is not None:
+            schema = "item_id BIGINT, item_n BIGINT, gap DOUBLE, margin DOUBLE"
+            parts.append(self.blocks.apply(partial(_start_in_block, self.totals.mu, lam), schema))
+        if self.facts is not None:
+            terms = {
+                "item_n": F.lit(1),
+                "gap": self._centered - F.col("user_effect"),
+                "margin": lam / (F.col("user_n") + lam),
+            }
+            rows = self.facts.attach(self.totals.effects(lam))
+            parts.append(rows.withColumns(terms).select("item_id", *terms))
+        by_item = reduce(DataFrame.union, parts).groupBy("item_id")
+        return by_item.agg(
+            F.zeroifnull(F.sum("item_n")).alias("item_n"),
+            F.sum("gap").alias("gap"),
+            (lam + F.sum("margin")).alias("margin"),
+        )
+
+    def absorbed(self, items: Lookup) -> DataFrame:
+        """``(item_id, absorbed)``: how much of a step in the ``direction`` its users take up."""
+        directions, parts = items.select("direction"), []
+        if self.blocks is not None:
+            absorb = partial(_absorb_in_block, self.lam)
+            parts.append(self.blocks.apply(absorb, "item_id BIGINT, absorbed DOUBLE", directions))
+        if self.facts is not None:
+            rows = self.facts.attach(self._joined_users(directions, F.col("direction")))
+            parts.append(rows.select("item_id", F.col("user_effect").alias("absorbed")))
+        by_item = reduce(DataFrame.union, parts).groupBy("item_id")
+        return by_item.agg(F.sum("absorbed").alias("absorbed"))
+
+    def users(self, items: Lookup) -> DataFrame:
+        """``(user_id, user_n, user_effect)``: the best effects, given each ``item_effect``."""
+        effects, parts = items.select("item_effect"), []
+        if self.blocks is not None:
+            fit = partial(_users_in_block, self.totals.mu, self.lam)
+            schema = "user_id BIGINT, user_n BIGINT, user_effect DOUBLE"
+            parts.append(self.blocks.apply(fit, schema, effects))
+        if self.facts is not None:
+            parts.append(self._joined_users(effects, self._centered - F.col("item_effect")).frame)
+        return reduce(DataFrame.union, parts)
+
+    @property
+    def _centered(self) -> Column:
+        return F.col("value") - as_double(self.totals.mu)
+
+    def _joined_users(self, items: Lookup, value: Column) -> Lookup:
+        effect = (F.sum(value) / (F.count("*") + self.lam)).alias("user_effect")
+        per_user = self.facts.attach(items).groupBy("user_id")
+        return self.totals.table.with_frame(per_user.agg(F.count("*").alias("user_n"), effect))
+
+
 def fit_jointly(
     ratings: DataFrame,
     lam: float = PENALTY,
@@ -52,43 +120,32 @@ def fit_jointly(
     if lam <= 0:
         raise ValueError("the joint fit has a unique minimum only for a positive penalty")
     totals = fit_totals(ratings, "user")
-    facts = BucketedFacts(ratings.select("user_id", "item_id", "rating"))
+    cells = ratings.select("user_id", "item_id", F.col("rating").alias("value"))
+    with user_blocks(cells, totals.n_rows, totals.table.frame) as blocks:
+        facts = BucketedFacts(cells) if blocks is None else blocks.hot
+        return _descend(_Scans(totals, lam, blocks, facts), tolerance, max_iterations)
+
+
+def _descend(scans: _Scans, tolerance: float, max_iterations: float) -> JointFit:
+    totals, lam = scans.totals, scans.lam
     gap, direction = F.col("gap"), F.col("direction")
     diagonal = F.col("item_n") + lam
 
-    def user_effects(items: Lookup, value: Column) -> Lookup:
-        effect = (F.sum(value) / (F.count("*") + lam)).alias("user_effect")
-        per_user = facts.attach(items).groupBy("user_id")
-        return totals.table.with_frame(per_user.agg(F.count("*").alias("user_n"), effect))
-
     def progress(items: Lookup) -> tuple[float, float]:
         # The system is diagonally dominant by `margin`, so gap / margin bounds the error.
         measures = items.frame.agg(F.sum(gap * gap / diagonal), F.max(F.abs(gap) / F.col("margin")))
         return tuple(value or 0.0 for value in measures.first())
 
-    items = Lookup.materialize(
-        facts.attach(totals.effects(lam))
-        .groupBy("item_id")
-        .agg(
-            F.count("*").alias("item_n"),
-            F.sum(totals.centered - F.col("user_effect")).alias("gap"),
-            (lam + F.sum(lam / (F.col("user_n") + lam))).alias("margin"),
-        )
-        .withColumns({"item_effect": F.lit(0.0), "direction": gap / diagonal}),
-        "item_id",
-    )
+    at_zero = scans.start().withColumns({"item_effect": F.lit(0.0), "direction": gap / diagonal})
+    items = Lookup.materialize(at_zero, "item_id")
     energy, max_error = progress(items)
     iterations = 0
     while max_error > tolerance and iterations < max_iterations:
         iterations += 1
-        absorbed = (
-            facts.attach(user_effects(items.select("direction"), direction))
-            .groupBy("item_id")
-            .agg(F.sum("user_effect").alias("absorbed"))
-        )
         response = diagonal * direction - F.col("absorbed")
         probed, along = materialize_with(
-            items.frame.join(absorbed, "item_id"), curvature=F.sum(direction * response)
+            items.frame.join(scans.absorbed(items), "item_id"),
+            curvature=F.sum(direction * response),
         )
         step = energy / along["curvature"]
         moved = probed.withColumns(
@@ -101,7 +158,36 @@ def fit_jointly(
         items = items.with_frame(carry_over(redirected, iterations))
 
     items = items.select("item_n", "item_effect")
-    users = user_effects(items, totals.centered - F.col("item_effect"))
-    users = Lookup.materialize(users.frame, "user_id")
+    users = Lookup.materialize(scans.users(items), "user_id")
     model = BiasModel(totals.mu, float(lam), totals.n_rows, users, items)
     return JointFit(model, iterations, max_error, max_error <= tolerance)
+
+
+def _user_effects(block: Block, values: np.ndarray, lam: float) -> np.ndarray:
+    return np.bincount(block.users, values) / (np.bincount(block.users) + lam)
+
+
+def _start_in_block(mu: float, lam: float, block: Block, items: pa.Table) -> pa.Table:
+    centered = block.values - mu
+    gaps = centered - _user_effects(block, centered, lam)[block.users]
+    margins = lam / (np.bincount(block.users) + lam)
+    return pa.table(
+        {
+            "item_id": items["item_id"],
+            "item_n": np.bincount(block.items),
+            "gap": np.bincount(block.items, gaps),
+            "margin": np.bincount(block.items, margins[block.users]),
+        }
+    )
+
+
+def _absorb_in_block(lam: float, block: Block, items: pa.Table) -> pa.Table:
+    effects = _user_effects(block, items["direction"].to_numpy()[block.items], lam)
+    absorbed = np.bincount(block.items, effects[block.users])
+    return pa.table({"item_id": items["item_id"], "absorbed": absorbed})
+
+
+def _users_in_block(mu: float, lam: float, block: Block, items: pa.Table) -> pa.Table:
+    left_over = block.values - mu - items["item_effect"].to_numpy()[block.items]
+    counts, effects = np.bincount(block.users), _user_effects(block, left_over, lam)
+    return pa.table({"user_id": block.user_ids, "user_n": counts, "user_effect": effects})

@@ -6,9 +6,10 @@ A' in one go, and sends one vector per item back. The users' vectors never leave
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,23 @@ _MAX_JOINED_CELLS = 250_000
 # A user with more cells would overload a block, and is multiplied by joins, which split hot keys.
 _MAX_USER_CELLS = 250_000
 _MAX_BLOCK_CELLS = 3_000_000
-_BLOCKS = "block INT, item_ids ARRAY<BIGINT>, sizes BINARY, places BINARY, values BINARY"
+_ARRAYS = {"user_ids": np.int64, "sizes": np.int32, "places": np.int32, "values": float}
+_BLOCKS = "block INT, item_ids ARRAY<BIGINT>, " + ", ".join(f"{name} BINARY" for name in _ARRAYS)
 _VECTORS = "item_id BIGINT, vector ARRAY<DOUBLE>"
 
 
+class Block(NamedTuple):
+    """A block's users and, per cell, the places of its user and of its item, and its value."""
+
+    user_ids: np.ndarray
+    users: np.ndarray
+    items: np.ndarray
+    values: np.ndarray
+
+
+BlockFunction = Callable[[Block, pa.Table], pa.Table]
+
+
 @dataclass(frozen=True)
 class UserBlocks:
     """One packed row per block, the ``blocks`` that need each item, and the hot users' cells."""
@@ -38,15 +52,23 @@ class UserBlocks:
     n_blocks: int
     hot: BucketedFacts | None
 
+    def apply(self, function: BlockFunction, schema: str, items: Lookup | None = None) -> DataFrame:
+        """What ``function`` makes of each block and its rows of ``items``, or else their ids.
+
+        ``items`` must have a row for every item. The hot users' cells take no part.
+        """
+
+        def call(packed: pa.Table, delivered: pa.Table) -> pa.Table:
+            return function(_unpack(packed, delivered), delivered)
+
+        routed = self.routes if items is None else items.frame.join(self.routes, "item_id")
+        copies = routed.withColumn("block", F.explode("blocks")).drop("blocks")
+        delivered = copies.repartitionById(self.n_blocks, "block").groupBy("block")
+        return self.packed.groupBy("block").cogroup(delivered).applyInArrow(call, schema)
+
     def times(self, vectors: Lookup, width: int) -> DataFrame:
         """``(item_id, vector)`` of A'A times the table, which has a ``vector`` for every item."""
-        delivered = (
-            vectors.frame.join(self.routes, "item_id")
-            .select(F.explode("blocks").alias("block"), "item_id", "vector")
-            .repartitionById(self.n_blocks, "block")
-        )
-        together = self.packed.groupBy("block").cogroup(delivered.groupBy("block"))
-        parts = together.applyInArrow(_multiply_block, _VECTORS)
+        parts = self.apply(_multiply_block, _VECTORS, vectors.select("vector"))
         if self.hot is not None:
             parts = parts.union(times_by_joins(self.hot, vectors, width))
         # A block has each item once, so there is nothing to add up before the shuffle.
@@ -106,11 +128,12 @@ def _pack(cells: pa.Table) -> pa.Table:
     """A block's cells user by user, each with the place of its item among the sorted ids."""
     cells = cells.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
     item_ids, places = np.unique(cells["item_id"], return_inverse=True)
-    _, sizes = np.unique(cells["user_id"], return_counts=True)
+    user_ids, sizes = np.unique(cells["user_id"], return_counts=True)
     return pa.table(
         {
             "block": cells["block"][:1],
             "item_ids": to_lists(item_ids.astype(np.int64)[None]),
+            "user_ids": [user_ids.astype(np.int64).tobytes()],
             "sizes": [sizes.astype(np.int32).tobytes()],
             "places": [places.astype(np.int32).tobytes()],
             "values": [np.asarray(cells["value"], float).tobytes()],
@@ -118,12 +141,17 @@ def _pack(cells: pa.Table) -> pa.Table:
     )
 
 
-def _multiply_block(block: pa.Table, delivered: pa.Table) -> pa.Table:
-    sizes, places, values = (
-        np.frombuffer(block[name][0].as_buffer(), kind)
-        for name, kind in (("sizes", np.int32), ("places", np.int32), ("values", float))
+def _unpack(packed: pa.Table, delivered: pa.Table) -> Block:
+    """The block that :func:`_pack` made, with its items' places among the delivered rows."""
+    user_ids, sizes, places, values = (
+        np.frombuffer(packed[name][0].as_buffer(), kind) for name, kind in _ARRAYS.items()
     )
     users, items = np.arange(len(sizes)).repeat(sizes), np.argsort(delivered["item_id"])[places]
+    return Block(user_ids, users, items, values)
+
+
+def _multiply_block(block: Block, delivered: pa.Table) -> pa.Table:
+    _, users, items, values = block
     vectors = to_matrix(delivered["vector"]).copy()
     for column in vectors.T:
         by_user = np.bincount(users, values * column.copy()[items])

@@ -10,7 +10,9 @@ from halfstar.models.bias import BiasModel, add_time_effects, fit_genre_model, f
 from halfstar.models.joint import fit_jointly
 from halfstar.models.penalties import fit_penalty_path
 from halfstar.models.recommend import recommend_by_bias
-from halfstar.operators.entities import usable
+from halfstar.operators import gram
+from halfstar.operators.bucketing import BucketedFacts
+from halfstar.operators.entities import stack_sides, usable
 from halfstar.queries.effects import BIAS_MODEL_PREDICTIONS_SQL, converged_effects
 from halfstar.queries.evaluation import effect_gain_intervals
 from halfstar.session import small_frame
@@ -126,6 +128,27 @@ def test_the_joint_fit_reaches_the_minimum(spark, awkward):
     assert_rows(converged_effects(spark, awkward.folder), joint_minimum(rows, 14), tolerance=1e-5)
 
 
+@pytest.mark.parametrize(("most_user_cells", "n_joined"), [(1000, 0), (50, 120), (0, 420)])
+def test_the_joint_fit_of_a_large_log_joins_only_the_ratings_of_hot_users(
+    spark, monkeypatch, most_user_cells, n_joined
+):
+    rows = [(2**40 + at % 60, at * at % 23 - 5, at % 9 / 2) for at in range(300)]
+    rows += [(-1, at % 40, at % 7 / 2) for at in range(120)]
+    joined, attach = set(), BucketedFacts.attach
+
+    def recording(facts, lookup):
+        joined.add(facts)
+        return attach(facts, lookup)
+
+    monkeypatch.setattr(gram, "_MAX_JOINED_CELLS", 100)
+    monkeypatch.setattr(gram, "_MAX_USER_CELLS", most_user_cells)
+    monkeypatch.setattr(BucketedFacts, "attach", recording)
+    model = fit_jointly(ratings_frame(spark, rows)).model
+    expected = [(*key, adjusted - model.mu) for *key, adjusted in joint_minimum(rows, 14)]
+    assert_rows(stack_sides(model.users.frame, model.items.frame), expected, tolerance=1e-5)
+    assert sum(facts.frame.count() for facts in joined) == n_joined
+
+
 def test_the_joint_fit_converges_on_weakly_linked_dense_groups(spark):
     rows = [(1, 1, 5.0)] * 3000 + [(2, 2, 1.0)] * 2000 + [(3, 2, 2.0)] * 900 + [(1, 2, 3.0)]
     fit = fit_jointly(ratings_frame(spark, rows), lam=1)
