@@ -114,3 +114,13 @@ def test_no_vector_is_shuffled_for_a_wide_item(spark, cells, monkeypatch):
     with in_blocks(spark, cells, 3) as matrix:
         senders = set(ids_sent(matrix, "user"))
     assert senders == set(cells["user_id"][cells["item_id"] != HIGHEST])
+
+
+def test_blocks_are_packed_where_they_stay(spark, cells):
+    fits = als._Fits(SETTINGS, [0])
+    with in_blocks(spark, cells, 3) as matrix:
+        step = als._HalfStep(fits, 1, "user", [])
+        solved = matrix._solve_blocks(matrix._first_parcels(fits), step)
+        assert solved.collect()
+        last_step_first = solved._jdf.queryExecution().executedPlan().toString()
+    assert last_step_first.index("ArrowAggregatePython") < last_step_first.index("Exchange")
