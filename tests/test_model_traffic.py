@@ -1,12 +1,19 @@
 """What fitting and scoring shuffle once a model is too large to broadcast."""
 
+from dataclasses import replace
+
 import pytest
 
+from halfstar.functions.vectors import elementwise
 from halfstar.models.bias import fit_biases
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING
+from halfstar.models.evaluation import ranking_quality
+from halfstar.models.factors import FactorModel
+from halfstar.operators.als import FactorSettings
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from tests.comparison import assert_rows, rows_of
 
 N_RATINGS = 20_000
+SETTINGS = FactorSettings(rank=3, iterations=2)
 
 
 def limited_to(spark, n_bytes):
@@ -26,6 +33,33 @@ def ratings_in(session):
     )
 
 
+def model_in(session):
+    """Fitted effects, with vectors that depend only on the ids."""
+
+    def extend(side, table):
+        vector = elementwise(f"sin({side}_id + {{i}})", SETTINGS.rank)
+        return Lookup.materialize(table.frame.withColumn(f"{side}_factors", vector), *table.keys)
+
+    biases = fit_biases(ratings_in(session))
+    users, items = extend("user", biases.users), extend("item", biases.items)
+    return FactorModel(replace(biases, users=users, items=items), SETTINGS, None)
+
+
+@pytest.fixture(scope="module")
+def broadcast_model(spark):
+    return model_in(spark)
+
+
+def probes_in(session):
+    """Known, unknown and missing keys. No user is frequent."""
+    return ratings_in(session).selectExpr(
+        "row_id",
+        "nullif(row_id % 700 * 10, 50) AS user_id",
+        "CASE row_id % 97 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE item_id END AS item_id",
+        "rating",
+    )
+
+
 def moved(frame, exchange="ShuffleExchangeExec"):
     """Run the frame. For each of its exchanges, the names of the columns and the number of rows."""
     frame.collect()
@@ -49,3 +83,12 @@ def test_a_fit_shuffles_only_the_ratings_of_rare_keys(spark, limit):
         sent = [sent for sent in moved(fitted, "BroadcastExchangeExec") if side in sent[0]]
         assert 0 < sum(8 * (columns.count(":") + 1) * n for columns, n in sent) <= limit
     assert_rows(fitted, rows_of(fit_biases(ratings_in(spark)).predict(ratings_in(spark))))
+
+
+def test_rankings_are_judged_where_the_users_were_joined(spark, broadcast_model):
+    session = limited_to(spark, 100_000)
+    quality = ranking_quality(model_in(session).predict(probes_in(session), "drop"))
+    [with_ratings] = [columns for columns, _ in moved(quality) if "rating" in columns]
+    assert "factors" not in with_ratings
+    expected = ranking_quality(broadcast_model.predict(probes_in(spark), "drop"))
+    assert_rows(quality, rows_of(expected))
