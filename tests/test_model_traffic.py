@@ -92,3 +92,22 @@ def test_rankings_are_judged_where_the_users_were_joined(spark, broadcast_model)
     assert "factors" not in with_ratings
     expected = ranking_quality(broadcast_model.predict(probes_in(spark), "drop"))
     assert_rows(quality, rows_of(expected))
+
+
+@pytest.mark.parametrize("unfitted", ["drop", "null"])
+def test_only_the_vectors_of_rare_items_travel_with_the_rows(spark, broadcast_model, unfitted):
+    session = limited_to(spark, 8_000)
+    scored = model_in(session).with_entries(probes_in(session), unfitted)
+    by_item, by_user = sorted(n for columns, n in moved(scored) if "rating" in columns)
+    assert by_item < N_RATINGS / 8 and by_user <= N_RATINGS
+    expected = broadcast_model.with_entries(probes_in(spark), unfitted)
+    assert scored.dtypes == expected.dtypes
+    assert_rows(scored, rows_of(expected))
+
+
+def test_large_tables_without_their_counts_still_score(spark, broadcast_model):
+    session = limited_to(spark, 8_000)
+    biases = fit_biases(ratings_in(session))
+    users, items = biases.users.select("user_effect"), biases.items.select("item_effect")
+    residuals = replace(biases, users=users, items=items).residuals(probes_in(session))
+    assert_rows(residuals, rows_of(broadcast_model.biases.residuals(probes_in(spark))))
