@@ -8,6 +8,7 @@ from halfstar.functions.vectors import elementwise
 from halfstar.models.bias import fit_biases
 from halfstar.models.evaluation import ranking_quality
 from halfstar.models.factors import FactorModel
+from halfstar.models.updates import fold_in_users, ratings_by_newcomers
 from halfstar.operators.als import FactorSettings
 from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from tests.comparison import assert_rows, rows_of
@@ -111,3 +112,15 @@ def test_large_tables_without_their_counts_still_score(spark, broadcast_model):
     users, items = biases.users.select("user_effect"), biases.items.select("item_effect")
     residuals = replace(biases, users=users, items=items).residuals(probes_in(session))
     assert_rows(residuals, rows_of(broadcast_model.biases.residuals(probes_in(spark))))
+
+
+def test_newcomers_are_found_without_shuffling_the_feed(spark, broadcast_model):
+    session = limited_to(spark, 8_000)
+    model = model_in(session)
+    found = ratings_by_newcomers(model, probes_in(session))
+    expected = ratings_by_newcomers(broadcast_model, probes_in(spark))
+    assert moved(found) == []
+    assert_rows(found, rows_of(expected))
+    folded = rows_of(fold_in_users(broadcast_model, expected.dropna()))
+    assert len(folded) == 89
+    assert_rows(fold_in_users(model, found.dropna()), folded)
