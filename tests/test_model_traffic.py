@@ -3,14 +3,15 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import elementwise
 from halfstar.models.bias import fit_biases
-from halfstar.models.evaluation import ranking_quality
+from halfstar.models.evaluation import gain_by_segment, ranking_quality
 from halfstar.models.factors import FactorModel
 from halfstar.models.updates import fold_in_users, ratings_by_newcomers
 from halfstar.operators.als import FactorSettings
-from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, SALT, Lookup
 from tests.comparison import assert_rows, rows_of
 
 N_RATINGS = 20_000
@@ -124,3 +125,13 @@ def test_newcomers_are_found_without_shuffling_the_feed(spark, broadcast_model):
     folded = rows_of(fold_in_users(broadcast_model, expected.dropna()))
     assert len(folded) == 89
     assert_rows(fold_in_users(model, found.dropna()), folded)
+
+
+def test_segments_keep_unfitted_rows_and_a_hot_user_in_one_full_shuffle(spark, broadcast_model):
+    session, user = limited_to(spark, 8_000), F.expr("if(row_id % 3 = 0, -7, user_id)")
+    gains = gain_by_segment(model_in(session), probes_in(session).withColumn("user_id", user))
+    with_ratings = {columns: n for columns, n in moved(gains) if "rating" in columns}
+    assert sum(with_ratings.values()) < 1.2 * N_RATINGS
+    assert all(SALT in columns for columns in with_ratings)
+    expected = gain_by_segment(broadcast_model, probes_in(spark).withColumn("user_id", user))
+    assert_rows(gains, rows_of(expected))
