@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.vectors import elementwise
 from halfstar.models.bias import fit_biases
 from halfstar.models.evaluation import gain_by_segment, ranking_quality
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import FactorModel, add_factors
 from halfstar.models.updates import fold_in_users, ratings_by_newcomers
-from halfstar.operators.als import FactorSettings
+from halfstar.operators.als import BlockedMatrix, FactorSettings
 from halfstar.operators.lookup import BROADCAST_LIMIT_SETTING, SALT, Lookup
 from tests.comparison import assert_rows, rows_of
 
@@ -135,3 +135,27 @@ def test_segments_keep_unfitted_rows_and_a_hot_user_in_one_full_shuffle(spark, b
     assert all(SALT in columns for columns in with_ratings)
     expected = gain_by_segment(broadcast_model, probes_in(spark).withColumn("user_id", user))
     assert_rows(gains, rows_of(expected))
+
+
+def test_finished_vectors_are_shuffled_in_single_precision_and_unchanged(spark, monkeypatch):
+    fits, tables = [], []
+
+    def factorize(*arguments, original=BlockedMatrix.factorize):
+        fits.append(original(*arguments))
+        return fits[-1]
+
+    def materialize(frame, *keys, original=Lookup.materialize):
+        tables.append(frame)
+        return original(frame, *keys)
+
+    ratings = ratings_in(limited_to(spark, 10**6))
+    biases = fit_biases(ratings)
+    monkeypatch.setattr(BlockedMatrix, "factorize", factorize)
+    monkeypatch.setattr(Lookup, "materialize", materialize)
+    model = add_factors(biases, ratings, SETTINGS)
+    sent = [columns for table in tables for columns, _ in moved(table) if "factors" in columns]
+    assert len(sent) == 2 and all("array<float>" in columns for columns in sent)
+    for side, table in {"user": model.users, "item": model.items}.items():
+        vectors = table.select(f"{side}_factors").frame
+        assert vectors.dtypes[1][1] == "array<double>"
+        assert_rows(vectors, rows_of(fits[0].vectors[side]), tolerance=0)
