@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import elementwise
+from halfstar.models import factors
 from halfstar.models.bias import fit_biases
 from halfstar.models.evaluation import gain_by_segment, ranking_quality
 from halfstar.models.factors import FactorModel, add_factors
@@ -159,3 +160,19 @@ def test_finished_vectors_are_shuffled_in_single_precision_and_unchanged(spark,
         vectors = table.select(f"{side}_factors").frame
         assert vectors.dtypes[1][1] == "array<double>"
         assert_rows(vectors, rows_of(fits[0].vectors[side]), tolerance=0)
+
+
+def test_the_training_curve_is_the_same_when_few_ratings_are_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def blocked_matrix(cells, *arguments, original=factors.blocked_matrix):
+        shuffled.append(sum(n for columns, n in moved(cells) if "rating" in columns))
+        return original(cells, *arguments)
+
+    def curve(ratings):
+        return add_factors(fit_biases(ratings), ratings, SETTINGS).losses
+
+    monkeypatch.setattr(factors, "blocked_matrix", blocked_matrix)
+    expected = rows_of(curve(ratings_in(spark)))
+    assert_rows(curve(ratings_in(limited_to(spark, 8_000))), expected, tolerance=1e-6)
+    assert shuffled[0] == 0 < shuffled[1] < N_RATINGS / 4
